@@ -43,12 +43,18 @@ CUTOFF = "2024-01-01 00:00:00"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. With a ``time_column`` its files are laid out in one folder per day."""
+    """A stored table.
+
+    With a ``time_column`` its files are laid out in one folder per day. ``bookkeeping`` columns
+    serve the job that writes them and stay out of the table's catalog view.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    bookkeeping: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def namespace(self) -> str:
@@ -62,9 +68,14 @@ class TableSpec:
         """The same table with more columns at the end."""
         return replace(self, schema=StructType([*self.schema, *schema_of(**columns)]))
 
-    def narrowed(self, name: str, *columns: str) -> TableSpec:
-        """Another table that holds only this one's key and the given columns."""
-        return replace(self, name=name, schema=StructType([self.schema[c] for c in (*self.key, *columns)]))
+    def with_bookkeeping(self, **columns: DataType) -> TableSpec:
+        """The same table with more bookkeeping columns, which are null in rows written without them."""
+        return replace(self.with_columns(**columns), bookkeeping=(*self.bookkeeping, *columns))
+
+    def private_copy(self, name: str, *columns: str) -> TableSpec:
+        """Another table, without a view, that holds only this one's key and the given columns."""
+        kept = (*self.key, *columns)
+        return replace(self, name=name, schema=StructType([self.schema[column] for column in kept]), bookkeeping=kept)
 
 
 @dataclass(frozen=True)

@@ -22,6 +22,10 @@ class Folder:
         """The absolute path, scheme included."""
         return self._path.toString()
 
+    def size(self) -> int:
+        """The bytes in all files below the path, which may also be a single file."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 

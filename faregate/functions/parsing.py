@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from faregate.functions.measures import all_of
+from faregate.functions.wallclock import Instant, instant, wall_clock
+
 _SPACE = r"[ \t\r\n]*+"
 
 
@@ -26,6 +29,8 @@ _TIME = _whole(
     r"((?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?"
 )
 _NUMBER = _whole(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+# How nearly all numbers are written. These are finite without having to be converted.
+_USUAL_NUMBER = r"\A-?\d{1,300}+\.?\d*+\z"
 
 # The spellings of a SQL boolean, in any case.
 _TRUE = "(?i)" + _whole("t|tr|tru|true|y|ye|yes|on|1")
@@ -60,6 +65,27 @@ def parse_time(text: Column | str) -> Column:
     return F.regexp_extract(text, _TIME, 1).try_cast("timestamp_ntz")
 
 
+def time_in_range(text: Column, since: Instant | None, until: Instant | None = None) -> Column:
+    """Whether a well-formed time is at or after ``since`` and before ``until``; other text may pass.
+
+    Unless it is padded, such text sorts like its date. Plain comparisons, which Parquet can check
+    against its statistics, therefore settle most rows, and only the rest are parsed.
+    """
+    padded, tests = text < "0", []
+    if since is not None:
+        day = wall_clock(since).date().isoformat()
+        tests += [(text >= day) | padded, (text > f"{day}~") | (parse_time(text) >= instant(since))]
+    if until is not None:
+        day = wall_clock(until).date().isoformat()
+        tests += [text < f"{day}~", ((text < day) & ~padded) | (parse_time(text) < instant(until))]
+    return all_of(tests)
+
+
+def is_time_since(text: Column, since: Instant) -> Column:
+    """Whether the text is a well-formed time at or after ``since``."""
+    return time_in_range(text, since) & parse_time(text).isNotNull()
+
+
 def null_if_json_null(text: Column) -> Column:
     """Null where a JSON value was serialised as the text ``null``."""
     return F.when(text != "null", text)
@@ -75,7 +101,7 @@ def _to_number(text: Column) -> Column:
 
 
 def _is_number(text: Column) -> Column:
-    return text.rlike(_NUMBER) & (F.abs(_to_number(text)) < float("inf"))
+    return text.rlike(_USUAL_NUMBER) | (text.rlike(_NUMBER) & (F.abs(_to_number(text)) < float("inf")))
 
 
 def _is_flag(text: Column) -> Column:

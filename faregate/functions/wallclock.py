@@ -20,10 +20,14 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def wall_clock(value: Instant) -> datetime:
+    """An ISO date or time as a zoneless datetime. Other text raises ``ValueError``."""
+    return datetime.fromisoformat(str(value)).replace(tzinfo=None)
+
+
 def instant(value: Instant) -> Column:
-    """A zoneless timestamp literal. Text that is no ISO date or time raises ``ValueError``."""
-    wall_clock = datetime.fromisoformat(str(value)).replace(tzinfo=None)
-    return F.lit(wall_clock.isoformat()).cast("timestamp_ntz")
+    """A zoneless timestamp literal."""
+    return F.lit(wall_clock(value).isoformat()).cast("timestamp_ntz")
 
 
 def day_of(time: Column | str) -> Column:

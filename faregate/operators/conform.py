@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from faregate.datasets import FLAG, NUMBER, POINT, TEXT, TIME, Dataset, schema_of
 from faregate.functions import parsing
 from faregate.functions.measures import all_of, any_of
-from faregate.functions.wallclock import Instant, day_of, instant
+from faregate.functions.wallclock import Instant, day_of
 
 TEXT_FORMATS = {
     TIME: parsing.TIME_TEXT,
@@ -126,9 +126,10 @@ class RawBatch:
         problems = F.concat(unknown, F.array_compact(F.array(*broken_rules)))
         return self.rows.where(~self.is_valid).withColumn("problems", problems).drop(UNKNOWN_FIELDS)
 
-    def days(self) -> set[date]:
-        """The days that accepted rows may fall on, found by reading the time column alone."""
-        return distinct_days(self.rows.where(self._in_bounds), self._time)
+    def rows_per_day(self) -> dict[date, int]:
+        """How many rows each day may gain at most, found by reading the time column alone."""
+        days = self.rows.where(self._in_bounds).groupBy(day_of(parsing.parse_time(self._time_text))).count()
+        return {day: rows for day, rows in days.collect() if day is not None}
 
     def _raw(self, field_name: str) -> Column:
         return F.col(field_name) if field_name in self.rows.columns else F.lit(None).cast(TEXT)
@@ -142,17 +143,14 @@ class RawBatch:
         return text_format.convert(self.cleaned(column)) if text_format else self.cleaned(column)
 
     @property
-    def _time(self) -> Column:
-        return parsing.parse_time(self.cleaned(self.dataset.table.time_column))
+    def _time_text(self) -> Column:
+        return self.cleaned(self.dataset.table.time_column)
 
     @property
     def _in_bounds(self) -> Column:
-        bounds = []
-        if self.since is not None:
-            bounds.append(self._time >= instant(self.since))
-        if self.until is not None:
-            bounds.append(self._time < instant(self.until))
-        return all_of(bounds)
+        if self.since is None and self.until is None:
+            return F.lit(True)
+        return parsing.time_in_range(self._time_text, self.since, self.until)
 
     @property
     def _unknown_fields(self) -> Column:

@@ -61,7 +61,7 @@ def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     At each offset only the latest good page counts, and of it only the valid records.
     """
-    records = PageRecords(Inputs(spark, data_dir).table("ridership_pages"), RIDERSHIP)
+    records = PageRecords(Inputs(spark, data_dir).responses("ridership"), RIDERSHIP)
     good_pages = records.pages().where(F.col("record_count").isNotNull())
     latest = good_pages.groupBy("pull_id", "page_offset").agg(F.max("fetch_id").alias("fetch_id"))
     valid = records.batch().accepted().join(latest, "fetch_id", "left_semi")

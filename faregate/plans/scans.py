@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.datasets import CUTOFF, RIDERSHIP
-from faregate.functions.parsing import parse_time
-from faregate.functions.wallclock import Instant, instant
+from faregate.functions.parsing import is_time_since, parse_time
+from faregate.functions.wallclock import Instant
 from faregate.jobs import job
 from faregate.operators.ordering import SortKey
 from faregate.operators.skew import salted_join
@@ -28,7 +28,7 @@ SHOWN_FIELDS = (*RIDERSHIP.key, "ridership")
 
 def all_responses(inputs: Inputs) -> DataFrame:
     """The landed responses of both datasets, each with its ``resource``."""
-    tables = (inputs.table(f"{name}_pages").withColumn("resource", F.lit(name)) for name in RESOURCES)
+    tables = (inputs.responses(name).withColumn("resource", F.lit(name)) for name in RESOURCES)
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -48,7 +48,7 @@ def paged_scan(spark: SparkSession, data_dir: str, *, warehouse: str | None = No
     """
     inputs = Inputs(spark, data_dir)
     pulls = inputs.table("pulls").where(F.col("resource") == "ridership")
-    records = PageRecords(inputs.table("ridership_pages"), RIDERSHIP)
+    records = PageRecords(inputs.responses("ridership"), RIDERSHIP)
     visited = stage(visited_pages(pulls, records.pages().withColumn("resource", F.lit("ridership"))), "visited")
     failures = outcomes(pulls, visited).where(F.col("outcome") == "failed")
     failed = Warehouse(spark, warehouse).store("audit.failed_pulls", failures)
@@ -64,9 +64,8 @@ def filtered_ordered_scan(
 ) -> DataFrame:
     """Give each feed row from ``since`` on a stable place and page in the order of time."""
     feed = Inputs(spark, data_dir).table("ridership_feed").select("row_id", *SHOWN_FIELDS)
-    row_time = parse_time("transit_timestamp")
-    order = [SortKey(row_time, descending=newest_first)]
-    return scan_table(feed, Paging(page_size), where=row_time >= instant(since), order=order)
+    order = [SortKey(parse_time("transit_timestamp"), descending=newest_first)]
+    return scan_table(feed, Paging(page_size), where=is_time_since(F.col("transit_timestamp"), since), order=order)
 
 
 @job
@@ -113,7 +112,7 @@ def page_transform_hook(
     transform: PageTransform | None = keep_counted_records,
 ) -> DataFrame:
     """Run a caller's transform on each raw ridership page, then validate and type what it leaves."""
-    records = PageRecords(Inputs(spark, data_dir).table("ridership_pages"), RIDERSHIP, transform)
+    records = PageRecords(Inputs(spark, data_dir).responses("ridership"), RIDERSHIP, transform)
     batch = records.batch()
     keyed.quarantine(Warehouse(spark, warehouse), batch)
     return batch.accepted().select(*batch.arrival, *SHOWN_FIELDS, *records.added_columns)

@@ -13,8 +13,8 @@ from pyspark.sql.types import DataType
 
 from faregate.datasets import CARRIERS, CUTOFF, FLAG, NUMBER, RIDERSHIP, STATIONS, TIME
 from faregate.functions.geo import flat_point
-from faregate.functions.parsing import null_if_json_null, parse_time
-from faregate.functions.wallclock import Instant, instant, midnight_of
+from faregate.functions.parsing import is_time_since, null_if_json_null, parse_time
+from faregate.functions.wallclock import Instant, midnight_of
 from faregate.jobs import job
 from faregate.operators.conform import TEXT_FORMATS, RawBatch
 from faregate.operators.keys import first_per_key, without_keys
@@ -29,7 +29,7 @@ from faregate.sources.table_scan import scan_table
 @job
 def filter_since(spark: SparkSession, data_dir: str, *, since: Instant = CUTOFF) -> DataFrame:
     """Show the raw ridership rows that pass the time bound."""
-    return Inputs(spark, data_dir).table("ridership_feed").where(parse_time("transit_timestamp") >= instant(since))
+    return Inputs(spark, data_dir).table("ridership_feed").where(is_time_since(F.col("transit_timestamp"), since))
 
 
 @job
@@ -50,7 +50,7 @@ def latest_n(spark: SparkSession, data_dir: str, *, page_size: int = 10_000, max
 @job
 def to_json_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the JSON text that the nested fields of each station record become."""
-    batch = PageRecords(Inputs(spark, data_dir).table("wifi_pages"), STATIONS).batch()
+    batch = PageRecords(Inputs(spark, data_dir).responses("wifi"), STATIONS).batch()
     return batch.rows.select(*batch.arrival, *STATIONS.json_fields)
 
 
@@ -65,7 +65,7 @@ def fill_county_from_page(page: pd.DataFrame) -> pd.DataFrame:
 def transform_hook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station record's borough and county after a pandas function has seen its page."""
     transform = pandas_page_transform(fill_county_from_page)
-    batch = PageRecords(Inputs(spark, data_dir).table("wifi_pages"), STATIONS, transform).batch()
+    batch = PageRecords(Inputs(spark, data_dir).responses("wifi"), STATIONS, transform).batch()
     return batch.rows.select(*batch.arrival, "station_complex", "borough", "county")
 
 

@@ -26,13 +26,19 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.python.filterPushdown.enabled": "true",
+    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("faregate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark):
+        # Listing a table's day folders as a Spark job only pays off across machines.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

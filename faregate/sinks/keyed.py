@@ -20,6 +20,9 @@ from faregate.sinks.warehouse import Table, Warehouse
 
 QUARANTINE_SCHEMA = schema_of(record=TEXT, problems=PROBLEMS)
 
+# Up to this many rows, a batch's keys are broadcast as 8-byte hashes.
+SMALL_BATCH_ROWS = 100_000
+
 
 class InvalidRowError(ValueError):
     """A batch that had to be wholly valid was not."""
@@ -38,18 +41,30 @@ def reload_days(table: Table, batch: RawBatch, start: date, end: date) -> None:
 
 
 def insert_new(table: Table, batch: RawBatch, progress: int | None = None) -> None:
-    """Add the first valid row of each key that is not stored yet. Stored rows never change.
-
-    Where the table is laid out by day, only the keys of the batch's days are read.
-    """
+    """Add the first valid row of each key that is not stored yet. Stored rows never change."""
 
     def write() -> None:
-        stored = table.read(batch.days() if table.spec.time_column and table.last_commit.folders else None)
-        table.append(without_keys(_first_rows(table, batch), stored, table.spec.key), progress)
+        table.append(without_keys(_first_rows(table, batch), _possible_clashes(table, batch), table.spec.key), progress)
 
     _with_quarantine(table, batch, write, progress)
 
 
+def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
+    """The stored rows that may share a key with the batch, found without shuffling the table.
+
+    Those are the rows of the batch's days and, if the batch is small, only those with its key hashes.
+    """
+    key = table.spec.key
+    if not table.days():
+        return table.read()
+    rows_per_day = batch.rows_per_day()
+    stored = table.read(rows_per_day)
+    if sum(rows_per_day.values()) > SMALL_BATCH_ROWS:
+        return stored
+    hashes = batch.accepted().select(F.xxhash64(*key).alias("_key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+
+
 def upsert(
     table: Table,
     batch: RawBatch,

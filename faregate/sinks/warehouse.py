@@ -84,6 +84,10 @@ class Table:
     def exists(self) -> bool:
         return self.last_commit.number > 0
 
+    def days(self) -> set[date]:
+        """The days that have a folder of their own."""
+        return {self._day_of(folder) for folder in self.last_commit.folders if DAY_PARTITION in folder}
+
     def has_absorbed(self, progress: int | None) -> bool:
         saved = None if progress is None else self.last_commit.progress
         return saved is not None and saved >= progress
@@ -130,16 +134,17 @@ class Table:
     def publish(self) -> None:
         """Point the catalog view of the table's name at its live folders."""
         spec = self.spec
-        query = self._view_query(self.last_commit.folders)
+        columns = {c.name: c.dataType.simpleString() for c in spec.schema if c.name not in spec.bookkeeping}
+        if not columns:
+            return
+        query = self._view_query(columns | ({DAY_PARTITION: "date"} if spec.time_column else {}))
         location = _quoted(f"{self.warehouse.root}/{spec.namespace}")
         with _catalog_lock:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {spec.namespace} LOCATION {location}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS {query}")
 
-    def _view_query(self, folders: list[str]) -> str:
-        columns = {column.name: column.dataType.simpleString() for column in self.spec.schema}
-        if self.spec.time_column:
-            columns[DAY_PARTITION] = "date"
+    def _view_query(self, columns: dict[str, str]) -> str:
+        folders = self.last_commit.folders
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return f"SELECT {nulls} LIMIT 0"
@@ -159,11 +164,11 @@ class Table:
         load = f"load=v{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/{load}"
         if not self.spec.time_column:
-            rows.write.parquet(target)
+            rows.write.options(**self.spec.write_options).parquet(target)
             return [load]
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         by_day = rows.withColumn(DAY_PARTITION, day_of(self.spec.time_column)).hint("rebalance", DAY_PARTITION)
-        by_day.write.partitionBy(DAY_PARTITION).parquet(target)
+        by_day.write.options(**self.spec.write_options).partitionBy(DAY_PARTITION).parquet(target)
         return [f"{load}/{name}" for name in Folder(self.spark, target).names() if name.startswith(DAY_PARTITION)]
 
     def _advance(self, base: Commit, kept: list[str], written: list[str], progress: int | None) -> None:
@@ -174,7 +179,7 @@ class Table:
         self.publish()
 
     def _day_of(self, folder: str) -> date:
-        if not self.spec.time_column:
+        if DAY_PARTITION not in folder:
             raise ValueError(f"{self.spec.name} is not laid out by day")
         return date.fromisoformat(folder.rpartition("=")[2])
 

@@ -20,6 +20,7 @@ from faregate.datasets import (
     Dataset,
     schema_of,
 )
+from faregate.files import Folder
 from faregate.operators.conform import RawBatch
 from faregate.sources.pages import RESPONSE_SCHEMA
 
@@ -40,6 +41,9 @@ INPUT_SCHEMAS = {
 # The datasets by the names that pulls and input tables use for them.
 RESOURCES = {"ridership": RIDERSHIP, "wifi": STATIONS}
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_PAGE_BYTES_PER_TASK = 128 << 10
+
 
 def feed_batch(rows: DataFrame, dataset: Dataset) -> RawBatch:
     """Rows of a feed, which arrive in the order of their ``row_id``."""
@@ -59,7 +63,19 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+
+    def responses(self, resource: str) -> DataFrame:
+        """A dataset's landed responses.
+
+        Pages compress so well that a file too small for Spark to split still takes one core a long
+        time to decode. Only such small tables are dealt out over all cores.
+        """
+        name, cores = f"{resource}_pages", self.spark.sparkContext.defaultParallelism
+        useful_tasks = Folder(self.spark, self._path(name)).size() // _PAGE_BYTES_PER_TASK
+        if 1 < useful_tasks < cores * _SMALLEST_SPLIT_BYTES // _PAGE_BYTES_PER_TASK:
+            return self.table(name).repartition(min(useful_tasks, cores), "fetch_id")
+        return self.table(name)
 
     def stored_ridership(self) -> DataFrame:
         return self.table("stored_ridership")
@@ -78,3 +94,6 @@ class Inputs:
 
     def station_revisions(self) -> RawBatch:
         return revision_batch(self.table("wifi_revisions"), STATION_REVISIONS)
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

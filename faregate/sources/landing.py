@@ -22,7 +22,13 @@ from faregate.sources.endpoint import Endpoint, ScanFailedError
 from faregate.sources.pages import RESPONSE_SCHEMA
 from faregate.sources.paging import Paging
 
-LANDED_RESPONSES = TableSpec("landing.responses", RESPONSE_SCHEMA, key=("fetch_id",)).with_columns(resource=TEXT)
+LANDED_RESPONSES = TableSpec(
+    "landing.responses",
+    RESPONSE_SCHEMA,
+    key=("fetch_id",),
+    # Spark reads thousands of a row group's rows at once, too many when each is a page of megabytes.
+    write_options={"parquet.block.row.count.limit": "64"},
+).with_columns(resource=TEXT)
 
 # A fetch id is the pull's turn followed by the page's index in this many bits.
 _PAGE_BITS = 32

@@ -27,6 +27,7 @@ def visited_pages(pulls: DataFrame, pages: DataFrame) -> DataFrame:
     latest = pages.groupBy(*pull, "page_offset").agg(
         F.max("fetch_id").alias("fetch_id"), F.max_by("record_count", "fetch_id").alias("record_count")
     )
+    latest = stage(latest, "latest-pages")
     distance = F.col("page_offset") - F.col("start_offset")
     on_path = (
         (F.col("page_size") >= 1)
@@ -35,12 +36,12 @@ def visited_pages(pulls: DataFrame, pages: DataFrame) -> DataFrame:
         & ~_is_beyond_bound(F.col("page_offset"))
     )
     steps = (
-        salted_join(latest, pulls, pull, ["page_offset"], key_sizes=pages.groupBy(*pull).count())
+        salted_join(latest, pulls, pull, ["page_offset"])
         .where(on_path)
         .select(*latest.columns, F.call_function("div", distance, F.col("page_size")).alias("_index"))
     )
     counted = with_running(
-        stage(steps, "pull-steps"),
+        steps,
         ["pull_id"],
         ["_index"],
         F.floor(F.col("_index") / _PAGES_PER_BLOCK),

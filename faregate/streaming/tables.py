@@ -37,8 +37,8 @@ from faregate.sources.pages import PAGE_FILE_OPTIONS, RESPONSE_SCHEMA, PageRecor
 from faregate.streaming.inbox import BatchHandler, Inbox
 
 # Corrected rows remember their revision, so that an older one arriving later cannot undo it.
-REVISED_RIDERSHIP = RIDERSHIP_TABLE.with_columns(revision_id=BIGINT, inserted=FLAG)
-REVISED_STATIONS = STATION_TABLE.with_columns(revision_id=BIGINT)
+REVISED_RIDERSHIP = RIDERSHIP_TABLE.with_bookkeeping(revision_id=BIGINT, inserted=FLAG)
+REVISED_STATIONS = STATION_TABLE.with_bookkeeping(revision_id=BIGINT)
 
 COMPLEX_FLAGS = TableSpec(
     "derived_aggs.complex_flags",
@@ -96,7 +96,7 @@ def stream_page_load(
     """Store ridership pages as their files land. The final table equals that of a batch load."""
     store = Warehouse(spark, warehouse)
     inbox = Inbox(spark, store.stream_folder("ridership_pages"), RESPONSE_SCHEMA, "json", PAGE_FILE_OPTIONS)
-    inbox.replay(Inputs(spark, data_dir).table("ridership_pages"), "fetch_id", page_loader(store, since), deliveries)
+    inbox.replay(Inputs(spark, data_dir).responses("ridership"), "fetch_id", page_loader(store, since), deliveries)
     return with_flat_point(store.table(RIDERSHIP_TABLE).read())
 
 

@@ -69,7 +69,7 @@ def _first_row_totals(
 
     The keys counted so far, with the ``columns`` that ``summarise`` needs, are a table of their own.
     """
-    counted = warehouse.table(RIDERSHIP_TABLE.narrowed(f"stream_state.{spec.short_name}_rows", *columns))
+    counted = warehouse.table(RIDERSHIP_TABLE.private_copy(f"stream_state.{spec.short_name}_rows", *columns))
     totals = warehouse.table(spec)
     sums = [F.sum(name).alias(name) for name in spec.schema.names if name not in spec.key]
 

@@ -40,3 +40,9 @@ def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as plain tuples, sorted with nulls first."""
+    found = map(tuple, (rows.select(*columns) if columns else rows).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
