@@ -30,7 +30,7 @@ _TIME = _whole(
 )
 _NUMBER = _whole(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
 # How nearly all numbers are written. These are finite without having to be converted.
-_USUAL_NUMBER = r"\A-?\d{1,300}+\.?\d*+\z"
+_USUAL_NUMBER = r"\A-?\d{1,300}+(?:\.\d++)?\z"
 
 # The spellings of a SQL boolean, in any case.
 _TRUE = "(?i)" + _whole("t|tr|tru|true|y|ye|yes|on|1")

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.types import StructType
 
 from faregate.datasets import BIGINT, TEXT, Dataset
-from faregate.session import ship_code_with_tasks
+from faregate.session import ship_code_with_tasks, stage
 from faregate.sources.endpoint import Endpoint, ScanFailedError
 from faregate.sources.paging import Paging, reject_paging_overrides
 
@@ -61,21 +61,50 @@ def read_paged_api(
 ) -> DataFrame:
     """A dataset's fields as text, after ``seq``, the row's place in what the server sent.
 
-    ``params`` such as ``$where`` and ``$order`` go to the server. If the session allows Python
-    sources to take filters, simple conditions on text columns are sent there as well.
+    ``params`` such as ``$where`` and ``$order`` go to the server. Every action fetches anew.
+    """
+    return _load(spark, name, resource_id, dataset, paging, params, lanes, filter_fields=[])
+
+
+def fetch_matching(
+    spark: SparkSession,
+    resource_id: str,
+    dataset: Dataset,
+    where: Column,
+    paging: Paging = Paging(),
+    params: Mapping[str, str] | None = None,
+    *,
+    lanes: int = 8,
+    name: str = FORMAT,
+) -> DataFrame:
+    """Fetch the rows of :func:`read_paged_api` that meet ``where``, once, into the shared folder.
+
+    If the session lets Python sources take filters, the simple conditions on text columns are sent
+    to the server. Spark keeps such a filter for all later uses of the same source, unfiltered ones
+    included, which is why no lazy frame with pushdown is ever handed out.
     """
-    reject_paging_overrides(params or {})
     # Only text compares the same way at the server as its raw form does here.
-    text_fields = [name for name in dataset.fields_of_type(TEXT) if name not in dataset.json_fields]
+    text_fields = [field for field in dataset.fields_of_type(TEXT) if field not in dataset.json_fields]
     # A filter moved below a page bound or a start offset would change which rows those select.
-    can_filter = spark.conf.get(PUSHDOWN_SETTING) == "true" and paging == Paging(paging.page_size)
-    options = {
-        "paging": json.dumps(asdict(paging)),
-        "params": json.dumps(dict(params or {})),
-        "lanes": lanes,
-        "filter_fields": json.dumps(text_fields if can_filter else []),
-    }
-    return spark.read.format(name).schema(dataset.raw_schema(seq=BIGINT)).options(**options).load(resource_id)
+    can_push = spark.conf.get(PUSHDOWN_SETTING).lower() == "true" and paging == Paging(paging.page_size)
+    rows = _load(spark, name, resource_id, dataset, paging, params, lanes, text_fields if can_push else [])
+    return stage(rows.where(where), "fetched")
+
+
+def _load(
+    spark: SparkSession,
+    name: str,
+    resource_id: str,
+    dataset: Dataset,
+    paging: Paging,
+    params: Mapping[str, str] | None,
+    lanes: int,
+    filter_fields: list[str],
+) -> DataFrame:
+    reject_paging_overrides(params or {})
+    options = {"paging": asdict(paging), "params": dict(params or {}), "lanes": lanes, "filter_fields": filter_fields}
+    reader = spark.read.format(name).options(**{option: json.dumps(value) for option, value in options.items()})
+    return reader.schema(dataset.raw_schema(seq=BIGINT)).load(resource_id)
 
 
 class PageReader(DataSourceReader):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -46,3 +47,9 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as plain tuples, sorted with nulls first."""
     found = map(tuple, (rows.select(*columns) if columns else rows).collect())
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def groups_of(rows: DataFrame, label: str, member: str) -> set[frozenset]:
+    """The sets of members that share a label, whatever the labels are."""
+    pairs = rows_of(rows, label, member)
+    return {frozenset(member for _, member in group) for _, group in groupby(pairs, key=lambda pair: pair[0])}

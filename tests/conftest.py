@@ -75,3 +75,8 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "tiny_data", "awkward_data", "empty_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
