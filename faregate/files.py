@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,26 +30,30 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._new_path(self._path, name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._file_system.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
+
+    def count(self, pattern: str) -> int:
+        return len(self._matching(pattern))
 
     def read(self, name: str) -> str:
-        stream = self._file_system.open(self._new_path(self._path, name))
-        try:
+        with closing(self._file_system.open(self._new_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create(self, name: str, text: str) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
-        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
+        draft = f"{self.uri}/.draft-{uuid.uuid4().hex}"
+        with closing(self._file_system.create(self._new_path(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._new_path(self._path, name)):
+        self.move_in(draft, name)
+
+    def move_in(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its final name here, which must still be free."""
+        target = self._new_path(self._path, name)
+        self._file_system.mkdirs(self._path)
+        if self.has(name) or not self._file_system.rename(self._new_path(draft), target):
             raise FileExistsError(f"{self.uri}/{name}")
+
+    def _matching(self, pattern: str):
+        return self._file_system.globStatus(self._new_path(self._path, pattern)) or []

@@ -39,6 +39,7 @@ _FALSE = "(?i)" + _whole("f|fa|fal|fals|false|n|no|of|off|0")
 # How nearly all points are written. Only the others pay for a JSON parser.
 _DEGREES = r"-?(?:0|[1-9]\d{0,2})(?:\.\d++)?"
 _USUAL_POINT = rf'\A\{{"type": ?"Point", ?"coordinates": ?\[{_DEGREES}, ?{_DEGREES}\]\}}\z'
+_REWRITTEN_POINT = r'\A\[\{"type":"Point","coordinates":\[(?:[-+.\dE]+,[-+.\dE]+)?\]\},\{\}\]\z'
 
 EMPTY_POINT_JSON = '{"type":"Point","coordinates":[]}'
 
@@ -108,38 +109,26 @@ def _is_flag(text: Column) -> Column:
     return text.rlike(_TRUE) | text.rlike(_FALSE)
 
 
-def _coordinates_json(text: Column) -> Column:
-    """The ``coordinates`` of a GeoJSON Point as compact JSON; null for any other text."""
-    # The parser stops after one value. Followed by a marker, trailing junk cannot go unseen.
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    is_point = (F.try_variant_get(document, "$[0].type", "string") == "Point") & (
-        F.try_variant_get(document, "$[1]", "string") == "end"
-    )
-    return F.when(is_point, F.to_json(F.try_variant_get(document, "$[0].coordinates", "variant")))
+def _rewritten_point(text: Column) -> Column:
+    """JSON text rewritten with only ``type`` and ``coordinates``, in that order and without spaces.
 
-
-def _bracketed_pair(text: Column) -> list[Column]:
-    """The texts before and after the comma in the last square brackets."""
-    inside = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
-    return [F.substring_index(inside, ",", 1), F.substring_index(inside, ",", -1)]
+    The parser stops after one value, so the text goes into a list before a marker, ``{}``, which
+    trailing junk would displace.
+    """
+    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]")))
+    return F.to_json(F.try_variant_get(document, "$", "array<struct<type: string, coordinates: variant>>"))
 
 
 def _is_point(text: Column) -> Column:
-    two_numbers_or_none = _coordinates_json(text).rlike(r"\A\[(?:[-+.\dE]+,[-+.\dE]+)?\]\z")
-    return text.rlike(_USUAL_POINT) | two_numbers_or_none.eqNullSafe(True)
+    return text.rlike(_USUAL_POINT) | _rewritten_point(text).rlike(_REWRITTEN_POINT).eqNullSafe(True)
 
 
 def _to_point(text: Column) -> Column:
-    def point(*coordinates: Column) -> Column:
-        numbers = F.array(*map(_to_number, coordinates)).cast("array<double>")
-        return F.struct(F.lit("Point").alias("type"), numbers.alias("coordinates"))
-
-    coordinates = F.try_variant_get(F.try_parse_json(text), "$.coordinates", "string")
-    return (
-        F.when(text.rlike(_USUAL_POINT), point(*_bracketed_pair(text)))
-        .when(coordinates == "[]", point())
-        .when(text.isNotNull(), point(*_bracketed_pair(coordinates)))
-    )
+    inside_brackets = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
+    usual = F.array(*(_to_number(F.substring_index(inside_brackets, ",", side)) for side in (1, -1)))
+    unusual = F.try_variant_get(F.try_parse_json(text), "$.coordinates", "array<double>")
+    coordinates = F.when(text.rlike(_USUAL_POINT), usual).otherwise(unusual)
+    return F.when(text.isNotNull(), F.struct(F.lit("Point").alias("type"), coordinates.alias("coordinates")))
 
 
 TIME_TEXT = TextFormat("bad_time", lambda text: parse_time(text).isNotNull(), parse_time)

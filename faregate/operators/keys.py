@@ -32,7 +32,8 @@ def _one_per_key(
 
 def without_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` does not have."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    # Keys compress so well that Spark would take millions of them for small enough to broadcast.
+    return rows.join(stored.select(*key).hint("merge"), list(key), "left_anti")
 
 
 def merge_by_key(

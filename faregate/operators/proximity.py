@@ -7,23 +7,26 @@ first, so that many rows at one spot cost no more than one.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.geo import earth_centred, great_circle_m, is_position, latitude_of, longitude_of
+from faregate.functions.geo import EARTH_RADIUS_M, earth_centred, great_circle_m, is_position, latitude_of, longitude_of
 from faregate.operators.skew import salted_join
 from faregate.session import stage
 
 # The session setting for how many targets a cell may hold before a search subdivides it.
 CELL_TARGETS_SETTING = "spark.faregate.proximity.cellTargets"
-CELL_TARGETS = 256
+CELL_TARGETS = 64
 
 _AXES = ("x", "y", "z")
+_PLACE = ("label", "lon", "lat")
 _SUBDIVISION = 4
+_PROOF_SLICES = 256
 # Widens every geometric bound, so that floating-point error never excludes a true match.
 _SLACK_M = 1e-4
 
@@ -52,67 +55,92 @@ def within_radius(centres: DataFrame, places: DataFrame, metres: float) -> DataF
     return salted_join(in_cells, probes, ["_cell"], places.columns).where(distance <= metres).drop("_cell")
 
 
-def nearest_other(queries: DataFrame, targets: DataFrame, metres: float, *, per_label: bool = False) -> DataFrame:
+def nearest_other(queries: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
     """For each query, the nearest target within ``metres`` whose ``label`` differs from its own.
 
     Both sides are distinct places with a ``label``. The result has the query's columns,
-    ``target_label`` (the smallest on ties) and ``distance_m``. With ``per_label`` it has a row for
-    every other label in reach.
+    ``target_label`` (the smallest on ties) and ``distance_m``.
+    """
+
+    def may_hold_the_nearest(visits: DataFrame) -> DataFrame:
+        best_known = F.min("_known_at").over(Window.partitionBy(*_PLACE))
+        return visits.withColumn("_worth", best_known + _SLACK_M).where(F.col("_at_least") <= F.col("_worth"))
+
+    return (
+        _search(queries, targets, metres, may_hold_the_nearest)
+        .groupBy(*_PLACE)
+        .agg(F.min(F.struct("distance_m", "target_label")).alias("_nearest"))
+        .select(*_PLACE, "_nearest.target_label", "_nearest.distance_m")
+    )
+
+
+def proximity_links(places: DataFrame, metres: float) -> DataFrame:
+    """Edges ``a``, ``b`` between labels that connect them just as all pairs within ``metres`` would.
 
-    A crowded cell is never compared point by point. It is subdivided, and a part is dropped when
-    its bounding box lies farther from the query than some other part is sure to reach.
+    The places of a patch whose diagonal is under ``metres`` are all in reach of each other, so each
+    is linked only to the patch's smallest label. Two patches then need one close pair as proof.
     """
-    cell_targets = int(queries.sparkSession.conf.get(CELL_TARGETS_SETTING, str(CELL_TARGETS)))
-    apart = ["target_label"] if per_label else []
-    search = ["label", "lon", "lat", *apart]
-    renames = {name: f"target_{name}" for name in ("label", "lon", "lat")}
-    targets = _in_space(targets).withColumnsRenamed(renames)
+    reach = _chord(metres)
+    in_patches = _in_space(places).select(*_PLACE, _cell(0.99 * reach / math.sqrt(len(_AXES))).alias("_patch"))
+    leaders = in_patches.groupBy("_patch").agg(F.min("label").alias("leader"))
+    led = stage(salted_join(in_patches, leaders, ["_patch"], _PLACE).drop("_patch"), "places")
+
+    def one_proof_or_all_doubts(visits: DataFrame) -> DataFrame:
+        # Visits without proof tie for the last rank, so they stay only where there is no proof.
+        proof = F.when(F.col("_known_at") < reach - _SLACK_M, F.xxhash64(*_PLACE, "_cell"))
+        pair = Window.partitionBy("label", "target_label", F.pmod(F.xxhash64(*_PLACE), F.lit(_PROOF_SLICES)))
+        ranked = visits.withColumn("_rank", F.rank().over(pair.orderBy(proof.asc_nulls_last())))
+        return ranked.where(F.col("_rank") == 1).withColumn("_worth", F.col("_known_at") + _SLACK_M)
 
+    by_leader = led.select(F.col("leader").alias("label"), "lon", "lat").distinct()
+    close = _search(by_leader, by_leader, metres, one_proof_or_all_doubts, apart=["target_label"])
+    return led.select("label", "leader").union(close.select("label", "target_label")).distinct().toDF("a", "b")
+
+
+def _search(
+    queries: DataFrame,
+    targets: DataFrame,
+    metres: float,
+    prune: Callable[[DataFrame], DataFrame],
+    apart: Sequence[str] = (),
+) -> DataFrame:
+    """Pairs of a query and a target of another label within ``metres``, as far as ``prune`` wants them.
+
+    A crowded cell is never compared point by point. Queries *visit* a summary of it, which tells
+    how near its targets can be (``_at_least``) and how near one is known to be (``_known_at``).
+    ``prune`` keeps the visits that matter and says up to which distance they are ``_worth`` it. Those
+    to small cells become pairs, and the others go on to the parts of their cell. Targets that
+    differ in the ``apart`` columns are summarised separately.
+    """
+    cell_targets = int(queries.sparkSession.conf.get(CELL_TARGETS_SETTING, str(CELL_TARGETS)))
+    targets = _in_space(targets).withColumnsRenamed({name: f"target_{name}" for name in _PLACE})
     side = _top_side(metres)
     frontier = _in_space(queries).withColumn("_parent", _cells_around(side))
     parent_side, parent_key = side, ["_parent"]
-    candidates = []
+    pairs = []
     while True:
         parts = _cell_summaries(targets, parent_side, side, apart)
-        visits = _promising(salted_join(frontier, parts, parent_key, ["label", "lon", "lat"]), search, metres)
-        visits = stage(visits.select(*search, *_AXES, "_cell", "_size"), "visits")
+        visits = prune(_in_reach(salted_join(frontier, parts, parent_key, _PLACE), metres))
+        visits = stage(visits.select(*_PLACE, *_AXES, *apart, "_cell", "_size", "_worth"), "visits")
         crowded = (F.col("_size") > cell_targets) & F.lit(side > _SLACK_M)
 
-        in_cells = targets.select(*renames.values(), _cell(side).alias("_cell"))
-        candidates.append(salted_join(visits.where(~crowded), in_cells, ["_cell", *apart], ["label", "lon", "lat"]))
+        in_cells = targets.withColumns({"_cell": _cell(side), "_target": F.struct(*_AXES)}).drop(*_AXES)
+        pairs.append(salted_join(visits.where(~crowded), in_cells, ["_cell", *apart], _PLACE))
 
-        frontier = visits.where(crowded).select(*search, *_AXES, F.col("_cell").alias("_parent"))
+        frontier = visits.where(crowded).select(*_PLACE, *_AXES, *apart, F.col("_cell").alias("_parent"))
         if frontier.isEmpty():
             break
         parent_side, parent_key, side = side, ["_parent", *apart], side / _SUBDIVISION
 
     distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("target_lon"), F.col("target_lat"))
     return (
-        reduce(DataFrame.unionByName, candidates)
-        .withColumn("distance_m", distance)
-        .where((F.col("distance_m") <= metres) & (F.col("target_label") != F.col("label")))
-        .groupBy(*search)
-        .agg(F.min(F.struct("distance_m", "target_label")).alias("_nearest"))
-        .select("label", "lon", "lat", "_nearest.target_label", "_nearest.distance_m")
+        reduce(DataFrame.unionByName, pairs)
+        .where((_straight_to(F.col("_target")) <= F.col("_worth")) & (F.col("target_label") != F.col("label")))
+        .select(*_PLACE, "target_label", distance.alias("distance_m"))
+        .where(F.col("distance_m") <= metres)
     )
 
 
-def proximity_links(places: DataFrame, metres: float) -> DataFrame:
-    """Edges ``a``, ``b`` between labels that connect them just as all pairs within ``metres`` would.
-
-    The places of a cell whose diagonal is under ``metres`` are all in reach of each other, so each
-    is linked only to the cell's smallest label. Two such cells then need one link at most.
-    """
-    side = 0.99 * metres / math.sqrt(len(_AXES))
-    in_cells = _in_space(places).select("label", "lon", "lat", _cell(side).alias("_cell"))
-    leaders = in_cells.groupBy("_cell").agg(F.min("label").alias("leader"))
-    led = stage(salted_join(in_cells, leaders, ["_cell"], ["label", "lon", "lat"]).drop("_cell"), "places")
-
-    by_leader = led.select(F.col("leader").alias("label"), "lon", "lat").distinct()
-    between_cells = nearest_other(by_leader, by_leader, metres, per_label=True).select("label", "target_label")
-    return led.select("label", "leader").union(between_cells).toDF("a", "b")
-
-
 def _in_space(places: DataFrame) -> DataFrame:
     return places.withColumns(earth_centred(F.col("lon"), F.col("lat")))
 
@@ -137,25 +165,34 @@ def _cells_around(side: float) -> Column:
 
 
 def _cell_summaries(targets: DataFrame, parent_side: float, side: float, apart: Sequence[str]) -> DataFrame:
-    """The size, label range and bounding box of the targets in each cell."""
+    """Each cell's size and bounding box, and two of its targets, with different labels if it has any."""
+    target = F.struct("target_label", *_AXES)
     return targets.groupBy(_cell(parent_side).alias("_parent"), _cell(side).alias("_cell"), *apart).agg(
         F.count("*").alias("_size"),
-        F.min("target_label").alias("_low_label"),
-        F.max("target_label").alias("_high_label"),
+        F.min(target).alias("_first"),
+        F.max(target).alias("_last"),
         *(F.min(axis).alias(f"_low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"_high_{axis}") for axis in _AXES),
     )
 
 
-def _promising(visits: DataFrame, search: Sequence[str], metres: float) -> DataFrame:
-    """The query and cell pairs in which the cell may hold the query's answer."""
-    # Straight lines through the Earth order like great circles and are never longer.
-    gaps = [(F.col(f"_low_{axis}") - F.col(axis), F.col(axis) - F.col(f"_high_{axis}")) for axis in _AXES]
-    at_least = F.sqrt(sum(F.greatest(below, above, F.lit(0.0)) ** 2 for below, above in gaps))
-    at_most = F.sqrt(sum(F.least(below, above) ** 2 for below, above in gaps))
-    has_other_label = (F.col("_low_label") != F.col("label")) | (F.col("_high_label") != F.col("label"))
-    return (
-        visits.where(has_other_label & (at_least <= metres + _SLACK_M))
-        .withColumn("_sure_reach", F.min(at_most).over(Window.partitionBy(*search)))
-        .where(at_least <= F.col("_sure_reach") + _SLACK_M)
-    )
+def _in_reach(visits: DataFrame, metres: float) -> DataFrame:
+    """The visits to cells that may have a target of another label within ``metres``, with their bounds."""
+    gaps = (F.greatest(F.col(f"_low_{a}") - F.col(a), F.col(a) - F.col(f"_high_{a}"), F.lit(0.0)) for a in _AXES)
+    known = F.when(F.col("_first.target_label") != F.col("label"), F.col("_first")).otherwise(F.col("_last"))
+    bounded = visits.withColumns({"_at_least": _length(gaps), "_known_at": _straight_to(known)})
+    return bounded.where((known["target_label"] != F.col("label")) & (F.col("_at_least") <= metres + _SLACK_M))
+
+
+def _straight_to(other: Column) -> Column:
+    """Metres through the Earth, which order like great-circle metres and are never more."""
+    return _length(F.col(axis) - other[axis] for axis in _AXES)
+
+
+def _length(offsets: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
+
+
+def _chord(metres: float) -> float:
+    """The straight distance between two positions that are ``metres`` apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))

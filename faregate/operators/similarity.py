@@ -6,11 +6,11 @@ one. An equi-join on the signatures gives the candidates, and the edit distance
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregate.operators.skew import fan_out
+
 MAX_EDITS = 2
 
 # Up to this length a text is signed by leaving out characters, and beyond it by leaving out chunks.
@@ -23,10 +23,23 @@ def pairs_within_two_edits(probes: DataFrame, probe: str, known: DataFrame, text
 
     Both columns should hold distinct values.
     """
-    left = probes.select(probe, F.explode(_probe_signatures(F.col(probe))).alias("_signature"))
-    right = known.select(text, F.explode(_known_signatures(F.col(text))).alias("_signature"))
+    probes, known = fan_out(probes.select(probe)), fan_out(known.select(text))
+    probe_length, known_length = F.length(probe), F.length(text)
+    known_signatures = _without_characters(known.where(known_length <= _SHORT_TEXT), text).unionByName(
+        _without_chunks(known.where(known_length > _SHORT_TEXT), text, known_length, F.lit(0))
+    )
+    # A probe takes every signature that a close known text, short or long, could have.
+    guesses = (
+        probes.withColumn("_length", F.explode(F.sequence(probe_length - MAX_EDITS, probe_length + MAX_EDITS)))
+        .where(F.col("_length") > _SHORT_TEXT)
+        .withColumn("_shift", F.explode(F.lit([-1, 0, 1])))
+    )
+    probe_signatures = _without_characters(probes.where(probe_length <= _SHORT_TEXT + MAX_EDITS), probe).unionByName(
+        _without_chunks(guesses, probe, F.col("_length"), F.col("_shift"))
+    )
+    # Spark sizes a side by its input, not by what generators make of it, so it must not broadcast.
     return (
-        left.join(right, "_signature")
+        probe_signatures.join(known_signatures.hint("merge"), "_signature")
         .select(probe, text)
         .distinct()
         .withColumn("distance", F.levenshtein(probe, text, MAX_EDITS))
@@ -34,54 +47,46 @@ def pairs_within_two_edits(probes: DataFrame, probe: str, known: DataFrame, text
     )
 
 
-def _known_signatures(text: Column) -> Column:
-    length = F.length(text)
-    return F.when(length <= _SHORT_TEXT, _without_characters(text)).otherwise(_without_chunks(text, length, F.lit(0)))
-
-
-def _probe_signatures(text: Column) -> Column:
-    """The signatures that a known text, short or long, could have if it were close to this one."""
-    length = F.length(text)
-    nothing = F.array().cast("array<bigint>")
-    for_short = F.when(length <= _SHORT_TEXT + MAX_EDITS, _without_characters(text)).otherwise(nothing)
-
-    def at_length(known_length: Column) -> Column:
-        return F.flatten(F.transform(F.lit([-1, 0, 1]), lambda shift: _without_chunks(text, known_length, shift)))
-
-    long_lengths = F.filter(F.sequence(length - MAX_EDITS, length + MAX_EDITS), lambda n: n > _SHORT_TEXT)
-    return F.concat(for_short, F.array_distinct(F.flatten(F.transform(long_lengths, at_length))))
-
-
-def _without_characters(text: Column) -> Column:
-    """Hashes of the text with no, one or two characters left out."""
-    length = F.length(text)
+def _without_characters(texts: DataFrame, column: str) -> DataFrame:
+    """Each text beside the hashes of itself with no, one or two characters left out."""
+    text, first, second = F.col(column), F.col("_first"), F.col("_second")
 
     def drop(source: Column, place: Column) -> Column:
         # A place beyond the end drops nothing.
         return F.overlay(source, F.lit(""), place, 1)
 
-    def from_place(first: Column) -> Column:
-        seconds = F.sequence(first, F.greatest(first, length))
-        return F.transform(seconds, lambda second: F.xxhash64(drop(drop(text, first), second)))
+    def starts_run(source: Column, place: Column) -> Column:
+        # Dropping any of several equal neighbours gives the same text.
+        return F.substring(source, place, 1) != F.substring(source, place - 1, 1)
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), length + 1), from_place)))
+    shortened = F.col("_shortened")
+    return (
+        texts.withColumn("_first", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+        .where((first == 1) | starts_run(text, first))
+        .withColumn("_shortened", drop(text, first))
+        .withColumn("_second", F.explode(F.sequence(first, F.greatest(first, F.length(text)))))
+        .where((second == first) | starts_run(shortened, second))
+        .select(text, F.xxhash64(drop(shortened, second)).alias("_signature"))
+    )
 
 
-def _without_chunks(text: Column, known_length: Column, shift: Column) -> Column:
-    """Hashes of what remains when two chunks of a text of ``known_length`` are left out.
+def _without_chunks(texts: DataFrame, column: str, known_length: Column, shift: Column) -> DataFrame:
+    """Each text beside the hashes of what remains without two chunks of a text of ``known_length``.
 
     Two edits spoil at most two chunks. What precedes them still lines up with the start of the
     text, what follows them with its end, and what lies between has moved by a ``shift`` of one
     character at most.
     """
+    text, first, second = F.col(column), F.col("_first"), F.col("_second")
 
     def start_of(chunk: Column) -> Column:
         return (known_length.cast("bigint") * chunk / _CHUNKS).cast("int")
 
-    def remainder(pair: Column) -> Column:
-        first, second = pair[0], pair[1]
-        between = text.substr(start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
-        after = F.right(text, known_length - start_of(second + 1))
-        return F.xxhash64(known_length, pair, F.left(text, start_of(first)), between, after)
-
-    return F.transform(F.lit([list(pair) for pair in combinations(range(_CHUNKS), 2)]), remainder)
+    before = F.left(text, start_of(first))
+    between = text.substr(start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
+    after = F.right(text, known_length - start_of(second + 1))
+    return (
+        texts.withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 2))))
+        .withColumn("_second", F.explode(F.sequence(first + 1, F.lit(_CHUNKS - 1))))
+        .select(text, F.xxhash64(known_length, first, second, before, between, after).alias("_signature"))
+    )

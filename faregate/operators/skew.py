@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of the rows."""
+"""Keep tasks balanced when one key holds many of the rows, or when a step multiplies them."""
 
 from __future__ import annotations
 
@@ -18,6 +18,16 @@ SLICE_ROWS = 1_000_000
 MAX_HOT_KEYS = 2_000
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows out over all tasks before a step that turns each into hundreds.
+
+    Spark sizes tasks by the bytes that go in, and would leave such a step to far too few.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ QUANTILE_ACCURACY = 2_000
 # 2^14 HyperLogLog buckets give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+FREQUENT_ITEMS_TRACKED = 10_000
+_MERGE_GROUPS = 512
+
 
 @job
 def approx_ridership_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +77,32 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str, *, warehouse: str |
 def approx_frequent_key_values(spark: SparkSession, data_dir: str, *, min_share: float = 0.0045) -> DataFrame:
     """Find the complexes and fare classes that hold a large share of the raw feed's rows.
 
-    Each task combines its counts before the shuffle, which makes exact counting about as cheap as
-    a sketch would be, so the estimates have no error.
+    Each task keeps a fixed-size sketch of frequent items, so no values are shuffled. Estimates are
+    off by about 0.02% of the rows at most. Sketches are merged in two stages, as there are too many
+    for one task on a large cluster.
     """
-    feed = Inputs(spark, data_dir).table("ridership_feed")
+    tracked = F.lit(FREQUENT_ITEMS_TRACKED)
+    # One more than can hold the share, since null is counted as a value too.
+    most_possible = F.lit(min(math.ceil(1 / min_share) + 1, FREQUENT_ITEMS_TRACKED))
     return (
-        feed.unpivot([], ["station_complex", "fare_class_category"], "column_name", "column_value")
-        .where(F.col("column_value").isNotNull())
-        .groupBy("column_name", "column_value")
-        .agg(F.count("*").alias("row_estimate"))
-        .where(F.col("row_estimate") >= min_share * feed.agg(F.count("*")).scalar())
+        Inputs(spark, data_dir)
+        .table("ridership_feed")
+        .unpivot([], ["station_complex", "fare_class_category"], "column_name", "value")
+        .groupBy("column_name", F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), _top_k("accumulate", "value", tracked).alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), _top_k("combine", "sketch", tracked).alias("sketch"))
+        .select("column_name", "rows", F.inline(_top_k("estimate", "sketch", most_possible)))
+        .where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("rows")))
+        .select("column_name", F.col("item").alias("column_value"), F.col("count").alias("row_estimate"))
     )
 
 
+def _top_k(step: str, column: str, size: Column) -> Column:
+    """One of Spark's frequent-items functions, which have no Python wrappers."""
+    return F.call_function(f"approx_top_k_{step}", F.col(column), size)
+
+
 @job
 def stratified_ridership_sample(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None, rate: float = 0.01, seed: int = 0

@@ -94,9 +94,9 @@ def _candidates(ridden: DataFrame, listed: DataFrame) -> DataFrame:
 def _compare(candidates: DataFrame, ridden: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
     """Grade each candidate pair's agreement in name, position and lines; null where there is no evidence."""
     pair = ["name", "other_name"]
+    named = candidates.withColumn("line_name", F.explode(lines_in_name("name")))
     shared_lines = (
-        candidates.withColumn("line_name", F.explode(lines_in_name("name")))
-        .join(lines.withColumnRenamed("station_complex", "other_name"), ["other_name", "line_name"])
+        salted_join(named, lines.toDF("other_name", "line_name"), ["other_name", "line_name"], ["name"])
         .groupBy(*pair)
         .agg(F.count("*").alias("shared_lines"))
     )
@@ -110,9 +110,9 @@ def _compare(candidates: DataFrame, ridden: DataFrame, listed: DataFrame, lines:
     )
     distance_level = _first_that_holds(*(distance <= metres for metres in _DISTANCE_LEVELS_M))
     return (
-        candidates.join(shared_lines, pair, "left")
+        salted_join(candidates, _as_other(listed), ["other_name"], ["name"])
+        .join(shared_lines, pair, "left")
         .join(ridden, "name")
-        .join(_as_other(listed), "other_name")
         .select(
             *pair,
             (F.col("name") == F.col("other_name")).alias("same_name"),

@@ -17,6 +17,7 @@ from faregate.session import small_frame, stage
 from faregate.sources.inputs import Inputs
 
 _HOURS = range(24)
+_KMEANS_ATTEMPTS = 5
 _TERMS = ("intercept", "historical", "provider_available", "weekend")
 
 
@@ -57,8 +58,12 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         known = F.lit(few).cast("array<array<double>>")
         return profiles.withColumn("cluster_id", (F.array_position(known, F.col("profile")) - 1).cast("int"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-9, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    for attempt in range(_KMEANS_ATTEMPTS):
+        model = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=200, tol=1e-9).fit(points)
+        # An unlucky start leaves a cluster without members.
+        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            break
+    return model.transform(points).withColumnRenamed("prediction", "cluster_id").drop("features")
 
 
 @job

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -77,8 +78,8 @@ class Table:
 
     @property
     def last_commit(self) -> Commit:
-        names = [name for name in self._commits.names() if name.endswith(".json")]
-        return Commit(**json.loads(self._commits.read(names[-1]))) if names else Commit()
+        number = self._commits.count("*.json")
+        return Commit(**json.loads(self._commits.read(_commit_file(number)))) if number else Commit()
 
     @property
     def exists(self) -> bool:
@@ -131,6 +132,15 @@ class Table:
             raise ValueError(f"Rows fall outside the days being replaced: {', '.join(strays)}")
         self._advance(base, [f for f in base.folders if self._day_of(f) not in days], written, progress)
 
+    def compact(self) -> None:
+        """Merge the folders that appends have left into one per day. The table's rows do not change."""
+        base = self.last_commit
+        folders_per_day = Counter(folder.partition("/")[2] for folder in base.folders)
+        split = {folder for folder in base.folders if folders_per_day[folder.partition("/")[2]] > 1}
+        if split:
+            folders = [f for f in base.folders if f not in split] + self._write(self._scan(sorted(split)))
+            self._commit(Commit(base.number + 1, folders, base.written, base.progress))
+
     def publish(self) -> None:
         """Point the catalog view of the table's name at its live folders."""
         spec = self.spec
@@ -169,13 +179,13 @@ class Table:
         # Rebalancing gathers a small day into one file and splits a large one over many tasks.
         by_day = rows.withColumn(DAY_PARTITION, day_of(self.spec.time_column)).hint("rebalance", DAY_PARTITION)
         by_day.write.options(**self.spec.write_options).partitionBy(DAY_PARTITION).parquet(target)
-        return [f"{load}/{name}" for name in Folder(self.spark, target).names() if name.startswith(DAY_PARTITION)]
+        return [f"{load}/{name}" for name in Folder(self.spark, target).names(f"{DAY_PARTITION}=*")]
 
     def _advance(self, base: Commit, kept: list[str], written: list[str], progress: int | None) -> None:
         self._commit(Commit(base.number + 1, kept + written, written, base.progress if progress is None else progress))
 
     def _commit(self, commit: Commit) -> None:
-        self._commits.create(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._commits.create(_commit_file(commit.number), json.dumps(asdict(commit)))
         self.publish()
 
     def _day_of(self, folder: str) -> date:
@@ -184,6 +194,10 @@ class Table:
         return date.fromisoformat(folder.rpartition("=")[2])
 
 
+def _commit_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _quoted(text: str) -> str:
     """Text as a Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -28,10 +29,12 @@ class Inbox:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def deliver(self, name: str, rows: DataFrame) -> None:
-        """Land rows as one delivery of as many files as they need, unless it has landed before."""
-        target = f"{self.folder}/deliveries/{name}"
-        if not Folder(self.spark, target).has("_SUCCESS"):
-            rows.write.format(self.file_format).options(**self.options).mode("append").save(target)
+        """Land rows as one delivery, whose files appear all at once, unless it has landed before."""
+        deliveries = Folder(self.spark, f"{self.folder}/deliveries")
+        if not deliveries.has(name):
+            draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
+            rows.write.format(self.file_format).options(**self.options).save(draft)
+            deliveries.move_in(draft, name)
 
     def start(self, handle: BatchHandler, **trigger: object) -> StreamingQuery:
         """Start the stream from its saved progress, with a trigger such as ``processingTime="1 minute"``."""

@@ -8,7 +8,7 @@ import pytest
 from faregate.datasets import RIDERSHIP
 from faregate.plans import estimates
 from faregate.sources.inputs import Inputs
-from tests.made_up import read_input
+from tests.made_up import feed_row, read_input
 
 
 def test_quantiles_are_loads_of_nearly_the_right_rank(spark, any_data):
@@ -43,6 +43,14 @@ def test_distinct_counts_are_close_at_every_grain(spark, any_data):
     }
 
 
+def test_frequent_values_stand_out_from_more_values_than_a_sketch_holds(spark, inputs_from, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    names = ["common" if n % 200 == 0 else "rare" if n % 251 == 0 else f"S{n}" for n in range(100_000)]
+    feed = [feed_row(n, station_complex=name, fare_class_category=None) for n, name in enumerate(names)]
+    found = estimates.approx_frequent_key_values(spark, inputs_from(ridership_feed=feed)).collect()
+    assert found == [("station_complex", "common", pytest.approx(500, abs=100))]
+
+
 def test_frequent_values_are_all_found_and_rare_ones_left_out(spark, any_data):
     feed = read_input(any_data, "ridership_feed")
     columns = ("station_complex", "fare_class_category")

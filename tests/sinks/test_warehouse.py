@@ -87,3 +87,12 @@ def test_odd_folder_names_and_dates(spark, tmp_path):
     table.replace(rows)
     assert table.days() == {date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)}
     assert rows_of(spark.table(EVENTS.name).select(F.col("time").cast("string"))) == [(time,) for time in times]
+
+
+def test_compaction_merges_split_days_and_keeps_rows_and_progress(spark, table):
+    table.append(events(spark, (1, 4)), progress=2)
+    whole_days = set(table.read([date(2024, 1, 2), date(2024, 1, 3)]).inputFiles())
+    table.compact()
+    assert len(set(table.read().inputFiles()) - whole_days) == 1
+    assert numbers(spark.table(EVENTS.name)) == [1, 2, 3, 4]
+    assert numbers(table.read_last_written()) == [4] and table.has_absorbed(2)
