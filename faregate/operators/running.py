@@ -62,7 +62,9 @@ def with_running(
         within_block = measure.aggregate(measure.value).over(measure.frame(block_key, order))
         return measure.combine(within_block, F.col("_carried")[name]).alias(name)
 
-    return blocked.join(carried, block_key).select(*rows.columns, *(result(*item) for item in measures.items()))
+    # The window needs the merge join's shuffle anyway, so a broadcast could only add cost.
+    with_carries = blocked.join(carried.hint("merge"), block_key)
+    return with_carries.select(*rows.columns, *(result(name, measure) for name, measure in measures.items()))
 
 
 def values_at_percentiles(

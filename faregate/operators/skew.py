@@ -52,8 +52,8 @@ def salted_join(
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     sizes = rows.groupBy(*on).count() if key_sizes is None else key_sizes
     key_hash = F.xxhash64(*on)
-    oversized = sizes.where(F.col("count") > slice_rows).select(key_hash, F.ceil(F.col("count") / slice_rows).alias("n"))
-    slices_by_hash = dict(oversized.orderBy(F.desc("n")).limit(MAX_HOT_KEYS).collect())
+    largest = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    slices_by_hash = dict(largest.select(key_hash, F.ceil(F.col("count") / slice_rows)).collect())
     if not slices_by_hash:
         return rows.join(lookup, list(on), how)
 

@@ -72,10 +72,11 @@ def load_reconciliation(spark: SparkSession, data_dir: str, *, since: Instant =
         F.sum("ridership").alias("all_ridership"),
         F.min_by("ridership", "row_id").alias("first_ridership"),
     )
+    too_early = F.col("transit_timestamp") < instant(since)
 
-    def share(fate: str, row_count: Column, ridership: Column) -> Column:
-        dropped = F.when(~F.col("is_valid"), "invalid").when(F.col("transit_timestamp") < instant(since), "before_cutoff")
-        return F.struct(dropped.otherwise(fate).alias("fate"), row_count.alias("row_count"), ridership.alias("ridership"))
+    def share(fate_if_accepted: str, row_count: Column, ridership: Column) -> Column:
+        fate = F.when(~F.col("is_valid"), "invalid").when(too_early, "before_cutoff").otherwise(fate_if_accepted)
+        return F.struct(fate.alias("fate"), row_count.alias("row_count"), ridership.alias("ridership"))
 
     # A key's later rows are its totals less its first row, so no task has to list them.
     first = F.col("first_ridership")

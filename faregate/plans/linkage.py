@@ -78,9 +78,14 @@ def _candidates(ridden: DataFrame, listed: DataFrame) -> DataFrame:
     same_name = ridden.join(listed, "name", "left_semi").select("name", F.col("name").alias("other_name"))
 
     # A form that several listed complexes share cannot tell them apart, so their positions must.
-    forms = _as_other(listed).groupBy("other_form").agg(F.min("other_name").alias("other_name"), F.count("*").alias("n"))
-    telling = forms.where((F.col("n") == 1) & (F.col("other_form") != ""))
-    close = pairs_within_two_edits(ridden.select("form").where(F.col("form") != "").distinct(), "form", telling, "other_form")
+    telling = (
+        _as_other(listed)
+        .groupBy("other_form")
+        .agg(F.min("other_name").alias("other_name"), F.count("*").alias("complexes"))
+        .where((F.col("complexes") == 1) & (F.col("other_form") != ""))
+    )
+    forms = ridden.select("form").where(F.col("form") != "").distinct()
+    close = pairs_within_two_edits(forms, "form", telling, "other_form")
     spelt_alike = salted_join(ridden, close.join(telling, "other_form"), ["form"], ["name"])
 
     def places(complexes: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ raw_rows AS NOT MATERIALIZED (
 parsed_rows AS NOT MATERIALIZED (
     SELECT *,
         TRY_CAST(regexp_extract(
-            CASE WHEN ltrim(transit_timestamp, e' \t\r\n') NOT LIKE '0000%' THEN trim(transit_timestamp, e' \t\r\n') END,
+            CASE WHEN ltrim(transit_timestamp, e' \t\r\n') NOT LIKE '0000%'
+                THEN trim(transit_timestamp, e' \t\r\n') END,
             '^(\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)(Z|[+-]\d\d:\d\d)?$', 1
         ) AS TIMESTAMP) AS time_value,
         [ridership, transfers, latitude, longitude] AS number_texts,
@@ -83,7 +84,8 @@ parsed_rows AS NOT MATERIALIZED (
         [historical, wifi_available, at_t, sprint, t_mobile, verizon] AS flag_texts,
         list_transform(flag_texts, lambda t: CASE
             WHEN lower(trim(t, e' \t\r\n')) IN ('t', 'tr', 'tru', 'true', 'y', 'ye', 'yes', 'on', '1') THEN true
-            WHEN lower(trim(t, e' \t\r\n')) IN ('f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0') THEN false
+            WHEN lower(trim(t, e' \t\r\n')) IN ('f', 'fa', 'fal', 'fals', 'false', 'n', 'no', 'of', 'off', '0')
+                THEN false
         END) AS flags,
         TRY_CAST(nullif(georeference, 'null') AS JSON) AS point_json,
         CASE WHEN json_extract(point_json, '$.type') = '"Point"'
@@ -185,7 +187,9 @@ station_states AS (
     SELECT station_complex, station_name, lines, wifi_available, att, sprint, t_mobile, verizon, issued_at
     FROM typed_stations
     WHERE origin = 'revisions' AND is_valid
-    QUALIFY row_number() OVER (PARTITION BY station_complex, station_name, lines, issued_at ORDER BY revision_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY station_complex, station_name, lines, issued_at ORDER BY revision_id DESC
+    ) = 1
     UNION ALL
     SELECT station_complex, station_name, lines, wifi_available, att, sprint, t_mobile, verizon, NULL FROM stored_wifi
 ),

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when that costs the next aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load generates more classes than the default cache holds, and the next one needs them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.python.filterPushdown.enabled": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, so that any slip out of wall-clock time shows.
         "spark.sql.session.timeZone": "America/New_York",

@@ -51,5 +51,6 @@ def test_plain_names_drop_everything_but_letters_and_digits(spark):
 
 
 def test_line_lists(spark):
-    lists = [line_names(F.lit(" B , a,,B,\tC")), lines_in_name(F.lit("Old (West) Sq (A, C) ")), lines_in_name(F.lit("Sq"))]
+    names = ["Old (West) Sq (A, C) ", "Sq"]
+    lists = [line_names(F.lit(" B , a,,B,\tC")), *(lines_in_name(F.lit(name)) for name in names)]
     assert tuple(spark.range(1).select(*lists).first()) == (["B", "a", "\tC"], ["A", "C"], [])

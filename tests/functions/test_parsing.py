@@ -18,7 +18,8 @@ def assert_reads(spark, text_format, readable: dict, unreadable: list):
     text = F.col("text")
     rows = texts.select(text, text_format.parse(text), text_format.accepts(text)).collect()
     assert {given: value for given, value, _ in rows} == readable | dict.fromkeys([*unreadable, None])
-    assert {given: ok for given, _, ok in rows if given is not None} == {t: t in readable for t in [*readable, *unreadable]}
+    accepted = {given: verdict for given, _, verdict in rows if given is not None}
+    assert accepted == {given: given in readable for given in [*readable, *unreadable]}
 
 
 def test_times_are_wall_clock_times(spark):

@@ -174,7 +174,8 @@ class _Awkward:
         }
 
     def stored_ridership(self) -> dict:
-        time = self.pick([self.time(), datetime(2023, 11, 20, self.pick([8, 17])) + timedelta(self.random.randrange(56))])
+        rush_hour = datetime(2023, 11, 20, self.pick([8, 17])) + timedelta(self.random.randrange(56))
+        time = self.pick([self.time(), rush_hour])
         counts = [0.0, 0.0, 1.0, 2.0, -2.0, 2.5, 7.0, None]
         return self.stored_place() | {
             "transit_timestamp": time,
@@ -221,8 +222,8 @@ class _Awkward:
         ]
         self.random.shuffle(requests)
         return [
-            response(number, body(), pull_id=pull_id, page_offset=offset, http_status=self.mostly(200, [500, 204, None]))
-            for number, (pull_id, offset) in enumerate(requests)
+            response(n, body(), pull_id=pull_id, page_offset=offset, http_status=self.mostly(200, [500, 204, None]))
+            for n, (pull_id, offset) in enumerate(requests)
         ]
 
 

@@ -12,7 +12,8 @@ from tests.made_up import feed_row, frame, input_frame
 
 def stations(spark, *rows):
     usual = {"station_complex": "Alder Sq", "lines": "A"}
-    return feed_batch(input_frame(spark, "wifi_feed", [usual | r | {"row_id": i} for i, r in enumerate(rows)]), STATIONS)
+    numbered = [usual | row | {"row_id": row_id} for row_id, row in enumerate(rows)]
+    return feed_batch(input_frame(spark, "wifi_feed", numbered), STATIONS)
 
 
 def test_only_a_null_station_name_takes_the_complex_name(spark):
@@ -31,7 +32,11 @@ def test_rejected_rows_name_every_problem_as_the_source_spells_it(spark):
     batch = stations(spark, {"station_complex": None, "at_t": "maybe", "latitude": "1,5"}, {"at_t": "Yes"})
     ((row_id, problems),) = rows_of(batch.rejected(), "row_id", "problems")
     assert row_id == 0
-    assert problems == [("station_complex", None, "null_key"), ("latitude", "1,5", "bad_number"), ("at_t", "maybe", "bad_flag")]
+    assert problems == [
+        ("station_complex", None, "null_key"),
+        ("latitude", "1,5", "bad_number"),
+        ("at_t", "maybe", "bad_flag"),
+    ]
     assert rows_of(batch.accepted(), "row_id", "att") == [(1, True)]
 
 

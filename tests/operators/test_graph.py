@@ -13,7 +13,8 @@ def test_components_of_chains_stars_and_loners(spark):
     scattered = [(draw.randrange(2_000, 2_200), draw.randrange(2_000, 2_200)) for _ in range(120)]
     edges = chain + star + scattered + [(5, 4), (3_000, 3_000)]
     nodes = {node for edge in edges for node in edge} | {4_000}
-    labelled = connected_components(frame(spark, "n int", [(n,) for n in nodes]), "n", frame(spark, "a int, b int", edges))
+    node_rows = frame(spark, "n int", [(n,) for n in nodes])
+    labelled = connected_components(node_rows, "n", frame(spark, "a int, b int", edges))
     assert groups_of(labelled, "component", "n") == components_of(nodes, edges)
 
 

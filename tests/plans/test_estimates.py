@@ -25,7 +25,8 @@ def test_quantiles_are_loads_of_nearly_the_right_rank(spark, any_data):
         error = 0.005 * len(values) + 1
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - error <= share * len(values) <= bisect_right(values, estimate) + error
+            first_rank, last_rank = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first_rank - error <= share * len(values) <= last_rank + error
 
 
 def test_distinct_counts_are_close_at_every_grain(spark, any_data):

@@ -57,4 +57,5 @@ def test_exported_features_return_the_stored_stations(spark, awkward_data):
     for row in exported.collect():
         source = by_key[row[:3]]
         properties = {name: source[name] for name in exported.columns[:10]}
-        assert json.loads(row.feature) == {"type": "Feature", "geometry": source["georeference"], "properties": properties}
+        feature = {"type": "Feature", "geometry": source["georeference"], "properties": properties}
+        assert json.loads(row.feature) == feature

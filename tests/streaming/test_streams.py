@@ -65,7 +65,8 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, warehouse, inpu
 
 def test_withdrawn_service_shows_after_the_batch_that_brings_it(spark, warehouse):
     def change(revision_id, at_t):
-        return station("Sq", revision_id=revision_id, issued_at=NOON, at_t=at_t, sprint="No", t_mobile="No", verizon="No")
+        other_carriers = {"sprint": "No", "t_mobile": "No", "verizon": "No"}
+        return station("Sq", revision_id=revision_id, issued_at=NOON, at_t=at_t, **other_carriers)
 
     feed = feeder(warehouse, "wifi_revisions", tables.station_corrector(warehouse))
     for revision_id, at_t, expected in [(1, "Yes", (True, 1)), (4, "No", (False, 4)), (2, "Yes", (False, 4))]:

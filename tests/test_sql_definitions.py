@@ -1,5 +1,7 @@
 """Every job that has a SQL definition gives exactly that definition's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from faregate.jobs import all_jobs, sql_definition
@@ -7,26 +9,30 @@ from faregate.operators.proximity import CELL_TARGETS_SETTING
 from faregate.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import assert_same_table, run_sql
 
-DEFINED = [pytest.param(job, id=name) for name, job in all_jobs().items() if sql_definition(job)]
-
-
-def check(spark, job, data_dir):
-    assert_same_table(job(spark, data_dir), run_sql(data_dir, sql_definition(job)))
+SETTINGS_BY_DATA = {
+    "sample_data": {},
+    # Small limits and no broadcasts send a few rows down the paths that are meant for very many.
+    "awkward_data": {SLICE_ROWS_SETTING: 3, CELL_TARGETS_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1},
+    "empty_data": {},
+}
 
 
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_sample_data(spark, job, sample_data):
-    check(spark, job, sample_data)
+@pytest.fixture(scope="module", params=SETTINGS_BY_DATA)
+def comparisons(request, spark):
+    """Starts the selected comparisons several at a time, since small jobs mostly wait for planning."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in SETTINGS_BY_DATA[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(job):
+        assert_same_table(job(session, data_dir), run_sql(data_dir, sql_definition(job)))
 
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_awkward_rows_with_keys_treated_as_hot(spark, job, awkward_data, set_conf):
-    set_conf(SLICE_ROWS_SETTING, 3)
-    set_conf(CELL_TARGETS_SETTING, 3)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    check(spark, job, awkward_data)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test["job"]: pool.submit(compare, test["job"]) for test in selected if test["comparisons"] == request.param}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", DEFINED)
-def test_on_empty_tables(spark, job, empty_data):
-    check(spark, job, empty_data)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_definition(job)])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
