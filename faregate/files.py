@@ -55,5 +55,9 @@ class Folder:
         if self.has(name) or not self._file_system.rename(self._new_path(draft), target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that this process created under a name of its own choosing."""
+        self._file_system.delete(self._path, True)
+
     def _matching(self, pattern: str):
         return self._file_system.globStatus(self._new_path(self._path, pattern)) or []

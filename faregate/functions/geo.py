@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ def great_circle_m(lon_a: Column, lat_a: Column, lon_b: Column, lat_b: Column) -
     return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
+def chord_m(metres: float) -> float:
+    """The straight distance between two positions that are ``metres`` apart on the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
 def earth_centred(longitude: Column, latitude: Column) -> dict[str, Column]:
     """Metres from the Earth's centre along ``x``, ``y`` and ``z``.
 

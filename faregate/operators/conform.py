@@ -126,10 +126,9 @@ class RawBatch:
         problems = F.concat(unknown, F.array_compact(F.array(*broken_rules)))
         return self.rows.where(~self.is_valid).withColumn("problems", problems).drop(UNKNOWN_FIELDS)
 
-    def rows_per_day(self) -> dict[date, int]:
-        """How many rows each day may gain at most, found by reading the time column alone."""
-        days = self.rows.where(self._in_bounds).groupBy(day_of(parsing.parse_time(self._time_text))).count()
-        return {day: rows for day, rows in days.collect() if day is not None}
+    def keys(self) -> DataFrame:
+        """The complete keys within the time bounds, one per row. Other columns are not even read."""
+        return self.rows.where(self._in_bounds).select(*(self.parsed(c).alias(c) for c in self.dataset.key)).dropna()
 
     def _raw(self, field_name: str) -> Column:
         return F.col(field_name) if field_name in self.rows.columns else F.lit(None).cast(TEXT)

@@ -1,34 +1,24 @@
-"""Exact distance searches between positions, as equi-joins on the cells of a grid.
+"""Exact distance queries between positions: totals in a radius, nearest neighbours and links.
 
-A *place* is a row with ``lon`` and ``lat`` in degrees. Callers reduce their rows to distinct places
-first, so that many rows at one spot cost no more than one.
+A *place* is a row with a non-null ``label`` and with ``lon`` and ``lat`` in degrees. Callers reduce
+their rows to distinct places first, so that many rows at one spot cost no more than one.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from itertools import product
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.geo import EARTH_RADIUS_M, earth_centred, great_circle_m, is_position, latitude_of, longitude_of
+from faregate.functions.geo import chord_m, is_position, latitude_of, longitude_of
+from faregate.operators.cell_search import PLACE, SLACK_M, cell_of, cells_around, in_space, search_cells
 from faregate.operators.skew import salted_join
 from faregate.session import stage
 
-# The session setting for how many targets a cell may hold before a search subdivides it.
-CELL_TARGETS_SETTING = "spark.faregate.proximity.cellTargets"
-CELL_TARGETS = 64
-
-_AXES = ("x", "y", "z")
-_PLACE = ("label", "lon", "lat")
-_SUBDIVISION = 4
+# The visits between two patches are ranked in this many groups, so that no task gets them all.
 _PROOF_SLICES = 256
-# Widens every geometric bound, so that floating-point error never excludes a true match.
-_SLACK_M = 1e-4
 
 
 def with_position(rows: DataFrame, point: str = "georeference") -> DataFrame:
@@ -44,33 +34,54 @@ def located(rows: DataFrame, point: str = "georeference") -> DataFrame:
     return with_position(rows, point).where(F.col("lon").isNotNull())
 
 
-def within_radius(centres: DataFrame, places: DataFrame, metres: float) -> DataFrame:
-    """Each place beside the ``centre_lon`` and ``centre_lat`` of every centre within ``metres``."""
-    side = _top_side(metres)
-    probes = _in_space(centres).select(
-        F.col("lon").alias("centre_lon"), F.col("lat").alias("centre_lat"), _cells_around(side).alias("_cell")
+def totals_within(centres: DataFrame, places: DataFrame, metres: float, measures: Sequence[str]) -> DataFrame:
+    """The sums of ``measures`` and the exact ``label_count`` of the places within ``metres`` of each centre.
+
+    ``centres`` holds distinct ``lon`` and ``lat``; those with nothing in reach give no row. A place
+    that can never share a circle with another of its label always counts as one label. Such places
+    are pooled, so that a cell inside a circle is added up whole, however many labels it holds.
+    """
+    spots = in_space(places)
+    namesakes = spots.select("label", cells_around(2 * metres).alias("_cell")).groupBy("label", "_cell").count()
+    alone = F.col("count") == 1
+    in_cells = spots.withColumn("_cell", cell_of(2 * metres))
+    pooled = salted_join(in_cells, namesakes, ["label", "_cell"], PLACE).select(
+        F.when(alone, "pooled").otherwise(F.concat(F.lit("named "), "label")).alias("label"),
+        "lon",
+        "lat",
+        *measures,
+        alone.cast("bigint").alias("_labels"),
+    )
+    found = search_cells(
+        centres.select(F.lit("centre").alias("label"), "lon", "lat"),
+        stage(pooled, "places"),
+        metres,
+        lambda visits: visits.withColumn("worth", F.lit(math.inf)),
+        per_label=True,
+        totals=[*measures, "_labels"],
+    )
+    named = F.when(F.col("_labels") == 0, F.col("target_label"))
+    return found.groupBy("lon", "lat").agg(
+        (F.sum("_labels") + F.count_distinct(named)).alias("label_count"),
+        *(F.sum(name).alias(name) for name in measures),
     )
-    in_cells = _in_space(places).select(*places.columns, _cell(side).alias("_cell"))
-    distance = great_circle_m(F.col("centre_lon"), F.col("centre_lat"), F.col("lon"), F.col("lat"))
-    return salted_join(in_cells, probes, ["_cell"], places.columns).where(distance <= metres).drop("_cell")
 
 
 def nearest_other(queries: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
-    """For each query, the nearest target within ``metres`` whose ``label`` differs from its own.
+    """For each query, the nearest target within ``metres`` whose label differs from its own.
 
-    Both sides are distinct places with a ``label``. The result has the query's columns,
-    ``target_label`` (the smallest on ties) and ``distance_m``.
+    The result has the query's columns, ``target_label`` (the smallest on ties) and ``distance_m``.
     """
 
     def may_hold_the_nearest(visits: DataFrame) -> DataFrame:
-        best_known = F.min("_known_at").over(Window.partitionBy(*_PLACE))
-        return visits.withColumn("_worth", best_known + _SLACK_M).where(F.col("_at_least") <= F.col("_worth"))
+        best_known = F.min("known_at").over(Window.partitionBy(*PLACE))
+        return visits.withColumn("worth", best_known + SLACK_M).where(F.col("at_least") <= F.col("worth"))
 
     return (
-        _search(queries, targets, metres, may_hold_the_nearest)
-        .groupBy(*_PLACE)
+        search_cells(queries, targets, metres, may_hold_the_nearest)
+        .groupBy(*PLACE)
         .agg(F.min(F.struct("distance_m", "target_label")).alias("_nearest"))
-        .select(*_PLACE, "_nearest.target_label", "_nearest.distance_m")
+        .select(*PLACE, "_nearest.target_label", "_nearest.distance_m")
     )
 
 
@@ -80,119 +91,19 @@ def proximity_links(places: DataFrame, metres: float) -> DataFrame:
     The places of a patch whose diagonal is under ``metres`` are all in reach of each other, so each
     is linked only to the patch's smallest label. Two patches then need one close pair as proof.
     """
-    reach = _chord(metres)
-    in_patches = _in_space(places).select(*_PLACE, _cell(0.99 * reach / math.sqrt(len(_AXES))).alias("_patch"))
+    reach = chord_m(metres)
+    patch_radius = 0.99 * reach / math.sqrt(3) / 2 - SLACK_M
+    in_patches = in_space(places).select(*PLACE, cell_of(patch_radius).alias("_patch"))
     leaders = in_patches.groupBy("_patch").agg(F.min("label").alias("leader"))
-    led = stage(salted_join(in_patches, leaders, ["_patch"], _PLACE).drop("_patch"), "places")
+    led = stage(salted_join(in_patches, leaders, ["_patch"], PLACE).drop("_patch"), "places")
 
     def one_proof_or_all_doubts(visits: DataFrame) -> DataFrame:
         # Visits without proof tie for the last rank, so they stay only where there is no proof.
-        proof = F.when(F.col("_known_at") < reach - _SLACK_M, F.xxhash64(*_PLACE, "_cell"))
-        pair = Window.partitionBy("label", "target_label", F.pmod(F.xxhash64(*_PLACE), F.lit(_PROOF_SLICES)))
+        proof = F.when(F.col("known_at") < reach - SLACK_M, F.xxhash64(*PLACE, "known_at"))
+        pair = Window.partitionBy("label", "target_label", F.pmod(F.xxhash64(*PLACE), F.lit(_PROOF_SLICES)))
         ranked = visits.withColumn("_rank", F.rank().over(pair.orderBy(proof.asc_nulls_last())))
-        return ranked.where(F.col("_rank") == 1).withColumn("_worth", F.col("_known_at") + _SLACK_M)
+        return ranked.where(F.col("_rank") == 1).withColumn("worth", F.col("known_at") + SLACK_M)
 
     by_leader = led.select(F.col("leader").alias("label"), "lon", "lat").distinct()
-    close = _search(by_leader, by_leader, metres, one_proof_or_all_doubts, apart=["target_label"])
+    close = search_cells(by_leader, by_leader, metres, one_proof_or_all_doubts, per_label=True)
     return led.select("label", "leader").union(close.select("label", "target_label")).distinct().toDF("a", "b")
-
-
-def _search(
-    queries: DataFrame,
-    targets: DataFrame,
-    metres: float,
-    prune: Callable[[DataFrame], DataFrame],
-    apart: Sequence[str] = (),
-) -> DataFrame:
-    """Pairs of a query and a target of another label within ``metres``, as far as ``prune`` wants them.
-
-    A crowded cell is never compared point by point. Queries *visit* a summary of it, which tells
-    how near its targets can be (``_at_least``) and how near one is known to be (``_known_at``).
-    ``prune`` keeps the visits that matter and says up to which distance they are ``_worth`` it. Those
-    to small cells become pairs, and the others go on to the parts of their cell. Targets that
-    differ in the ``apart`` columns are summarised separately.
-    """
-    cell_targets = int(queries.sparkSession.conf.get(CELL_TARGETS_SETTING, str(CELL_TARGETS)))
-    targets = _in_space(targets).withColumnsRenamed({name: f"target_{name}" for name in _PLACE})
-    side = _top_side(metres)
-    frontier = _in_space(queries).withColumn("_parent", _cells_around(side))
-    parent_side, parent_key = side, ["_parent"]
-    pairs = []
-    while True:
-        parts = _cell_summaries(targets, parent_side, side, apart)
-        visits = prune(_in_reach(salted_join(frontier, parts, parent_key, _PLACE), metres))
-        visits = stage(visits.select(*_PLACE, *_AXES, *apart, "_cell", "_size", "_worth"), "visits")
-        crowded = (F.col("_size") > cell_targets) & F.lit(side > _SLACK_M)
-
-        in_cells = targets.withColumns({"_cell": _cell(side), "_target": F.struct(*_AXES)}).drop(*_AXES)
-        pairs.append(salted_join(visits.where(~crowded), in_cells, ["_cell", *apart], _PLACE))
-
-        frontier = visits.where(crowded).select(*_PLACE, *_AXES, *apart, F.col("_cell").alias("_parent"))
-        if frontier.isEmpty():
-            break
-        parent_side, parent_key, side = side, ["_parent", *apart], side / _SUBDIVISION
-
-    distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("target_lon"), F.col("target_lat"))
-    return (
-        reduce(DataFrame.unionByName, pairs)
-        .where((_straight_to(F.col("_target")) <= F.col("_worth")) & (F.col("target_label") != F.col("label")))
-        .select(*_PLACE, "target_label", distance.alias("distance_m"))
-        .where(F.col("distance_m") <= metres)
-    )
-
-
-def _in_space(places: DataFrame) -> DataFrame:
-    return places.withColumns(earth_centred(F.col("lon"), F.col("lat")))
-
-
-def _top_side(metres: float) -> float:
-    """The cell size at which everything within ``metres`` of a place lies in two cells per axis."""
-    return 2 * (metres + _SLACK_M)
-
-
-def _cell(side: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
-
-
-def _cells_around(side: float) -> Column:
-    """Generator: the eight cells that meet at the grid corner nearest to a place."""
-    lowest = {axis: F.floor(F.col(axis) / side - 0.5) for axis in _AXES}
-    cells = [
-        F.struct(*((lowest[axis] + step).alias(axis) for axis, step in zip(_AXES, steps)))
-        for steps in product((0, 1), repeat=len(_AXES))
-    ]
-    return F.explode(F.array(*cells))
-
-
-def _cell_summaries(targets: DataFrame, parent_side: float, side: float, apart: Sequence[str]) -> DataFrame:
-    """Each cell's size and bounding box, and two of its targets, with different labels if it has any."""
-    target = F.struct("target_label", *_AXES)
-    return targets.groupBy(_cell(parent_side).alias("_parent"), _cell(side).alias("_cell"), *apart).agg(
-        F.count("*").alias("_size"),
-        F.min(target).alias("_first"),
-        F.max(target).alias("_last"),
-        *(F.min(axis).alias(f"_low_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"_high_{axis}") for axis in _AXES),
-    )
-
-
-def _in_reach(visits: DataFrame, metres: float) -> DataFrame:
-    """The visits to cells that may have a target of another label within ``metres``, with their bounds."""
-    gaps = (F.greatest(F.col(f"_low_{a}") - F.col(a), F.col(a) - F.col(f"_high_{a}"), F.lit(0.0)) for a in _AXES)
-    known = F.when(F.col("_first.target_label") != F.col("label"), F.col("_first")).otherwise(F.col("_last"))
-    bounded = visits.withColumns({"_at_least": _length(gaps), "_known_at": _straight_to(known)})
-    return bounded.where((known["target_label"] != F.col("label")) & (F.col("_at_least") <= metres + _SLACK_M))
-
-
-def _straight_to(other: Column) -> Column:
-    """Metres through the Earth, which order like great-circle metres and are never more."""
-    return _length(F.col(axis) - other[axis] for axis in _AXES)
-
-
-def _length(offsets: Iterable[Column]) -> Column:
-    return F.sqrt(reduce(operator.add, (offset * offset for offset in offsets)))
-
-
-def _chord(metres: float) -> float:
-    """The straight distance between two positions that are ``metres`` apart on the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2))

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregate.datasets import STATIONS
 from faregate.functions.measures import is_true, or_zero, total, total_where
 from faregate.functions.wallclock import monday_of
 from faregate.jobs import job
 from faregate.operators.graph import connected_components
-from faregate.operators.proximity import located, nearest_other, proximity_links, with_position, within_radius
+from faregate.operators.proximity import located, nearest_other, proximity_links, totals_within, with_position
 from faregate.operators.rollups import any_carrier, complex_flags
 from faregate.operators.skew import salted_join
 from faregate.session import stage
@@ -35,33 +36,28 @@ def nearest_covered_station(spark: SparkSession, data_dir: str, *, metres: float
     nearest = nearest_other(complex_places(uncovered), complex_places(covered), metres).withColumnsRenamed(
         {"label": "station_complex", "target_label": "nearest_complex"}
     )
-    asking = with_position(uncovered)
-    answered = salted_join(asking, nearest, ["station_complex", "lon", "lat"], ["station_name", "lines"], "left")
-    return answered.select("station_complex", "station_name", "lines", "nearest_complex", "distance_m")
+    answered = salted_join(with_position(uncovered), nearest, ["station_complex", "lon", "lat"], STATIONS.key, "left")
+    return answered.select(*STATIONS.key, "nearest_complex", "distance_m")
 
 
 @job
 def ridership_near_stations(spark: SparkSession, data_dir: str, *, metres: float = 500.0) -> DataFrame:
     """Total the riders who enter within a short walk of each station, whatever the name they have."""
     inputs = Inputs(spark, data_dir)
-    stations = located(inputs.stored_stations()).select("station_complex", "station_name", "lines", "lon", "lat")
+    stations = located(inputs.stored_stations()).select(*STATIONS.key, "lon", "lat")
     entrances = (
         located(inputs.stored_ridership())
-        .groupBy("station_complex", "lon", "lat")
+        .groupBy(F.col("station_complex").alias("label"), "lon", "lat")
         .agg(F.count("*").alias("row_count"), F.sum("ridership").alias("ridership"))
     )
-    nearby = (
-        within_radius(stations.select("lon", "lat").distinct(), stage(entrances, "entrances"), metres)
-        .groupBy(F.col("centre_lon").alias("lon"), F.col("centre_lat").alias("lat"))
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count_distinct("station_complex").alias("complex_count"),
-            F.sum("ridership").alias("ridership"),
-        )
+    positions = stations.select("lon", "lat").distinct()
+    nearby = totals_within(positions, stage(entrances, "entrances"), metres, ["row_count", "ridership"])
+    return salted_join(stations, nearby, ["lon", "lat"], STATIONS.key, "left").select(
+        *STATIONS.key,
+        or_zero("row_count").alias("row_count"),
+        or_zero("label_count").alias("complex_count"),
+        or_zero("ridership").alias("ridership"),
     )
-    key, measures = ["station_complex", "station_name", "lines"], ["row_count", "complex_count", "ridership"]
-    totals = salted_join(stations, nearby, ["lon", "lat"], key, "left")
-    return totals.select(*key, *(or_zero(name).alias(name) for name in measures))
 
 
 @job

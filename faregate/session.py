@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import faregate
+from faregate.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,6 +34,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that stage() has created in this process.
+_staged_folders: list[str] = []
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
@@ -79,9 +84,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark, label)
     rows.write.parquet(folder)
+    _staged_folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that any thread staged during the block. Use its results before it ends."""
+    staged_before = len(_staged_folders)
+    try:
+        yield
+    finally:
+        while len(_staged_folders) > staged_before:
+            Folder(spark, _staged_folders.pop()).remove()
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few rows as part of the query plan itself, so that reading them starts no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

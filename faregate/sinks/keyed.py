@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.datasets import TEXT, TableSpec, schema_of
+from faregate.functions.wallclock import day_of
 from faregate.operators.conform import PROBLEMS, RawBatch, distinct_days
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
 from faregate.session import side_by_side
@@ -54,15 +55,14 @@ def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
 
     Those are the rows of the batch's days and, if the batch is small, only those with its key hashes.
     """
-    key = table.spec.key
     if not table.days():
         return table.read()
-    rows_per_day = batch.rows_per_day()
+    keys, key_hash = batch.keys(), F.xxhash64(*table.spec.key)
+    rows_per_day = dict(keys.groupBy(day_of(table.spec.time_column)).count().collect())
     stored = table.read(rows_per_day)
     if sum(rows_per_day.values()) > SMALL_BATCH_ROWS:
         return stored
-    hashes = batch.accepted().select(F.xxhash64(*key).alias("_key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")
+    return stored.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
 def upsert(

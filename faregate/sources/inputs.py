@@ -1,43 +1,57 @@
-"""The input tables of a data folder, each read from ``<name>.parquet`` with a declared schema."""
+"""The input tables of a data folder, read with declared schemas.
+
+A table is ``<name>.parquet``, one file or a folder of them. The data folder may also be a warehouse,
+whose keyed tables and landed pages then serve as the inputs of the same content.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregate.datasets import (
     BIGINT,
-    INT,
     RIDERSHIP,
     RIDERSHIP_REVISIONS,
     RIDERSHIP_TABLE,
     STATION_REVISIONS,
     STATION_TABLE,
     STATIONS,
-    TEXT,
     TIME,
     Dataset,
-    schema_of,
 )
 from faregate.files import Folder
+from faregate.functions.wallclock import day_of
 from faregate.operators.conform import RawBatch
+from faregate.sinks.warehouse import Table, Warehouse
+from faregate.sources.landing import LANDED_PULLS, LANDED_RESPONSES
 from faregate.sources.pages import RESPONSE_SCHEMA
+from faregate.sources.pulls import PULL_SCHEMA
 
 INPUT_SCHEMAS = {
     "ridership_feed": RIDERSHIP.raw_schema(row_id=BIGINT, created_at=TIME),
     "wifi_feed": STATIONS.raw_schema(row_id=BIGINT, created_at=TIME),
     "ridership_revisions": RIDERSHIP_REVISIONS.raw_schema(revision_id=BIGINT, issued_at=TIME),
     "wifi_revisions": STATION_REVISIONS.raw_schema(revision_id=BIGINT, issued_at=TIME),
-    "pulls": schema_of(
-        pull_id=BIGINT, resource=TEXT, page_size=INT, start_offset=BIGINT, max_pages=INT, started_at=TIME
-    ),
+    "pulls": PULL_SCHEMA,
     "ridership_pages": RESPONSE_SCHEMA,
     "wifi_pages": RESPONSE_SCHEMA,
     "stored_ridership": RIDERSHIP_TABLE.schema,
     "stored_wifi": STATION_TABLE.schema,
 }
 
+_WAREHOUSE_TABLES = {
+    "pulls": LANDED_PULLS,
+    "ridership_pages": LANDED_RESPONSES,
+    "wifi_pages": LANDED_RESPONSES,
+    "stored_ridership": RIDERSHIP_TABLE,
+    "stored_wifi": STATION_TABLE,
+}
+
 # The datasets by the names that pulls and input tables use for them.
 RESOURCES = {"ridership": RIDERSHIP, "wifi": STATIONS}
 
@@ -57,28 +71,38 @@ def revision_batch(rows: DataFrame, dataset: Dataset) -> RawBatch:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy access to the tables in ``data_dir``. Each may be one file or a folder of files."""
+    """Lazy access to the tables in ``data_dir``."""
 
     spark: SparkSession
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        stored = self._in_warehouse(name)
+        if stored is None:
+            return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+        if stored.spec == LANDED_RESPONSES:
+            return stored.read().where(F.col("resource") == name.removesuffix("_pages")).drop("resource")
+        return stored.read()
 
     def responses(self, resource: str) -> DataFrame:
         """A dataset's landed responses.
 
         Pages compress so well that a file too small for Spark to split still takes one core a long
-        time to decode. Only such small tables are dealt out over all cores.
+        time to decode. Only such small files are dealt out over several cores.
         """
         name, cores = f"{resource}_pages", self.spark.sparkContext.defaultParallelism
-        useful_tasks = Folder(self.spark, self._path(name)).size() // _PAGE_BYTES_PER_TASK
-        if 1 < useful_tasks < cores * _SMALLEST_SPLIT_BYTES // _PAGE_BYTES_PER_TASK:
-            return self.table(name).repartition(min(useful_tasks, cores), "fetch_id")
-        return self.table(name)
-
-    def stored_ridership(self) -> DataFrame:
-        return self.table("stored_ridership")
+        responses = self.table(name)
+        size = 0 if self._in_warehouse(name) else Folder(self.spark, self._path(name)).size()
+        if 2 * _PAGE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return responses.repartition(min(size // _PAGE_BYTES_PER_TASK, cores), "fetch_id")
+        return responses
+
+    def stored_ridership(self, days: Collection[date] | None = None) -> DataFrame:
+        """All stored ridership, or that of some days, of which a warehouse reads only the folders."""
+        if stored := self._in_warehouse("stored_ridership"):
+            return stored.read(days)
+        rows = self.table("stored_ridership")
+        return rows if days is None else rows.where(day_of("transit_timestamp").isin(*days))
 
     def stored_stations(self) -> DataFrame:
         return self.table("stored_wifi")
@@ -97,3 +121,9 @@ class Inputs:
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
+
+    def _in_warehouse(self, name: str) -> Table | None:
+        if name not in _WAREHOUSE_TABLES or Folder(self.spark, self.data_dir).has(f"{name}.parquet"):
+            return None
+        table = Warehouse(self.spark, self.data_dir).table(_WAREHOUSE_TABLES[name])
+        return table if table.exists else None

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,9 @@ from faregate.sinks.warehouse import Warehouse
 from faregate.sources.endpoint import Endpoint, ScanFailedError
 from faregate.sources.pages import RESPONSE_SCHEMA
 from faregate.sources.paging import Paging
+from faregate.sources.pulls import PULL_SCHEMA
 
+LANDED_PULLS = TableSpec("landing.pulls", PULL_SCHEMA, key=("pull_id",))
 LANDED_RESPONSES = TableSpec(
     "landing.responses",
     RESPONSE_SCHEMA,
@@ -30,8 +33,8 @@ LANDED_RESPONSES = TableSpec(
     write_options={"parquet.block.row.count.limit": "64"},
 ).with_columns(resource=TEXT)
 
-# A fetch id is the pull's turn followed by the page's index in this many bits.
-_PAGE_BITS = 32
+# A fetch id is the pull's turn followed by the request's index in this many bits.
+_REQUEST_BITS = 32
 
 
 def land_pulls(
@@ -43,7 +46,7 @@ def land_pulls(
     lanes: int = 4,
     max_connections: int | None = None,
 ) -> DataFrame:
-    """Carry out ``pulls``, append all responses to ``landing.responses`` and return them.
+    """Carry out ``pulls``, append them and all their responses to ``landing`` and return the responses.
 
     ``resource_ids`` gives the API's id for each ``resource``; a pull of any other resource, or with
     impossible paging, makes no request. An optional ``params`` map column holds a pull's query
@@ -62,10 +65,12 @@ def land_pulls(
     def fetch_lane(pull: dict) -> Iterator[pa.RecordBatch]:
         paging = Paging(pull["page_size"], pull["start_offset"], pull["max_pages"])
         offsets, params = paging.offsets(pull["lane"], lanes), dict(pull.get("params") or ())
-        for response in endpoint.fetch_pages(resource_ids[pull["resource"]], offsets, paging.page_size, params):
+        pages = endpoint.fetch_pages(resource_ids[pull["resource"]], offsets, paging.page_size, params)
+        for response in chain.from_iterable(pages):
             page_index = (response.offset - paging.start_offset) // paging.page_size
+            request_index = page_index * (endpoint.retries + 1) + response.attempt
             row = {
-                "fetch_id": ((pulls_before + pull["seq"]) << _PAGE_BITS) + page_index,
+                "fetch_id": ((pulls_before + pull["seq"]) << _REQUEST_BITS) + request_index,
                 "pull_id": pull["pull_id"],
                 "page_offset": response.offset,
                 "fetched_at": datetime.now(UTC).replace(tzinfo=None),
@@ -87,6 +92,7 @@ def land_pulls(
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         .repartitionById(max_connections or spark.sparkContext.defaultParallelism, _lane_number(lanes))
     )
+    warehouse.table(LANDED_PULLS).append(pulls.select(*PULL_SCHEMA.names))
     ship_code_with_tasks()
     table.append(work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema), progress=pulls_before + in_turn.count())
     return table.read_last_written()

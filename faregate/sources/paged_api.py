@@ -124,7 +124,7 @@ class PageReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         offsets = self.paging.offsets(partition.value, self.lanes)
-        for page in self.endpoint.fetch_pages(self.resource_id, offsets, self.paging.page_size, self.params):
+        for *_, page in self.endpoint.fetch_pages(self.resource_id, offsets, self.paging.page_size, self.params):
             if page.records is None:
                 raise ScanFailedError(f"{self.resource_id} gave no page at offset {page.offset}: status {page.status}")
             if page.records:

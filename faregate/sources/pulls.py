@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregate.datasets import BIGINT, INT, TEXT, TIME, schema_of
 from faregate.functions.measures import is_true, or_zero
 from faregate.operators.running import Running, with_running
 from faregate.operators.skew import salted_join
 from faregate.session import stage
 
+PULL_SCHEMA = schema_of(
+    pull_id=BIGINT, resource=TEXT, page_size=INT, start_offset=BIGINT, max_pages=INT, started_at=TIME
+)
+
 _PAGES_PER_BLOCK = 100_000
 
 

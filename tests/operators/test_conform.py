@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Row
@@ -53,7 +53,7 @@ def test_time_bounds_include_the_start_only(spark):
     batch = feed_batch(rows, RIDERSHIP).between("2024-01-01", "2024-01-02")
     assert rows_of(batch.accepted(), "row_id") == [(1,)]
     assert rows_of(batch.rejected(), "row_id") == [(3,)]
-    assert batch.rows_per_day() == {date(2024, 1, 1): 1}
+    assert rows_of(batch.keys(), "transit_timestamp") == [(datetime(2024, 1, 1),)]
 
 
 def test_align_matches_by_name_and_never_casts(spark):

@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from faregate.operators.proximity import CELL_TARGETS_SETTING, nearest_other, proximity_links, within_radius
+from faregate.operators.cell_search import CELL_TARGETS_SETTING
+from faregate.operators.proximity import nearest_other, proximity_links, totals_within
 from tests.brute_force import components_of, metres_between
 from tests.compare import rows_of
 from tests.made_up import frame
@@ -29,11 +30,14 @@ def any_cell_size(request, set_conf):
     set_conf(CELL_TARGETS_SETTING, request.param)
 
 
-def test_within_radius_finds_each_pair_once(spark):
-    centres, others = scatter(1, 60, 1), scatter(2, 200, 9)
-    found = within_radius(places(spark, centres), places(spark, others), 500)
-    expected = [(*c[1:], *p) for c in centres for p in others if metres_between(c[1:], p[1:]) <= 500]
-    assert rows_of(found, "centre_lon", "centre_lat", "label", "lon", "lat") == sorted(expected)
+@pytest.mark.parametrize("labels", [3, 90], ids=["shared labels", "mostly lone labels"])
+def test_totals_count_each_place_and_each_label_once(spark, any_cell_size, labels):
+    centres = scatter(1, 60, 1)
+    weighted = [(*place, weight) for weight, place in enumerate(scatter(2, 200, labels))]
+    near = {centre[1:]: [p for p in weighted if metres_between(centre[1:], p[1:3]) <= 500] for centre in centres}
+    expected = [(*at, len({p[0] for p in found}), sum(p[3] for p in found)) for at, found in near.items() if found]
+    targets = frame(spark, "label string, lon double, lat double, weight int", weighted)
+    assert rows_of(totals_within(places(spark, centres), targets, 500, ["weight"])) == sorted(expected)
 
 
 def test_nearest_other_equals_comparing_all_pairs(spark, any_cell_size):

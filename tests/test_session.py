@@ -1,9 +1,10 @@
 import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from faregate.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side, stage
+from faregate.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side, stage, temporary_staging
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
@@ -11,6 +12,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
+    kept = stage(spark.range(5), "kept")
+    with temporary_staging(spark):
+        assert stage(spark.range(3), "passing").count() == 3
+    assert kept.count() == 5
+    assert not list(Path(shared_folder(spark)).glob("*/passing-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from faregate.jobs import all_jobs, sql_definition
-from faregate.operators.proximity import CELL_TARGETS_SETTING
+from faregate.operators.cell_search import CELL_TARGETS_SETTING
 from faregate.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import assert_same_table, run_sql
 
