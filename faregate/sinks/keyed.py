@@ -17,7 +17,7 @@ from faregate.functions.wallclock import day_of
 from faregate.operators.conform import PROBLEMS, RawBatch, distinct_days
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
 from faregate.session import side_by_side
-from faregate.sinks.warehouse import Table, Warehouse
+from faregate.sinks.warehouse import Progress, Table, Warehouse
 
 QUARANTINE_SCHEMA = schema_of(record=TEXT, problems=PROBLEMS)
 
@@ -41,7 +41,7 @@ def reload_days(table: Table, batch: RawBatch, start: date, end: date) -> None:
     _with_quarantine(table, batch, lambda: table.replace_days(_first_rows(table, in_range), days))
 
 
-def insert_new(table: Table, batch: RawBatch, progress: int | None = None) -> None:
+def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None) -> None:
     """Add the first valid row of each key that is not stored yet. Stored rows never change."""
 
     def write() -> None:
@@ -68,7 +68,7 @@ def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
 def upsert(
     table: Table,
     batch: RawBatch,
-    progress: int | None = None,
+    progress: Progress | None = None,
     *,
     version: str | None = None,
     insert_only: tuple[str, ...] = (),
@@ -108,7 +108,9 @@ def quarantine_of(warehouse: Warehouse, spec: TableSpec) -> Table:
     return warehouse.table(TableSpec(f"quarantine.{spec.short_name}", QUARANTINE_SCHEMA))
 
 
-def quarantine(warehouse: Warehouse, batch: RawBatch, progress: int | None = None, *, afresh: bool = False) -> None:
+def quarantine(
+    warehouse: Warehouse, batch: RawBatch, progress: Progress | None = None, *, afresh: bool = False
+) -> None:
     """Set a batch's invalid rows and unreadable deliveries aside, replacing older ones if ``afresh``."""
     table = quarantine_of(warehouse, batch.dataset.table)
     if afresh:
@@ -132,7 +134,7 @@ def _quarantine_rows(batch: RawBatch) -> DataFrame:
 
 
 def _with_quarantine(
-    table: Table, batch: RawBatch, write: Callable[[], None], progress: int | None = None, *, afresh: bool = False
+    table: Table, batch: RawBatch, write: Callable[[], None], progress: Progress | None = None, *, afresh: bool = False
 ) -> None:
     actions = [lambda: quarantine(table.warehouse, batch, progress, afresh=afresh)]
     if not table.has_absorbed(progress):

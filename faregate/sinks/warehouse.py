@@ -30,14 +30,22 @@ DAY_PARTITION = "transit_day"
 _catalog_lock = threading.Lock()
 
 
+@dataclass(frozen=True)
+class Progress:
+    """How far one source has been read: a growing number such as an offset or a micro-batch id."""
+
+    source: str
+    position: int
+
+
 @dataclass(frozen=True)
 class Commit:
-    """A table's live ``folders``, those of them just ``written``, and how far its source was read."""
+    """A table's live ``folders``, those of them just ``written``, and the position of each source."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
-    progress: int | None = None
+    positions: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -64,9 +72,8 @@ class Warehouse:
 class Table:
     """One table of a warehouse.
 
-    Every write takes an optional ``progress``, a growing number such as a source offset or a
-    micro-batch id. It is saved in the same commit as the rows, so a restarted job can ask
-    :meth:`has_absorbed` and skip what it has already applied.
+    Every write takes an optional ``progress``. It is saved in the same commit as the rows, so a
+    restarted job can ask :meth:`has_absorbed` and skip what it has already applied.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
@@ -89,9 +96,12 @@ class Table:
         """The days that have a folder of their own."""
         return {self._day_of(folder) for folder in self.last_commit.folders if DAY_PARTITION in folder}
 
-    def has_absorbed(self, progress: int | None) -> bool:
-        saved = None if progress is None else self.last_commit.progress
-        return saved is not None and saved >= progress
+    def position_of(self, source: str) -> int | None:
+        return self.last_commit.positions.get(source)
+
+    def has_absorbed(self, progress: Progress | None) -> bool:
+        saved = self.position_of(progress.source) if progress else None
+        return saved is not None and saved >= progress.position
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or those of some days only; other days' files are not even listed."""
@@ -115,15 +125,15 @@ class Table:
         """Empty the table, creating it if need be, and forget its progress."""
         self._commit(Commit(self.last_commit.number + 1))
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> None:
-        base = self.last_commit
-        self._advance(base, [], self._write(rows), progress)
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Make ``rows`` the whole content. Earlier progress is forgotten with the earlier rows."""
+        self._advance(Commit(self.last_commit.number), [], self._write(rows), progress)
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         base = self.last_commit
         self._advance(base, base.folders, self._write(rows), progress)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], progress: int | None = None) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days stay as they are."""
         base = self.last_commit
         written = self._write(rows)
@@ -139,7 +149,7 @@ class Table:
         split = {folder for folder in base.folders if folders_per_day[folder.partition("/")[2]] > 1}
         if split:
             folders = [f for f in base.folders if f not in split] + self._write(self._scan(sorted(split)))
-            self._commit(Commit(base.number + 1, folders, base.written, base.progress))
+            self._commit(Commit(base.number + 1, folders, base.written, base.positions))
 
     def publish(self) -> None:
         """Point the catalog view of the table's name at its live folders."""
@@ -181,8 +191,9 @@ class Table:
         by_day.write.options(**self.spec.write_options).partitionBy(DAY_PARTITION).parquet(target)
         return [f"{load}/{name}" for name in Folder(self.spark, target).names(f"{DAY_PARTITION}=*")]
 
-    def _advance(self, base: Commit, kept: list[str], written: list[str], progress: int | None) -> None:
-        self._commit(Commit(base.number + 1, kept + written, written, base.progress if progress is None else progress))
+    def _advance(self, base: Commit, kept: list[str], written: list[str], progress: Progress | None) -> None:
+        positions = base.positions | ({progress.source: progress.position} if progress else {})
+        self._commit(Commit(base.number + 1, kept + written, written, positions))
 
     def _commit(self, commit: Commit) -> None:
         self._commits.create(_commit_file(commit.number), json.dumps(asdict(commit)))

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from faregate.datasets import TEXT, TableSpec
 from faregate.operators.ordering import SortKey, number_rows
 from faregate.session import ship_code_with_tasks
-from faregate.sinks.warehouse import Warehouse
+from faregate.sinks.warehouse import Progress, Warehouse
 from faregate.sources.endpoint import Endpoint, ScanFailedError
 from faregate.sources.pages import RESPONSE_SCHEMA
 from faregate.sources.paging import Paging
@@ -59,7 +59,7 @@ def land_pulls(
     """
     spark = warehouse.spark
     table = warehouse.table(LANDED_RESPONSES)
-    pulls_before = table.last_commit.progress or 0
+    pulls_before = table.position_of("pulls") or 0
     arrow_schema = to_arrow_schema(LANDED_RESPONSES.schema)
 
     def fetch_lane(pull: dict) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,8 @@ def land_pulls(
     )
     warehouse.table(LANDED_PULLS).append(pulls.select(*PULL_SCHEMA.names))
     ship_code_with_tasks()
-    table.append(work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema), progress=pulls_before + in_turn.count())
+    responses = work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema)
+    table.append(responses, Progress("pulls", pulls_before + in_turn.count()))
     return table.read_last_written()
 
 

@@ -83,7 +83,7 @@ def field_names_of_page() -> Column:
 class PageRecords:
     """The records of some responses under a dataset's declared fields.
 
-    Decoding JSON costs more than everything after it, so it is done once, into a staged table with
+    Decoding JSON costs more than everything after it, so its result is staged as a table with
     one row per record and one for each response without records.
     """
 

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faregate.files import Folder
+from faregate.sinks.warehouse import Progress
 
-BatchHandler = Callable[[DataFrame, int], None]
-"""Applies a micro-batch, given with its id. After a crash it is called again with the same two."""
+BatchHandler = Callable[[DataFrame, Progress], None]
+"""Applies a micro-batch. After a crash it is called again with the same rows and progress."""
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,16 @@ class Inbox:
 
     def start(self, handle: BatchHandler, **trigger: object) -> StreamingQuery:
         """Start the stream from its saved progress, with a trigger such as ``processingTime="1 minute"``."""
+
+        def apply(rows: DataFrame, batch_id: int) -> None:
+            # Batch ids count within a query id, which lasts exactly as long as the saved progress.
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            handle(rows, Progress(f"stream {query_id or self.folder}", batch_id))
+
         reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options)
         return (
             reader.load(f"{self.folder}/deliveries/*")
-            .writeStream.foreachBatch(handle)
+            .writeStream.foreachBatch(apply)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()

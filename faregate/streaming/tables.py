@@ -31,7 +31,7 @@ from faregate.jobs import job
 from faregate.operators.rollups import complex_flags
 from faregate.plans.loads import with_flat_point
 from faregate.sinks import keyed
-from faregate.sinks.warehouse import Warehouse
+from faregate.sinks.warehouse import Progress, Warehouse
 from faregate.sources.inputs import Inputs, revision_batch
 from faregate.sources.pages import PAGE_FILE_OPTIONS, RESPONSE_SCHEMA, PageRecords
 from faregate.streaming.inbox import BatchHandler, Inbox
@@ -52,9 +52,9 @@ COMPLEX_FLAGS = TableSpec(
 def page_loader(warehouse: Warehouse, since: Instant = CUTOFF) -> BatchHandler:
     """Handles batches of responses, which must come in fetch order, by storing their new keys."""
 
-    def handle(responses: DataFrame, batch_id: int) -> None:
+    def handle(responses: DataFrame, progress: Progress) -> None:
         batch = PageRecords(responses, RIDERSHIP).batch().between(since)
-        keyed.insert_new(warehouse.table(RIDERSHIP_TABLE), batch, progress=batch_id)
+        keyed.insert_new(warehouse.table(RIDERSHIP_TABLE), batch, progress)
 
     return handle
 
@@ -62,11 +62,11 @@ def page_loader(warehouse: Warehouse, since: Instant = CUTOFF) -> BatchHandler:
 def ridership_corrector(warehouse: Warehouse) -> BatchHandler:
     """Handles batches of corrected counts, in any order."""
 
-    def handle(revisions: DataFrame, batch_id: int) -> None:
+    def handle(revisions: DataFrame, progress: Progress) -> None:
         batch = revision_batch(revisions, RIDERSHIP_REVISIONS)
         batch = replace(batch, rows=revisions.withColumn("inserted", F.lit(True)), carry=(*batch.carry, "inserted"))
         table = warehouse.table(REVISED_RIDERSHIP)
-        keyed.upsert(table, batch, progress=batch_id, version="revision_id", insert_only=("inserted",))
+        keyed.upsert(table, batch, progress, version="revision_id", insert_only=("inserted",))
 
     return handle
 
@@ -74,9 +74,9 @@ def ridership_corrector(warehouse: Warehouse) -> BatchHandler:
 def station_corrector(warehouse: Warehouse) -> BatchHandler:
     """Handles batches of changed station flags, in any order, and rolls them up again."""
 
-    def handle(revisions: DataFrame, batch_id: int) -> None:
+    def handle(revisions: DataFrame, progress: Progress) -> None:
         batch = revision_batch(revisions, STATION_REVISIONS)
-        keyed.upsert(warehouse.table(REVISED_STATIONS), batch, progress=batch_id, version="revision_id")
+        keyed.upsert(warehouse.table(REVISED_STATIONS), batch, progress, version="revision_id")
         _roll_up_flags(warehouse)
 
     return handle

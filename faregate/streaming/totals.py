@@ -1,8 +1,7 @@
 """Streams that keep totals over the ridership feed current, however late a row or its repeat comes.
 
-A batch is folded into the stored totals, which are never recomputed. The totals save the batch's
-id in the same commit, so a batch that is replayed after a crash is not counted twice. Batches must
-come in row id order.
+A batch is folded into the stored totals, which save its id in the same commit, so a batch that is
+replayed after a crash is not counted twice. Batches must come in row id order.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from faregate.operators.rollups import complex_flags, daily_ridership_by_flags
 from faregate.operators.running import Running, with_running
 from faregate.session import stage
 from faregate.sinks import keyed
-from faregate.sinks.warehouse import Warehouse
+from faregate.sinks.warehouse import Progress, Warehouse
 from faregate.sources.inputs import Inputs, feed_batch
 from faregate.streaming.inbox import BatchHandler, Inbox
 
@@ -73,11 +72,14 @@ def _first_row_totals(
     totals = warehouse.table(spec)
     sums = [F.sum(name).alias(name) for name in spec.schema.names if name not in spec.key]
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        keyed.insert_new(counted, feed_batch(rows, RIDERSHIP).between(since), progress=batch_id)
-        if not totals.has_absorbed(batch_id):
+    def handle(rows: DataFrame, progress: Progress) -> None:
+        keyed.insert_new(counted, feed_batch(rows, RIDERSHIP).between(since), progress)
+        if totals.position_of(progress.source) == progress.position - 1:
             both = totals.read().unionByName(summarise(counted.read_last_written()))
-            totals.replace(both.groupBy(*spec.key).agg(*sums), progress=batch_id)
+            totals.replace(both.groupBy(*spec.key).agg(*sums), progress)
+        elif not totals.has_absorbed(progress):
+            # This is the first batch, or another job has rewritten the totals since the last.
+            totals.replace(summarise(counted.read()), progress)
 
     return handle
 
@@ -109,8 +111,8 @@ def freshness_watcher(warehouse: Warehouse, late_after_hours: int = 24) -> Batch
     """Handles feed batches by comparing each row's time with the newest that its complex had sent."""
     table = warehouse.table(COMPLEX_FRESHNESS)
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        if table.has_absorbed(batch_id):
+    def handle(rows: DataFrame, progress: Progress) -> None:
+        if table.has_absorbed(progress):
             return
         # A new row is the state of a complex with that row alone. The stored state sorts before it.
         arrivals = rows.select(
@@ -134,7 +136,7 @@ def freshness_watcher(warehouse: Warehouse, late_after_hours: int = 24) -> Batch
             F.sum(F.coalesce("late_rows", (delay > late_after_hours).cast(BIGINT))).alias("late_rows"),
             F.max(F.coalesce("max_delay_hours", delay)).alias("max_delay_hours"),
         )
-        table.replace(state, progress=batch_id)
+        table.replace(state, progress)
 
     return handle
 

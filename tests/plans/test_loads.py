@@ -19,7 +19,7 @@ def test_a_load_in_several_runs_equals_an_unbroken_one(spark, warehouse, inputs_
     table = warehouse.table(RIDERSHIP_TABLE)
     for max_pages, next_offset in [(2, 4), (2, 4), (3, 6), (None, 11), (None, 11)]:
         loads.continue_paged_load(warehouse.table(RIDERSHIP_TABLE), feed, offsets, 2, max_pages)
-        assert table.last_commit.progress == next_offset
+        assert table.position_of(loads.FEED_OFFSET) == next_offset
         assert rows_of(table.read(), "ridership") == [(n,) for n in range(min(next_offset, 7))]
 
 

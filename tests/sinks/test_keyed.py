@@ -5,6 +5,7 @@ import pytest
 
 from faregate.datasets import RIDERSHIP, RIDERSHIP_TABLE
 from faregate.sinks import keyed
+from faregate.sinks.warehouse import Progress
 from faregate.sources.inputs import feed_batch
 from tests.compare import rows_of
 from tests.made_up import feed_row, input_frame
@@ -68,8 +69,8 @@ def test_a_large_batch_skips_stored_keys_too(table, batch, monkeypatch):
 
 @pytest.mark.parametrize("write", [keyed.insert_new, keyed.upsert])
 def test_empty_and_already_absorbed_batches_change_nothing(spark, table, batch, write):
-    write(table, batch_of(spark), progress=3)
-    write(table, batch, progress=3)
+    write(table, batch_of(spark), Progress("feed", 3))
+    write(table, batch, Progress("feed", 3))
     assert content(table) == [("earlier", 1), ("old", 1)]
 
 

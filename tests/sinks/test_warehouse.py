@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregate.datasets import INT, TIME, TableSpec, schema_of
-from faregate.sinks.warehouse import Table, Warehouse
+from faregate.sinks.warehouse import Progress, Table, Warehouse
 from tests.compare import rows_of
 from tests.made_up import frame
 
@@ -49,17 +49,20 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, table):
 def test_a_failed_write_changes_nothing(spark, table):
     failing = events(spark, (1, 7), (2, 8)).withColumn("n", F.when(F.col("n") < 8, 0).otherwise(F.raise_error("lost")))
     with pytest.raises(Exception, match="lost"):
-        table.replace(failing, progress=5)
+        table.replace(failing, Progress("feed", 5))
     assert numbers(spark.table(EVENTS.name)) == numbers(table.read()) == [1, 2, 3]
-    assert not table.has_absorbed(5)
+    assert not table.has_absorbed(Progress("feed", 5))
 
 
 def test_rows_and_progress_outlive_the_objects_that_wrote_them(spark, table):
-    table.append(events(spark), progress=7)
-    table.append(events(spark, (4, 4)))
+    table.append(events(spark), Progress("feed", 7))
+    table.append(events(spark, (4, 4)), Progress("stream", 0))
     reopened = Warehouse(spark.newSession(), table.warehouse.root).table(EVENTS)
     assert numbers(reopened.read()) == [1, 2, 3, 4]
-    assert [reopened.has_absorbed(progress) for progress in (None, 6, 7, 8)] == [False, True, True, False]
+    assert [reopened.has_absorbed(Progress("feed", position)) for position in (6, 7, 8)] == [True, True, False]
+    assert not any(map(reopened.has_absorbed, [None, Progress("stream", 1), Progress("another", 0)]))
+    reopened.replace(events(spark))
+    assert reopened.position_of("feed") is None
 
 
 def test_of_two_overlapping_writers_the_slower_one_fails(spark, table, monkeypatch):
@@ -90,9 +93,9 @@ def test_odd_folder_names_and_dates(spark, tmp_path):
 
 
 def test_compaction_merges_split_days_and_keeps_rows_and_progress(spark, table):
-    table.append(events(spark, (1, 4)), progress=2)
+    table.append(events(spark, (1, 4)), Progress("feed", 2))
     whole_days = set(table.read([date(2024, 1, 2), date(2024, 1, 3)]).inputFiles())
     table.compact()
     assert len(set(table.read().inputFiles()) - whole_days) == 1
     assert numbers(spark.table(EVENTS.name)) == [1, 2, 3, 4]
-    assert numbers(table.read_last_written()) == [4] and table.has_absorbed(2)
+    assert numbers(table.read_last_written()) == [4] and table.position_of("feed") == 2

@@ -4,12 +4,13 @@ import pytest
 
 from faregate.jobs import sql_definition
 from faregate.plans.loads import load_ridership
+from faregate.plans.refresh import store_daily_aggregate
 from faregate.sinks.warehouse import Table
 from faregate.sources.inputs import INPUT_SCHEMAS
 from faregate.streaming import tables, totals
 from faregate.streaming.inbox import Inbox
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import NOON, feed_row, input_frame, revision, station
+from tests.made_up import NOON, feed_row, input_frame, record, response, revision, station, stored_row
 
 
 @pytest.mark.parametrize(
@@ -28,9 +29,9 @@ def test_a_crash_just_after_a_commit_loses_and_doubles_nothing(
 ):
     commit = Table._commit
 
-    def commit_then_crash(table, record):
-        commit(table, record)
-        if table.spec.name == crashing_table and table.has_absorbed(1):
+    def commit_then_crash(table, change):
+        commit(table, change)
+        if table.spec.name == crashing_table and 1 in change.positions.values():
             raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
@@ -63,6 +64,17 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, warehouse, inpu
     ]
 
 
+def test_two_streams_take_turns_on_one_table(warehouse):
+    feed_pages = feeder(warehouse, "ridership_pages", tables.page_loader(warehouse))
+    feed_corrections = feeder(warehouse, "ridership_revisions", tables.ridership_corrector(warehouse))
+    feed_pages("first", response(1, [record()]))
+    feed_corrections("first", revision(1, ridership="7"))
+    feed_corrections("empty")
+    feed_pages("second", response(2, [record(), record(station_complex="Birch St")]))
+    stored = warehouse.table(tables.REVISED_RIDERSHIP).read()
+    assert rows_of(stored, "station_complex", "ridership") == [("Alder Sq", 7.0), ("Birch St", 1.0)]
+
+
 def test_withdrawn_service_shows_after_the_batch_that_brings_it(spark, warehouse):
     def change(revision_id, at_t):
         other_carriers = {"sprint": "No", "t_mobile": "No", "verizon": "No"}
@@ -83,3 +95,19 @@ def test_totals_take_late_rows_and_ignore_late_repeats(spark, warehouse):
         (datetime(2024, 1, 5), 3.0),
         (datetime(2025, 6, 1), 1.0),
     ]
+
+
+def test_a_running_stream_never_adds_to_totals_that_another_job_wrote(spark, warehouse):
+    stations = input_frame(spark, "stored_wifi", [station("Alder Sq")])
+    inbox = Inbox(spark, warehouse.stream_folder("feed"), INPUT_SCHEMAS["ridership_feed"])
+    stream = inbox.start(totals.daily_totaller(warehouse, stations), processingTime="100 milliseconds")
+    try:
+        for count in (1, 2):
+            store_daily_aggregate(warehouse, input_frame(spark, "stored_ridership", [stored_row()] * 50), stations)
+            new_key = feed_row(count, payment_method=f"method {count}")
+            inbox.deliver(f"row-{count}", input_frame(spark, "ridership_feed", [new_key]))
+            stream.processAllAvailable()
+            assert rows_of(spark.table(totals.DAILY_TABLE.name), "ridership") == [(count,)]
+        assert warehouse.table(totals.DAILY_TABLE).position_of(f"stream {stream.id}") == 1
+    finally:
+        stream.stop()
