@@ -6,6 +6,8 @@ of any one join task and leaves at most one row per complex and day to shuffle.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def complex_lines(stations: DataFrame) -> DataFrame:
     return stations.select("station_complex", F.explode(line_names("lines")).alias("line_name")).distinct()
 
 
+def rows_per_day(rows: DataFrame, time: str) -> dict[date, int]:
+    """How many rows fall on each day. The calendar bounds the result, however many rows there are."""
+    return dict(rows.groupBy(day_of(time)).count().collect())
+
+
 def counted(ridership: DataFrame) -> DataFrame:
     """The rows whose ridership is known."""
     return ridership.where(F.col("ridership").isNotNull())

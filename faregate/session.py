@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -34,8 +35,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The folders that stage() has created in this process.
-_staged_folders: list[str] = []
+# The folders that stage() has created inside the current temporary_staging() block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,19 +85,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_work_folder(spark, label)
     rows.write.parquet(folder)
-    _staged_folders.append(folder)
+    _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that any thread staged during the block. Use its results before it ends."""
-    staged_before = len(_staged_folders)
+    """Remove the folders that the block staged when it ends. Use its results before then."""
+    created: list[str] = []
+    outside = _temporary_folders.set(created)
     try:
         yield
     finally:
-        while len(_staged_folders) > staged_before:
-            Folder(spark, _staged_folders.pop()).remove()
+        _temporary_folders.reset(outside)
+        for folder in created:
+            Folder(spark, folder).remove()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
@@ -113,5 +116,5 @@ def ship_code_with_tasks() -> None:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

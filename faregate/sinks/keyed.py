@@ -6,17 +6,18 @@ repeated without changing the table or its quarantine.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.datasets import TEXT, TableSpec, schema_of
-from faregate.functions.wallclock import day_of
-from faregate.operators.conform import PROBLEMS, RawBatch, distinct_days
+from faregate.operators.conform import PROBLEMS, RawBatch
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
-from faregate.session import side_by_side
+from faregate.operators.rollups import rows_per_day
+from faregate.session import side_by_side, stage, temporary_staging
 from faregate.sinks.warehouse import Progress, Table, Warehouse
 
 QUARANTINE_SCHEMA = schema_of(record=TEXT, problems=PROBLEMS)
@@ -51,18 +52,20 @@ def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None)
 
 
 def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
-    """The stored rows that may share a key with the batch, found without shuffling the table.
-
-    Those are the rows of the batch's days and, if the batch is small, only those with its key hashes.
-    """
+    """The stored rows that may share a key with the batch: those of its days, or fewer if it is small."""
     if not table.days():
         return table.read()
-    keys, key_hash = batch.keys(), F.xxhash64(*table.spec.key)
-    rows_per_day = dict(keys.groupBy(day_of(table.spec.time_column)).count().collect())
-    stored = table.read(rows_per_day)
-    if sum(rows_per_day.values()) > SMALL_BATCH_ROWS:
-        return stored
-    return stored.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+    keys = batch.keys()
+    days = rows_per_day(keys, table.spec.time_column)
+    stored = table.read(days)
+    return _split_by_keys(stored, keys, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
+
+
+def _split_by_keys(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may have one of a small batch's keys, and the rest, without a shuffle."""
+    hashes = F.broadcast(few_rows.select(F.xxhash64(*key).alias("_hash")))
+    same_hash = F.xxhash64(*key) == F.col("_hash")
+    return stored.join(hashes, same_hash, "left_semi"), stored.join(hashes, same_hash, "left_anti")
 
 
 def upsert(
@@ -78,18 +81,21 @@ def upsert(
     Where the table is laid out by day, only the days that the batch touches are rewritten.
     """
     spec = table.spec
-    accepted = _for_table(table, batch)
-    changes = last_per_key(accepted, spec.key, batch.arrival)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        return merge_by_key(stored, changes, spec.key, version=version, insert_only=insert_only)
+    def merged(stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+        merge = partial(merge_by_key, changes=changes, key=spec.key, version=version, insert_only=insert_only)
+        if change_count > SMALL_BATCH_ROWS:
+            return merge(stored)
+        touched, untouched = _split_by_keys(stored, changes, spec.key)
+        return merge(touched).unionByName(untouched)
 
     def write() -> None:
+        changes = stage(last_per_key(_for_table(table, batch), spec.key, batch.arrival), "changes")
         if spec.time_column:
-            days = distinct_days(accepted, spec.time_column)
-            table.replace_days(merged(table.read(days)), days, progress)
+            days = rows_per_day(changes, spec.time_column)
+            table.replace_days(merged(table.read(days), changes, sum(days.values())), days, progress)
         else:
-            table.replace(merged(table.read()), progress)
+            table.replace(merged(table.read(), changes, changes.count()), progress)
 
     _with_quarantine(table, batch, write, progress)
 
@@ -139,7 +145,8 @@ def _with_quarantine(
     actions = [lambda: quarantine(table.warehouse, batch, progress, afresh=afresh)]
     if not table.has_absorbed(progress):
         actions.append(write)
-    side_by_side(table.spark, *actions)
+    with temporary_staging(table.spark):
+        side_by_side(table.spark, *actions)
 
 
 def _for_table(table: Table, batch: RawBatch) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faregate.files import Folder
+from faregate.session import temporary_staging
 from faregate.sinks.warehouse import Progress
 
 BatchHandler = Callable[[DataFrame, Progress], None]
@@ -43,7 +44,8 @@ class Inbox:
         def apply(rows: DataFrame, batch_id: int) -> None:
             # Batch ids count within a query id, which lasts exactly as long as the saved progress.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(rows, Progress(f"stream {query_id or self.folder}", batch_id))
+            with temporary_staging(self.spark):
+                handle(rows, Progress(f"stream {query_id or self.folder}", batch_id))
 
         reader = self.spark.readStream.format(self.file_format).schema(self.schema).options(**self.options)
         return (

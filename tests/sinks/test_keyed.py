@@ -61,10 +61,11 @@ def test_each_write_can_be_repeated_and_leaves_other_days_alone(table, batch, wr
     assert write is keyed.reload or earlier_files <= set(table.read().inputFiles())
 
 
-def test_a_large_batch_skips_stored_keys_too(table, batch, monkeypatch):
+@pytest.mark.parametrize("write, new, old", [(keyed.insert_new, 3, 1), (keyed.upsert, 4, None)])
+def test_a_batch_too_large_to_broadcast_gives_the_same_table(table, batch, monkeypatch, write, new, old):
     monkeypatch.setattr(keyed, "SMALL_BATCH_ROWS", 1)
-    keyed.insert_new(table, batch)
-    assert content(table) == [("earlier", 1), ("new", 3), ("old", 1)]
+    write(table, batch)
+    assert content(table) == [("earlier", 1), ("new", new), ("old", old)]
 
 
 @pytest.mark.parametrize("write", [keyed.insert_new, keyed.upsert])

@@ -16,6 +16,7 @@ def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
     kept = stage(spark.range(5), "kept")
     with temporary_staging(spark):
         assert stage(spark.range(3), "passing").count() == 3
+        side_by_side(spark, lambda: stage(spark.range(3), "passing"))
     assert kept.count() == 5
     assert not list(Path(shared_folder(spark)).glob("*/passing-*"))
 
