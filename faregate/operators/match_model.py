@@ -7,7 +7,7 @@ agreement levels, so Spark counts those few combinations and the fit works on th
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,16 +35,24 @@ class MatchModel:
         return 1 / (1 + F.exp(-(self.prior_log_odds + evidence)))
 
 
-def fit_match_model(pairs: DataFrame, levels: Mapping[str, int], known_match: str) -> MatchModel:
-    """Fit the model to pairs of which only those flagged ``known_match`` have a label.
+def fit_match_model(
+    pairs: DataFrame, levels: Mapping[str, int], known_match: str, *, all_pairs: int, sought_by: Collection[str]
+) -> MatchModel:
+    """Fit the model to candidate pairs of which only those flagged ``known_match`` have a label.
 
     ``levels`` names the comparison columns and their numbers of levels; 0 is the best agreement.
+
+    Candidates were ``sought_by`` some comparisons, so even the false ones tend to agree in those.
+    The rest of ``all_pairs`` are therefore counted too, unformed, as non-matches that disagree there.
     """
-    patterns = pairs.groupBy(known_match, *levels).count().collect()
+    patterns = [pattern.asDict() for pattern in pairs.groupBy(known_match, *levels).count().collect()]
+    passed_over = all_pairs - sum(pattern["count"] for pattern in patterns)
+    patterns.append({known_match: False, "count": passed_over} | {name: levels[name] - 1 for name in sought_by})
+
     counts = np.array([pattern["count"] for pattern in patterns], dtype=float)
-    known = np.array([pattern[known_match] for pattern in patterns], dtype=bool)
+    known = np.array([pattern[known_match] for pattern in patterns])
     shows = {
-        name: np.array([[pattern[name] == level for level in range(size)] for pattern in patterns]).reshape(-1, size)
+        name: np.array([[pattern.get(name) == level for level in range(size)] for pattern in patterns])
         for name, size in levels.items()
     }
 
@@ -59,5 +67,6 @@ def fit_match_model(pairs: DataFrame, levels: Mapping[str, int], known_match: st
         weights = {name: np.log(level_shares(name, matches, 1 / 3) / level_shares(name, others, 3)) for name in levels}
         log_odds = prior + sum(shows[name] @ weights[name] for name in levels)
         matches = counts * np.where(known, 1.0, 1 / (1 + np.exp(-log_odds)))
+        matches[-1] = 0
         others = counts - matches
     return MatchModel(float(prior), {name: values.tolist() for name, values in weights.items()})

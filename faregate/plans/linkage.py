@@ -40,7 +40,13 @@ def learned_complex_linkage(spark: SparkSession, data_dir: str, *, min_probabili
         lambda: _describe_complexes(stations.withColumn("ridership", F.lit(0.0))),
     )
     pairs = stage(_compare(_candidates(ridden, listed), ridden, listed, complex_lines(stations)), "comparisons")
-    model = fit_match_model(pairs, _LEVELS, known_match="same_name")
+    model = fit_match_model(
+        pairs,
+        _LEVELS,
+        known_match="same_name",
+        all_pairs=ridden.count() * listed.count(),
+        sought_by=("name_level", "distance_level"),
+    )
 
     scored = pairs.withColumns({"match_probability": model.probability(), "nearness": -F.col("distance_m")})
     best = last_per_key(scored, ["name"], ["same_name", "match_probability", "nearness", "other_name"])

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,18 +59,34 @@ class Inbox:
         """Process what has landed since the last run, then stop."""
         self.start(handle, availableNow=True).awaitTermination()
 
-    def replay(self, rows: DataFrame, arrival: str, handle: BatchHandler, deliveries: int) -> None:
-        """Feed a table through the stream in arrival order, restarting it for every delivery."""
-        for number, part in enumerate(_consecutive_parts(rows, arrival, deliveries)):
-            self.deliver(f"replay-{number:05d}", part)
+    def replay_in_order(self, rows: DataFrame, arrival: str, handle: BatchHandler, deliveries: int) -> None:
+        """Feed a table through the stream by a growing id, restarting the stream for every delivery.
+
+        A later call goes on after the highest id that has landed, so the table may grow in between.
+        """
+        landed = Folder(self.spark, f"{self.folder}/deliveries").names("up_to_*")
+        if landed:
+            self.catch_up(handle)
+            rows = rows.where(F.col(arrival) > max(int(name.removeprefix("up_to_")) for name in landed))
+        for first, last in _id_ranges(rows, arrival, deliveries):
+            self.deliver(f"up_to_{last}", rows.where(F.col(arrival).between(first, last)))
+            self.catch_up(handle)
+
+    def replay_newest_first(self, rows: DataFrame, version: str, handle: BatchHandler, deliveries: int) -> None:
+        """Feed a table through a stream whose handler minds neither order nor repeats.
+
+        Such a table may gain rows of any version, so a later call sends all of it again if it has grown.
+        """
+        row_count = rows.count()
+        for first, last in reversed(_id_ranges(rows, version, deliveries)):
+            self.deliver(f"from_{first}_to_{last}_of_{row_count}", rows.where(F.col(version).between(first, last)))
             self.catch_up(handle)
 
 
-def _consecutive_parts(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
-    """Cut rows into equal ranges of an integer column."""
-    lowest, highest = rows.agg(F.min(arrival), F.max(arrival)).first()
+def _id_ranges(rows: DataFrame, column: str, count: int) -> list[tuple[int, int]]:
+    """Up to ``count`` equal, inclusive ranges that together cover an integer column."""
+    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     if lowest is None:
-        return
-    width = math.ceil((highest - lowest + 1) / count)
-    for start in range(lowest, highest + 1, width):
-        yield rows.where(F.col(arrival).between(start, min(start + width - 1, highest)))
+        return []
+    width = (highest - lowest) // count + 1
+    return [(first, min(first + width - 1, highest)) for first in range(lowest, highest + 1, width)]

@@ -96,7 +96,8 @@ def stream_page_load(
     """Store ridership pages as their files land. The final table equals that of a batch load."""
     store = Warehouse(spark, warehouse)
     inbox = Inbox(spark, store.stream_folder("ridership_pages"), RESPONSE_SCHEMA, "json", PAGE_FILE_OPTIONS)
-    inbox.replay(Inputs(spark, data_dir).responses("ridership"), "fetch_id", page_loader(store, since), deliveries)
+    responses = Inputs(spark, data_dir).responses("ridership")
+    inbox.replay_in_order(responses, "fetch_id", page_loader(store, since), deliveries)
     return with_flat_point(store.table(RIDERSHIP_TABLE).read())
 
 
@@ -110,7 +111,7 @@ def stream_upsert_ridership(
     table.create_if_absent(inputs.stored_ridership())
     revisions = inputs.table("ridership_revisions")
     inbox = Inbox(spark, store.stream_folder("ridership_revisions"), revisions.schema)
-    inbox.replay(revisions, "revision_id", ridership_corrector(store), deliveries)
+    inbox.replay_newest_first(revisions, "revision_id", ridership_corrector(store), deliveries)
     shown = (*RIDERSHIP.key, "station_complex_id", "borough", "ridership", "transfers", "revision_id")
     return table.read().where(F.col("revision_id").isNotNull()).select(*shown, is_true("inserted").alias("inserted"))
 
@@ -125,5 +126,5 @@ def stream_coverage_flags(
     _roll_up_flags(store)
     revisions = inputs.table("wifi_revisions")
     inbox = Inbox(spark, store.stream_folder("wifi_revisions"), revisions.schema)
-    inbox.replay(revisions, "revision_id", station_corrector(store), deliveries)
+    inbox.replay_newest_first(revisions, "revision_id", station_corrector(store), deliveries)
     return store.table(COMPLEX_FLAGS).read()

@@ -143,7 +143,8 @@ def freshness_watcher(warehouse: Warehouse, late_after_hours: int = 24) -> Batch
 
 def _replay_feed(inputs: Inputs, store: Warehouse, spec: TableSpec, handle: BatchHandler, deliveries: int) -> DataFrame:
     feed = inputs.table("ridership_feed")
-    Inbox(store.spark, store.stream_folder(spec.short_name), feed.schema).replay(feed, "row_id", handle, deliveries)
+    inbox = Inbox(store.spark, store.stream_folder(spec.short_name), feed.schema)
+    inbox.replay_in_order(feed, "row_id", handle, deliveries)
     return store.table(spec).read()
 
 

@@ -41,6 +41,21 @@ def test_a_crash_just_after_a_commit_loses_and_doubles_nothing(
     assert_same_table(restarted, run_sql(awkward_data, sql_definition(job)))
 
 
+def test_running_again_takes_exactly_the_rows_that_the_feed_has_gained(spark, warehouse, inputs_from):
+    for size in (2, 2, 5):
+        data = inputs_from(ridership_feed=[feed_row(row_id - 3) for row_id in range(size)])
+        state = totals.stream_complex_freshness(spark, data, warehouse=warehouse.root, deliveries=2)
+        assert rows_of(state, "row_count") == [(size,)]
+
+
+def test_running_again_takes_a_correction_with_a_lower_id(spark, warehouse, inputs_from):
+    corrections = [revision(1), revision(9), revision(4, station_complex="Birch St")]
+    for size, expected in [(2, [(9,)]), (3, [(4,), (9,)])]:
+        data = inputs_from(ridership_revisions=corrections[:size])
+        corrected = tables.stream_upsert_ridership(spark, data, warehouse=warehouse.root, deliveries=1)
+        assert rows_of(corrected, "revision_id") == expected
+
+
 def feeder(warehouse, table, handle):
     """A function that lands rows of an input table and lets the stream catch up."""
     inbox = Inbox(warehouse.spark, warehouse.stream_folder(table), INPUT_SCHEMAS[table])
