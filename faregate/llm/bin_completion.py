@@ -7,7 +7,7 @@ branch is cut once its waste, with what the sizes left must waste, is too much t
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -40,18 +40,22 @@ def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[B
     """The best packing found in ``max_steps`` of search, for sizes from 1 to ``capacity``.
 
     It never has more bins than best fit decreasing, and is optimal if the search ends by itself.
+    On many sizes only its first descent matters, and no order of equally full bins suits every mix.
+    Half of the steps therefore prefer the bins that spare small sizes, and half those that take large ones.
     """
-    return _Search(sizes, capacity, max_steps).improve(best_fit_decreasing(sizes, capacity))
+    incumbent = best_fit_decreasing(sizes, capacity)
+    for spares_small in (False, True):
+        incumbent = _Search(sizes, capacity, max_steps // 2, spares_small).improve(incumbent)
+    return incumbent
 
 
 class _Search:
-    """Sets of sums are integers in which bit ``s`` stands for the sum ``s``."""
-
-    def __init__(self, sizes: Sequence[int], capacity: int, max_steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, max_steps: int, spares_small: bool):
         self.capacity = capacity
         self.total = sum(sizes)
         self.left = np.bincount(np.asarray(sizes, np.int64), minlength=capacity + 1)
         self.steps_left = max_steps
+        self.spares_small = spares_small
 
     def improve(self, incumbent: list[Bin]) -> list[Bin]:
         fewest = -(-(self.total + self._least_waste()) // self.capacity)
@@ -92,12 +96,10 @@ class _Search:
         if others[room]:
             yield largest, room
             return
-        sizes = np.flatnonzero(others[:room]).tolist()
-        counts = others[sizes].tolist()
-        reachable = _reachable_sums(sizes, counts, room)
+        subsets = _Subsets(others[: room + 1], self.spares_small)
         present = int.from_bytes(np.packbits(others > 0, bitorder="little").tobytes(), "little")
         for waste in range(min(most_waste, room) + 1):
-            for filling in _subsets(room - waste, len(sizes), sizes, counts, reachable):
+            for filling in subsets.summing_to(room - waste):
                 self.steps_left -= 1
                 if self.steps_left <= 0:
                     return
@@ -106,33 +108,38 @@ class _Search:
                     yield largest, *filling
 
 
-def _reachable_sums(sizes: list[int], counts: list[int], limit: int) -> list[int]:
-    """For each ``n``, the sums up to ``limit`` that the ``n`` smallest sizes can make."""
-    everything = (2 << limit) - 1
-    reachable = [1]
-    for size, count in zip(sizes, counts):
-        sums = reachable[-1]
-        if sums == everything:
-            break
-        for _ in range(min(count, limit // size)):
-            sums |= sums << size
-        reachable.append(sums & everything)
-    return reachable + [everything] * (len(sizes) + 1 - len(reachable))
-
-
-def _subsets(total: int, usable: int, sizes: list[int], counts: list[int], reachable: list[int]) -> Iterator[Bin]:
-    """The ways to make ``total`` from the ``usable`` smallest sizes, those with large sizes first."""
-    if total == 0:
-        yield ()
-        return
-    for place in reversed(range(bisect_right(sizes, total, hi=usable))):
-        if not reachable[place + 1] >> total & 1:
+class _Subsets:
+    """The subsets of sizes, given by their ``counts``, with sums below the length of that array.
+
+    A set of sums is an integer in which bit ``s`` stands for the sum ``s``. Knowing the sums of every
+    first so many sizes, the enumeration never enters a dead end.
+    """
+
+    def __init__(self, counts: np.ndarray, spares_small: bool):
+        self._direction = -1 if spares_small else 1
+        self._sizes = np.flatnonzero(counts)[:: self._direction].tolist()
+        self._counts = counts[self._sizes].tolist()
+        everything = (1 << len(counts)) - 1
+        self._sums = [sums := 1]
+        for size, count in zip(self._sizes, self._counts):
+            if sums != everything:
+                for _ in range(min(count, len(counts) // size)):
+                    sums |= sums << size
+                sums &= everything
+            self._sums.append(sums)
+
+    def summing_to(self, total: int, usable: int | None = None) -> Iterator[Bin]:
+        """The subsets of the first ``usable`` sizes, by default all, that make ``total``."""
+        if total == 0:
+            yield ()
             return
-        size = sizes[place]
-        for copies in range(min(counts[place], total // size), 0, -1):
-            if reachable[place] >> (total - copies * size) & 1:
-                for rest in _subsets(total - copies * size, place, sizes, counts, reachable):
-                    yield (size,) * copies + rest
+        needed = bisect_left(self._sums, 1, key=lambda sums: sums >> total & 1)
+        for place in range(len(self._sizes))[needed - 1 : usable][:: -self._direction]:
+            size = self._sizes[place]
+            for copies in range(1, min(self._counts[place], total // size) + 1)[:: -self._direction]:
+                if self._sums[place] >> (total - copies * size) & 1:
+                    for rest in self.summing_to(total - copies * size, place):
+                        yield (size,) * copies + rest
 
 
 def _replacements(filling: Bin, waste: int) -> int:
