@@ -3,6 +3,7 @@
 The learner is that of McMahan et al., "Ad click prediction: a view from the trenches" (KDD 2013).
 Each feature has its own learning rate, and its weight is exactly zero until its summed gradient
 passes the L1 threshold. Of millions of features a few thousand remain, which are broadcast.
+A feature that a text has c times gets the value 1 + ln c.
 """
 
 from __future__ import annotations
@@ -32,19 +33,19 @@ _STEM_BYTES = (4, 5)
 class Ftrl:
     """The settings of the learner, named as in the paper. ``z`` and ``n`` are its state per feature."""
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 12.0
     l2: float = 0.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, label: int) -> None:
-        """Update the state in place by one example that has the distinct features ``present``."""
+    def learn(self, z: np.ndarray, n: np.ndarray, present: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Update the state in place by one example that has ``values`` for the distinct features ``present``."""
         old_z, old_n = z[present], n[present]
         weights = self.weights(old_z, old_n)
-        gradient = _sigmoid(weights.sum()) - label
+        gradient = (_sigmoid(weights @ values) - label) * values
         n[present] = new_n = old_n + gradient**2
         z[present] = old_z + gradient - (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha * weights
 
@@ -107,8 +108,10 @@ def score_texts(docs: DataFrame, model: SparseModel) -> DataFrame:
             places = index.find(features)
             found = np.flatnonzero(places >= 0)
             hits.append(owners[found] << 32 | places[found])
-        owners, places = np.divmod(ragged.distinct(np.concatenate(hits)), 2**32)
-        return {"doc_id": batch["doc_id"], "score": _sigmoid(np.bincount(owners, weights[places], batch.num_rows))}
+        distinct_hits, values = _valued(np.concatenate(hits))
+        owners, places = np.divmod(distinct_hits, 2**32)
+        logits = np.bincount(owners, weights[places] * values, batch.num_rows)
+        return {"doc_id": batch["doc_id"], "score": _sigmoid(logits)}
 
     return map_chunks(texts_of(docs), score, "doc_id long, score double")
 
@@ -132,11 +135,18 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[firsts], combine(hashes[firsts], hashes[firsts + distance] ^ salt(distance))
 
 
-def _feature_sets(shard: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _valued(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features among some occurrences, and their values."""
+    ordered = np.sort(occurrences)
+    runs = ragged.run_bounds(ordered)
+    return ordered[runs[:-1]], (1 + np.log(np.diff(runs))).astype(np.float16)
+
+
+def _feature_vectors(shard: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for chunk in chunks([shard]):
         later_texts = np.arange(1, chunk.num_rows)
         kinds = [np.split(hashes, np.searchsorted(owners, later_texts)) for owners, hashes in _features(chunk["text"])]
-        yield from (ragged.distinct(np.concatenate(parts)) for parts in zip(*kinds))
+        yield from (_valued(np.concatenate(parts)) for parts in zip(*kinds))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -159,19 +169,19 @@ def _learn_shards(examples: DataFrame, state: tuple[np.ndarray, ...], learner: F
 
     def learn(shard: pa.RecordBatch) -> Columns:
         known, known_z, known_n = shared.value
-        present = list(_feature_sets(shard))
-        features = ragged.distinct(np.concatenate([known, _repeated(present)]))
+        vectors = list(_feature_vectors(shard))
+        features = ragged.distinct(np.concatenate([known, _repeated([hashes for hashes, _ in vectors])]))
         index = HashIndex(features)
-        for example, hashes in enumerate(present):
+        for example, (hashes, values) in enumerate(vectors):
             places = index.find(hashes)
-            present[example] = places[places >= 0]
+            vectors[example] = places[places >= 0], values[places >= 0]
 
         z, n = np.zeros((2, len(features)))
         inherited = index.find(known)
         z[inherited], n[inherited] = known_z, known_n
         labels = shard["label"].to_pylist()
         for example in np.tile(np.argsort(shard["turn"].to_numpy()), epochs):
-            learner.learn(z, n, present[example], labels[example])
+            learner.learn(z, n, *vectors[example], labels[example])
         reported = np.abs(z) > learner.l1 / 4
         reported[inherited] = True
         return {"feature": features[reported], "z": z[reported], "n": n[reported]}
