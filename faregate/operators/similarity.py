@@ -2,54 +2,70 @@
 
 Each text gets a bounded set of signatures, chosen so that two texts within two edits always share
 one. An equi-join on the signatures gives the candidates, and the edit distance confirms them.
+
+A long text is signed by leaving out a quarter of it, so texts that differ only there, such as those
+with a long common prefix, crowd under one signature. Their edits lie in that rest, which is signed in
+turn until no signature is crowded.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.operators.skew import fan_out
+from faregate.session import stage
 
 MAX_EDITS = 2
 
-# Up to this length a text is signed by leaving out characters, and beyond it by leaving out chunks.
+# Up to this length a rest is signed by leaving out characters, and beyond it by leaving out chunks.
 _SHORT_TEXT = 32
 _CHUNKS = 8
 
+# A signature of chunks that more known texts share is crowded.
+BUCKET_TEXTS = 16
+
 
 def pairs_within_two_edits(probes: DataFrame, probe: str, known: DataFrame, text: str) -> DataFrame:
     """The pairs of a ``probe`` and a known ``text`` that are close, with their Levenshtein ``distance``.
 
     Both columns should hold distinct values.
     """
-    probes, known = fan_out(probes.select(probe)), fan_out(known.select(text))
-    probe_length, known_length = F.length(probe), F.length(text)
-    known_signatures = _without_characters(known.where(known_length <= _SHORT_TEXT), text).unionByName(
-        _without_chunks(known.where(known_length > _SHORT_TEXT), text, known_length, F.lit(0))
-    )
-    # A probe takes every signature that a close known text, short or long, could have.
-    guesses = (
-        probes.withColumn("_length", F.explode(F.sequence(probe_length - MAX_EDITS, probe_length + MAX_EDITS)))
-        .where(F.col("_length") > _SHORT_TEXT)
-        .withColumn("_shift", F.explode(F.lit([-1, 0, 1])))
-    )
-    probe_signatures = _without_characters(probes.where(probe_length <= _SHORT_TEXT + MAX_EDITS), probe).unionByName(
-        _without_chunks(guesses, probe, F.col("_length"), F.col("_shift"))
-    )
-    # Spark sizes a side by its input, not by what generators make of it, so it must not broadcast.
-    return (
-        probe_signatures.join(known_signatures.hint("merge"), "_signature")
-        .select(probe, text)
-        .distinct()
-        .withColumn("distance", F.levenshtein(probe, text, MAX_EDITS))
-        .where(F.col("distance") >= 0)
-    )
+    probes, known = _unsigned(probes, probe), _unsigned(known, text)
+    length, candidates = F.length("_rest"), []
+    while True:
+        probes, known = fan_out(probes), fan_out(known)
+        long_probes = _guessing_chunks(probes, probe)
+        long_known = _without_chunks(known.where(length > _SHORT_TEXT), text, length, F.lit(0))
+        sizes = long_known.groupBy("_signature").count()
+        crowded = stage(sizes.where(F.col("count") > BUCKET_TEXTS).select("_signature"), "crowded-signatures")
+
+        short_probes = _without_characters(probes.where(length <= _SHORT_TEXT + MAX_EDITS), probe)
+        short_known = _without_characters(known.where(length <= _SHORT_TEXT), text)
+        settled = short_known.unionByName(long_known.drop("_rest").join(crowded, "_signature", "left_anti"))
+        # Spark sizes a side by its input, not by what generators make of it, so it must not broadcast.
+        pairs = short_probes.unionByName(long_probes.drop("_rest")).join(settled.hint("merge"), "_signature")
+        candidates.append(pairs.select(probe, text))
+        if crowded.isEmpty():
+            break
+        probes, known = (
+            stage(side.join(crowded, "_signature", "left_semi").distinct(), "crowded-texts")
+            for side in (long_probes, long_known)
+        )
+    measured = reduce(DataFrame.union, candidates).withColumn("distance", F.levenshtein(probe, text, MAX_EDITS))
+    return measured.where(F.col("distance") >= 0).distinct()
+
+
+def _unsigned(texts: DataFrame, column: str) -> DataFrame:
+    """Each text beside its ``_signature`` so far and the ``_rest`` that this does not cover."""
+    return texts.select(column, F.lit(0).cast("bigint").alias("_signature"), F.col(column).alias("_rest"))
 
 
 def _without_characters(texts: DataFrame, column: str) -> DataFrame:
-    """Each text beside the hashes of itself with no, one or two characters left out."""
-    text, first, second = F.col(column), F.col("_first"), F.col("_second")
+    """Each text beside the signatures of its rest with no, one or two characters left out."""
+    rest, first, second = F.col("_rest"), F.col("_first"), F.col("_second")
 
     def drop(source: Column, place: Column) -> Column:
         # A place beyond the end drops nothing.
@@ -61,32 +77,47 @@ def _without_characters(texts: DataFrame, column: str) -> DataFrame:
 
     shortened = F.col("_shortened")
     return (
-        texts.withColumn("_first", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .where((first == 1) | starts_run(text, first))
-        .withColumn("_shortened", drop(text, first))
-        .withColumn("_second", F.explode(F.sequence(first, F.greatest(first, F.length(text)))))
+        texts.withColumn("_first", F.explode(F.sequence(F.lit(1), F.length(rest) + 1)))
+        .where((first == 1) | starts_run(rest, first))
+        .withColumn("_shortened", drop(rest, first))
+        .withColumn("_second", F.explode(F.sequence(first, F.greatest(first, F.length(rest)))))
         .where((second == first) | starts_run(shortened, second))
-        .select(text, F.xxhash64(drop(shortened, second)).alias("_signature"))
+        .select(column, F.xxhash64("_signature", drop(shortened, second)).alias("_signature"))
+    )
+
+
+def _guessing_chunks(probes: DataFrame, column: str) -> DataFrame:
+    """Each probe beside every signature of chunks that a close known text could have."""
+    length, known_length, shift = F.length("_rest"), F.col("_length"), F.col("_shift")
+    guesses = (
+        probes.withColumn("_length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
+        .where(known_length > _SHORT_TEXT)
+        .withColumn("_shift", F.explode(F.lit([-1, 0, 1])))
+        # The first edit makes the shift, and the second must make up the other difference in length.
+        .where(F.abs(length - known_length - shift) <= 1)
     )
+    return _without_chunks(guesses, column, known_length, shift)
 
 
 def _without_chunks(texts: DataFrame, column: str, known_length: Column, shift: Column) -> DataFrame:
-    """Each text beside the hashes of what remains without two chunks of a text of ``known_length``.
+    """Each text beside the signatures that leave two chunks, its new rest, out of a rest of ``known_length``.
 
     Two edits spoil at most two chunks. What precedes them still lines up with the start of the
     text, what follows them with its end, and what lies between has moved by a ``shift`` of one
     character at most.
     """
-    text, first, second = F.col(column), F.col("_first"), F.col("_second")
+    rest, first, second = F.col("_rest"), F.col("_first"), F.col("_second")
 
     def start_of(chunk: Column) -> Column:
         return (known_length.cast("bigint") * chunk / _CHUNKS).cast("int")
 
-    before = F.left(text, start_of(first))
-    between = text.substr(start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
-    after = F.right(text, known_length - start_of(second + 1))
+    end = F.length(rest)
+    inner_cuts = [start_of(first), start_of(first + 1) + shift, start_of(second) + shift]
+    cuts = [F.lit(0), *inner_cuts, end - known_length + start_of(second + 1), end]
+    before, one, between, other, after = (rest.substr(low + 1, high - low) for low, high in zip(cuts, cuts[1:]))
+    signature = F.xxhash64("_signature", known_length, first, second, before, between, after)
     return (
         texts.withColumn("_first", F.explode(F.sequence(F.lit(0), F.lit(_CHUNKS - 2))))
         .withColumn("_second", F.explode(F.sequence(first + 1, F.lit(_CHUNKS - 1))))
-        .select(text, F.xxhash64(known_length, first, second, before, between, after).alias("_signature"))
+        .select(column, signature.alias("_signature"), F.concat(one, other).alias("_rest"))
     )
