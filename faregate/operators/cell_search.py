@@ -59,6 +59,7 @@ def search_cells(
     *,
     per_label: bool = False,
     totals: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Each query beside the ``target_label`` and ``distance_m`` of targets of other labels in reach.
 
@@ -69,15 +70,16 @@ def search_cells(
 
     With ``per_label``, a cell has one summary for each ``target_label``. ``totals`` are columns of
     the targets that the caller only wants to sum: a cell that lies wholly in reach then gives a
-    single row with their sums and no distance.
+    single row with their sums and no distance. A query meets only targets that equal it in the
+    columns ``within``.
     """
     cell_targets = int(queries.sparkSession.conf.get(CELL_TARGETS_SETTING, str(CELL_TARGETS)))
-    apart = ["target_label"] if per_label else []
+    apart = [*within, "target_label"] if per_label else list(within)
     query = [*PLACE, *_AXES, *apart]
     targets = in_space(targets).withColumnsRenamed({name: f"target_{name}" for name in PLACE})
     whole = F.lit(bool(totals)) & (F.col("at_most") < chord_m(metres) - SLACK_M)
 
-    frontier, parent = in_space(queries).withColumn("_parent", cells_around(metres)), ["_parent"]
+    frontier, parent = in_space(queries).withColumn("_parent", cells_around(metres)), ["_parent", *within]
     found = []
     for level in range(_LAST_LEVEL + 1):
         cell = cell_of(metres, level)
@@ -88,7 +90,8 @@ def search_cells(
 
         in_cells = targets.withColumns({"_cell": cell, "_target": F.struct(*_AXES)}).drop(*_AXES)
         to_small_cells = visits.where(~whole & ~crowded).drop(*totals)
-        found.append(_close_pairs(salted_join(to_small_cells, in_cells, ["_cell", *apart], PLACE), metres, totals))
+        pairs = salted_join(to_small_cells, in_cells, ["_cell", *apart], PLACE)
+        found.append(_close_pairs(pairs, metres, [*within, *totals]))
         found.append(visits.where(whole).select(*PLACE, *apart, *totals))
 
         unsettled = visits.where(~whole & crowded).select(*query, F.col("_cell").alias("_parent"))
@@ -127,11 +130,11 @@ def _with_bounds(visits: DataFrame, metres: float) -> DataFrame:
     return visits.withColumns(bounds).where(in_reach & (known["target_label"] != F.col("label")))
 
 
-def _close_pairs(pairs: DataFrame, metres: float, totals: Sequence[str]) -> DataFrame:
+def _close_pairs(pairs: DataFrame, metres: float, carried: Sequence[str]) -> DataFrame:
     distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("target_lon"), F.col("target_lat"))
     return (
         pairs.where((_straight_to(F.col("_target")) <= F.col("worth")) & (F.col("target_label") != F.col("label")))
-        .select(*PLACE, "target_label", distance.alias("distance_m"), *totals)
+        .select(*PLACE, "target_label", distance.alias("distance_m"), *carried)
         .where(F.col("distance_m") <= metres)
     )
 

@@ -67,21 +67,22 @@ def totals_within(centres: DataFrame, places: DataFrame, metres: float, measures
     )
 
 
-def nearest_other(queries: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
-    """For each query, the nearest target within ``metres`` whose label differs from its own.
+def nearest_other(queries: DataFrame, targets: DataFrame, metres: float, within: Sequence[str] = ()) -> DataFrame:
+    """For each query, the nearest target in ``metres`` that has another label and equal ``within`` columns.
 
     The result has the query's columns, ``target_label`` (the smallest on ties) and ``distance_m``.
     """
+    query = [*PLACE, *within]
 
     def may_hold_the_nearest(visits: DataFrame) -> DataFrame:
-        best_known = F.min("known_at").over(Window.partitionBy(*PLACE))
+        best_known = F.min("known_at").over(Window.partitionBy(*query))
         return visits.withColumn("worth", best_known + SLACK_M).where(F.col("at_least") <= F.col("worth"))
 
     return (
-        search_cells(queries, targets, metres, may_hold_the_nearest)
-        .groupBy(*PLACE)
+        search_cells(queries, targets, metres, may_hold_the_nearest, within=within)
+        .groupBy(*query)
         .agg(F.min(F.struct("distance_m", "target_label")).alias("_nearest"))
-        .select(*PLACE, "_nearest.target_label", "_nearest.distance_m")
+        .select(*query, "_nearest.target_label", "_nearest.distance_m")
     )
 
 

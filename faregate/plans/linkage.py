@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ from faregate.sources.inputs import Inputs
 # Upper ends of the distance levels. The last is also how far candidates are sought.
 _DISTANCE_LEVELS_M = (75.0, 200.0, 500.0)
 _LEVELS = {"name_level": 4, "distance_level": len(_DISTANCE_LEVELS_M) + 1, "lines_level": 3}
+# A name that was only extended or shortened keeps so many letters at its start or at its end.
+_AFFIX_LENGTH = 4
 
 
 @job
 def learned_complex_linkage(spark: SparkSession, data_dir: str, *, min_probability: float = 0.5) -> DataFrame:
     """Link each ridership complex to the listed complex that most likely is the same place.
 
-    Candidates are the complex of the same name, those spelt almost the same and the nearest other
-    one. How much name, distance and shared lines each count is learned from the data, with exact
+    Candidates are the complex of the same name, those spelt almost the same and those that lie
+    nearby. How much name, distance and shared lines each count is learned from the data, with exact
     names as the only labels. ``linked_complex`` is null where no candidate is likely enough, and
     ``recovered`` marks the links, and thereby the riders, that an exact join loses.
     """
@@ -39,7 +43,8 @@ def learned_complex_linkage(spark: SparkSession, data_dir: str, *, min_probabili
         lambda: _describe_complexes(inputs.stored_ridership()),
         lambda: _describe_complexes(stations.withColumn("ridership", F.lit(0.0))),
     )
-    pairs = stage(_compare(_candidates(ridden, listed), ridden, listed, complex_lines(stations)), "comparisons")
+    lines = complex_lines(stations)
+    pairs = stage(_compare(_candidates(ridden, listed, lines), ridden, listed, lines), "comparisons")
     model = fit_match_model(
         pairs,
         _LEVELS,
@@ -79,27 +84,61 @@ def _as_other(complexes: DataFrame) -> DataFrame:
     return complexes.select(*(F.col(column).alias(f"other_{column}") for column in ("name", "form", "lon", "lat")))
 
 
-def _candidates(ridden: DataFrame, listed: DataFrame) -> DataFrame:
+def _candidates(ridden: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs of ``name`` and ``other_name`` that are worth comparing."""
-    same_name = ridden.join(listed, "name", "left_semi").select("name", F.col("name").alias("other_name"))
+    forms, other_forms = (side.select("form").where(F.col("form") != "").distinct() for side in (ridden, listed))
+    close = stage(pairs_within_two_edits(forms, "form", other_forms.toDF("other_form"), "other_form"), "close-forms")
+    spelt_alike = stage(salted_join(ridden, close, ["form"], ["name"]), "spelt-alike")
 
-    # A form that several listed complexes share cannot tell them apart, so their positions must.
-    telling = (
-        _as_other(listed)
-        .groupBy("other_form")
-        .agg(F.min("other_name").alias("other_name"), F.count("*").alias("complexes"))
-        .where((F.col("complexes") == 1) & (F.col("other_form") != ""))
+    same_name = ridden.join(listed, "name", "left_semi").select("name", F.col("name").alias("other_name"))
+    namesakes, neighbours = side_by_side(
+        ridden.sparkSession,
+        lambda: _namesakes(spelt_alike, listed, lines),
+        lambda: _neighbours(ridden, spelt_alike, listed, lines),
     )
-    forms = ridden.select("form").where(F.col("form") != "").distinct()
-    close = pairs_within_two_edits(forms, "form", telling, "other_form")
-    spelt_alike = salted_join(ridden, close.join(telling, "other_form"), ["form"], ["name"])
+    return stage(same_name.union(namesakes).union(neighbours).distinct(), "candidates")
+
+
+def _namesakes(spelt_alike: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The complexes of a close form, at any distance: all that share a line, and stand-ins for the others.
 
-    def places(complexes: DataFrame) -> DataFrame:
-        return complexes.select(F.col("name").alias("label"), "lon", "lat").dropna()
+    Far namesakes without a common line all give the same evidence, so one with a position and one
+    without stand for them. Near ones are found as neighbours.
+    """
+    others = _as_other(listed)
+    named = spelt_alike.withColumn("line_name", F.explode(lines_in_name("name")))
+    served = others.join(lines.toDF("other_name", "line_name"), "other_name")
+    stand_ins = others.groupBy("other_form", F.isnull("other_lon")).agg(F.min("other_name").alias("other_name"))
+    on_a_line = salted_join(named, served, ["other_form", "line_name"], ["name"])
+    elsewhere = salted_join(spelt_alike, stand_ins, ["other_form"], ["name"])
+    return on_a_line.select("name", "other_name").union(elsewhere.select("name", "other_name"))
+
+
+def _neighbours(ridden: DataFrame, spelt_alike: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
+    """The nearest complex in reach for each trait that a match could share.
+
+    The traits are a close form, a line, the start or the end of the form, and nothing at all. A
+    stranger next door thus hides no better match, and a crowd at one spot is never paired up.
+    """
 
-    nearest = nearest_other(places(ridden), places(listed), max(_DISTANCE_LEVELS_M))
-    pairs = same_name.union(spelt_alike.select("name", "other_name")).union(nearest.select("label", "target_label"))
-    return stage(pairs.distinct(), "candidates")
+    def having(complexes: DataFrame, kind: str, value: Column | str) -> DataFrame:
+        trait = F.concat(F.lit(f"{kind} "), value).alias("trait")
+        return complexes.select(F.col("name").alias("label"), "lon", "lat", trait)
+
+    def places(complexes: DataFrame, forms: DataFrame, served: DataFrame) -> DataFrame:
+        traits = [
+            having(complexes, "none", F.lit("")),
+            having(complexes, "start", F.left("form", F.lit(_AFFIX_LENGTH))),
+            having(complexes, "end", F.right("form", F.lit(_AFFIX_LENGTH))),
+            having(forms, "form", "form"),
+            having(served, "line", "line_name"),
+        ]
+        return stage(reduce(DataFrame.union, traits).dropna(), "places")
+
+    named = ridden.withColumn("line_name", F.explode(lines_in_name("name")))
+    queries = places(ridden, spelt_alike.withColumn("form", F.col("other_form")), named)
+    targets = places(listed, listed, listed.join(lines.toDF("name", "line_name"), "name"))
+    return nearest_other(queries, targets, max(_DISTANCE_LEVELS_M), ["trait"]).select("label", "target_label")
 
 
 def _compare(candidates: DataFrame, ridden: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
