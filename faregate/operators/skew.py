@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.datasets import BIGINT, schema_of
@@ -14,8 +15,8 @@ from faregate.session import small_frame
 SLICE_ROWS_SETTING = "spark.faregate.join.sliceRows"
 SLICE_ROWS = 1_000_000
 
-# Bounds the list of hot keys that is collected and broadcast. Lesser keys join unsalted.
-MAX_HOT_KEYS = 2_000
+# A slice is at least this fraction of the rows of all large keys, so fewer keys than this exceed one.
+MAX_SLICES = 2_000
 
 
 def fan_out(rows: DataFrame) -> DataFrame:
@@ -49,11 +50,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
-    sizes = rows.groupBy(*on).count() if key_sizes is None else key_sizes
     key_hash = F.xxhash64(*on)
-    largest = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    slices_by_hash = dict(largest.select(key_hash, F.ceil(F.col("count") / slice_rows)).collect())
+    slices_by_hash = _slices_of_hot_keys(rows.groupBy(*on).count() if key_sizes is None else key_sizes, key_hash)
     if not slices_by_hash:
         return rows.join(lookup, list(on), how)
 
@@ -66,3 +64,13 @@ def salted_join(
     sliced = sized(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), slices).alias("_slice"))
     copied = sized(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice"))
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
+
+
+def _slices_of_hot_keys(sizes: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The number of slices of every key that needs several. Slices grow with the data, which bounds those keys."""
+    least_slice = int(sizes.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+    large = sizes.where(F.col("count") > least_slice)
+    largest = large.orderBy(F.desc("count")).limit(MAX_SLICES).select(key_hash, "count").collect()
+    total = sum(count for _, count in largest) if len(largest) < MAX_SLICES else large.agg(F.sum("count")).first()[0]
+    slice_rows = max(least_slice, total / MAX_SLICES)
+    return {hashed: math.ceil(count / slice_rows) for hashed, count in largest if count > slice_rows}

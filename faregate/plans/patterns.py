@@ -28,7 +28,7 @@ def complex_usage_clusters(
     """Sort complexes into kinds, such as home and work areas, by when in the day their riders enter.
 
     A complex's profile is the share of its riders in each hour. ``distance`` is how far that lies
-    from the mean profile of its k-means cluster.
+    from the mean profile of its k-means cluster. The job fails rather than return an empty cluster.
     """
     hours = complex_hours(Inputs(spark, data_dir).stored_ridership().where(F.col("ridership") > 0))
     days = hours.groupBy("station_complex", "transit_date").agg(
@@ -62,8 +62,8 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
         model = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + 2 * attempt, maxIter=200, tol=1e-9).fit(points)
         # An unlucky start leaves a cluster without members.
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(points).withColumnRenamed("prediction", "cluster_id").drop("features")
+            return model.transform(points).withColumnRenamed("prediction", "cluster_id").drop("features")
+    raise RuntimeError(f"All {_KMEANS_ATTEMPTS} starts left one of {clusters} clusters empty; try another seed")
 
 
 @job
