@@ -66,22 +66,22 @@ def load_reconciliation(spark: SparkSession, data_dir: str, *, since: Instant =
     rows = feed.rows.select(
         "row_id", feed.is_valid.alias("is_valid"), *(feed.parsed(name).alias(name) for name in (*_KEY, "ridership"))
     )
-    keys = rows.groupBy(*_KEY, "is_valid").agg(
-        F.count("*").alias("rows"),
-        F.count("ridership").alias("values"),
-        F.sum("ridership").alias("all_ridership"),
-        F.min_by("ridership", "row_id").alias("first_ridership"),
-    )
+    key = [*_KEY, "is_valid"]
+    # Equal values of a key are counted together, so no task has to list a key's rows.
+    values = rows.groupBy(*key, "ridership").agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+    values = stage(values, "values")
+    firsts = values.where("is_valid").groupBy(*key).agg(F.min("row_id").alias("first_id"), F.count("*").alias("count"))
+    recounted = stage(firsts.where(F.col("count") > 1), "recounted")
+    keys = salted_join(values, recounted, key, ["row_id"], "left")
     too_early = F.col("transit_timestamp") < instant(since)
 
-    def share(fate_if_accepted: str, row_count: Column, ridership: Column) -> Column:
+    def share(fate_if_accepted: str, row_count: Column) -> Column:
         fate = F.when(~F.col("is_valid"), "invalid").when(too_early, "before_cutoff").otherwise(fate_if_accepted)
+        ridership = row_count * F.col("ridership")
         return F.struct(fate.alias("fate"), row_count.alias("row_count"), ridership.alias("ridership"))
 
-    # A key's later rows are its totals less its first row, so no task has to list them.
-    first = F.col("first_ridership")
-    later = F.when(F.col("values") > first.isNotNull().cast("int"), F.col("all_ridership") - or_zero(first))
-    shares = F.array(share("kept", F.lit(1).cast(BIGINT), first), share("duplicate", F.col("rows") - 1, later))
+    kept_rows = (F.col("row_id") == F.coalesce("first_id", "row_id")).cast(BIGINT)
+    shares = F.array(share("kept", kept_rows), share("duplicate", F.col("rows") - kept_rows))
     sums = [F.sum(name).alias(name) for name in ("row_count", "ridership")]
     by_complex = (
         keys.select(_transit_date(), "station_complex", F.inline(shares))

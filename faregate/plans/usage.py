@@ -13,6 +13,7 @@ from faregate.functions.measures import or_zero, total
 from faregate.functions.wallclock import at_hour, is_weekend, iso_weekday, monday_of, month_of
 from faregate.jobs import job
 from faregate.operators.rollups import complex_days, complex_hours, counted
+from faregate.session import stage
 from faregate.sinks.warehouse import Warehouse
 from faregate.sources.inputs import Inputs
 
@@ -127,9 +128,11 @@ def fare_class_transfer_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         # As a struct, the join key also matches the null borough.
         .withColumn("area", F.struct("borough", "weekend"))
     )
-    # A join, not a window: the number of fare classes in a borough grows with the network.
+    # A join, not a window: the number of fare classes in a borough grows with the network. Once the
+    # areas are staged, Spark sees how few they are and sends them to the classes.
+    classes = stage(classes, "fare-classes")
     areas = classes.groupBy("area").agg(*_sums("ridership", "transfers")).select("area", rate.alias("borough_rate"))
-    return classes.withColumn("transfer_rate", rate).join(areas, "area").drop("area")
+    return classes.withColumn("transfer_rate", rate).join(stage(areas, "areas"), "area").drop("area")
 
 
 @job
