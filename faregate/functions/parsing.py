@@ -28,7 +28,8 @@ def _whole(pattern: str) -> str:
 _TIME = _whole(
     r"((?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?"
 )
-_NUMBER = _whole(r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?")
+DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = _whole(DECIMAL)
 # How nearly all numbers are written. These are finite without having to be converted.
 _USUAL_NUMBER = r"\A-?\d{1,300}+(?:\.\d++)?\z"
 
@@ -39,7 +40,7 @@ _FALSE = "(?i)" + _whole("f|fa|fal|fals|false|n|no|of|off|0")
 # How nearly all points are written. Only the others pay for a JSON parser.
 _DEGREES = r"-?(?:0|[1-9]\d{0,2})(?:\.\d++)?"
 _USUAL_POINT = rf'\A\{{"type": ?"Point", ?"coordinates": ?\[{_DEGREES}, ?{_DEGREES}\]\}}\z'
-_REWRITTEN_POINT = r'\A\[\{"type":"Point","coordinates":\[(?:[-+.\dE]+,[-+.\dE]+)?\]\},\{\}\]\z'
+_REWRITTEN_POINT = r'\A\[\{"type":"Point","coordinates":\[(?:[-+.\dE]+,[-+.\dE]+)?\]\},\{"type":"(-?\d+)"\}\]\z'
 
 EMPTY_POINT_JSON = '{"type":"Point","coordinates":[]}'
 
@@ -97,6 +98,11 @@ def or_empty_point(text: Column) -> Column:
     return F.coalesce(text, F.lit(EMPTY_POINT_JSON))
 
 
+def end_marker(text: Column) -> Column:
+    """A value to put after JSON text to see that a parser got to its end: its hash, which it cannot hold."""
+    return F.xxhash64(text).cast("string")
+
+
 def _to_number(text: Column) -> Column:
     return text.try_cast("double")
 
@@ -112,15 +118,15 @@ def _is_flag(text: Column) -> Column:
 def _rewritten_point(text: Column) -> Column:
     """JSON text rewritten with only ``type`` and ``coordinates``, in that order and without spaces.
 
-    The parser stops after one value, so the text goes into a list before a marker, ``{}``, which
-    trailing junk would displace.
+    The parser stops after one value, so the text goes into a list before its :func:`end_marker`.
     """
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",{}]")))
+    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"type":"'), end_marker(text), F.lit('"}]')))
     return F.to_json(F.try_variant_get(document, "$", "array<struct<type: string, coordinates: variant>>"))
 
 
 def _is_point(text: Column) -> Column:
-    return text.rlike(_USUAL_POINT) | _rewritten_point(text).rlike(_REWRITTEN_POINT).eqNullSafe(True)
+    marker_reached = F.regexp_extract(_rewritten_point(text), _REWRITTEN_POINT, 1)
+    return text.rlike(_USUAL_POINT) | marker_reached.eqNullSafe(end_marker(text))
 
 
 def _to_point(text: Column) -> Column:

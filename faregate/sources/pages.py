@@ -7,14 +7,17 @@ When a record names a field twice the last value counts, as in most JSON decoder
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.datasets import BIGINT, INT, TEXT, TIME, Dataset, schema_of
+from faregate.functions.parsing import end_marker, null_if_json_null, or_empty_point
 from faregate.operators.conform import UNKNOWN_FIELDS, RawBatch, problem
 from faregate.session import ship_code_with_tasks, stage
 
@@ -32,8 +35,9 @@ PageTransform = Callable[[DataFrame], DataFrame]
 """A caller's step between decoding and validation.
 
 It gets one row per good page: the ``PAGE_IDS`` and ``records``, an array of (``position``,
-``fields``) with the raw fields in a map. It may rewrite ``records`` freely, and any column that it
-adds is handed down to the page's records.
+``fields``) with the raw fields in a map, where a missing point that the dataset fills is already
+the empty one. It may rewrite ``records`` freely, and may call a field by its column's name. Any
+column that it adds is handed down to the page's records.
 """
 
 
@@ -48,23 +52,22 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_pages(responses: DataFrame) -> DataFrame:
     """Add ``record_count`` and ``records``. Both are null unless the response is a good page."""
-    # from_json stops after one value, so the body is followed by a null that it must reach.
-    wrapped = F.when(F.col("http_status") == 200, F.concat(F.lit("["), "body", F.lit(",null]")))
-    parsed = F.from_json(wrapped, "array<array<map<string, string>>>", _STRICT_JSON)
+    # from_json stops after one value, so the body is followed by a marker that it must reach.
+    marker = end_marker(F.col("body"))
+    wrapped = F.concat(F.lit("["), "body", F.lit(',[{"end":"'), marker, F.lit('"}]]'))
+    answered = F.when(F.col("http_status") == 200, wrapped)
+    parsed = F.from_json(answered, "array<array<map<string, string>>>", _STRICT_JSON)
     # As a generator's output the body is parsed once; as a plain column, again in every filter.
     decoded = responses.withColumn("_document", F.explode(F.array(parsed)))
 
     document = F.col("_document")
     objects = F.get(document, 0)
-    is_good = (F.array_size(document) == 2) & F.get(document, 1).isNull() & F.forall(objects, F.isnotnull)
+    is_good = (F.get(F.get(document, 1), 0)["end"] == marker) & F.forall(objects, F.isnotnull)
     records = F.transform(
         objects, lambda fields, index: F.struct(index.alias("position"), _last_of_each_name(fields).alias("fields"))
     )
-    return decoded.select(
-        *responses.columns,
-        F.when(is_good, F.array_size(objects)).alias("record_count"),
-        F.when(is_good, records).alias("records"),
-    )
+    added = {"record_count": F.when(is_good, F.array_size(objects)), "records": F.when(is_good, records)}
+    return decoded.withColumns(added).drop("_document")
 
 
 def _last_of_each_name(fields: Column) -> Column:
@@ -94,7 +97,7 @@ class PageRecords:
         self._dataset = dataset
         self.added_columns: list[str] = []
         if transform:
-            good = transform(pages.where(F.col("_fault").isNull()).drop("_fault"))
+            good = transform(_with_empty_points(pages.where(F.col("_fault").isNull()).drop("_fault"), dataset))
             self.added_columns = [name for name in good.columns if name not in pages.columns]
             pages = good.unionByName(pages.where(F.col("_fault").isNotNull()), allowMissingColumns=True)
 
@@ -103,13 +106,16 @@ class PageRecords:
             *kept, "record_count", F.posexplode_outer("records").alias("_index", "_record")
         )
         fields = F.col("_record.fields")
-        unknown = F.map_entries(F.map_filter(fields, lambda name, _: ~name.isin(*dataset.fields)))
+        renamed = dataset.source_names if transform else {}
+        values = {name: fields[name] for name in dataset.fields}
+        values |= {name: F.coalesce(fields[column], fields[name]) for column, name in renamed.items()}
+        unknown = F.map_entries(F.map_filter(fields, lambda name, _: ~name.isin(*dataset.fields, *renamed)))
         flat = exploded.select(
             *kept,
             "record_count",
             "_index",
             "_record.position",
-            *(fields[name].alias(name) for name in dataset.fields),
+            *(value.alias(name) for name, value in values.items()),
             unknown.alias(UNKNOWN_FIELDS),
         )
         self._flat = stage(flat, "records")
@@ -134,11 +140,34 @@ class PageRecords:
         )
 
 
+def _with_empty_points(pages: DataFrame, dataset: Dataset) -> DataFrame:
+    def filled(record: Column) -> Column:
+        fields = record["fields"]
+        others = F.map_filter(fields, lambda name, _: ~name.isin(*dataset.empty_points))
+        points = [or_empty_point(null_if_json_null(fields[name])) for name in dataset.empty_points]
+        added = F.map_from_arrays(F.lit(list(dataset.empty_points)), F.array(*points))
+        return record.withField("fields", F.map_concat(others, added))
+
+    return pages.withColumn("records", F.transform("records", filled)) if dataset.empty_points else pages
+
+
+def field_text(value: object) -> str | None:
+    """A Python value as a raw field: dicts, lists and booleans as JSON, anything else as it prints."""
+    if isinstance(value, (dict, list, tuple, bool, np.ndarray, np.bool_)):
+        return json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=_json_value)
+    return None if value is None else str(value)
+
+
+def _json_value(value: object) -> object:
+    return value.tolist() if isinstance(value, (np.ndarray, np.generic)) else str(value)
+
+
 def pandas_page_transform(function: Callable[[pd.DataFrame], pd.DataFrame]) -> PageTransform:
     """Make a page transform from a function on one page as a pandas frame of text.
 
-    The frame has a column for each field that the page names and is indexed by position. Empty
-    pages are skipped. Pages are transformed where they are read, without a shuffle.
+    The frame has a column for each field that the page names and is indexed by position. The result
+    may hold any values; see :func:`field_text`. Empty pages are skipped. Pages are transformed where
+    they are read, without a shuffle.
     """
 
     def transform_records(records: list[dict]) -> list[dict]:
@@ -146,7 +175,7 @@ def pandas_page_transform(function: Callable[[pd.DataFrame], pd.DataFrame]) -> P
         result = function(frame)
         names = [str(name) for name in result.columns]
         return [
-            {"position": position, "fields": [(n, str(v)) for n, v in zip(names, values) if v is not None]}
+            {"position": position, "fields": [(n, field_text(v)) for n, v in zip(names, values) if v is not None]}
             for position, values in zip(result.index, result.to_numpy(dtype=object, na_value=None).tolist())
         ]
 
@@ -159,5 +188,8 @@ def pandas_page_transform(function: Callable[[pd.DataFrame], pd.DataFrame]) -> P
                 column = pa.array([records and transform_records(records)], page.schema.field(place).type)
                 yield page.set_column(place, page.schema.field(place), column)
 
-    ship_code_with_tasks()
-    return lambda pages: pages.mapInArrow(transform_batches, pages.schema)
+    def transform(pages: DataFrame) -> DataFrame:
+        ship_code_with_tasks()
+        return pages.mapInArrow(transform_batches, pages.schema)
+
+    return transform

@@ -70,6 +70,8 @@ def test_points_have_two_coordinates_or_none(spark):
         '{"type":"Point","coordinates":[01,2]}',
         '{"type":"Point","coordinates":[1,2',
         '{"type":"Point","coordinates":[1,2]}}',
+        '{"type":"Point","coordinates":[1,2]},{}] junk',
+        '{"type":"Point","coordinates":[1,2]},{"type":"0"}] junk',
         "{'type':'Point','coordinates':[1,2]}",
     ]
     assert_reads(spark, POINT_TEXT, readable, unreadable)

@@ -12,7 +12,7 @@ def test_only_arrays_of_objects_are_good_pages(spark):
     good = {"[]": 0, " [ ]\n": 0, '[{}, {"a": [1]}]': 2}
     # Corrupted on purpose, for this test.
     bad = [None, "", "null", "{}", "[", '[{"a":"b"}', "[1]", "[null]", "[{},[]]", "[{}] x", "[{}]]", "[{}],[]"]
-    bad += ["[{'a':1}]", '[{"a":NaN}]', '[{"a":1,}]']
+    bad += ["[{'a':1}]", '[{"a":NaN}]', '[{"a":1,}]', '[{"a":"1"}],null] junk', '[{}],[{"end":"0"}]] junk']
     pages = decode_pages(responses(spark, *(response(n, body) for n, body in enumerate([*good, *bad]))))
     assert dict(pages.select("body", "record_count").collect()) == good | dict.fromkeys(bad)
 
