@@ -158,11 +158,17 @@ STATION_TABLE = TableSpec(
     key=("station_complex", "station_name", "lines"),
 )
 
+# Corrected rows remember their revision, so that an older one arriving later cannot undo it.
+REVISED_RIDERSHIP = RIDERSHIP_TABLE.with_bookkeeping(revision_id=BIGINT, inserted=FLAG)
+REVISED_STATIONS = STATION_TABLE.with_bookkeeping(revision_id=BIGINT)
+
 DAILY_TABLE = TableSpec(
     name="derived_aggs.daily_ridership_historical_provider",
     schema=schema_of(transit_date=TIME, historical=FLAG, provider_available=FLAG, ridership=NUMBER),
     key=("transit_date", "historical", "provider_available"),
 )
+# The same table as the jobs that rewrite single days lay it out.
+DAILY_TABLE_BY_DAY = replace(DAILY_TABLE, time_column="transit_date")
 
 RIDERSHIP = Dataset(
     table=RIDERSHIP_TABLE,

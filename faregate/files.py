@@ -32,10 +32,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._matching(pattern))
-
-    def count(self, pattern: str) -> int:
-        return len(self._matching(pattern))
+        entries = self._file_system.globStatus(self._new_path(self._path, pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read(self, name: str) -> str:
         with closing(self._file_system.open(self._new_path(self._path, name))) as stream:
@@ -58,6 +56,3 @@ class Folder:
     def remove(self) -> None:
         """Delete the folder. Only for one that this process created under a name of its own choosing."""
         self._file_system.delete(self._path, True)
-
-    def _matching(self, pattern: str):
-        return self._file_system.globStatus(self._new_path(self._path, pattern)) or []

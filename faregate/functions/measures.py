@@ -37,3 +37,9 @@ def total(value: Column | str) -> Column:
 def total_where(condition: Column, column: str) -> Column:
     """Aggregate: the total of a column over the rows that meet a condition."""
     return total(F.when(condition, F.col(column)))
+
+
+def digest_of(*columns: str) -> Column:
+    """Aggregate: a text that changes with any value of the columns, but not with the order of the rows."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.sum(row_hash.cast("decimal(20, 0)")).cast("string")

@@ -13,6 +13,8 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from faregate.session import cleans_up
+
 Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("faregate.plans", "faregate.streaming")
@@ -20,9 +22,9 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line under its own name."""
-    _jobs[function.__name__] = function
-    return function
+    """Offer a function on the command line under its own name, and make it remove its intermediate files."""
+    _jobs[function.__name__] = cleans_up(function)
+    return _jobs[function.__name__]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -40,7 +42,9 @@ def sql_definition(function: Job) -> str | None:
     """
     package = function.__module__.rpartition(".")[0]
     query = resources.files(package) / "sql" / f"{function.__name__}.sql"
-    if not query.is_file():
-        return None
+    return with_common_terms(query.read_text(encoding="utf-8")) if query.is_file() else None
+
+
+def with_common_terms(query: str) -> str:
     terms = (resources.files("faregate.plans") / "sql" / "common_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{query.read_text(encoding='utf-8')})"
+    return f"{terms}\nSELECT * FROM (\n{query})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,6 +14,7 @@ from faregate.datasets import FLAG, NUMBER, POINT, TEXT, TIME, Dataset, schema_o
 from faregate.functions import parsing
 from faregate.functions.measures import any_of
 from faregate.functions.wallclock import Instant
+from faregate.session import stage
 
 TEXT_FORMATS = {
     TIME: parsing.TIME_TEXT,
@@ -77,10 +79,21 @@ class RawBatch:
         """Accept only rows whose time is at or after ``since`` and before ``until``."""
         return replace(self, since=since, until=until)
 
+    def only_between(self, since: Instant, until: Instant) -> RawBatch:
+        """Like :meth:`between`, but other rows are not even validated, so a scan can skip them.
+
+        A row whose time is not well formed is kept, to be refused, if it begins with a date in range.
+        """
+        return self.where(parsing.time_in_range(self._time_text, since, until))
+
     def where(self, condition: Column) -> RawBatch:
         """The part of the batch whose raw rows meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
+    def carrying(self, name: str, value: Column) -> RawBatch:
+        """The batch with one more column that passes through."""
+        return replace(self, rows=self.rows.withColumn(name, value), carry=(*self.carry, name))
+
     def cleaned(self, column: str) -> Column:
         """A column's text after the dataset's cleaning rules, before any typing."""
         dataset = self.dataset
@@ -120,9 +133,16 @@ class RawBatch:
         problems = F.concat(unknown, F.array_compact(F.array(*broken_rules)))
         return self.rows.where(~self.is_valid).withColumn("problems", problems).drop(UNKNOWN_FIELDS)
 
-    def keys(self) -> DataFrame:
-        """The complete keys within the time bounds, one per row. Other columns are not even read."""
-        return self.rows.where(self._in_bounds).select(*(self.parsed(c).alias(c) for c in self.dataset.key)).dropna()
+    def split(self, columns: Collection[str]) -> tuple[DataFrame, RawBatch]:
+        """Read and validate the rows once. Gives ``columns`` of the accepted ones, and a batch of the invalid."""
+        passed = [F.col(name) for name in (*self.arrival, *self.carry) if name in columns]
+        typed = [self._converted(column).alias(column) for column in self.dataset.columns if column in columns]
+        invalid = F.when(~self.is_valid, F.struct(*self.rows.columns)).alias("_invalid")
+        checked = stage(self.rows.where(self._in_bounds | ~self.is_valid).select(*passed, *typed, invalid), "checked")
+        # The arrival order is never null, so one small column tells the two kinds apart.
+        is_invalid = F.col("_invalid")[self.arrival[0]].isNotNull()
+        invalid_rows = checked.where(is_invalid).select("_invalid.*")
+        return checked.where(~is_invalid).drop("_invalid"), replace(self, rows=invalid_rows)
 
     def _raw(self, field_name: str) -> Column:
         return F.col(field_name) if field_name in self.rows.columns else F.lit(None).cast(TEXT)

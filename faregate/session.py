@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -42,11 +43,7 @@ _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run on any other session."""
     builder = SparkSession.builder.appName("faregate").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_single_process(spark):
-        # Listing a table's day folders as a Spark job only pays off across machines.
-        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
-    return spark
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -90,18 +87,34 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_staging(spark: SparkSession) -> Iterator[None]:
+def temporary_staging(spark: SparkSession) -> Iterator[list[str]]:
     """Remove the folders that the block staged when it ends. Use its results before then."""
     created: list[str] = []
     outside = _temporary_folders.set(created)
     try:
-        yield
+        yield created
     finally:
         _temporary_folders.reset(outside)
         for folder in created:
             Folder(spark, folder).remove()
 
 
+def cleans_up(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session remove what it has staged, except for what its result reads."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with temporary_staging(spark) as staged:
+            result = function(spark, *arguments, **options)
+            read = {file.split("/")[-2] for file in result.inputFiles()} if staged else set()
+            needed = [folder for folder in staged if folder.split("/")[-1] in read]
+            staged[:] = set(staged) - set(needed)
+        _temporary_folders.get([]).extend(needed)
+        return result
+
+    return run
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A few rows as part of the query plan itself, so that reading them starts no Python worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

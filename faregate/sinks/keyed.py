@@ -17,7 +17,7 @@ from faregate.datasets import TEXT, TableSpec, schema_of
 from faregate.operators.conform import PROBLEMS, RawBatch
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
 from faregate.operators.rollups import rows_per_day
-from faregate.session import side_by_side, stage, temporary_staging
+from faregate.session import side_by_side, temporary_staging
 from faregate.sinks.warehouse import Progress, Table, Warehouse
 
 QUARANTINE_SCHEMA = schema_of(record=TEXT, problems=PROBLEMS)
@@ -32,33 +32,33 @@ class InvalidRowError(ValueError):
 
 def reload(table: Table, batch: RawBatch) -> None:
     """Replace the table with the first valid row of each key."""
-    _with_quarantine(table, batch, lambda: table.replace(_first_rows(table, batch)), afresh=True)
+    _with_quarantine(table, batch, lambda rows: table.replace(_first_rows(table, rows, batch.arrival)), afresh=True)
 
 
 def reload_days(table: Table, batch: RawBatch, start: date, end: date) -> None:
-    """Replace the days from ``start`` up to, not including, ``end``, and no others."""
+    """Replace the days from ``start`` up to, not including, ``end``. No other day is read or quarantined."""
     days = {start + timedelta(days=offset) for offset in range((end - start).days)}
-    in_range = batch.between(start, end)
-    _with_quarantine(table, batch, lambda: table.replace_days(_first_rows(table, in_range), days))
+    in_range = batch.only_between(start, end)
+    _with_quarantine(table, in_range, lambda rows: table.replace_days(_first_rows(table, rows, batch.arrival), days))
 
 
 def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None) -> None:
     """Add the first valid row of each key that is not stored yet. Stored rows never change."""
 
-    def write() -> None:
-        table.append(without_keys(_first_rows(table, batch), _possible_clashes(table, batch), table.spec.key), progress)
+    def write(rows: DataFrame) -> None:
+        firsts = _first_rows(table, rows, batch.arrival)
+        table.append(without_keys(firsts, _possible_clashes(table, rows), table.spec.key), progress)
 
     _with_quarantine(table, batch, write, progress)
 
 
-def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
-    """The stored rows that may share a key with the batch: those of its days, or fewer if it is small."""
+def _possible_clashes(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows that may share a key with new ones: those of their days, or fewer if they are few."""
     if not table.days():
         return table.read()
-    keys = batch.keys()
-    days = rows_per_day(keys, table.spec.time_column)
+    days = rows_per_day(rows, table.spec.time_column)
     stored = table.read(days)
-    return _split_by_keys(stored, keys, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
+    return _split_by_keys(stored, rows, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
 
 
 def _split_by_keys(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -80,22 +80,23 @@ def upsert(
 
     Where the table is laid out by day, only the days that the batch touches are rewritten.
     """
+    table = table.with_stored_columns()
     spec = table.spec
 
-    def merged(stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+    def merged(stored: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
+        changes = last_per_key(rows, spec.key, batch.arrival)
         merge = partial(merge_by_key, changes=changes, key=spec.key, version=version, insert_only=insert_only)
-        if change_count > SMALL_BATCH_ROWS:
+        if row_count > SMALL_BATCH_ROWS:
             return merge(stored)
-        touched, untouched = _split_by_keys(stored, changes, spec.key)
+        touched, untouched = _split_by_keys(stored, rows, spec.key)
         return merge(touched).unionByName(untouched)
 
-    def write() -> None:
-        changes = stage(last_per_key(_for_table(table, batch), spec.key, batch.arrival), "changes")
+    def write(rows: DataFrame) -> None:
         if spec.time_column:
-            days = rows_per_day(changes, spec.time_column)
-            table.replace_days(merged(table.read(days), changes, sum(days.values())), days, progress)
+            days = rows_per_day(rows, spec.time_column)
+            table.replace_days(merged(table.read(days), rows, sum(days.values())), days, progress)
         else:
-            table.replace(merged(table.read(), changes, changes.count()), progress)
+            table.replace(merged(table.read(), rows, rows.count()), progress)
 
     _with_quarantine(table, batch, write, progress)
 
@@ -118,13 +119,15 @@ def quarantine(
     warehouse: Warehouse, batch: RawBatch, progress: Progress | None = None, *, afresh: bool = False
 ) -> None:
     """Set a batch's invalid rows and unreadable deliveries aside, replacing older ones if ``afresh``."""
-    table = quarantine_of(warehouse, batch.dataset.table)
+    table = warehouse.table(quarantine_of(warehouse, batch.dataset.table).spec.with_bookkeeping(digest=TEXT))
+    # A repeated load knows its rows by their digests, without reading the records that are stored.
+    rows = _quarantine_rows(batch).withColumn("digest", F.md5("record"))
     if afresh:
-        table.replace(_quarantine_rows(batch))
+        table.replace(rows)
     elif progress is None:
-        table.append(without_keys(_quarantine_rows(batch), table.read(), ["record"]))
+        table.append(without_keys(rows, table.read(), ["digest"]))
     elif not table.has_absorbed(progress):
-        table.append(_quarantine_rows(batch), progress)
+        table.append(rows, progress)
 
 
 def _quarantine_rows(batch: RawBatch) -> DataFrame:
@@ -140,22 +143,22 @@ def _quarantine_rows(batch: RawBatch) -> DataFrame:
 
 
 def _with_quarantine(
-    table: Table, batch: RawBatch, write: Callable[[], None], progress: Progress | None = None, *, afresh: bool = False
+    table: Table,
+    batch: RawBatch,
+    write: Callable[[DataFrame], None],
+    progress: Progress | None = None,
+    *,
+    afresh: bool = False,
 ) -> None:
-    actions = [lambda: quarantine(table.warehouse, batch, progress, afresh=afresh)]
-    if not table.has_absorbed(progress):
-        actions.append(write)
+    """Validate the batch once, give its accepted rows to ``write`` and quarantine the others."""
     with temporary_staging(table.spark):
+        accepted, invalid = batch.split({*table.spec.schema.names, *batch.arrival})
+        actions = [lambda: quarantine(table.warehouse, invalid, progress, afresh=afresh)]
+        if not table.has_absorbed(progress):
+            actions.append(lambda: write(accepted))
         side_by_side(table.spark, *actions)
 
 
-def _for_table(table: Table, batch: RawBatch) -> DataFrame:
-    """The accepted rows, cut down to their arrival order and the columns that the table stores."""
-    accepted = batch.accepted()
-    wanted = {*table.spec.schema.names, *batch.arrival}
-    return accepted.select(*(name for name in accepted.columns if name in wanted))
-
-
-def _first_rows(table: Table, batch: RawBatch) -> DataFrame:
-    rows = first_per_key(_for_table(table, batch), table.spec.key, batch.arrival)
-    return rows.select(*(name for name in rows.columns if name in table.spec.schema.names))
+def _first_rows(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    firsts = first_per_key(rows, table.spec.key, arrival)
+    return firsts.select(*(name for name in rows.columns if name in table.spec.schema.names))

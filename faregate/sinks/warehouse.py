@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections import Counter
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from faregate.datasets import TableSpec
 from faregate.files import Folder
@@ -26,6 +27,9 @@ from faregate.session import new_work_folder, small_frame
 
 DAY_PARTITION = "transit_day"
 
+# An append that leaves a day with more folders than this merges the small ones.
+FOLDERS_PER_DAY = 8
+
 # Replacing a view takes the catalog two steps, which concurrent loads must not interleave.
 _catalog_lock = threading.Lock()
 
@@ -40,12 +44,16 @@ class Progress:
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's live ``folders``, those of them just ``written``, and the position of each source."""
+    """A table's live ``folders``, those just ``written``, and the position of each source.
+
+    ``bookkeeping`` gives the type of every such column in the live folders, whichever job wrote it.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
     positions: dict[str, int] = field(default_factory=dict)
+    bookkeeping: dict[str, str] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -82,19 +90,37 @@ class Table:
         self.spec = spec
         self.path = f"{warehouse.root}/{spec.namespace}/{spec.short_name}"
         self._commits = Folder(self.spark, f"{self.path}/_commits")
+        self._last_seen = Commit()
 
     @property
     def last_commit(self) -> Commit:
-        number = self._commits.count("*.json")
-        return Commit(**json.loads(self._commits.read(_commit_file(number)))) if number else Commit()
+        """Found by probing ahead in doubling steps, so the cost does not grow with the table's history."""
+        number, step = self._last_seen.number, 1
+        while step:
+            found = self._commits.has(_commit_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number != self._last_seen.number:
+            self._last_seen = Commit(**json.loads(self._commits.read(_commit_file(number))))
+        return self._last_seen
 
     @property
     def exists(self) -> bool:
         return self.last_commit.number > 0
 
+    def with_stored_columns(self) -> Table:
+        """The table with other jobs' bookkeeping columns too. Rewriting rows through it keeps those."""
+        stored = self.last_commit.bookkeeping
+        others = {name: DataType.fromDDL(kind) for name, kind in stored.items() if name not in self.spec.schema.names}
+        return self.warehouse.table(self.spec.with_bookkeeping(**others)) if others else self
+
     def days(self) -> set[date]:
         """The days that have a folder of their own."""
-        return {self._day_of(folder) for folder in self.last_commit.folders if DAY_PARTITION in folder}
+        return set(self.day_versions())
+
+    def day_versions(self) -> dict[date, str]:
+        """For each of those days, a text that changes whenever its rows do."""
+        by_day = (folders for folders in self._folders_by_day() if DAY_PARTITION in folders[0])
+        return {self._day_of(folders[0]): " ".join(folders) for folders in by_day}
 
     def position_of(self, source: str) -> int | None:
         return self.last_commit.positions.get(source)
@@ -132,6 +158,7 @@ class Table:
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         base = self.last_commit
         self._advance(base, base.folders, self._write(rows), progress)
+        self._merge(self._small(folders) for folders in self._folders_by_day() if len(folders) > FOLDERS_PER_DAY)
 
     def replace_days(self, rows: DataFrame, days: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days stay as they are."""
@@ -144,12 +171,7 @@ class Table:
 
     def compact(self) -> None:
         """Merge the folders that appends have left into one per day. The table's rows do not change."""
-        base = self.last_commit
-        folders_per_day = Counter(folder.partition("/")[2] for folder in base.folders)
-        split = {folder for folder in base.folders if folders_per_day[folder.partition("/")[2]] > 1}
-        if split:
-            folders = [f for f in base.folders if f not in split] + self._write(self._scan(sorted(split)))
-            self._commit(Commit(base.number + 1, folders, base.written, base.positions))
+        self._merge(self._folders_by_day())
 
     def publish(self) -> None:
         """Point the catalog view of the table's name at its live folders."""
@@ -193,10 +215,33 @@ class Table:
 
     def _advance(self, base: Commit, kept: list[str], written: list[str], progress: Progress | None) -> None:
         positions = base.positions | ({progress.source: progress.position} if progress else {})
-        self._commit(Commit(base.number + 1, kept + written, written, positions))
+        own = {name: self.spec.schema[name].dataType.simpleString() for name in self.spec.bookkeeping}
+        self._commit(Commit(base.number + 1, kept + written, written, positions, base.bookkeeping | own))
+
+    def _folders_by_day(self) -> list[list[str]]:
+        """The live folders of each day; all in one list if the table is not laid out by day."""
+        by_day = defaultdict(list)
+        for folder in self.last_commit.folders:
+            by_day[folder.partition("/")[2]].append(folder)
+        return list(by_day.values())
+
+    def _small(self, folders: list[str]) -> list[str]:
+        """All but the folders that outweigh all smaller ones together, so a row is seldom rewritten."""
+        sized = sorted((Folder(self.spark, f"{self.path}/{folder}").size(), folder) for folder in folders)
+        while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+            sized.pop()
+        return [folder for _, folder in sized]
+
+    def _merge(self, groups: Iterable[list[str]]) -> None:
+        merged = {folder for folders in groups if len(folders) > 1 for folder in folders}
+        if merged:
+            base, whole = self.last_commit, self.with_stored_columns()
+            folders = [f for f in base.folders if f not in merged] + whole._write(whole._scan(sorted(merged)))
+            self._commit(replace(base, number=base.number + 1, folders=folders))
 
     def _commit(self, commit: Commit) -> None:
         self._commits.create(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._last_seen = commit
         self.publish()
 
     def _day_of(self, folder: str) -> date:

@@ -21,10 +21,13 @@ from faregate.datasets import (
     STATION_REVISIONS,
     STATION_TABLE,
     STATIONS,
+    TEXT,
     TIME,
     Dataset,
+    schema_of,
 )
 from faregate.files import Folder
+from faregate.functions.measures import digest_of
 from faregate.functions.wallclock import day_of
 from faregate.operators.conform import RawBatch
 from faregate.sinks.warehouse import Table, Warehouse
@@ -38,6 +41,7 @@ INPUT_SCHEMAS = {
     "ridership_revisions": RIDERSHIP_REVISIONS.raw_schema(revision_id=BIGINT, issued_at=TIME),
     "wifi_revisions": STATION_REVISIONS.raw_schema(revision_id=BIGINT, issued_at=TIME),
     "pulls": PULL_SCHEMA,
+    "pull_params": schema_of(pull_id=BIGINT, where_clause=TEXT, order_clause=TEXT),
     "ridership_pages": RESPONSE_SCHEMA,
     "wifi_pages": RESPONSE_SCHEMA,
     "stored_ridership": RIDERSHIP_TABLE.schema,
@@ -55,9 +59,6 @@ _WAREHOUSE_TABLES = {
 # The datasets by the names that pulls and input tables use for them.
 RESOURCES = {"ridership": RIDERSHIP, "wifi": STATIONS}
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_PAGE_BYTES_PER_TASK = 128 << 10
-
 
 def feed_batch(rows: DataFrame, dataset: Dataset) -> RawBatch:
     """Rows of a feed, which arrive in the order of their ``row_id``."""
@@ -81,21 +82,18 @@ class Inputs:
         if stored is None:
             return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
         if stored.spec == LANDED_RESPONSES:
-            return stored.read().where(F.col("resource") == name.removesuffix("_pages")).drop("resource")
+            return stored.read().where(F.col("resource") == name.removesuffix("_pages")).select(*RESPONSE_SCHEMA.names)
         return stored.read()
 
     def responses(self, resource: str) -> DataFrame:
-        """A dataset's landed responses.
-
-        Pages compress so well that a file too small for Spark to split still takes one core a long
-        time to decode. Only such small files are dealt out over several cores.
-        """
-        name, cores = f"{resource}_pages", self.spark.sparkContext.defaultParallelism
-        responses = self.table(name)
-        size = 0 if self._in_warehouse(name) else Folder(self.spark, self._path(name)).size()
-        if 2 * _PAGE_BYTES_PER_TASK <= size < cores * _SMALLEST_SPLIT_BYTES:
-            return responses.repartition(min(size // _PAGE_BYTES_PER_TASK, cores), "fetch_id")
-        return responses
+        """A dataset's landed responses."""
+        return self.table(f"{resource}_pages")
+
+    def pulls_with_params(self) -> DataFrame:
+        """The pulls, each with the filter and order that it sends, if any, in the map ``params``."""
+        clauses = F.create_map(F.lit("$where"), "where_clause", F.lit("$order"), "order_clause")
+        params = F.map_filter(clauses, lambda _, clause: clause.isNotNull()).alias("params")
+        return self.table("pulls").join(self.table("pull_params"), "pull_id", "left").select(*PULL_SCHEMA.names, params)
 
     def stored_ridership(self, days: Collection[date] | None = None) -> DataFrame:
         """All stored ridership, or that of some days, of which a warehouse reads only the folders."""
@@ -104,6 +102,12 @@ class Inputs:
         rows = self.table("stored_ridership")
         return rows if days is None else rows.where(day_of("transit_timestamp").isin(*days))
 
+    def ridership_versions(self, *columns: str) -> dict[date, str]:
+        """For each stored day, a text that changes if ``columns`` of its rows do. A warehouse needs no scan for it."""
+        if stored := self._in_warehouse("stored_ridership"):
+            return stored.day_versions()
+        return dict(self.stored_ridership().groupBy(day_of("transit_timestamp")).agg(digest_of(*columns)).collect())
+
     def stored_stations(self) -> DataFrame:
         return self.table("stored_wifi")
 

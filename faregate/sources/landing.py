@@ -1,28 +1,40 @@
-"""Fetch the pages of many pulls in parallel and land every response in a table.
+"""Fetch the pages of many pulls in parallel, land every response, and remember how far each pull got.
 
 A remote dataset changes between requests, and Spark rereads a source for every action. Loads
 therefore work from landed responses, which also keep the evidence when a page is bad.
+
+Pages are fetched in waves of bounded size. A wave's responses are committed and then the offsets
+that they reached, so neither a lost executor nor a restart asks for a committed page again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import MapType
 
-from faregate.datasets import TEXT, TableSpec
+from faregate.datasets import BIGINT, INT, TEXT, TableSpec, schema_of
+from faregate.functions.measures import or_zero
+from faregate.operators.keys import last_per_key, without_keys
 from faregate.operators.ordering import SortKey, number_rows
-from faregate.session import ship_code_with_tasks
+from faregate.session import ship_code_with_tasks, temporary_staging
 from faregate.sinks.warehouse import Progress, Warehouse
 from faregate.sources.endpoint import Endpoint, ScanFailedError
 from faregate.sources.pages import RESPONSE_SCHEMA
 from faregate.sources.paging import Paging
-from faregate.sources.pulls import PULL_SCHEMA
+from faregate.sources.pulls import PULL_SCHEMA, is_beyond_bound
+
+PARAMS = MapType(TEXT, TEXT)
+
+# Lets a server's logs, and its operators, tell the requests of different pulls apart.
+PULL_HEADER = "X-Pull-Id"
 
 LANDED_PULLS = TableSpec("landing.pulls", PULL_SCHEMA, key=("pull_id",))
 LANDED_RESPONSES = TableSpec(
@@ -31,81 +43,172 @@ LANDED_RESPONSES = TableSpec(
     key=("fetch_id",),
     # Spark reads thousands of a row group's rows at once, too many when each is a page of megabytes.
     write_options={"parquet.block.row.count.limit": "64"},
-).with_columns(resource=TEXT)
-
-# A fetch id is the pull's turn followed by the request's index in this many bits.
-_REQUEST_BITS = 32
-
-
-def land_pulls(
-    warehouse: Warehouse,
-    pulls: DataFrame,
-    endpoint: Endpoint,
-    resource_ids: Mapping[str, str],
-    *,
-    lanes: int = 4,
-    max_connections: int | None = None,
-) -> DataFrame:
-    """Carry out ``pulls``, append them and all their responses to ``landing`` and return the responses.
-
-    ``resource_ids`` gives the API's id for each ``resource``; a pull of any other resource, or with
-    impossible paging, makes no request. An optional ``params`` map column holds a pull's query
-    parameters, such as ``$where`` and ``$order``.
-
-    The length of a dataset is unknown, so each pull is read in ``lanes`` interleaved sequences of
-    pages that each end at their first page without records. At most ``max_connections`` requests
-    are open at once. Fetch ids follow the order of pulls and offsets, not that of the answers, so
-    which duplicate a load keeps does not depend on timing.
+).with_columns(resource=TEXT, record_count=INT)
+
+# A pull's first run starts at its start offset, and each later one where the one before it failed.
+# All runs are numbered by their turn. The outcome is null while a run is under way.
+PULL_RUNS = TableSpec(
+    "landing.pull_runs",
+    schema_of(turn=BIGINT, pull_id=BIGINT, run=INT, resource=TEXT, page_size=INT, max_pages=INT, params=PARAMS),
+    key=("turn",),
+).with_columns(next_offset=BIGINT, page_count=BIGINT, outcome=TEXT)
+
+# A fetch id is the run's turn, then the page's index and the attempt in so many bits.
+_PAGE_BITS, _ATTEMPT_BITS = 28, 4
+
+
+def turn_of_fetch() -> Column:
+    """The ``turn`` of the run that a ``fetch_id`` belongs to."""
+    return F.shiftright("fetch_id", _PAGE_BITS + _ATTEMPT_BITS).alias("turn")
+
+
+@dataclass(frozen=True)
+class Landing:
+    """Carries out pulls against an API and keeps them in the ``landing`` tables of a warehouse.
+
+    ``resource_ids`` gives the API's id for each ``resource``. The length of a dataset is unknown, so a
+    pull is read in ``lanes`` interleaved sequences of pages that each end at their first page without
+    records. A wave takes ``lane_pages`` in each lane of up to ``wave_pulls`` pulls, with at most
+    ``max_connections`` requests open at once.
+
+    Fetch ids follow the order of runs and offsets, not that of the answers, so which duplicate a load
+    keeps does not depend on timing.
     """
-    spark = warehouse.spark
-    table = warehouse.table(LANDED_RESPONSES)
-    pulls_before = table.position_of("pulls") or 0
-    arrow_schema = to_arrow_schema(LANDED_RESPONSES.schema)
-
-    def fetch_lane(pull: dict) -> Iterator[pa.RecordBatch]:
-        paging = Paging(pull["page_size"], pull["start_offset"], pull["max_pages"])
-        offsets, params = paging.offsets(pull["lane"], lanes), dict(pull.get("params") or ())
-        pages = endpoint.fetch_pages(resource_ids[pull["resource"]], offsets, paging.page_size, params)
-        for response in chain.from_iterable(pages):
-            page_index = (response.offset - paging.start_offset) // paging.page_size
-            request_index = page_index * (endpoint.retries + 1) + response.attempt
-            row = {
-                "fetch_id": ((pulls_before + pull["seq"]) << _REQUEST_BITS) + request_index,
-                "pull_id": pull["pull_id"],
-                "page_offset": response.offset,
-                "fetched_at": datetime.now(UTC).replace(tzinfo=None),
-                "http_status": response.status,
-                "body": response.body,
-                "resource": pull["resource"],
+
+    warehouse: Warehouse
+    endpoint: Endpoint
+    resource_ids: Mapping[str, str]
+    lanes: int = 4
+    lane_pages: int = 16
+    wave_pulls: int = 1_000
+    max_connections: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.endpoint.retries >= 2**_ATTEMPT_BITS:
+            raise ValueError(f"A request can be retried {2**_ATTEMPT_BITS - 1} times at most")
+
+    def carry_out(self, pulls: DataFrame, max_runs: int | None = None) -> DataFrame:
+        """Start the new pulls, resume failed and interrupted ones, and return the latest run of each.
+
+        An optional ``params`` map column holds a pull's query parameters, such as ``$where`` and
+        ``$order``. A pull of an unknown resource or with impossible paging fails without a request.
+        One that has failed ``max_runs`` times is left as it is.
+        """
+        with temporary_staging(self.warehouse.spark):
+            self._begin_runs(pulls, max_runs)
+        while self._land_wave():
+            pass
+        return self._latest_runs().join(pulls, "pull_id", "left_semi")
+
+    def runs(self) -> DataFrame:
+        """Every run so far, with its ``outcome``, ``next_offset`` and ``page_count``."""
+        return self.warehouse.table(PULL_RUNS).read()
+
+    def visited(self, runs: DataFrame, from_turn: int = 0) -> DataFrame:
+        """The responses that some runs got to, with those that stopped them but none that lanes fetched beyond."""
+        responses = self.warehouse.table(LANDED_RESPONSES).read().select(*RESPONSE_SCHEMA.names)
+        recent = responses.where(F.col("fetch_id") >= from_turn << (_PAGE_BITS + _ATTEMPT_BITS))
+        reached = (turn_of_fetch() == F.col("turn")) & (F.col("page_offset") <= F.col("next_offset"))
+        return recent.join(runs.select("turn", "next_offset"), reached, "left_semi")
+
+    def _latest_runs(self) -> DataFrame:
+        return last_per_key(self.runs().drop("params"), ["pull_id"], ["run"])
+
+    def _begin_runs(self, pulls: DataFrame, max_runs: int | None) -> None:
+        known = self.warehouse.table(LANDED_PULLS)
+        known.append(without_keys(pulls.select(*PULL_SCHEMA.names), known.read(), ["pull_id"]))
+
+        may_retry = (F.col("outcome") == "failed") & (F.lit(True) if max_runs is None else F.col("run") < max_runs)
+        due = (
+            pulls.join(self._latest_runs().select("pull_id", "run", "outcome", "next_offset"), "pull_id", "left")
+            .where(F.col("run").isNull() | may_retry)
+            .withColumns({"run": or_zero("run") + 1, "next_offset": F.coalesce("next_offset", "start_offset")})
+        )
+        is_possible = F.col("resource").isin(*self.resource_ids) & (F.col("next_offset") >= 0)
+        outcome = (
+            F.when(F.col("page_size") < 1, "failed")
+            .when(is_beyond_bound(F.col("next_offset")), "capped")
+            .when(~is_possible, "failed")
+        )
+        begun = number_rows(due, [SortKey(F.col("pull_id"))]).withColumns(
+            {
+                "turn": F.col("seq") + self.runs().count(),
+                "params": F.col("params") if "params" in pulls.columns else F.lit(None).cast(PARAMS),
+                "page_count": F.lit(0).cast(BIGINT),
+                "outcome": outcome,
             }
-            yield pa.RecordBatch.from_pylist([row], arrow_schema)
-
-    def fetch_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pull in batch.to_pylist():
-                yield from fetch_lane(pull)
-
-    in_turn = number_rows(pulls, [SortKey(F.col("started_at")), SortKey(F.col("pull_id"))])
-    possible = F.col("resource").isin(*resource_ids) & (F.col("page_size") >= 1) & (F.col("start_offset") >= 0)
-    work = (
-        in_turn.where(possible)
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        .repartitionById(max_connections or spark.sparkContext.defaultParallelism, _lane_number(lanes))
+        )
+        self.warehouse.table(PULL_RUNS).append(begun.select(*PULL_RUNS.schema.names))
+
+    def _land_wave(self) -> bool:
+        """Fetch and commit one wave; False if no run is under way."""
+        runs, responses = self.warehouse.table(PULL_RUNS), self.warehouse.table(LANDED_RESPONSES)
+        under_way = runs.read().where(F.col("outcome").isNull())
+        first_turn = under_way.agg(F.min("turn")).first()[0]
+        if first_turn is None:
+            return False
+        wave = Progress("waves", (runs.position_of("waves") or 0) + 1)
+        if not responses.has_absorbed(wave):
+            responses.append(self._fetch(under_way.where(F.col("turn") < first_turn + self.wave_pulls)), wave)
+        runs.replace(_advanced(runs.read(), responses.read_last_written()), wave)
+        return True
+
+    def _fetch(self, runs: DataFrame) -> DataFrame:
+        endpoint, resource_ids, lanes, lane_pages = self.endpoint, self.resource_ids, self.lanes, self.lane_pages
+        arrow_schema = to_arrow_schema(LANDED_RESPONSES.schema)
+
+        def fetch_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in chain.from_iterable(batch.to_pylist() for batch in batches):
+                offsets = Paging(run["page_size"], run["next_offset"], run["max_pages"]).offsets(run["lane"], lanes)
+                for row in _responses(endpoint, resource_ids[run["resource"]], run, islice(offsets, lane_pages)):
+                    yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+        # Consecutive numbers for the lanes of all runs, so that they are dealt out evenly.
+        lane_number = F.pmod(F.col("turn") * lanes + F.col("lane"), F.lit(2**31 - 1)).cast("int")
+        tasks = self.max_connections or self.warehouse.spark.sparkContext.defaultParallelism
+        work = runs.withColumn("lane", F.explode(F.lit(list(range(lanes))))).repartitionById(tasks, lane_number)
+        ship_code_with_tasks()
+        return work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema)
+
+
+def _responses(endpoint: Endpoint, resource_id: str, run: dict, offsets: Iterator[int]) -> Iterator[dict]:
+    named = replace(endpoint, headers={**endpoint.headers, PULL_HEADER: str(run["pull_id"])})
+    pages = named.fetch_pages(resource_id, offsets, run["page_size"], dict(run["params"] or ()))
+    for response in chain.from_iterable(pages):
+        page_index = run["page_count"] + (response.offset - run["next_offset"]) // run["page_size"]
+        yield {
+            "fetch_id": (run["turn"] << _PAGE_BITS | page_index) << _ATTEMPT_BITS | response.attempt,
+            "pull_id": run["pull_id"],
+            "page_offset": response.offset,
+            "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+            "http_status": response.status,
+            "body": response.body,
+            "resource": run["resource"],
+            "record_count": None if response.records is None else len(response.records),
+        }
+
+
+def _advanced(runs: DataFrame, wave: DataFrame) -> DataFrame:
+    """The runs after a wave: each stands at its first page without records, or else after its last page."""
+    pages = wave.groupBy(turn_of_fetch(), "page_offset").agg(F.max("record_count").alias("record_count"))
+    reached = pages.groupBy("turn").agg(
+        F.min(F.when(or_zero("record_count") == 0, F.struct("page_offset", "record_count"))).alias("stop"),
+        F.max("page_offset").alias("last_offset"),
     )
-    warehouse.table(LANDED_PULLS).append(pulls.select(*PULL_SCHEMA.names))
-    ship_code_with_tasks()
-    responses = work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema)
-    table.append(responses, Progress("pulls", pulls_before + in_turn.count()))
-    return table.read_last_written()
-
-
-def _lane_number(lanes: int) -> Column:
-    """Consecutive numbers for the lanes of all pulls, so that they are dealt out evenly."""
-    return F.pmod(F.col("seq") * lanes + F.col("lane"), F.lit(2**31 - 1)).cast("int")
+    next_offset = F.coalesce("stop.page_offset", F.col("last_offset") + F.col("page_size"), "next_offset")
+    new_pages = F.call_function("div", next_offset - F.col("next_offset"), F.greatest("page_size", F.lit(1)))
+    outcome = (
+        F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+        .when(F.col("stop.record_count") == 0, "complete")
+        .when(F.col("stop").isNotNull(), "failed")
+        .when(is_beyond_bound(next_offset), "capped")
+    )
+    changes = {"next_offset": next_offset, "page_count": F.col("page_count") + new_pages, "outcome": outcome}
+    return runs.join(reached, "turn", "left").withColumns(changes).select(*runs.columns)
 
 
-def require_success(outcomes: DataFrame) -> None:
-    """Raise if any pull failed, naming one and the offset to resume it from."""
-    failed = outcomes.where(F.col("outcome") == "failed").first()
-    if failed:
-        raise ScanFailedError(f"Pull {failed.pull_id} of {failed.resource} failed at offset {failed.next_offset}")
+def require_success(runs: DataFrame, advice: str = "") -> None:
+    """Raise if any run failed, naming one and the offset at which it would be resumed."""
+    if run := runs.where(F.col("outcome") == "failed").first():
+        failure = f"Pull {run.pull_id} of {run.resource} failed at offset {run.next_offset}."
+        raise ScanFailedError(f"{failure} {advice}".strip())

@@ -12,6 +12,7 @@ from dataclasses import asdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -22,16 +23,22 @@ from pyspark.sql.datasource import (
     IsNotNull,
     IsNull,
 )
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from faregate.datasets import BIGINT, TEXT, Dataset
+from faregate.datasets import BIGINT, TEXT, Dataset, schema_of
+from faregate.operators.conform import UNKNOWN_FIELDS
+from faregate.operators.ordering import SortKey, number_rows
 from faregate.session import ship_code_with_tasks, stage
 from faregate.sources.endpoint import Endpoint, ScanFailedError
+from faregate.sources.pages import field_text
 from faregate.sources.paging import Paging, reject_paging_overrides
 
 FORMAT = "paged_api"
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
+_ENTRIES = ArrayType(schema_of(key=TEXT, value=TEXT))
+
 
 def register_paged_api(spark: SparkSession, endpoint: Endpoint, name: str = FORMAT) -> None:
     """Make an endpoint readable as the format ``name``. Its secrets stay out of options and plans."""
@@ -61,6 +68,7 @@ def read_paged_api(
 ) -> DataFrame:
     """A dataset's fields as text, after ``seq``, the row's place in what the server sent.
 
+    Fields that the dataset lacks are listed in ``unknown_fields``, for a load to quarantine.
     ``params`` such as ``$where`` and ``$order`` go to the server. Every action fetches anew.
     """
     return _load(spark, name, resource_id, dataset, paging, params, lanes, filter_fields=[])
@@ -81,14 +89,16 @@ def fetch_matching(
 
     If the session lets Python sources take filters, the simple conditions on text columns are sent
     to the server. Spark keeps such a filter for all later uses of the same source, unfiltered ones
-    included, which is why no lazy frame with pushdown is ever handed out.
+    included, which is why no lazy frame with pushdown is ever handed out. ``seq`` counts only the
+    matching rows, so it is the same whichever side does the filtering.
     """
     # Only text compares the same way at the server as its raw form does here.
     text_fields = [field for field in dataset.fields_of_type(TEXT) if field not in dataset.json_fields]
     # A filter moved below a page bound or a start offset would change which rows those select.
     can_push = spark.conf.get(PUSHDOWN_SETTING).lower() == "true" and paging == Paging(paging.page_size)
     rows = _load(spark, name, resource_id, dataset, paging, params, lanes, text_fields if can_push else [])
-    return stage(rows.where(where), "fetched")
+    fetched = stage(rows.where(where).withColumnRenamed("seq", "_sent"), "fetched")
+    return number_rows(fetched, [SortKey(F.col("_sent"))]).drop("_sent")
 
 
 def _load(
@@ -104,7 +114,7 @@ def _load(
     reject_paging_overrides(params or {})
     options = {"paging": asdict(paging), "params": dict(params or {}), "lanes": lanes, "filter_fields": filter_fields}
     reader = spark.read.format(name).options(**{option: json.dumps(value) for option, value in options.items()})
-    return reader.schema(dataset.raw_schema(seq=BIGINT)).load(resource_id)
+    return reader.schema(dataset.raw_schema(seq=BIGINT).add(UNKNOWN_FIELDS, _ENTRIES)).load(resource_id)
 
 
 class PageReader(DataSourceReader):
@@ -112,7 +122,8 @@ class PageReader(DataSourceReader):
 
     def __init__(self, endpoint: Endpoint, schema: StructType, options: Mapping[str, str]):
         self.endpoint = endpoint
-        self.columns = schema.names
+        self.schema = to_arrow_schema(schema)
+        self.fields = set(schema.names) - {"seq", UNKNOWN_FIELDS}
         self.resource_id = options["path"]
         self.paging = Paging(**json.loads(options.get("paging", "{}")))
         self.params = json.loads(options.get("params", "{}"))
@@ -128,7 +139,12 @@ class PageReader(DataSourceReader):
             if page.records is None:
                 raise ScanFailedError(f"{self.resource_id} gave no page at offset {page.offset}: status {page.status}")
             if page.records:
-                yield pa.record_batch({name: _column(name, page.offset, page.records) for name in self.columns})
+                rows = [self._row(seq, record) for seq, record in enumerate(page.records, page.offset)]
+                yield pa.RecordBatch.from_pylist(rows, self.schema)
+
+    def _row(self, seq: int, record: dict) -> dict:
+        texts = {name: field_text(value) for name, value in record.items()}
+        return texts | {"seq": seq, UNKNOWN_FIELDS: [item for item in texts.items() if item[0] not in self.fields]}
 
 
 class FilteringPageReader(PageReader):
@@ -156,15 +172,3 @@ class FilteringPageReader(PageReader):
 
 def _literal(text: str) -> str:
     return "'" + text.replace("'", "''") + "'"
-
-
-def _column(name: str, offset: int, records: list[dict]) -> pa.Array:
-    if name == "seq":
-        return pa.array(range(offset, offset + len(records)), pa.int64())
-    return pa.array([_field_text(record.get(name)) for record in records], pa.string())
-
-
-def _field_text(value: object) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))

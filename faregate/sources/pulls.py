@@ -38,7 +38,7 @@ def visited_pages(pulls: DataFrame, pages: DataFrame) -> DataFrame:
         (F.col("page_size") >= 1)
         & (distance >= 0)
         & (F.try_mod(distance, "page_size") == 0)
-        & ~_is_beyond_bound(F.col("page_offset"))
+        & ~is_beyond_bound(F.col("page_offset"))
     )
     steps = (
         salted_join(latest, pulls, pull, ["page_offset"])
@@ -65,7 +65,7 @@ def outcomes(pulls: DataFrame, visited: DataFrame) -> DataFrame:
     next_offset = F.col("start_offset") + or_zero("page_count") * F.col("page_size")
     outcome = (
         F.when(F.col("page_size") < 1, "failed")
-        .when(_is_beyond_bound(next_offset), "capped")
+        .when(is_beyond_bound(next_offset), "capped")
         .when(F.col("saw_the_end"), "complete")
         .otherwise("failed")
     )
@@ -79,5 +79,5 @@ def outcomes(pulls: DataFrame, visited: DataFrame) -> DataFrame:
     )
 
 
-def _is_beyond_bound(offset: Column) -> Column:
+def is_beyond_bound(offset: Column) -> Column:
     return is_true(offset >= F.col("max_pages").cast("bigint") * F.col("page_size"))

@@ -7,8 +7,6 @@ Each table saves the id of the last batch in the commit that applies it, so repl
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +14,12 @@ from faregate.datasets import (
     BIGINT,
     CUTOFF,
     FLAG,
+    REVISED_RIDERSHIP,
+    REVISED_STATIONS,
     RIDERSHIP,
     RIDERSHIP_REVISIONS,
     RIDERSHIP_TABLE,
     STATION_REVISIONS,
-    STATION_TABLE,
     TEXT,
     TableSpec,
     schema_of,
@@ -29,17 +28,13 @@ from faregate.functions.measures import is_true
 from faregate.functions.wallclock import Instant
 from faregate.jobs import job
 from faregate.operators.rollups import complex_flags
-from faregate.plans.loads import with_flat_point
+from faregate.plans.loads import correct_ridership, correct_stations, with_flat_point
 from faregate.sinks import keyed
 from faregate.sinks.warehouse import Progress, Warehouse
 from faregate.sources.inputs import Inputs, revision_batch
-from faregate.sources.pages import PAGE_FILE_OPTIONS, RESPONSE_SCHEMA, PageRecords
+from faregate.sources.pages import PAGE_FILE_OPTIONS, RESPONSE_SCHEMA, PageRecords, PageTransform
 from faregate.streaming.inbox import BatchHandler, Inbox
 
-# Corrected rows remember their revision, so that an older one arriving later cannot undo it.
-REVISED_RIDERSHIP = RIDERSHIP_TABLE.with_bookkeeping(revision_id=BIGINT, inserted=FLAG)
-REVISED_STATIONS = STATION_TABLE.with_bookkeeping(revision_id=BIGINT)
-
 COMPLEX_FLAGS = TableSpec(
     "derived_aggs.complex_flags",
     schema_of(
@@ -49,11 +44,11 @@ COMPLEX_FLAGS = TableSpec(
 )
 
 
-def page_loader(warehouse: Warehouse, since: Instant = CUTOFF) -> BatchHandler:
+def page_loader(warehouse: Warehouse, since: Instant = CUTOFF, transform: PageTransform | None = None) -> BatchHandler:
     """Handles batches of responses, which must come in fetch order, by storing their new keys."""
 
     def handle(responses: DataFrame, progress: Progress) -> None:
-        batch = PageRecords(responses, RIDERSHIP).batch().between(since)
+        batch = PageRecords(responses, RIDERSHIP, transform).batch().between(since)
         keyed.insert_new(warehouse.table(RIDERSHIP_TABLE), batch, progress)
 
     return handle
@@ -63,10 +58,7 @@ def ridership_corrector(warehouse: Warehouse) -> BatchHandler:
     """Handles batches of corrected counts, in any order."""
 
     def handle(revisions: DataFrame, progress: Progress) -> None:
-        batch = revision_batch(revisions, RIDERSHIP_REVISIONS)
-        batch = replace(batch, rows=revisions.withColumn("inserted", F.lit(True)), carry=(*batch.carry, "inserted"))
-        table = warehouse.table(REVISED_RIDERSHIP)
-        keyed.upsert(table, batch, progress, version="revision_id", insert_only=("inserted",))
+        correct_ridership(warehouse, revision_batch(revisions, RIDERSHIP_REVISIONS), progress)
 
     return handle
 
@@ -75,8 +67,7 @@ def station_corrector(warehouse: Warehouse) -> BatchHandler:
     """Handles batches of changed station flags, in any order, and rolls them up again."""
 
     def handle(revisions: DataFrame, progress: Progress) -> None:
-        batch = revision_batch(revisions, STATION_REVISIONS)
-        keyed.upsert(warehouse.table(REVISED_STATIONS), batch, progress, version="revision_id")
+        correct_stations(warehouse, revision_batch(revisions, STATION_REVISIONS), progress)
         _roll_up_flags(warehouse)
 
     return handle

@@ -1,7 +1,7 @@
 """Streams that keep totals over the ridership feed current, however late a row or its repeat comes.
 
-A batch is folded into the stored totals, which save its id in the same commit, so a batch that is
-replayed after a crash is not counted twice. Batches must come in row id order.
+A batch is folded into the stored totals of the days that it touches. They save its id in the same
+commit, so a batch that is replayed after a crash is not counted twice. Batches must come in row id order.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from faregate.datasets import (
     BIGINT,
     CUTOFF,
-    DAILY_TABLE,
+    DAILY_TABLE_BY_DAY,
     NUMBER,
     RIDERSHIP,
     RIDERSHIP_TABLE,
@@ -26,7 +26,7 @@ from faregate.datasets import (
 from faregate.functions.parsing import parse_time
 from faregate.functions.wallclock import MICROS_PER_HOUR, Instant, micros_between
 from faregate.jobs import job
-from faregate.operators.rollups import complex_flags, daily_ridership_by_flags
+from faregate.operators.rollups import complex_flags, daily_ridership_by_flags, rows_per_day
 from faregate.operators.running import Running, with_running
 from faregate.session import stage
 from faregate.sinks import keyed
@@ -38,6 +38,7 @@ BOROUGH_WINDOWS = TableSpec(
     "derived_aggs.sliding_borough_totals",
     schema_of(window_start=TIME, borough=TEXT, row_count=BIGINT, ridership=NUMBER, transfers=NUMBER),
     key=("window_start", "borough"),
+    time_column="window_start",
 )
 
 COMPLEX_FRESHNESS = TableSpec(
@@ -75,8 +76,9 @@ def _first_row_totals(
     def handle(rows: DataFrame, progress: Progress) -> None:
         keyed.insert_new(counted, feed_batch(rows, RIDERSHIP).between(since), progress)
         if totals.position_of(progress.source) == progress.position - 1:
-            both = totals.read().unionByName(summarise(counted.read_last_written()))
-            totals.replace(both.groupBy(*spec.key).agg(*sums), progress)
+            added = stage(summarise(counted.read_last_written()), "added-totals")
+            days = rows_per_day(added, spec.time_column)
+            totals.replace_days(totals.read(days).unionByName(added).groupBy(*spec.key).agg(*sums), days, progress)
         elif not totals.has_absorbed(progress):
             # This is the first batch, or another job has rewritten the totals since the last.
             totals.replace(summarise(counted.read()), progress)
@@ -88,7 +90,7 @@ def daily_totaller(warehouse: Warehouse, stations: DataFrame, since: Instant = C
     """Handles feed batches by adding them to the daily aggregate, for stations that do not change."""
     flags = stage(complex_flags(stations), "flags")
     return _first_row_totals(
-        warehouse, DAILY_TABLE, ("ridership",), lambda rows: daily_ridership_by_flags(rows, flags), since
+        warehouse, DAILY_TABLE_BY_DAY, ("ridership",), lambda rows: daily_ridership_by_flags(rows, flags), since
     )
 
 
@@ -154,7 +156,8 @@ def stream_daily_ridership(
 ) -> DataFrame:
     """Keep the daily aggregate current while raw ridership rows arrive."""
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    return _replay_feed(inputs, store, DAILY_TABLE, daily_totaller(store, inputs.stored_stations(), since), deliveries)
+    handle = daily_totaller(store, inputs.stored_stations(), since)
+    return _replay_feed(inputs, store, DAILY_TABLE_BY_DAY, handle, deliveries)
 
 
 @job

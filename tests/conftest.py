@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes, so that any slip out of wall-clock time shows.
         "spark.sql.session.timeZone": "America/New_York",
+        # Listing a table's day folders as a Spark job only pays off across machines.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

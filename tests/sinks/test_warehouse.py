@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faregate.datasets import INT, TIME, TableSpec, schema_of
-from faregate.sinks.warehouse import Progress, Table, Warehouse
+from faregate.sinks.warehouse import FOLDERS_PER_DAY, Progress, Table, Warehouse
 from tests.compare import rows_of
 from tests.made_up import frame
 
@@ -99,3 +99,12 @@ def test_compaction_merges_split_days_and_keeps_rows_and_progress(spark, table):
     assert len(set(table.read().inputFiles()) - whole_days) == 1
     assert numbers(spark.table(EVENTS.name)) == [1, 2, 3, 4]
     assert numbers(table.read_last_written()) == [4] and table.position_of("feed") == 2
+
+
+def test_many_small_appends_leave_a_bounded_number_of_folders(spark, table):
+    for number in range(4, 24):
+        table.append(events(spark, (1, number), (2, -number)), Progress("feed", number))
+        assert len(table.last_commit.folders) <= 2 * FOLDERS_PER_DAY + 1
+        assert numbers(table.read_last_written()) == [-number, number]
+    reopened = table.warehouse.table(EVENTS)
+    assert numbers(reopened.read()) == [*range(-23, -3), *range(1, 24)] and reopened.position_of("feed") == 23

@@ -2,8 +2,9 @@ from datetime import datetime
 
 import pytest
 
+from faregate.datasets import DAILY_TABLE, RIDERSHIP_TABLE, STATION_TABLE
 from faregate.jobs import sql_definition
-from faregate.plans.loads import load_ridership
+from faregate.plans.loads import load_ridership, upsert_ridership, upsert_wifi_locations
 from faregate.plans.refresh import store_daily_aggregate
 from faregate.sinks.warehouse import Table
 from faregate.sources.inputs import INPUT_SCHEMAS
@@ -79,6 +80,33 @@ def test_an_older_correction_never_overwrites_a_newer_one(spark, warehouse, inpu
     ]
 
 
+def test_batch_corrections_and_compaction_keep_the_revisions_of_ridership(spark, warehouse, inputs_from):
+    table = warehouse.table(RIDERSHIP_TABLE)
+    feed = feeder(warehouse, "ridership_revisions", tables.ridership_corrector(warehouse))
+    feed("newer", revision(9, ridership="9"))
+    batch = [revision(7, station_complex="Birch St", ridership="7"), revision(6, ridership="6")]
+    upsert_ridership(spark, inputs_from(ridership_revisions=batch), warehouse=warehouse.root)
+    table.append(input_frame(spark, "stored_ridership", [stored_row(station_complex="Cedar Av")]))
+    table.compact()
+    feed("older", revision(5, ridership="5"), revision(4, station_complex="Birch St", ridership="4"))
+    assert rows_of(table.read(), "station_complex", "ridership") == [("Alder Sq", 9), ("Birch St", 7), ("Cedar Av", 1)]
+
+
+def test_batch_corrections_and_compaction_keep_the_revisions_of_stations(spark, warehouse, inputs_from):
+    def change(name, revision_id, at_t):
+        return station(name, revision_id=revision_id, issued_at=NOON, at_t=at_t)
+
+    table = warehouse.table(STATION_TABLE)
+    feed = feeder(warehouse, "wifi_revisions", tables.station_corrector(warehouse))
+    feed("newer", change("A", 9, "Yes"))
+    batch = [change("B", 7, "Yes"), change("A", 6, "No")]
+    upsert_wifi_locations(spark, inputs_from(wifi_revisions=batch), warehouse=warehouse.root)
+    table.append(input_frame(spark, "stored_wifi", [station("C")]))
+    table.compact()
+    feed("older", change("A", 5, "No"), change("B", 4, "No"))
+    assert rows_of(table.read(), "station_complex", "att") == [("A", True), ("B", True), ("C", None)]
+
+
 def test_two_streams_take_turns_on_one_table(warehouse):
     feed_pages = feeder(warehouse, "ridership_pages", tables.page_loader(warehouse))
     feed_corrections = feeder(warehouse, "ridership_revisions", tables.ridership_corrector(warehouse))
@@ -105,8 +133,10 @@ def test_totals_take_late_rows_and_ignore_late_repeats(spark, warehouse):
     stations = input_frame(spark, "stored_wifi", [station("Alder Sq")])
     feed = feeder(warehouse, "ridership_feed", totals.daily_totaller(warehouse, stations))
     feed("first", feed_row(1), feed_row(2, transit_timestamp="2025-06-01T00:00:00"))
+    (june,) = (file for file in spark.table(DAILY_TABLE.name).inputFiles() if "2025-06-01" in file)
     feed("second", feed_row(3, ridership="100"), feed_row(4, payment_method="tap", ridership="2"))
-    assert rows_of(spark.table(totals.DAILY_TABLE.name), "transit_date", "ridership") == [
+    assert june in spark.table(DAILY_TABLE.name).inputFiles()
+    assert rows_of(spark.table(DAILY_TABLE.name), "transit_date", "ridership") == [
         (datetime(2024, 1, 5), 3.0),
         (datetime(2025, 6, 1), 1.0),
     ]
@@ -122,7 +152,7 @@ def test_a_running_stream_never_adds_to_totals_that_another_job_wrote(spark, war
             new_key = feed_row(count, payment_method=f"method {count}")
             inbox.deliver(f"row-{count}", input_frame(spark, "ridership_feed", [new_key]))
             stream.processAllAvailable()
-            assert rows_of(spark.table(totals.DAILY_TABLE.name), "ridership") == [(count,)]
-        assert warehouse.table(totals.DAILY_TABLE).position_of(f"stream {stream.id}") == 1
+            assert rows_of(spark.table(DAILY_TABLE.name), "ridership") == [(count,)]
+        assert warehouse.table(DAILY_TABLE).position_of(f"stream {stream.id}") == 1
     finally:
         stream.stop()

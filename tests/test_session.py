@@ -4,7 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from faregate.session import SHARED_FOLDER_SETTING, shared_folder, side_by_side, stage, temporary_staging
+from faregate.plans.incremental import incremental_daily_refresh
+from faregate.plans.loads import load_wifi_locations
+from faregate.plans.refresh import scheduled_refresh
+from faregate.session import SHARED_FOLDER_SETTING, cleans_up, shared_folder, side_by_side, stage, temporary_staging
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
@@ -21,6 +24,27 @@ def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
     assert not list(Path(shared_folder(spark)).glob("*/passing-*"))
 
 
+def test_a_job_keeps_only_the_staged_rows_that_its_result_reads(spark):
+    @cleans_up
+    def two_steps(spark):
+        return stage(stage(spark.range(3), "step-one"), "step-two")
+
+    def steps_on_disk():
+        return [path.name[:8] for path in Path(shared_folder(spark)).glob("*/step-*")]
+
+    with temporary_staging(spark):
+        assert two_steps(spark).count() == 3
+        assert steps_on_disk() == ["step-two"]
+    assert steps_on_disk() == []
+
+
+@pytest.mark.parametrize("job", [load_wifi_locations, scheduled_refresh, incremental_daily_refresh])
+def test_a_job_that_returns_a_stored_table_leaves_no_staged_files(spark, tiny_data, warehouse, job):
+    before = set(Path(shared_folder(spark)).glob("*/*"))
+    assert job(spark, tiny_data, warehouse=warehouse.root).count() > 0
+    assert set(Path(shared_folder(spark)).glob("*/*")) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
