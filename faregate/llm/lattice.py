@@ -7,9 +7,11 @@ piece that occurs in it. Every single byte is a piece, so every word has a path.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from faregate.llm import ragged
@@ -19,6 +21,10 @@ from faregate.llm.words import spaced, utf8_of
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
 
+# A lattice takes about 150 bytes of memory per byte of text, so long words are solved in windows.
+_WINDOW_BYTES = 1 << 17
+_PART_BYTES = 1 << 11
+
 
 class Vocabulary:
     """A trie of distinct byte strings. Piece 0 is the empty one, which stands for the end of a text."""
@@ -88,50 +94,79 @@ class SubwordModel:
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """The marginal log probability of each word."""
-        lattice = _Lattice(self, words)
-        return lattice.forward()[lattice.last_nodes]
+        is_long = pc.binary_length(words).to_numpy() > _WINDOW_BYTES
+        totals = np.empty(len(words))
+        totals[is_long] = [self._window_by_window(b" " + word.as_buffer()) for word in words.filter(is_long)]
+        if not is_long.all():
+            lattice = _Lattice(self, *utf8_of(spaced(words.filter(~is_long))))
+            totals[~is_long] = lattice.forward()[lattice.last_nodes]
+        return totals
+
+    def _window_by_window(self, spelling: bytes) -> float:
+        """The same recursion in bounded memory: each window takes over the totals that a piece can reach back to."""
+        reach, known = max(map(len, self.vocabulary.pieces)), np.zeros(1)
+        for done in range(0, len(spelling), _WINDOW_BYTES):
+            window = spelling[done - len(known) + 1 : done + _WINDOW_BYTES]
+            known = _Lattice(self, window, np.array([0, len(window)])).continue_forward(known)[-reach:]
+        return known[-1]
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over segmentations, if words occur ``counts`` times."""
-        lattice = _Lattice(self, words)
-        forward = lattice.forward()
-        backward = lattice.backward(np.log(counts) - forward[lattice.last_nodes])
-        uses = np.exp(forward[lattice.sources] + lattice.log_weights + backward[lattice.targets])
-        return np.bincount(lattice.pieces, uses, len(self.log_weights))
+        """How often each piece is used, on average over segmentations, if words occur ``counts`` times.
+
+        A word of thousands of bytes is counted in parts, without the few pieces that would span them.
+        """
+        data, word_bounds = utf8_of(spaced(words))
+        parts = -(-np.diff(word_bounds) // _PART_BYTES)
+        starts = np.repeat(word_bounds[:-1], parts) + _PART_BYTES * ragged.ranges(np.zeros_like(parts), parts)
+        part_bounds, log_counts = np.append(starts, len(data)), np.log(np.repeat(counts, parts))
+        expected = np.zeros(len(self.log_weights))
+        for first, last in pairwise(ragged.run_bounds(starts // _WINDOW_BYTES)):
+            bounds = part_bounds[first : last + 1]
+            lattice = _Lattice(self, data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            forward = lattice.forward()
+            backward = lattice.backward(log_counts[first:last] - forward[lattice.last_nodes])
+            uses = np.exp(forward[lattice.sources] + lattice.log_weights + backward[lattice.targets])
+            expected += np.bincount(lattice.pieces, uses, len(expected))
+        return expected
 
 
 class _Lattice:
     """The lattices of many words. One step of a recursion covers the edges that end at one depth in any word."""
 
-    def __init__(self, model: SubwordModel, words: pa.Array):
-        data, bounds = utf8_of(spaced(words))
+    def __init__(self, model: SubwordModel, data: bytes, bounds: np.ndarray):
         word_at = ragged.owners(bounds).astype(np.int32)
         starts, ends, pieces = model.vocabulary.occurrences(data, bounds[1:][word_at])
         word = word_at[starts]
         depths = (ends - bounds[word]).astype(np.min_scalar_type(np.diff(bounds).max()))
         order = np.argsort(depths, kind="stable")
-        self._steps = ragged.run_bounds(depths[order])
+        self._steps = [slice(*step) for step in pairwise(ragged.run_bounds(depths[order]).tolist())]
 
         # A word of n bytes has n + 1 nodes, so each word moves the numbers of later ones up by one.
         self.sources, self.targets = (starts + word)[order], (ends + word)[order]
-        self.first_nodes = bounds[:-1] + np.arange(len(words))
-        self.last_nodes = bounds[1:] + np.arange(len(words))
+        self.first_nodes = bounds[:-1] + np.arange(len(bounds) - 1)
+        self.last_nodes = self.first_nodes + np.diff(bounds)
         self.pieces = pieces[order]
         self.log_weights = model.log_weights[self.pieces]
 
     def forward(self) -> np.ndarray:
         """The log of the total weight of the paths from its word's first node to each node."""
-        steps = map(slice, self._steps[:-1], self._steps[1:])
-        return self._sweep(steps, self.sources, self.targets, self.first_nodes, 0.0)
+        return self._sweep(self._steps, self.sources, self.targets, self._knowing(self.first_nodes, 0.0))
+
+    def continue_forward(self, known: np.ndarray) -> np.ndarray:
+        """The same for a single word whose first nodes have the ``known`` totals."""
+        totals = self._knowing(np.arange(len(known)), known)
+        return self._sweep(self._steps[len(known) - 1 :], self.sources, self.targets, totals)
 
     def backward(self, at_last_nodes: np.ndarray) -> np.ndarray:
         """The same for the paths from each node to its word's last, which adds the given weight."""
-        steps = map(slice, self._steps[-2::-1], self._steps[:0:-1])
-        return self._sweep(steps, self.targets, self.sources, self.last_nodes, at_last_nodes)
+        return self._sweep(self._steps[::-1], self.targets, self.sources, self._knowing(self.last_nodes, at_last_nodes))
 
-    def _sweep(self, steps, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, initial) -> np.ndarray:
+    def _knowing(self, nodes: np.ndarray, values: np.ndarray | float) -> np.ndarray:
         totals = np.full(self.last_nodes[-1] + 1, -np.inf)
-        totals[origins] = initial
+        totals[nodes] = values
+        return totals
+
+    def _sweep(self, steps: list[slice], sources: np.ndarray, targets: np.ndarray, totals: np.ndarray) -> np.ndarray:
         for edges in steps:
             np.logaddexp.at(totals, targets[edges], totals[sources[edges]] + self.log_weights[edges])
         return totals
