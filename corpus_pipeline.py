@@ -9,34 +9,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faregate.functions.measures import or_zero
 from faregate.llm.decontamination import drop_leaks
 from faregate.llm.language import fit_languages, keep_identified
 from faregate.llm.near_duplicates import Similarity, drop_near_duplicates
-from faregate.llm.pseudonyms import key_for, with_pseudonyms
+from faregate.llm.pseudonyms import key_for, pseudonymised_text
 from faregate.llm.queries import packing_plan, read_table
 from faregate.llm.tasks import stage
+from faregate.session import cleans_up
 
 
+@cleans_up
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are ambiguous among the languages that ``lang`` names."""
     return keep_identified(docs, fit_languages(docs))
 
 
+@cleans_up
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of each repeated row. Empty texts all stay."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
+@cleans_up
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts hold none."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into every text and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
-    return with_pseudonyms(docs, key_for(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Put pseudonyms into every text, with ``n_chars`` following suit. All rows stay, and a null text stays null."""
+    text = pseudonymised_text(key_for(docs))
+    return docs.withColumns({"text": text, "n_chars": F.col("n_chars") + or_zero(F.length(text) - F.length("text"))})
 
 
+@cleans_up
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row its place in a sequence. A null or empty text is its end token alone."""
     return packing_plan(docs)
@@ -51,6 +58,7 @@ STAGES = [
 ]
 
 
+@cleans_up
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder. An empty table gives an empty result."""
     docs = read_table(spark, sf_dir, "documents")

@@ -80,7 +80,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            best = [_best_leak(hits.as_py(), size.as_py(), rule) for hits, size in zip(batch["hits"], batch["item_n_words"])]
+            passages = zip(batch["hits"], batch["item_n_words"])
+            best = [_best_leak(hits.as_py(), item_words.as_py(), rule) for hits, item_words in passages]
             yield {name: batch[name] for name in (*_DOCUMENT, "item_id")} | {"leak": best}
 
     leak = "leak struct<coverage: double, consistency: double, changed_slots: int>"
@@ -140,7 +141,8 @@ def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of the texts, in the widths that the items have, that may be an item's."""
     count_by_width = dict(item_windows.groupBy(F.size("values")).count().collect())
     wanted_bits = (_FILTER_BITS_PER_WINDOW * sum(count_by_width.values())).bit_length()
-    shared = share(texts.sparkSession, _bit_filter(item_windows, min(max(wanted_bits, _FILTER_BITS[0]), _FILTER_BITS[-1])))
+    size_bits = min(max(wanted_bits, _FILTER_BITS[0]), _FILTER_BITS[-1])
+    shared = share(texts.sparkSession, _bit_filter(item_windows, size_bits))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):
@@ -172,7 +174,9 @@ def _passing(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places
 
 
-def _window_rows(chunk: pa.RecordBatch, templates: Templates, width: int, starts: np.ndarray, hashes: np.ndarray) -> Columns:
+def _window_rows(
+    chunk: pa.RecordBatch, templates: Templates, width: int, starts: np.ndarray, hashes: np.ndarray
+) -> Columns:
     row = np.searchsorted(templates.bounds, starts, side="right") - 1
     words, bounds = (starts[:, None] + np.arange(width)).ravel(), np.arange(len(starts) + 1) * width
     return {name: chunk[name].take(row) for name in _DOCUMENT} | {

@@ -57,7 +57,7 @@ def group_near_duplicates(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = linkable.groupBy(*same_set).agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
     sets = stage(sets, "sets")
-    copies = linkable.select(*same_set, F.col("doc_id").alias("a")).join(sets.withColumnRenamed("doc_id", "b"), same_set)
+    copies = linkable.withColumnRenamed("doc_id", "a").join(sets.withColumnRenamed("doc_id", "b"), same_set)
 
     members = stage(_shared_buckets(sets), "bucket-members")
     contents = stage(texts.join(members, "doc_id", "left_semi").distinct(), "candidate-texts")
@@ -112,11 +112,12 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _split_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, with the ``largest`` of those."""
+    largest_first = F.struct(-F.col("count"), "component_id")
     split = (
         members.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(F.count("*").alias("parts"), F.min_by("component_id", F.struct(-F.col("count"), "component_id")).alias("largest"))
+        .agg(F.count("*").alias("parts"), F.min_by("component_id", largest_first).alias("largest"))
         .where(F.col("parts") > 1)
     )
     return members.join(stage(split.drop("parts"), "split-buckets"), "bucket")

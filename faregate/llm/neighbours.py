@@ -145,9 +145,8 @@ def _brute_force(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
         blocks = (_nearest(*shared.value, batch["vec_id"].to_numpy(), _matrix(batch), k) for batch in batches)
         return _merged((pairs for block in blocks for pairs in block), k)
 
-    return vectors.join(F.broadcast(_ranked(map_partitions(vectors, search, _PAIRS), k)), "vec_id").dropDuplicates(
-        ["query_id", "vec_id"]
-    ).toArrow()
+    nearest = _ranked(map_partitions(vectors, search, _PAIRS), k)
+    return vectors.join(F.broadcast(nearest), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
 
 
 def _probes_needed(tables: HashTables, sample: pa.Table, truth: pa.Table, max_probes: int) -> np.ndarray:
@@ -184,7 +183,9 @@ def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> Iterator[_Pairs]:
     return _nearest(ids[is_probe], matrix[is_probe], ids[~is_probe], matrix[~is_probe], k)
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[_Pairs]:
+def _nearest(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> Iterator[_Pairs]:
     """Pairs with their exact distances, among them each query's ``k`` nearest other vectors.
 
     A matrix product shortlists the vectors, with a margin for its rounding errors.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from faregate.llm import ragged
 from faregate.llm.bin_completion import complete_bins
-from faregate.llm.tasks import Columns, map_chunks, map_groups, share, stage, texts_of
+from faregate.llm.tasks import Columns, map_chunks, map_shards, share, stage, texts_of
 from faregate.llm.token_counts import TwoTierEncoder
 
 # Search steps that a shard gets whatever its size, enough to solve most small ones exactly.
@@ -34,6 +34,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TwoTierEncoder, *, capacity: int,
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, bounds = shared.value.encode(batch["text"])
+        with_ends = np.insert(ids, bounds[1:], end_id).astype("<u4")
         full_pieces, shortened = np.divmod(np.diff(bounds), capacity)
         piece_bounds = ragged.bounds_of(full_pieces + 1)
         doc = ragged.owners(piece_bounds)
@@ -44,7 +45,7 @@ def cut_into_pieces(docs: DataFrame, encoder: TwoTierEncoder, *, capacity: int,
             "piece": piece,
             "start": shortened[doc] + 1 + piece * capacity - lengths,
             "length": lengths,
-            "token_ids": ragged.to_binaries(np.insert(ids, bounds[1:], end_id).astype("<u4"), ragged.bounds_of(lengths)),
+            "token_ids": ragged.to_binaries(with_ends, ragged.bounds_of(lengths)),
         }
 
     return map_chunks(texts_of(docs), cut, "doc_id long, piece int, start long, length long, token_ids binary")
@@ -79,10 +80,9 @@ def place_pieces(
         first_slot, before = bounds[ragged.owners(bounds)], ragged.bounds_of(slots)[:-1]
         return {"row": row_in_slot, "sequence_id": row_in_slot[first_slot], "offset": before - before[first_slot]}
 
-    shard = F.pmod(F.xxhash64("row"), F.lit(max(1, math.ceil(short_count / shard_pieces)))).alias("shard")
+    shards = max(1, math.ceil(short_count / shard_pieces))
     short, full = rows.where(length < capacity), rows.where(length == capacity)
-    schema = "row long, sequence_id long, offset long"
-    places = map_groups(short.select(shard, "row", "length"), ["shard"], lambda shards: map(pack, shards), schema)
+    places = map_shards(short.select("row", "length"), shards, "row", pack, "row long, sequence_id long, offset long")
     alone = full.select("piece.*", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return short.join(places, "row").select("piece.*", "sequence_id", "offset").union(alone)
 

@@ -7,7 +7,7 @@ not on the layout, so ``(664) 555-0142`` and ``+1 664.555.0142`` still name the
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -36,8 +36,8 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
-def _laid_out_like(text: str, characters: str, replaced: str = "[0-9]") -> str:
-    supply = iter(characters)
+def _laid_out_like(text: str, parts: Iterable[str], replaced: str = "[0-9]") -> str:
+    supply = iter(parts)
     return re.sub(replaced, lambda _: next(supply), text)
 
 
@@ -106,14 +106,16 @@ def _date_in(order: str) -> Callable[[str, Permutation], str | None]:
     def permute(text: str, permutation: Permutation) -> str | None:
         parts = dict(zip(order, re.findall(r"\w+", text)))
         is_named = parts["m"] in _MONTHS
+        month_number = _MONTHS.index(parts["m"]) + 1 if is_named else int(parts["m"])
         try:
-            day = date(int(parts["y"]), _MONTHS.index(parts["m"]) + 1 if is_named else int(parts["m"]), int(parts["d"]))
+            day = date(int(parts["y"]), month_number, int(parts["d"]))
         except ValueError:
             return None
         moved = date.fromordinal(*permutation.fields([day.toordinal()], [_DAYS], "date"))
         is_padded = parts["d"].startswith("0") if is_named else len(parts["m"] + parts["d"]) == 4
         number = "{:02d}".format if is_padded else str
-        fields = {"y": str(moved.year), "m": _MONTHS[moved.month - 1] if is_named else number(moved.month), "d": number(moved.day)}
+        month = _MONTHS[moved.month - 1] if is_named else number(moved.month)
+        fields = {"y": str(moved.year), "m": month, "d": number(moved.day)}
         return _laid_out_like(text, [fields[name] for name in order], r"\w+")
 
     return permute
@@ -124,7 +126,7 @@ _MONTH_NAME = f"(?:{'|'.join(_MONTHS)})"
 
 # Where several formats match at one place, the first that gives a valid value counts.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", r"[A-Za-z0-9](?u:[\w.%+-]){0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
     Format("card", r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),

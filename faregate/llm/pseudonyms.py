@@ -57,9 +57,9 @@ def restore(docs: DataFrame, key: bytes) -> DataFrame:
     return _rewrite(docs, Permutation(key, distance=-1))
 
 
-def with_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
-    """The rows with all their columns and with ``text`` pseudonymised."""
-    return docs.withColumn("text", F.coalesce(_changes(Permutation(key))["text"], "text"))
+def pseudonymised_text(key: bytes) -> Column:
+    """The ``text`` of :func:`pseudonymise` as an expression, for use among other columns."""
+    return F.coalesce(_changes(Permutation(key))["text"], "text")
 
 
 def _rewrite(docs: DataFrame, permutation: Permutation) -> DataFrame:

@@ -24,6 +24,7 @@ from faregate.llm.pseudonyms import key_for, pseudonymise
 from faregate.llm.repeats import remove_repeats
 from faregate.llm.token_counts import build_encoder, count_document_tokens
 from faregate.llm.toxicity import fit_classifier, score_texts
+from faregate.session import cleans_up
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -50,6 +51,7 @@ def _marked(rows: DataFrame, held_out: Column) -> DataFrame:
     return rows.select("doc_id", held_out.alias("held_out"), *rows.drop("doc_id").columns)
 
 
+@cleans_up
 def lattice_likelihood(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's log10 probability over all its subword segmentations, beside a word unigram's."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
@@ -58,6 +60,7 @@ def lattice_likelihood(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     return _marked(score_documents(docs, model, counts), held_out)
 
 
+@cleans_up
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether it is ``predicted`` to be."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
@@ -66,12 +69,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(scores, held_out).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+@cleans_up
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, how sure that is, and whether it is ambiguous."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
     return _marked(identify_languages(docs, fit_languages(docs.where(~held_out))), held_out)
 
 
+@cleans_up
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over the token limit."""
     docs = read_table(spark, data_dir, "documents")
@@ -79,22 +84,26 @@ def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | Non
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+@cleans_up
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+@cleans_up
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is a multiple of 100."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+@cleans_up
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 80% equal four-word shingles, and whether it is the one kept."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=80))
 
 
+@cleans_up
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
@@ -104,9 +113,11 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """One row per piece, with the CRC-32 of its token ids in their place."""
     encoder = build_encoder(docs, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     pieces = cut_into_pieces(docs, encoder, capacity=SEQUENCE_TOKENS, end_id=END_ID)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity=SEQUENCE_TOKENS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return place_pieces(digested, capacity=SEQUENCE_TOKENS)
 
 
+@cleans_up
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal values, their number and their places."""
     docs = read_table(spark, data_dir, "documents")
@@ -114,6 +125,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), "spans")
 
 
+@cleans_up
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other parameters, and which."""
     return flag_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -48,7 +48,8 @@ def window_anchors(tokens: np.ndarray, width: int, phases: int) -> np.ndarray:
         symbols, paired = compress_pairs(compress_runs(symbols, tokens), phase)
         lengths = np.minimum(np.diff(symbols.bounds)[paired], 2**_LENGTH_BITS - 1).astype(np.uint64)
         anchors = lengths << np.uint64(64 - _LENGTH_BITS) | symbols.names[paired] >> np.uint64(_LENGTH_BITS)
-        offers.append((np.maximum(symbols.highs[paired] - width, 0), np.minimum(symbols.lows[paired] + 1, windows), anchors))
+        first_windows, end_windows = symbols.highs[paired] - width, symbols.lows[paired] + 1
+        offers.append((np.maximum(first_windows, 0), np.minimum(end_windows, windows), anchors))
     return _highest_offer(*map(np.concatenate, zip(*offers)), windows)
 
 

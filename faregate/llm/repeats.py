@@ -147,4 +147,5 @@ def _stretch_rows(
     fingerprints: np.ndarray,
 ) -> Columns:
     documents = {name: batch[name].take(doc) for name in _DOCUMENT}
-    return {"anchor": anchors, "fingerprint": fingerprints, "first": starts - words.bounds[doc], "size": sizes} | documents
+    firsts = starts - words.bounds[doc]
+    return documents | {"anchor": anchors, "fingerprint": fingerprints, "first": firsts, "size": sizes}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -20,6 +21,8 @@ from faregate.llm import ragged
 Columns = Mapping[str, Any]
 """Rows as equally long NumPy arrays, Arrow arrays or lists, by column name."""
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
+
 # The arrays made from this much text still fit in a processor's cache.
 CHUNK_BYTES = 512 << 10
 
@@ -67,9 +70,7 @@ def from_text(function: Callable[[pa.Array], Columns], schema: str) -> Column:
     return F.arrow_udf(run, spark_schema)(whole_text())
 
 
-def map_partitions(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_partitions(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """``mapInArrow`` for a function that gives plain columns, which are cast to ``schema``."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -103,31 +104,44 @@ def chunks(
         yield from map(batch.slice, bounds[:-1], np.diff(bounds))
 
 
-def map_groups(
-    rows: DataFrame, keys: list[str], function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: list[str], function: BatchFunction, schema: str) -> DataFrame:
     """Give a function the groups of a task one by one. The keys are non-null numbers.
 
     Unlike ``applyInArrow`` this costs almost nothing per group. A group must fit in memory.
     """
+    gathered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return map_partitions(gathered, lambda batches: function(_sorted_groups(batches, keys)), schema)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, open_key = [], None
-        for batch in batches:
-            columns = [batch[key].to_numpy() for key in keys]
-            bounds = ragged.run_bounds(*columns).tolist()
-            for start, end in zip(bounds, bounds[1:]):
-                key = [column[start] for column in columns]
-                if parts and key != open_key:
-                    yield pa.concat_batches(parts) if len(parts) > 1 else parts[0]
-                    parts = []
-                parts.append(batch.slice(start, end - start))
-                open_key = key
-        if parts:
-            yield pa.concat_batches(parts)
 
-    gathered = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return map_partitions(gathered, lambda batches: function(groups(batches)), schema)
+def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    parts, open_key = [], None
+    for batch in batches:
+        columns = [batch[key].to_numpy() for key in keys]
+        for start, end in pairwise(ragged.run_bounds(*columns).tolist()):
+            key = [column[start] for column in columns]
+            if parts and key != open_key:
+                yield pa.concat_batches(parts) if len(parts) > 1 else parts[0]
+                parts = []
+            parts.append(batch.slice(start, end - start))
+            open_key = key
+    if parts:
+        yield pa.concat_batches(parts)
+
+
+def map_shards(
+    rows: DataFrame, shards: int, dealt_by: str, function: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Deal the rows into shards by the hash of a column, and give each to a function in a task of its own.
+
+    This is for work that is heavy for its bytes, which adaptive execution would leave to too few tasks.
+    """
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if parts := list(batches):
+            yield function(pa.concat_batches(parts))
+
+    shard = F.pmod(F.xxhash64(dealt_by), F.lit(shards)).cast("int")
+    return map_partitions(rows.repartitionById(shards, shard), whole, schema)
 
 
 def share(spark: SparkSession, value: Any) -> Broadcast:

@@ -6,20 +6,17 @@ and every block of probes meets every block of targets in a tile of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregate.llm.tasks import Columns, map_groups, stage
+from faregate.llm.tasks import BatchFunction, map_groups, stage
 
 
 def compare_in_tiles(
     members: DataFrame,
     payloads: DataFrame,
     key: str,
-    compare: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    compare: BatchFunction,
     schema: str,
     *,
     block_weight: int,
@@ -43,7 +40,7 @@ def compare_in_tiles(
     own, other = F.col("own_block"), F.col("other_block")
     placed = (
         members.join(stage(sizes.dropna(), "group-sizes"), "group")
-        .select("group", "is_probe", key, F.pmod(F.xxhash64(key), own_side).alias("own_block"), other_side.alias("meets"))
+        .withColumns({"own_block": F.pmod(F.xxhash64(key), own_side), "meets": other_side})
         .join(payloads, key)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(

@@ -88,7 +88,8 @@ def build_encoder(
         for chunk in chunks(batches, chunk_bytes=_COUNTING_BYTES):
             parts = shared.value.pre_tokens(chunk["text"])
             short = parts.strings(np.flatnonzero(parts.ends - parts.starts <= _LONGEST_KEPT))
-            tally = _most_frequent(pa.concat_tables([tally, pa.Table.from_struct_array(short.value_counts())]), table_size)
+            counted = pa.Table.from_struct_array(short.value_counts())
+            tally = _most_frequent(pa.concat_tables([tally, counted]), table_size)
         for batch in tally.to_batches(max_chunksize=10_000):
             ids = shared.value.encode(batch["values"].to_pylist())
             yield {"values": batch["values"], "counts": batch["counts"], "ids": ids}

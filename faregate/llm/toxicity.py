@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from faregate.llm import ragged
 from faregate.llm.hashing import HashIndex, combine, salt, span_hashes
-from faregate.llm.tasks import Columns, chunks, map_chunks, map_groups, share, stage, texts_of
+from faregate.llm.tasks import Columns, chunks, map_chunks, map_shards, share, stage, texts_of
 from faregate.llm.words import split_at_punctuation
 
 # Words this far apart form a pair: 1 for bigrams, more for skip-grams.
@@ -28,6 +28,9 @@ _PAIR_DISTANCES = (1, 2)
 # A word also counts by its first bytes, which its inflected forms share.
 _STEM_BYTES = (4, 5)
 
+# Features, with their z and their n.
+_State = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -81,11 +84,10 @@ def fit_classifier(
     """
     examples = stage(_examples(docs, labels, max_examples), "examples")
     shards = max(1, math.ceil((examples.agg(F.sum("size")).first()[0] or 0) / shard_bytes))
-    examples = examples.withColumn("shard", F.pmod("turn", F.lit(shards)))
     state = (np.empty(0, np.uint64), np.empty(0), np.empty(0))
     for _ in range(merges):
         merged = (
-            _learn_shards(examples, state, learner, epochs)
+            _learn_shards(examples, shards, state, learner, epochs)
             .groupBy("feature")
             .agg((F.sum("z") / shards).alias("z"), (F.sum("n") / shards).alias("n"))
             .orderBy(F.abs("z").desc(), "feature")
@@ -163,7 +165,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return labelled.withColumns({"size": F.octet_length("text"), "turn": F.xxhash64("text", "label")})
 
 
-def _learn_shards(examples: DataFrame, state: tuple[np.ndarray, ...], learner: Ftrl, epochs: int) -> DataFrame:
+def _learn_shards(examples: DataFrame, shards: int, state: _State, learner: Ftrl, epochs: int) -> DataFrame:
     """The state that each shard reaches from a common one, without the features that are far from a weight."""
     shared = share(examples.sparkSession, state)
 
@@ -186,7 +188,7 @@ def _learn_shards(examples: DataFrame, state: tuple[np.ndarray, ...], learner: F
         reported[inherited] = True
         return {"feature": features[reported], "z": z[reported], "n": n[reported]}
 
-    return map_groups(examples, ["shard"], lambda shards: map(learn, shards), "feature long, z double, n double")
+    return map_shards(examples, shards, "turn", learn, "feature long, z double, n double")
 
 
 def _repeated(feature_sets: list[np.ndarray]) -> np.ndarray:

@@ -39,7 +39,8 @@ def components(links: DataFrame, *, block_links: int = 1_000_000) -> DataFrame:
 def _components(links: DataFrame, block_links: int, level: int) -> DataFrame:
     forest = map_partitions(_blocks(links, block_links, level), _unite, "node long, root long")
     # A node has at most one root per block.
-    trees = stage(forest.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")), "trees")
+    roots = F.min("root").alias("root"), F.collect_set("root").alias("roots")
+    trees = stage(forest.groupBy("node").agg(*roots), "trees")
     joints = trees.where(F.size("roots") > 1)
     if joints.isEmpty():
         return trees.select("node", "root")
