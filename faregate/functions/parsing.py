@@ -103,6 +103,11 @@ def end_marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _to_time(text: Column) -> Column:
+    # A cast reads any well-formed time but those with an impossible zone.
+    return F.coalesce(text.try_cast("timestamp_ntz"), parse_time(text))
+
+
 def _to_number(text: Column) -> Column:
     return text.try_cast("double")
 
@@ -133,11 +138,13 @@ def _to_point(text: Column) -> Column:
     inside_brackets = F.substring_index(F.substring_index(text, "[", -1), "]", 1)
     usual = F.array(*(_to_number(F.substring_index(inside_brackets, ",", side)) for side in (1, -1)))
     unusual = F.try_variant_get(F.try_parse_json(text), "$.coordinates", "array<double>")
-    coordinates = F.when(text.rlike(_USUAL_POINT), usual).otherwise(unusual)
+    # A well-formed point's only list must be its coordinates.
+    has_one_pair = (F.substring_index(text, "[", 2) == text) & inside_brackets.contains(",")
+    coordinates = F.when(has_one_pair, usual).otherwise(unusual)
     return F.when(text.isNotNull(), F.struct(F.lit("Point").alias("type"), coordinates.alias("coordinates")))
 
 
-TIME_TEXT = TextFormat("bad_time", lambda text: parse_time(text).isNotNull(), parse_time)
+TIME_TEXT = TextFormat("bad_time", lambda text: parse_time(text).isNotNull(), _to_time)
 NUMBER_TEXT = TextFormat("bad_number", _is_number, _to_number)
 FLAG_TEXT = TextFormat("bad_flag", _is_flag, lambda text: text.rlike(_TRUE))
 POINT_TEXT = TextFormat("bad_point", _is_point, _to_point)

@@ -14,7 +14,6 @@ from faregate.datasets import FLAG, NUMBER, POINT, TEXT, TIME, Dataset, schema_o
 from faregate.functions import parsing
 from faregate.functions.measures import any_of
 from faregate.functions.wallclock import Instant
-from faregate.session import stage
 
 TEXT_FORMATS = {
     TIME: parsing.TIME_TEXT,
@@ -28,6 +27,9 @@ PROBLEMS = ArrayType(schema_of(field_name=TEXT, raw_value=TEXT, reason=TEXT))
 # Optional column of raw rows: an array of (key, value) for the fields that the dataset lacks.
 UNKNOWN_FIELDS = "unknown_fields"
 
+# Optional column of typed rows: JSON text in those that must not become part of a table.
+SET_ASIDE = "set_aside"
+
 
 def problem(field_name: Column, raw_value: Column, reason: Column) -> Column:
     return F.struct(field_name.alias("field_name"), raw_value.alias("raw_value"), reason.alias("reason"))
@@ -121,28 +123,38 @@ class RawBatch:
         typed = [self._converted(column).alias(column) for column in self.dataset.columns]
         return self.rows.where(self._in_bounds & self.is_valid).select(*self.arrival, *self.carry, *typed)
 
-    def rejected(self) -> DataFrame:
-        """The invalid rows as they came, whatever their time, each with its ``problems``."""
-        broken_rules = [
-            F.when(rule.broken, problem(F.lit(rule.field_name), self._raw(rule.field_name), F.lit(rule.reason)))
-            for rule in self._rules
-        ]
-        unknown = F.transform(
-            self._unknown_fields, lambda entry: problem(entry["key"], entry["value"], F.lit("unknown_field"))
-        )
-        problems = F.concat(unknown, F.array_compact(F.array(*broken_rules)))
-        return self.rows.where(~self.is_valid).withColumn("problems", problems).drop(UNKNOWN_FIELDS)
-
-    def split(self, columns: Collection[str]) -> tuple[DataFrame, RawBatch]:
-        """Read and validate the rows once. Gives ``columns`` of the accepted ones, and a batch of the invalid."""
-        passed = [F.col(name) for name in (*self.arrival, *self.carry) if name in columns]
-        typed = [self._converted(column).alias(column) for column in self.dataset.columns if column in columns]
-        invalid = F.when(~self.is_valid, F.struct(*self.rows.columns)).alias("_invalid")
-        checked = stage(self.rows.where(self._in_bounds | ~self.is_valid).select(*passed, *typed, invalid), "checked")
-        # The arrival order is never null, so one small column tells the two kinds apart.
-        is_invalid = F.col("_invalid")[self.arrival[0]].isNotNull()
-        invalid_rows = checked.where(is_invalid).select("_invalid.*")
-        return checked.where(~is_invalid).drop("_invalid"), replace(self, rows=invalid_rows)
+    def rejected(self, checked: DataFrame | None = None) -> DataFrame:
+        """The invalid rows as they came, whatever their time, each with its ``problems``.
+
+        Given rows that stem from :meth:`checked`, it takes them from there instead of reading the batch again.
+        """
+        if checked is None:
+            invalid = self.rows.where(~self.is_valid)
+        else:
+            raw = F.from_json(SET_ASIDE, self.rows.schema)
+            invalid = checked.where(F.col(SET_ASIDE).isNotNull()).select(F.inline(F.array(raw)))
+        return invalid.withColumn("problems", self._problems).drop(UNKNOWN_FIELDS)
+
+    def checked(self, columns: Collection[str]) -> DataFrame:
+        """``columns`` of the accepted rows, and among them the invalid rows, from one pass that validates each once.
+
+        An invalid row has its raw form in ``set_aside``, and a key that no other row has. It thus
+        passes through whatever is done by key, and :meth:`rejected` can recover it afterwards.
+        """
+        # As a generator's output the verdict is reached once; as a plain column, again in the filter.
+        judged, is_valid = self.rows.withColumn("_is_valid", F.explode(F.array(self.is_valid))), F.col("_is_valid")
+        raw = F.when(~is_valid, F.to_json(F.struct(*self.rows.columns)))
+        values = {name: F.col(name) for name in (*self.arrival, *self.carry)}
+        values |= {column: self._converted(column) for column in self.dataset.columns}
+        first_of_key, *_, last_of_key = self.dataset.key
+        values[first_of_key] = F.when(is_valid, values[first_of_key])
+        values[last_of_key] = F.coalesce(F.md5(SET_ASIDE), values[last_of_key])
+        wanted = judged.where(~is_valid | self._in_bounds).withColumn(SET_ASIDE, raw)
+        return wanted.select(*(value.alias(name) for name, value in values.items() if name in columns), SET_ASIDE)
+
+    def keys(self) -> DataFrame:
+        """The key of every row within the time bounds, null where it is broken. Other columns are not even read."""
+        return self.rows.where(self._in_bounds).select(*(self.parsed(c).alias(c) for c in self.dataset.key))
 
     def _raw(self, field_name: str) -> Column:
         return F.col(field_name) if field_name in self.rows.columns else F.lit(None).cast(TEXT)
@@ -171,6 +183,17 @@ class RawBatch:
             return F.col(UNKNOWN_FIELDS)
         return F.array().cast("array<struct<key: string, value: string>>")
 
+    @property
+    def _problems(self) -> Column:
+        broken_rules = [
+            F.when(rule.broken, problem(F.lit(rule.field_name), self._raw(rule.field_name), F.lit(rule.reason)))
+            for rule in self._rules
+        ]
+        unknown = F.transform(
+            self._unknown_fields, lambda entry: problem(entry["key"], entry["value"], F.lit("unknown_field"))
+        )
+        return F.concat(unknown, F.array_compact(F.array(*broken_rules)))
+
     @cached_property
     def _rules(self) -> list[_Rule]:
         rules = []

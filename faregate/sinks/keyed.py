@@ -1,7 +1,8 @@
 """Write raw batches into keyed tables: validate, quarantine, keep one row per key, commit.
 
 The four writes differ in what happens to the rows that are already stored. All of them can be
-repeated without changing the table or its quarantine.
+repeated without changing the table or its quarantine, and all validate a row only once: invalid
+rows travel with the valid ones until those are written.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.datasets import TEXT, TableSpec, schema_of
-from faregate.operators.conform import PROBLEMS, RawBatch
+from faregate.operators.conform import PROBLEMS, SET_ASIDE, RawBatch
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
 from faregate.operators.rollups import rows_per_day
-from faregate.session import side_by_side, temporary_staging
-from faregate.sinks.warehouse import Progress, Table, Warehouse
+from faregate.session import side_by_side, stage, temporary_staging
+from faregate.sinks.warehouse import Draft, Progress, Table, Warehouse
 
 QUARANTINE_SCHEMA = schema_of(record=TEXT, problems=PROBLEMS)
 
@@ -32,33 +33,32 @@ class InvalidRowError(ValueError):
 
 def reload(table: Table, batch: RawBatch) -> None:
     """Replace the table with the first valid row of each key."""
-    _with_quarantine(table, batch, lambda rows: table.replace(_first_rows(table, rows, batch.arrival)), afresh=True)
+    _commit(table, batch, _first_rows(table, batch), table.replace, afresh=True)
 
 
 def reload_days(table: Table, batch: RawBatch, start: date, end: date) -> None:
     """Replace the days from ``start`` up to, not including, ``end``. No other day is read or quarantined."""
     days = {start + timedelta(days=offset) for offset in range((end - start).days)}
-    in_range = batch.only_between(start, end)
-    _with_quarantine(table, in_range, lambda rows: table.replace_days(_first_rows(table, rows, batch.arrival), days))
+    _commit(table, batch, _first_rows(table, batch.only_between(start, end)), partial(table.replace_days, days=days))
 
 
 def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None) -> None:
     """Add the first valid row of each key that is not stored yet. Stored rows never change."""
+    if table.has_absorbed(progress):
+        quarantine(table.warehouse, batch, progress)
+        return
+    new_rows = without_keys(_first_rows(table, batch), _possible_clashes(table, batch), table.spec.key)
+    _commit(table, batch, new_rows, partial(table.append, progress=progress), progress)
 
-    def write(rows: DataFrame) -> None:
-        firsts = _first_rows(table, rows, batch.arrival)
-        table.append(without_keys(firsts, _possible_clashes(table, rows), table.spec.key), progress)
 
-    _with_quarantine(table, batch, write, progress)
-
-
-def _possible_clashes(table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that may share a key with new ones: those of their days, or fewer if they are few."""
+def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
+    """The stored rows that may share a key with the batch: those of its days, or fewer if it is small."""
     if not table.days():
         return table.read()
-    days = rows_per_day(rows, table.spec.time_column)
+    keys = batch.keys()
+    days = rows_per_day(keys, table.spec.time_column)
     stored = table.read(days)
-    return _split_by_keys(stored, rows, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
+    return _split_by_keys(stored, keys, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
 
 
 def _split_by_keys(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -80,25 +80,33 @@ def upsert(
 
     Where the table is laid out by day, only the days that the batch touches are rewritten.
     """
+    if table.has_absorbed(progress):
+        quarantine(table.warehouse, batch, progress)
+        return
     table = table.with_stored_columns()
     spec = table.spec
 
-    def merged(stored: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
-        changes = last_per_key(rows, spec.key, batch.arrival)
+    def merged(stored: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
         merge = partial(merge_by_key, changes=changes, key=spec.key, version=version, insert_only=insert_only)
-        if row_count > SMALL_BATCH_ROWS:
+        if change_count > SMALL_BATCH_ROWS:
             return merge(stored)
-        touched, untouched = _split_by_keys(stored, rows, spec.key)
+        touched, untouched = _split_by_keys(stored, changes, spec.key)
         return merge(touched).unionByName(untouched)
 
-    def write(rows: DataFrame) -> None:
+    def write(changes: DataFrame) -> None:
         if spec.time_column:
-            days = rows_per_day(rows, spec.time_column)
-            table.replace_days(merged(table.read(days), rows, sum(days.values())), days, progress)
+            days = rows_per_day(changes, spec.time_column)
+            table.replace_days(merged(table.read(days), changes, sum(days.values())), days, progress)
         else:
-            table.replace(merged(table.read(), rows, rows.count()), progress)
+            table.replace(merged(table.read(), changes, changes.count()), progress)
 
-    _with_quarantine(table, batch, write, progress)
+    with temporary_staging(table.spark):
+        newest = stage(last_per_key(_checked(table, batch), spec.key, batch.arrival), "changes")
+        side_by_side(
+            table.spark,
+            lambda: quarantine(table.warehouse, batch, progress, checked=newest),
+            lambda: write(newest.where(F.col(SET_ASIDE).isNull()).drop(SET_ASIDE)),
+        )
 
 
 def require_valid(batch: RawBatch) -> RawBatch:
@@ -116,12 +124,20 @@ def quarantine_of(warehouse: Warehouse, spec: TableSpec) -> Table:
 
 
 def quarantine(
-    warehouse: Warehouse, batch: RawBatch, progress: Progress | None = None, *, afresh: bool = False
+    warehouse: Warehouse,
+    batch: RawBatch,
+    progress: Progress | None = None,
+    *,
+    afresh: bool = False,
+    checked: DataFrame | None = None,
 ) -> None:
-    """Set a batch's invalid rows and unreadable deliveries aside, replacing older ones if ``afresh``."""
+    """Store a batch's invalid rows and unreadable deliveries, replacing older ones if ``afresh``.
+
+    ``checked`` spares a pass over the batch; see :meth:`RawBatch.rejected`.
+    """
     table = warehouse.table(quarantine_of(warehouse, batch.dataset.table).spec.with_bookkeeping(digest=TEXT))
     # A repeated load knows its rows by their digests, without reading the records that are stored.
-    rows = _quarantine_rows(batch).withColumn("digest", F.md5("record"))
+    rows = _quarantine_rows(batch, checked).withColumn("digest", F.md5("record"))
     if afresh:
         table.replace(rows)
     elif progress is None:
@@ -130,35 +146,40 @@ def quarantine(
         table.append(rows, progress)
 
 
-def _quarantine_rows(batch: RawBatch) -> DataFrame:
+def _quarantine_rows(batch: RawBatch, checked: DataFrame | None = None) -> DataFrame:
     def packed(rows: DataFrame) -> DataFrame:
         record = F.struct(*(name for name in rows.columns if name != "problems"))
         return rows.select(F.to_json(record).alias("record"), "problems")
 
-    rows = packed(batch.rejected())
+    rows = packed(batch.rejected(checked))
     if batch.unreadable is not None:
         rows = rows.unionByName(packed(batch.unreadable))
     # Each input split has a few rejects; without this they would make a tiny file each.
     return rows.hint("rebalance")
 
 
-def _with_quarantine(
+def _commit(
     table: Table,
     batch: RawBatch,
-    write: Callable[[DataFrame], None],
+    rows: DataFrame,
+    commit: Callable[[Draft], None],
     progress: Progress | None = None,
     *,
     afresh: bool = False,
 ) -> None:
-    """Validate the batch once, give its accepted rows to ``write`` and quarantine the others."""
-    with temporary_staging(table.spark):
-        accepted, invalid = batch.split({*table.spec.schema.names, *batch.arrival})
-        actions = [lambda: quarantine(table.warehouse, invalid, progress, afresh=afresh)]
-        if not table.has_absorbed(progress):
-            actions.append(lambda: write(accepted))
-        side_by_side(table.spark, *actions)
+    """Write checked rows in one job, then commit the valid ones and quarantine those that it set aside."""
+    draft = table.draft(rows)
+    side_by_side(
+        table.spark,
+        lambda: quarantine(table.warehouse, batch, progress, afresh=afresh, checked=table.read_set_aside(draft)),
+        lambda: commit(draft),
+    )
+
+
+def _checked(table: Table, batch: RawBatch) -> DataFrame:
+    return batch.checked({*table.spec.schema.names, *batch.arrival})
 
 
-def _first_rows(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    firsts = first_per_key(rows, table.spec.key, arrival)
-    return firsts.select(*(name for name in rows.columns if name in table.spec.schema.names))
+def _first_rows(table: Table, batch: RawBatch) -> DataFrame:
+    rows = first_per_key(_checked(table, batch), table.spec.key, batch.arrival)
+    return rows.drop(*(name for name in batch.arrival if name not in table.spec.schema.names))

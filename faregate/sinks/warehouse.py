@@ -17,12 +17,13 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from faregate.datasets import TableSpec
+from faregate.datasets import TEXT, TableSpec, schema_of
 from faregate.files import Folder
 from faregate.functions.wallclock import day_of
-from faregate.operators.conform import align
+from faregate.operators.conform import SET_ASIDE, align
 from faregate.session import new_work_folder, small_frame
 
 DAY_PARTITION = "transit_day"
@@ -56,6 +57,14 @@ class Commit:
     bookkeeping: dict[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Written ``folders`` that no commit lists yet, and those of the rows ``set_aside``, which none ever will."""
+
+    folders: list[str]
+    set_aside: list[str]
+
+
 class Warehouse:
     """The tables under one root folder. Without a root, they go to a new shared scratch folder."""
 
@@ -138,6 +147,33 @@ class Table:
         """The rows that the latest write stored."""
         return self._scan(self.last_commit.written)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows where no reader looks yet. Any with a ``set_aside`` value go to a folder of their own."""
+        load, time_column = f"v{uuid.uuid4().hex[:16]}", self.spec.time_column
+        if SET_ASIDE in rows.columns:
+            rows = align(rows, self.spec.with_columns(**{SET_ASIDE: TEXT}).schema)
+            rows = rows.withColumn("load", F.when(F.col(SET_ASIDE).isNull(), load).otherwise(f"{load}-aside"))
+            target, layout = self.path, ["load"]
+        else:
+            rows, target, layout = align(rows, self.spec.schema), f"{self.path}/load={load}", []
+        if time_column:
+            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+            rows = rows.withColumn(DAY_PARTITION, day_of(time_column)).hint("rebalance", DAY_PARTITION)
+            layout.append(DAY_PARTITION)
+        rows.write.mode("append").options(**self.spec.write_options).partitionBy(*layout).parquet(target)
+
+        root, folder, aside = Folder(self.spark, self.path), f"load={load}", f"load={load}-aside"
+        days = root.names(f"{folder}/{DAY_PARTITION}=*")
+        folders = [f"{folder}/{day}" for day in days] if time_column else root.names(folder)
+        return Draft(folders, root.names(aside))
+
+    def read_set_aside(self, draft: Draft) -> DataFrame:
+        schema = schema_of(**{SET_ASIDE: TEXT})
+        if not draft.set_aside:
+            return small_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in draft.set_aside))
+
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table, empty or from ``rows``. An existing table is only published."""
         if self.exists:
@@ -151,16 +187,16 @@ class Table:
         """Empty the table, creating it if need be, and forget its progress."""
         self._commit(Commit(self.last_commit.number + 1))
 
-    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def replace(self, rows: DataFrame | Draft, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content. Earlier progress is forgotten with the earlier rows."""
         self._advance(Commit(self.last_commit.number), [], self._write(rows), progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+    def append(self, rows: DataFrame | Draft, progress: Progress | None = None) -> None:
         base = self.last_commit
         self._advance(base, base.folders, self._write(rows), progress)
         self._merge(self._small(folders) for folders in self._folders_by_day() if len(folders) > FOLDERS_PER_DAY)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], progress: Progress | None = None) -> None:
+    def replace_days(self, rows: DataFrame | Draft, days: Collection[date], progress: Progress | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. The files of other days stay as they are."""
         base = self.last_commit
         written = self._write(rows)
@@ -200,18 +236,8 @@ class Table:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows where no reader looks yet, and return the folders that hold them."""
-        rows = align(rows, self.spec.schema)
-        load = f"load=v{uuid.uuid4().hex[:16]}"
-        target = f"{self.path}/{load}"
-        if not self.spec.time_column:
-            rows.write.options(**self.spec.write_options).parquet(target)
-            return [load]
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        by_day = rows.withColumn(DAY_PARTITION, day_of(self.spec.time_column)).hint("rebalance", DAY_PARTITION)
-        by_day.write.options(**self.spec.write_options).partitionBy(DAY_PARTITION).parquet(target)
-        return [f"{load}/{name}" for name in Folder(self.spark, target).names(f"{DAY_PARTITION}=*")]
+    def _write(self, rows: DataFrame | Draft) -> list[str]:
+        return (rows if isinstance(rows, Draft) else self.draft(rows)).folders
 
     def _advance(self, base: Commit, kept: list[str], written: list[str], progress: Progress | None) -> None:
         positions = base.positions | ({progress.source: progress.position} if progress else {})
