@@ -78,7 +78,7 @@ class TableSpec:
         return replace(self, name=name, schema=StructType([self.schema[column] for column in kept]), bookkeeping=kept)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dataset:
     """How a source's text fields become the columns of a table.
 

@@ -28,6 +28,8 @@ def _whole(pattern: str) -> str:
 _TIME = _whole(
     r"((?!0000)\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?"
 )
+# How most times are written. Up to the 28th of a month, they exist without having to be converted.
+_USUAL_TIME = r"\A2\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])T(?:[01]\d|2[0-3]):00:00\.000\z"
 DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _NUMBER = _whole(DECIMAL)
 # How nearly all numbers are written. These are finite without having to be converted.
@@ -103,6 +105,10 @@ def end_marker(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
+def _is_time(text: Column) -> Column:
+    return text.rlike(_USUAL_TIME) | parse_time(text).isNotNull()
+
+
 def _to_time(text: Column) -> Column:
     # A cast reads any well-formed time but those with an impossible zone.
     return F.coalesce(text.try_cast("timestamp_ntz"), parse_time(text))
@@ -144,7 +150,7 @@ def _to_point(text: Column) -> Column:
     return F.when(text.isNotNull(), F.struct(F.lit("Point").alias("type"), coordinates.alias("coordinates")))
 
 
-TIME_TEXT = TextFormat("bad_time", lambda text: parse_time(text).isNotNull(), _to_time)
+TIME_TEXT = TextFormat("bad_time", _is_time, _to_time)
 NUMBER_TEXT = TextFormat("bad_number", _is_number, _to_number)
 FLAG_TEXT = TextFormat("bad_flag", _is_flag, lambda text: text.rlike(_TRUE))
 POINT_TEXT = TextFormat("bad_point", _is_point, _to_point)

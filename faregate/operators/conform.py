@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,29 +98,19 @@ class RawBatch:
 
     def cleaned(self, column: str) -> Column:
         """A column's text after the dataset's cleaning rules, before any typing."""
-        dataset = self.dataset
-        field_name = dataset.source_names.get(column, column)
-        text = self._raw(field_name)
-        if field_name in dataset.fallbacks:
-            text = F.coalesce(text, self._raw(dataset.fallbacks[field_name]))
-        if field_name in dataset.json_fields:
-            text = parsing.null_if_json_null(text)
-        if field_name in dataset.empty_points:
-            text = parsing.or_empty_point(text)
-        return text
+        return self._reading.cleaned[column]
 
     def parsed(self, column: str) -> Column:
         """A column's typed value in any raw row; null where the text is not well formed."""
-        text_format = self._format(column)
-        return text_format.parse(self.cleaned(column)) if text_format else self.cleaned(column)
+        return self._reading.parsed(column)
 
-    @cached_property
+    @property
     def is_valid(self) -> Column:
-        return ~any_of(rule.broken for rule in self._rules) & (F.size(self._unknown_fields) == 0)
+        return self._reading.is_valid
 
     def accepted(self) -> DataFrame:
         """The valid rows within the time bounds, typed, after their arrival and carried columns."""
-        typed = [self._converted(column).alias(column) for column in self.dataset.columns]
+        typed = self._reading.converted.values()
         return self.rows.where(self._in_bounds & self.is_valid).select(*self.arrival, *self.carry, *typed)
 
     def rejected(self, checked: DataFrame | None = None) -> DataFrame:
@@ -133,7 +123,7 @@ class RawBatch:
         else:
             raw = F.from_json(SET_ASIDE, self.rows.schema)
             invalid = checked.where(F.col(SET_ASIDE).isNotNull()).select(F.inline(F.array(raw)))
-        return invalid.withColumn("problems", self._problems).drop(UNKNOWN_FIELDS)
+        return invalid.withColumn("problems", self._reading.problems).drop(UNKNOWN_FIELDS)
 
     def checked(self, columns: Collection[str]) -> DataFrame:
         """``columns`` of the accepted rows, and among them the invalid rows, from one pass that validates each once.
@@ -144,47 +134,59 @@ class RawBatch:
         # As a generator's output the verdict is reached once; as a plain column, again in the filter.
         judged, is_valid = self.rows.withColumn("_is_valid", F.explode(F.array(self.is_valid))), F.col("_is_valid")
         raw = F.when(~is_valid, F.to_json(F.struct(*self.rows.columns)))
-        values = {name: F.col(name) for name in (*self.arrival, *self.carry)}
-        values |= {column: self._converted(column) for column in self.dataset.columns}
+        values = {name: name for name in (*self.arrival, *self.carry)} | self._reading.converted
         first_of_key, *_, last_of_key = self.dataset.key
-        values[first_of_key] = F.when(is_valid, values[first_of_key])
-        values[last_of_key] = F.coalesce(F.md5(SET_ASIDE), values[last_of_key])
+        values[first_of_key] = F.when(is_valid, values[first_of_key]).alias(first_of_key)
+        values[last_of_key] = F.coalesce(F.md5(SET_ASIDE), values[last_of_key]).alias(last_of_key)
         wanted = judged.where(~is_valid | self._in_bounds).withColumn(SET_ASIDE, raw)
-        return wanted.select(*(value.alias(name) for name, value in values.items() if name in columns), SET_ASIDE)
+        return wanted.select(*(value for name, value in values.items() if name in columns), SET_ASIDE)
 
     def keys(self) -> DataFrame:
         """The key of every row within the time bounds, null where it is broken. Other columns are not even read."""
         return self.rows.where(self._in_bounds).select(*(self.parsed(c).alias(c) for c in self.dataset.key))
 
-    def _raw(self, field_name: str) -> Column:
-        return F.col(field_name) if field_name in self.rows.columns else F.lit(None).cast(TEXT)
-
-    def _format(self, column: str) -> parsing.TextFormat | None:
-        kind = self.dataset.table.schema[column].dataType
-        return None if kind == TEXT else TEXT_FORMATS[kind]
-
-    def _converted(self, column: str) -> Column:
-        text_format = self._format(column)
-        return text_format.convert(self.cleaned(column)) if text_format else self.cleaned(column)
-
     @property
     def _time_text(self) -> Column:
         return self.cleaned(self.dataset.table.time_column)
 
-    @property
+    @cached_property
     def _in_bounds(self) -> Column:
         if self.since is None and self.until is None:
             return F.lit(True)
         return parsing.time_in_range(self._time_text, self.since, self.until)
 
     @property
-    def _unknown_fields(self) -> Column:
-        if UNKNOWN_FIELDS in self.rows.columns:
-            return F.col(UNKNOWN_FIELDS)
-        return F.array().cast("array<struct<key: string, value: string>>")
+    def _reading(self) -> _Reading:
+        return _reading_of(self.dataset, frozenset(self.rows.columns) & {*self.dataset.fields, UNKNOWN_FIELDS})
 
-    @property
-    def _problems(self) -> Column:
+
+class _Reading:
+    """The expressions that clean, judge and type the raw rows of a dataset that have certain ``columns``."""
+
+    def __init__(self, dataset: Dataset, columns: frozenset[str]):
+        self._dataset = dataset
+        self._columns = columns
+        self._formats = {column: TEXT_FORMATS.get(dataset.table.schema[column].dataType) for column in dataset.columns}
+        self.cleaned = dict(zip(dataset.columns, map(self._cleaned, dataset.fields)))
+
+    def parsed(self, column: str) -> Column:
+        text_format = self._formats[column]
+        return text_format.parse(self.cleaned[column]) if text_format else self.cleaned[column]
+
+    @cached_property
+    def converted(self) -> dict[str, Column]:
+        """Each column's typed value in a valid row."""
+        return {
+            column: (text_format.convert(text) if text_format else text).alias(column)
+            for (column, text), text_format in zip(self.cleaned.items(), self._formats.values())
+        }
+
+    @cached_property
+    def is_valid(self) -> Column:
+        return ~any_of(rule.broken for rule in self._rules) & (F.size(self._unknown_fields) == 0)
+
+    @cached_property
+    def problems(self) -> Column:
         broken_rules = [
             F.when(rule.broken, problem(F.lit(rule.field_name), self._raw(rule.field_name), F.lit(rule.reason)))
             for rule in self._rules
@@ -194,14 +196,37 @@ class RawBatch:
         )
         return F.concat(unknown, F.array_compact(F.array(*broken_rules)))
 
+    def _raw(self, field_name: str) -> Column:
+        return F.col(field_name) if field_name in self._columns else F.lit(None).cast(TEXT)
+
+    def _cleaned(self, field_name: str) -> Column:
+        dataset, text = self._dataset, self._raw(field_name)
+        if field_name in dataset.fallbacks:
+            text = F.coalesce(text, self._raw(dataset.fallbacks[field_name]))
+        if field_name in dataset.json_fields:
+            text = parsing.null_if_json_null(text)
+        if field_name in dataset.empty_points:
+            text = parsing.or_empty_point(text)
+        return text
+
+    @property
+    def _unknown_fields(self) -> Column:
+        if UNKNOWN_FIELDS in self._columns:
+            return F.col(UNKNOWN_FIELDS)
+        return F.array().cast("array<struct<key: string, value: string>>")
+
     @cached_property
     def _rules(self) -> list[_Rule]:
-        rules = []
-        for column, field_name in zip(self.dataset.columns, self.dataset.fields):
-            text, text_format = self.cleaned(column), self._format(column)
+        dataset, rules = self._dataset, []
+        for column, field_name in zip(dataset.columns, dataset.fields):
+            text, text_format = self.cleaned[column], self._formats[column]
             # A field with a fallback is null only if the fallback is, and that one takes the blame.
-            if column in self.dataset.key and self.dataset.fallbacks.get(field_name) not in self.dataset.key:
+            if column in dataset.key and dataset.fallbacks.get(field_name) not in dataset.key:
                 rules.append(_Rule(field_name, "null_key", text.isNull()))
             if text_format:
                 rules.append(_Rule(field_name, text_format.fault, text.isNotNull() & ~text_format.accepts(text)))
         return rules
+
+
+# Building them takes about a thousand calls to the JVM, which a stream would repeat for every batch.
+_reading_of = lru_cache(_Reading)
