@@ -62,10 +62,14 @@ def from_text(function: Callable[[pa.Array], Columns], schema: str) -> Column:
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def run(texts: pa.Array) -> pa.Array:
+    def of_batch(texts: pa.Array) -> pa.Array:
         parts = (function(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})]))
         return pa.concat_arrays([_to_batch(columns, arrow_schema).to_struct_array() for columns in parts])
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(of_batch, batches)
+        _release_memory()
+
     session.ship_code_with_tasks()
     return F.arrow_udf(run, spark_schema)(whole_text())
 
@@ -76,7 +80,8 @@ def map_partitions(rows: DataFrame, function: BatchFunction, schema: str) -> Dat
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_to_batch(columns, arrow_schema) for columns in function(batches))
+        yield from (_to_batch(columns, arrow_schema) for columns in function(batches))
+        _release_memory()
 
     session.ship_code_with_tasks()
     return rows.mapInArrow(run, spark_schema)
@@ -160,6 +165,12 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back when a task ends. Spark keeps idle workers, and each would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([_to_arrow(columns[field.name], field.type) for field in schema], schema=schema)
 
