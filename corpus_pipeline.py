@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.functions.measures import or_zero
 from faregate.llm.decontamination import drop_leaks
 from faregate.llm.language import fit_languages, keep_identified
 from faregate.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -38,9 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into every text, with ``n_chars`` following suit. All rows stay, and a null text stays null."""
+    """Put pseudonyms into the texts and recount ``n_chars`` where they change. All rows stay, and nulls stay null."""
     text = pseudonymised_text(key_for(docs))
-    return docs.withColumns({"text": text, "n_chars": F.col("n_chars") + or_zero(F.length(text) - F.length("text"))})
+    n_chars = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
+    return docs.withColumns({"text": text, "n_chars": n_chars})
 
 
 @cleans_up

@@ -99,17 +99,16 @@ def identify_languages(docs: DataFrame, model: CodeModel, *, min_score: float =
     Ties go to the first language in order. A text that is null or has no letter is ``und`` with
     score 0 and is not ambiguous, and so is every text if the model knows no language.
     """
-    return docs.select(F.col("doc_id").cast("long"), _verdict(docs, model, min_score).alias("verdict")).select(
-        "doc_id", "verdict.lang_pred", "verdict.score", "verdict.ambiguous"
-    )
+    decided = docs.select(F.col("doc_id").cast("long"), _decision(docs, model, min_score).alias("decision"))
+    return decided.select("doc_id", "decision.*").drop("accepted")
 
 
 def keep_identified(docs: DataFrame, model: CodeModel, *, min_score: float = 0.55) -> DataFrame:
     """The rows, with all their columns, whose text has a letter and is not ambiguous."""
-    return docs.where(_verdict(docs, model, min_score)["accepted"])
+    return docs.where(_decision(docs, model, min_score)["accepted"])
 
 
-def _verdict(docs: DataFrame, model: CodeModel, min_score: float) -> Column:
+def _decision(docs: DataFrame, model: CodeModel, min_score: float) -> Column:
     shared = share(docs.sparkSession, model)
 
     def decode(texts: pa.Array) -> Columns:

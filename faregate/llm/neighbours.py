@@ -95,6 +95,7 @@ def _usable_vectors(embeddings: DataFrame, is_query: Column) -> tuple[DataFrame,
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
     vectors = usable.select(F.col("vec_id").cast("long"), vector, is_query.eqNullSafe(True).alias("is_query"))
+    vectors = stage(vectors.distinct(), "vectors")
     lengths = vectors.groupBy(F.size(vector).alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     return vectors.where(F.size(vector) == length), count

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.made_up import frame
 
 # Columns that no operator reads, under names that operators use themselves.
-CLASHING = ("score", "row", "text_hash", "count", "hash", "group", "label", "size", "document", "verdict", "changes")
+CLASHING = ("score", "row", "text_hash", "count", "hash", "group", "label", "size", "document", "decision", "changes")
 
 ODD_TEXTS = [
     None,
