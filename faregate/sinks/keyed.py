@@ -151,11 +151,9 @@ def _quarantine_rows(batch: RawBatch, checked: DataFrame | None = None) -> DataF
         record = F.struct(*(name for name in rows.columns if name != "problems"))
         return rows.select(F.to_json(record).alias("record"), "problems")
 
-    rows = packed(batch.rejected(checked))
-    if batch.unreadable is not None:
-        rows = rows.unionByName(packed(batch.unreadable))
-    # Each input split has a few rejects; without this they would make a tiny file each.
-    return rows.hint("rebalance")
+    # Each split of the input has a few rejects; without rebalancing they would make a tiny file each.
+    rows = packed(batch.rejected()).hint("rebalance") if checked is None else packed(batch.rejected(checked))
+    return rows if batch.unreadable is None else rows.unionByName(packed(batch.unreadable).hint("rebalance"))
 
 
 def _commit(

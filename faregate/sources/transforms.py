@@ -14,7 +14,7 @@ from faregate.sources.pages import pandas_page_transform
 
 
 @pandas_page_transform
-def locate_surveyed_stations(page: pd.DataFrame) -> pd.DataFrame:
+def locate_wifi_stations(page: pd.DataFrame) -> pd.DataFrame:
     """Keep the known fields of the records that tell of Wi-Fi, and fill empty points from the coordinates."""
     page = page.reindex(columns=STATIONS.fields).astype(object).rename(columns={"at_t": "att"})
     page = page[page["wifi_available"].notna()]
