@@ -18,7 +18,7 @@ import numpy as np
 from faregate.llm import ragged
 from faregate.llm.hashing import combine, salt
 
-# An anchor holds its symbol's length in this many high bits, and the rest of its name below.
+# An anchor holds its symbol's length in this many high bits, and a hash below.
 _LENGTH_BITS = 6
 
 
@@ -36,20 +36,24 @@ def window_anchors(tokens: np.ndarray, width: int, phases: int) -> np.ndarray:
     """For the ``width`` tokens from each place on, the longest symbol whose context lies within them.
 
     The choice depends on those tokens alone, so equal windows always have equal anchors, and
-    neighbouring windows mostly do. A window too repetitive to hold any such symbol gets 0.
+    neighbouring windows mostly do. An anchor names the symbol together with its context, so a common
+    phrase alone does not make two equal. A window too repetitive to hold any such symbol gets 0.
     """
     windows = len(tokens) - width + 1
     if windows <= 0:
         return tokens[:0]
     places = np.arange(len(tokens) + 1, dtype=np.int32)
     symbols = Symbols(tokens, places, places[:-1], places[1:])
+    pairs_before = np.cumsum(combine(np.roll(tokens, 1), tokens))
     offers = []
     for phase in range(phases):
         symbols, paired = compress_pairs(compress_runs(symbols, tokens), phase)
+        lows, highs = symbols.lows[paired], symbols.highs[paired]
+        contexts = pairs_before.take(highs - 1, mode="clip") - pairs_before.take(lows, mode="clip")
+        names = combine(symbols.names[paired], contexts) >> np.uint64(_LENGTH_BITS)
         lengths = np.minimum(np.diff(symbols.bounds)[paired], 2**_LENGTH_BITS - 1).astype(np.uint64)
-        anchors = lengths << np.uint64(64 - _LENGTH_BITS) | symbols.names[paired] >> np.uint64(_LENGTH_BITS)
-        first_windows, end_windows = symbols.highs[paired] - width, symbols.lows[paired] + 1
-        offers.append((np.maximum(first_windows, 0), np.minimum(end_windows, windows), anchors))
+        anchors = lengths << np.uint64(64 - _LENGTH_BITS) | names
+        offers.append((np.maximum(highs - width, 0), np.minimum(lows + 1, windows), anchors))
     return _highest_offer(*map(np.concatenate, zip(*offers)), windows)
 
 
