@@ -149,3 +149,10 @@ def test_equal_sums_have_coefficients_but_no_r_squared(spark, inputs_from):
     fit = coverage_ridership_regression(spark, inputs_from(stored_ridership=rows, stored_wifi=stations)).collect()
     assert [row.coefficient for row in fit] == pytest.approx([math.log(7), 0, 0, 0])
     assert {row.r_squared for row in fit} == {None}
+
+
+def test_clustering_fails_rather_than_return_fewer_clusters(spark, sample_data, monkeypatch):
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [5, 5, 5, 0])
+    monkeypatch.setattr("faregate.plans.patterns._KMEANS_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="clusters empty"):
+        complex_usage_clusters(spark, sample_data)

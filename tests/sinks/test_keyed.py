@@ -79,3 +79,10 @@ def test_a_strict_load_refuses_the_whole_batch(spark, table):
     with pytest.raises(keyed.InvalidRowError, match="null_key in payment_method"):
         keyed.insert_new(table, keyed.require_valid(batch_of(spark, feed_row(1), feed_row(2, payment_method=None))))
     assert content(table) == [("earlier", 1), ("old", 1)]
+
+
+def test_invalid_rows_with_one_key_all_reach_the_quarantine_and_none_the_table(spark, table):
+    keyed.reload(table, batch_of(spark, *(feed_row(row_id, transfers="?") for row_id in range(3))))
+    assert content(table) == [] and spark.table(RIDERSHIP_TABLE.name).count() == 0
+    records = rows_of(keyed.quarantine_of(table.warehouse, RIDERSHIP_TABLE).read(), "record")
+    assert [json.loads(record)["row_id"] for (record,) in records] == [0, 1, 2]

@@ -8,10 +8,11 @@ from faregate.plans.loads import load_ridership, upsert_ridership, upsert_wifi_l
 from faregate.plans.refresh import store_daily_aggregate
 from faregate.sinks.warehouse import Table
 from faregate.sources.inputs import INPUT_SCHEMAS
+from faregate.sources.pages import pandas_page_transform
 from faregate.streaming import tables, totals
 from faregate.streaming.inbox import Inbox
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.made_up import NOON, feed_row, input_frame, record, response, revision, station, stored_row
+from tests.made_up import NOON, feed_row, input_frame, point, record, response, revision, station, stored_row
 
 
 @pytest.mark.parametrize(
@@ -118,6 +119,13 @@ def test_two_streams_take_turns_on_one_table(warehouse):
     assert rows_of(stored, "station_complex", "ridership") == [("Alder Sq", 7.0), ("Birch St", 1.0)]
 
 
+def test_a_streamed_load_stores_what_a_pandas_transform_leaves(warehouse):
+    transform = pandas_page_transform(lambda page: page.iloc[1:].assign(georeference=[point(1, 2)]))
+    feed = feeder(warehouse, "ridership_pages", tables.page_loader(warehouse, transform=transform))
+    feed("first", response(1, [record(ridership="1"), record(ridership="2")]))
+    assert rows_of(warehouse.table(RIDERSHIP_TABLE).read(), "ridership", "georeference.coordinates") == [(2, [1, 2])]
+
+
 def test_withdrawn_service_shows_after_the_batch_that_brings_it(spark, warehouse):
     def change(revision_id, at_t):
         other_carriers = {"sprint": "No", "t_mobile": "No", "verizon": "No"}
