@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from itertools import pairwise
 from typing import Any
 
@@ -29,7 +30,12 @@ CHUNK_BYTES = 512 << 10
 # What a row weighs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 16
 
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING_SETTINGS = {
+    # Nothing reads a job's shuffle files once its result is staged.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its worker hold a few batches at once, and the work is done in chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
@@ -47,14 +53,13 @@ def text_hash() -> Column:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder, and let Spark free the shuffle files that led to them."""
+    """Compute rows once into the shared folder, under settings that spare disk and memory."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES_SETTING)
-    conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with ExitStack() as restoring:
+        for name, value in _STAGING_SETTINGS.items():
+            restoring.callback(conf.set, name, conf.get(name))
+            conf.set(name, value)
         return session.stage(rows, label)
-    finally:
-        conf.set(_FREE_SHUFFLES_SETTING, before)
 
 
 def from_text(function: Callable[[pa.Array], Columns], schema: str) -> Column:

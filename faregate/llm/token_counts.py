@@ -23,7 +23,7 @@ from faregate.llm.words import Words, string_hashes
 # Longer pre-tokens seldom come again and are kept in neither tier, which bounds the size of both.
 _LONGEST_KEPT = 64
 _SAMPLE_TASKS = 4
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 1 << 20
 
 
 class TwoTierEncoder:
