@@ -3,6 +3,10 @@
 Documents and items become templates, and their windows are joined by hash. The windows that a
 document shares with an item are then lined up into passages. A passage with changed values counts
 only if it changes them consistently, as a question with new parameters does.
+
+A phrase that many documents and many items share does not pair them all. The windows that a document
+shares with the benchmark are its *excerpt*, and equal excerpts are judged once. A *stock* window, one
+that is common among the items and too little to make a leak, only joins pairs that another has formed.
 """
 
 from __future__ import annotations
@@ -14,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.llm import ragged
 from faregate.llm.tasks import Columns, chunks, map_partitions, share, stage, text_hash, texts_of
 from faregate.llm.templates import LITERAL, NAME, Templates, templates_of
+from faregate.operators.skew import salted_join
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _WINDOWS = "doc_id long, text_hash long, n_words int, hash long, place int, values array<long>, kinds array<byte>"
@@ -30,6 +35,8 @@ _FILTER_BITS_PER_WINDOW = 512
 _FILTER_SHIFTS = (46, 52, 58)
 # Windows belong to one passage if the words inserted or deleted between them are at most this many.
 _MAX_DRIFT = 8
+# A window is common if the items have it more often than this. The value changes the work, never the result.
+_COMMON_ABOVE = 16
 
 
 @dataclass(frozen=True)
@@ -65,28 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     The benchmark may have any size. Only a bit filter of its windows is broadcast, and only the
     document windows that pass the filter are shuffled.
     """
-    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"), text_hash()).distinct()
-    item_windows = stage(_item_windows(items, rule), "item-windows")
-    doc_windows = stage(_document_windows(texts_of(docs, text_hash()), item_windows), "document-windows")
-    item_side = item_windows.toDF(*(name if name == "hash" else f"item_{name}" for name in item_windows.columns))
-
-    hit = F.struct("place", "item_place", "values", "item_values", "item_kinds")
-    # A pair's hits are bounded by the lengths of its two texts.
-    pairs = (
-        doc_windows.join(item_side, "hash")
-        .groupBy(*_DOCUMENT, F.col("item_doc_id").alias("item_id"), "item_text_hash", "item_n_words")
-        .agg(F.collect_set(hit).alias("hits"))
-    )
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            passages = zip(batch["hits"], batch["item_n_words"])
-            best = [_best_leak(hits.as_py(), item_words.as_py(), rule) for hits, item_words in passages]
-            yield {name: batch[name] for name in (*_DOCUMENT, "item_id")} | {"leak": best}
-
-    leak = "leak struct<coverage: double, consistency: double, changed_slots: int>"
-    judged = map_partitions(pairs, judge, f"doc_id long, text_hash long, item_id long, {leak}")
-    return stage(judged.where(F.col("leak").isNotNull()).select(*_DOCUMENT, "item_id", "leak.*"), "leaks")
+    holders, leaks = _judge_excerpts(docs, benchmark, rule)
+    return salted_join(holders, leaks, ["excerpt"], ["document"]).select("document.*", *leaks.drop("excerpt").columns)
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -96,14 +83,14 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``reparameterised``; all three are null in a clean document.
     """
     best = F.struct("item_id", "coverage", (F.col("changed_slots") > 0).alias("reparameterised"))
-    leaks = (
-        find_leaks(docs, benchmark, rule)
-        .groupBy(F.struct(*_DOCUMENT).alias("document"))
-        .agg(F.count("*").alias("n_items"), F.min_by(best, F.struct(-F.col("coverage"), best)).alias("best"))
+    holders, leaks = _judge_excerpts(docs, benchmark, rule)
+    verdicts = leaks.groupBy("excerpt").agg(
+        F.count("*").alias("n_items"), F.min_by(best, F.struct(-F.col("coverage"), best)).alias("best")
     )
+    leaking = stage(salted_join(holders, verdicts, ["excerpt"], ["document"]), "leaking-documents")
     return (
         docs.select(_document().alias("document"))
-        .join(stage(leaks, "leaking-documents"), "document", "left")
+        .join(leaking, "document", "left")
         .select(
             "document.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -115,7 +102,9 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, that leak no item."""
-    leaking = find_leaks(docs, benchmark, rule).select(F.struct(*_DOCUMENT).alias("document"))
+    holders, leaks = _judge_excerpts(docs, benchmark, rule)
+    leaking = salted_join(holders, leaks.select("excerpt").distinct(), ["excerpt"], ["document"], "left_semi")
+    leaking = stage(leaking.select("document"), "leaking-documents")
     return docs.join(leaking, _document() == leaking["document"], "left_anti")
 
 
@@ -124,6 +113,75 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
 
 
+def _judge_excerpts(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[DataFrame, DataFrame]:
+    """The ``excerpt`` of each ``document`` that has one, and the best passage of each item that an excerpt leaks."""
+    items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"), text_hash()).distinct()
+    item_windows = stage(_item_windows(items, rule), "item-windows")
+    uses = stage(item_windows.groupBy("hash").count(), "window-uses")
+    doc_windows = stage(_document_windows(texts_of(docs, text_hash()), item_windows).distinct(), "document-windows")
+    excerpts = stage(_with_excerpt(salted_join(doc_windows, uses, ["hash"], _DOCUMENT, "left_semi")), "excerpts")
+
+    hit = F.struct("place", "item_place", "values", "item_values", "item_kinds")
+    # A pair's hits are bounded by the lengths of its two texts.
+    pairs = (
+        _hits(stage(excerpts.drop(*_DOCUMENT).distinct(), "excerpt-windows"), _item_side(item_windows, uses, rule))
+        .groupBy("excerpt", "item", "item_n_words")
+        .agg(F.collect_set(hit).alias("hits"))
+    )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            passages = zip(batch["hits"], batch["item_n_words"])
+            best = [_best_leak(hits.as_py(), item_words.as_py(), rule) for hits, item_words in passages]
+            yield {"excerpt": batch["excerpt"], "item_id": batch["item"].field("doc_id"), "leak": best}
+
+    leak = "leak struct<coverage: double, consistency: double, changed_slots: int>"
+    judged = map_partitions(pairs, judge, f"excerpt string, item_id long, {leak}")
+    leaks = stage(judged.where(F.col("leak").isNotNull()).select("excerpt", "item_id", "leak.*"), "leaks")
+    holders = excerpts.where(F.col("place") == 0).select(F.struct(*_DOCUMENT).alias("document"), "excerpt")
+    return holders.distinct(), leaks
+
+
+def _with_excerpt(windows: DataFrame) -> DataFrame:
+    """Count ``place`` from each document's first window, and name all its distinct windows by a 128-bit digest."""
+    document = Window.partitionBy(*_DOCUMENT)
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "hash", "place", "values")).over(document) for half in range(2))
+    moved = windows.withColumn("place", F.col("place") - F.min("place").over(document))
+    return moved.withColumn("excerpt", F.concat_ws("-", *map(F.hex, halves)))
+
+
+def _item_side(windows: DataFrame, uses: DataFrame, rule: LeakRule) -> DataFrame:
+    """The items' windows for the join. An item's common ones are stock if all of them together make no leak."""
+    marked = salted_join(windows, uses, ["hash"], _DOCUMENT).select(
+        "hash",
+        F.struct(*_DOCUMENT).alias("item"),
+        *(F.col(name).alias(f"item_{name}") for name in ("n_words", "place", "values", "kinds")),
+        (F.col("count") > _COMMON_ABOVE).alias("is_common"),
+    )
+    covered = (
+        marked.where("is_common")
+        .withColumn("word", F.explode(F.sequence("item_place", F.col("item_place") + F.size("item_values") - 1)))
+        .groupBy("item", "item_n_words")
+        .agg(F.sort_array(F.collect_set("word")).alias("words"))
+    )
+    span = rule.min_equal_words - 1
+    long_runs = F.filter("words", lambda word, index: F.get("words", index + span) == word + span)
+    may_leak = (F.size(long_runs) > 0) | (F.size("words") / F.col("item_n_words") >= rule.min_coverage)
+    judged = marked.join(covered.select("item", may_leak.alias("may_leak")), "item", "left")
+    is_stock = F.col("is_common") & ~F.col("may_leak")
+    return stage(judged.withColumn("is_stock", is_stock).drop("is_common", "may_leak"), "item-side")
+
+
+def _hits(windows: DataFrame, item_side: DataFrame) -> DataFrame:
+    """All equal windows of the excerpts and items that share more than stock windows."""
+    telling = salted_join(windows, item_side.where(~F.col("is_stock")), ["hash"], ["excerpt"])
+    stock = item_side.where("is_stock")
+    if stock.isEmpty():
+        return telling
+    pairs = stage(telling.select("excerpt", "item").distinct(), "pairs")
+    return telling.unionByName(salted_join(pairs, stock, ["item"], ["excerpt"]).join(windows, ["excerpt", "hash"]))
+
+
 def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):

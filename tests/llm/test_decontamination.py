@@ -5,9 +5,10 @@ import random
 import pyarrow as pa
 import pytest
 
-from faregate.llm import queries
-from faregate.llm.decontamination import drop_leaks, flag_leaks
+from faregate.llm import decontamination, queries
+from faregate.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 from faregate.llm.templates import LITERAL, NAME, NUMBER, UNIT, templates_of
+from faregate.operators.skew import SLICE_ROWS_SETTING
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lowered_words, prose
 from tests.made_up import frame, read_input
@@ -79,6 +80,42 @@ def test_empty_tables_leak_nothing(spark, rows, items):
     assert rows_of(flagged) == [(1, False, 0, None, None, None)][: len(rows)]
 
 
+@pytest.fixture
+def judged_pairs(monkeypatch):
+    """Gathers how many pairs of an excerpt and an item each search has formed."""
+    counts, hits_of = [], decontamination._hits
+
+    def counting(*sides):
+        hits = hits_of(*sides)
+        counts.append(hits.select("excerpt", "item").distinct().count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_hits", counting)
+    return counts
+
+
+def test_a_stock_phrase_forms_no_pairs_but_counts_towards_a_leak(spark, set_conf, judged_pairs):
+    set_conf(SLICE_ROWS_SETTING, 50)
+    draw, phrase = random.Random(0), "which of the following statements about this text is true".split()
+    items = [(n, " ".join(phrase + prose(draw, 10))) for n in range(100)]
+    clean = [(n, " ".join(phrase + ["zzz"] * (n + 1) + phrase)) for n in range(200)]
+    docs = documents(spark, [*clean, (500, items[7][1]), (501, f"quiz {items[9][1]}")])
+    leaks = find_leaks(docs, benchmark(spark, [*items, (None, items[9][1])]))
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == [(500, 7, 1.0), (501, None, 1.0), (501, 9, 1.0)]
+    assert judged_pairs == [3]
+
+
+def test_a_passage_of_many_items_is_judged_once_for_all_documents_that_hold_it(spark, set_conf, judged_pairs):
+    set_conf(SLICE_ROWS_SETTING, 50)
+    draw = random.Random(0)
+    passage = prose(draw, 13)
+    items = [(n, " ".join(passage + prose(draw, 20))) for n in range(100)]
+    docs = documents(spark, [(n, " ".join([*prose(draw, n), *passage, "zzz"])) for n in range(200)])
+    flagged = flag_leaks(docs, benchmark(spark, items))
+    assert rows_of(flagged, "doc_id", "n_items", "item_id") == [(n, 100, 0) for n in range(200)]
+    assert judged_pairs == [100]
+
+
 def test_sample_leaks_are_those_of_a_plain_text_search(spark, sample_data):
     def plain(row):
         return " ".join(lowered_words(row["text"]))
