@@ -121,6 +121,15 @@ def _date_in(order: str) -> Callable[[str, Permutation], str | None]:
     return permute
 
 
+def _day_first_with_slashes(text: str, permutation: Permutation) -> str | None:
+    """Only a day after the 12th shows this order, so the date moves on until its pseudonym has one too."""
+    permute = _date_in("dmy")
+    pseudonym = permute(text, permutation)
+    while pseudonym and int(pseudonym.partition("/")[0]) <= len(_MONTHS):
+        pseudonym = permute(pseudonym, permutation)
+    return pseudonym
+
+
 _YEAR = r"(?:19|20)\d\d"
 _MONTH_NAME = f"(?:{'|'.join(_MONTHS)})"
 
@@ -136,7 +145,8 @@ FORMATS = (
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", rf"{_YEAR}(?:-\d\d-\d\d|/\d\d/\d\d)", _date_in("ymd")),
     Format("date", rf"\d\d?/\d\d?/{_YEAR}|{_MONTH_NAME} \d\d?, {_YEAR}", _date_in("mdy")),
-    Format("date", rf"\d\d?(?:\.\d\d?\.|/\d\d?/| {_MONTH_NAME} ){_YEAR}", _date_in("dmy")),
+    Format("date", rf"\d\d/\d\d?/{_YEAR}", _day_first_with_slashes),
+    Format("date", rf"\d\d?(?:\.\d\d?\.| {_MONTH_NAME} ){_YEAR}", _date_in("dmy")),
 )
 
 

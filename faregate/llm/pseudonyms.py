@@ -51,8 +51,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo :func:`pseudonymise`.
 
-    Dates have two layouts that a pseudonym may not show: ``3/5/2021`` can come back padded with
-    zeros, and ``25/12/2021`` comes back wrong if its pseudonym can be read with the month first.
+    Every value comes back. A pseudonym may not show whether its date was padded with zeros, so
+    ``3/5/2021`` can come back as ``03/05/2021``.
     """
     return _rewrite(docs, Permutation(key, distance=-1))
 

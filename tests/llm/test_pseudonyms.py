@@ -1,7 +1,7 @@
 """The keys and all personal values here are made up for the tests."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -75,6 +75,14 @@ def test_equal_dates_and_mailboxes_stay_linked_across_layouts():
     assert pseudonym("ANN@EXAMPLE.COM") == pseudonym("ann@example.com").upper()
 
 
+def test_dates_with_slashes_in_either_order_get_distinct_pseudonyms_and_come_back():
+    days = [date(2020, 1, 1) + timedelta(days=n) for n in range(366)]
+    values = [f"{day:%m/%d/%Y}" for day in days] + [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    replaced = list(map(pseudonym, values))
+    assert len(set(replaced)) == len(values)
+    assert [pseudonym(value, Permutation(KEY, -1)) for value in replaced] == values
+
+
 @pytest.mark.parametrize(
     "text",
     "4111111111111112 DE00370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 v4.0 a@b".split(),
