@@ -1,16 +1,17 @@
 """Connected components and breadth-first search as repeated joins.
 
 Every step is staged in the shared folder, so plans stay short and a lost executor costs one step.
-Staged tables are also what adaptive execution needs to split the joins around a hub node.
+The joins are salted, so a hub node, a giant component or a crowded group spreads over many tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faregate.operators.skew import salted_join
 from faregate.session import stage
 
 # How many hooks a node follows in one contraction step.
@@ -28,17 +29,21 @@ def connected_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataF
     """
     merges: list[DataFrame] = []
     edges = _stage_edges(edges)
+    # No node has more edges, and no component more nodes, than this.
+    bound = edges.count() + 1
     while not edges.isEmpty():
-        merged_into = _merge_step(edges, seed=len(merges))
+        merged_into = _merge_step(edges, bound, seed=len(merges))
         merges.append(merged_into)
-        edges = _stage_edges(_relabel(_relabel(edges, "a", merged_into), "b", merged_into))
+        # Both old ends stay at hand, so that the edges between two large components can still be spread.
+        ends = edges.withColumns({"old_a": F.col("a"), "old_b": F.col("b")})
+        edges = _stage_edges(_relabel(_relabel(ends, "a", merged_into, bound), "b", merged_into, bound))
 
     labelled = nodes.withColumn("component", F.col(node))
     if not merges:
         return labelled
     # From the last step back, so that each join is only as large as its own step.
-    final = reduce(lambda later, earlier: _relabel(earlier, "target", later), reversed(merges))
-    return _relabel(labelled, "component", final)
+    final = reduce(lambda later, earlier: _relabel(earlier, "target", later, bound), reversed(merges))
+    return _relabel(labelled, "component", final, bound)
 
 
 def _stage_edges(edges: DataFrame) -> DataFrame:
@@ -46,7 +51,7 @@ def _stage_edges(edges: DataFrame) -> DataFrame:
     return stage(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
 
 
-def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_step(edges: DataFrame, bound: int, seed: int) -> DataFrame:
     """Map each ``source`` node to a ``target`` in its own component."""
 
     def ranked(node: str) -> Column:
@@ -54,13 +59,13 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("source"), F.least(ranked("a"), ranked("b")).alias("low"))
     hooks = stage(ends.groupBy("source").agg(F.min("low")["node"].alias("target")), "hooks")
-    return reduce(lambda reached, _: _relabel(reached, "target", hooks), range(_HOOKS_FOLLOWED - 1), hooks)
+    return reduce(lambda reached, _: _relabel(reached, "target", hooks, bound), range(_HOOKS_FOLLOWED - 1), hooks)
 
 
-def _relabel(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, mapping: DataFrame, bound: int) -> DataFrame:
     lookup = mapping.select(F.col("source").alias(column), F.col("target").alias("_label"))
-    relabelled = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    joined = salted_join(rows, lookup, [column], rows.columns, "left", max_key_rows=bound)
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def hop_counts(memberships: DataFrame, member: str, group: str, origins: DataFrame) -> DataFrame:
@@ -71,20 +76,22 @@ def hop_counts(memberships: DataFrame, member: str, group: str, origins: DataFra
     has distinct rows, and ``origins`` has the ``member`` column.
     """
     memberships = stage(memberships.select(member, group), "memberships")
+    join = partial(salted_join, spread_by=[member, group], how="left_semi", max_key_rows=memberships.count())
     in_several = memberships.groupBy(member).count().where(F.col("count") > 1)
-    crossings = stage(memberships.join(stage(in_several, "members"), member, "left_semi"), "crossings")
+    crossings = stage(join(memberships, stage(in_several, "members"), [member]), "crossings")
 
     levels: list[DataFrame] = []
-    frontier = stage(memberships.join(origins, member, "left_semi").select(group).distinct(), "frontier")
+    frontier = stage(join(memberships, origins, [member]).select(group).distinct(), "frontier")
     while not frontier.isEmpty():
         levels.append(frontier)
-        touched = crossings.join(frontier, group, "left_semi").select(member)
-        adjacent = crossings.join(touched, member, "left_semi").select(group).distinct()
+        touched = join(crossings, frontier, [group]).select(member).distinct()
+        adjacent = join(crossings, touched, [member]).select(group).distinct()
         # In an undirected graph a neighbour that was seen before lies in the last two levels.
         frontier = stage(adjacent.join(reduce(DataFrame.union, levels[-2:]), group, "left_anti"), "frontier")
 
     reached = origins.select(member, F.lit(0).alias("hops"))
     if levels:
         numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1))
-        reached = reached.union(memberships.join(reduce(DataFrame.union, numbered), group).select(member, "hops"))
+        in_levels = join(memberships, reduce(DataFrame.union, numbered), [group], how="inner")
+        reached = reached.union(in_levels.select(member, "hops"))
     return reached.groupBy(member).agg(F.min("hops").alias("hops"))

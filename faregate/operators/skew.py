@@ -37,6 +37,7 @@ def salted_join(
     how: str = "inner",
     *,
     key_sizes: DataFrame | None = None,
+    max_key_rows: float = math.inf,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, as ``rows.join(lookup, on, how)``.
 
@@ -45,13 +46,14 @@ def salted_join(
     comes straight from an aggregation on the join key, as lookups usually do.
 
     Finding the hot keys takes one job. ``key_sizes``, the ``on`` columns with an estimated
-    ``count``, spares it a pass over ``rows``.
+    ``count``, spares it a pass over ``rows``. A known ``max_key_rows`` that fits one slice spares it whole.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched lookup rows")
     spark = rows.sparkSession
-    key_hash = F.xxhash64(*on)
-    slices_by_hash = _slices_of_hot_keys(rows.groupBy(*on).count() if key_sizes is None else key_sizes, key_hash)
+    key_hash, least_slice = F.xxhash64(*on), int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+    sizes = rows.groupBy(*on).count() if key_sizes is None else key_sizes
+    slices_by_hash = _slices_of_hot_keys(sizes, key_hash, least_slice) if max_key_rows > least_slice else {}
     if not slices_by_hash:
         return rows.join(lookup, list(on), how)
 
@@ -66,9 +68,8 @@ def salted_join(
     return sliced.join(copied, [*on, "_slice"], how).drop("_slice")
 
 
-def _slices_of_hot_keys(sizes: DataFrame, key_hash: Column) -> dict[int, int]:
+def _slices_of_hot_keys(sizes: DataFrame, key_hash: Column, least_slice: int) -> dict[int, int]:
     """The number of slices of every key that needs several. Slices grow with the data, which bounds those keys."""
-    least_slice = int(sizes.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
     large = sizes.where(F.col("count") > least_slice)
     largest = large.orderBy(F.desc("count")).limit(MAX_SLICES).select(key_hash, "count").collect()
     total = sum(count for _, count in largest) if len(largest) < MAX_SLICES else large.agg(F.sum("count")).first()[0]

@@ -1,6 +1,7 @@
 import random
 
 from faregate.operators.graph import connected_components, hop_counts
+from faregate.operators.skew import SLICE_ROWS_SETTING
 from tests.brute_force import components_of
 from tests.compare import groups_of
 from tests.made_up import frame
@@ -32,6 +33,24 @@ def test_hop_counts_equal_a_plain_search(spark):
     assert len(expected) < len({member for member, _ in memberships})
 
 
+def test_hubs_are_cut_into_slices_without_changing_the_components(spark, set_conf):
+    set_conf(SLICE_ROWS_SETTING, 20)
+    edges = [(hub, n) for hub in (0, 1_000) for n in range(hub + 1, hub + 300)] + [(5_000, 5_001)]
+    nodes = {node for edge in edges for node in edge}
+    node_rows = frame(spark, "n int", [(n,) for n in nodes])
+    labelled = connected_components(node_rows, "n", frame(spark, "a int, b int", edges))
+    assert groups_of(labelled, "component", "n") == components_of(nodes, edges)
+    assert "_slice" in labelled._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_crowded_group_is_cut_into_slices_without_changing_the_hops(spark, set_conf):
+    set_conf(SLICE_ROWS_SETTING, 20)
+    memberships = [(n, 0) for n in range(200)] + [(n, 1) for n in range(100, 300)]
+    hops = hop_counts(frame(spark, "m int, g int", memberships), "m", "g", frame(spark, "m int", [(0,)]))
+    assert dict(hops.collect()) == {n: (n > 0) + (n >= 200) for n in range(300)}
+    assert "_slice" in hops._jdf.queryExecution().analyzed().toString()
+
+
 def test_an_origin_without_groups_reaches_only_itself(spark):
     hops = hop_counts(frame(spark, "m int, g int", [(1, 1), (2, 1)]), "m", "g", frame(spark, "m int", [(0,)]))
     assert dict(hops.collect()) == {0: 0}
