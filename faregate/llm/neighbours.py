@@ -63,9 +63,9 @@ def nearest_neighbours(
     rows. Rows take no part if their id is null or their vector is null, zero, not of the most common
     length, or has a null or non-finite component. A repeated id counts once, by its nearest vector.
     """
-    vectors, count = _usable_vectors(embeddings, is_query)
-    queries = vectors.where("is_query")
-    sample = _sample(queries, settings.sample_queries)
+    vectors = _usable_vectors(embeddings, is_query)
+    queries, targets = vectors.where("is_query"), stage(_contenders(vectors, k), "targets")
+    sample, count = _sample(queries, settings.sample_queries), targets.count()
     if count < 2 or not sample.num_rows:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
@@ -79,26 +79,36 @@ def nearest_neighbours(
             block_weight=settings.block_rows,
         )
 
-    tables, probes = _fit_tables(vectors, count, sample, k, settings)
-    found = stage(_ranked(search(_bucket_members(vectors, tables, probes)), k), "neighbours")
+    tables, probes = _fit_tables(targets, count, sample, k, settings)
+    found = stage(_ranked(search(_bucket_members(targets, queries, tables, probes)), k), "neighbours")
     answered = found.where(F.col("rank") == k).select("query_id")
     unanswered = queries.select("vec_id").join(answered.toDF("vec_id"), "vec_id", "left_anti")
     if unanswered.isEmpty():
         return found
-    sides = unanswered.withColumn("is_probe", F.lit(True)).union(vectors.select("vec_id", F.lit(False)))
+    sides = unanswered.withColumn("is_probe", F.lit(True)).union(targets.select("vec_id", F.lit(False)))
     exact = _ranked(search(sides.withColumn("group", F.lit(0))), k)
     return found.join(answered, "query_id", "left_semi").union(exact)
 
 
-def _usable_vectors(embeddings: DataFrame, is_query: Column) -> tuple[DataFrame, int]:
+def _usable_vectors(embeddings: DataFrame, is_query: Column) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
     vectors = usable.select(F.col("vec_id").cast("long"), vector, is_query.eqNullSafe(True).alias("is_query"))
     vectors = stage(vectors.distinct(), "vectors")
     lengths = vectors.groupBy(F.size(vector).alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    return vectors.where(F.size(vector) == length), count
+    length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    return vectors.where(F.size(vector) == length)
+
+
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that stand for all others in the index, however often a vector is copied.
+
+    Copies of a vector share every bucket and tie for every query. Their ``k + 1`` smallest ids, one
+    of which may be the query's own, thus outrank all further ones, and no result changes.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.select("vec_id", "embedding", place.alias("place")).where(F.col("place") <= k + 1).drop("place")
 
 
 def _sample(vectors: DataFrame, at_most: int) -> pa.Table:
@@ -160,9 +170,9 @@ def _probes_needed(tables: HashTables, sample: pa.Table, truth: pa.Table, max_pr
     return np.concatenate(needed)
 
 
-def _bucket_members(vectors: DataFrame, tables: HashTables, probes: int) -> DataFrame:
-    """The buckets that each vector lies in, and those that each query probes."""
-    shared = share(vectors.sparkSession, tables)
+def _bucket_members(targets: DataFrame, queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
+    """The buckets that each target lies in, and those that each query probes."""
+    shared = share(targets.sparkSession, tables)
 
     def rows_of(ids: np.ndarray, buckets: np.ndarray, is_probe: bool) -> Columns:
         owners = np.repeat(ids, buckets[0].size)
@@ -170,12 +180,15 @@ def _bucket_members(vectors: DataFrame, tables: HashTables, probes: int) -> Data
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ids, matrix = batch["vec_id"].to_numpy(), _matrix(batch)
-            yield rows_of(ids, shared.value.buckets(matrix), False)
-            for row in np.flatnonzero(batch["is_query"].to_numpy(zero_copy_only=False)):
-                yield rows_of(ids[row], shared.value.probes(matrix[row], probes)[None], True)
+            yield rows_of(batch["vec_id"].to_numpy(), shared.value.buckets(_matrix(batch)), False)
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for query_id, vector in zip(batch["vec_id"].to_numpy(), _matrix(batch)):
+                yield rows_of(query_id, shared.value.probes(vector, probes)[None], True)
 
-    return map_partitions(vectors, place, "group long, is_probe boolean, vec_id long")
+    schema = "group long, is_probe boolean, vec_id long"
+    return map_partitions(targets, place, schema).union(map_partitions(queries, probe, schema))
 
 
 def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> Iterator[_Pairs]:

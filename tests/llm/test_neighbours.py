@@ -52,6 +52,11 @@ def test_clustered_vectors_with_a_hot_one_reach_the_recall_with_exact_scores(spa
     assert [row[3] for row in found] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in found])
 
 
+def test_many_copies_of_a_vector_give_their_smallest_ids_to_queries_among_and_beyond_those(spark):
+    rows = [(vec_id, [1.0, float(vec_id >= 2_000)]) for vec_id in range(2_011)]
+    assert rows_of(nearest_neighbours(embeddings(spark, rows), F.expr(EVERY_TWENTIETH))) == list(brute_force(rows, 20))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (1, [1.0, 0.0]), (20, [1e30, 1e30])]
     vectors = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
