@@ -22,6 +22,7 @@ from faregate.llm.superminhash import band_hashes, shingle_sets, signatures
 from faregate.llm.tasks import Columns, map_chunks, stage, texts_of
 from faregate.llm.tiles import compare_in_tiles
 from faregate.llm.union_find import components, smallest_linked
+from faregate.operators.skew import salted_join
 
 # What a document weighs in a tile besides its shingles, which bounds the documents in a tile.
 _DOCUMENT_WEIGHT = 256
@@ -53,18 +54,14 @@ def group_near_duplicates(
     """
     texts = texts_of(docs)
     sketches = stage(_sketches(texts, similarity), "sketches")
-    same_set = ["n_shingles", "set_sum", "set_check"]
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    sets = linkable.groupBy(*same_set).agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-    sets = stage(sets, "sets")
-    copies = linkable.withColumnRenamed("doc_id", "a").join(sets.withColumnRenamed("doc_id", "b"), same_set)
+    sets, copies = _distinct_sets(sketches)
 
     members = stage(_shared_buckets(sets), "bucket-members")
     contents = stage(texts.join(members, "doc_id", "left_semi").distinct(), "candidate-texts")
     verifier = _Verifier(contents, similarity, block_shingles)
     stars = members.select(F.col("first").alias("group"), "is_first", "doc_id", "n_shingles").distinct()
     links = verifier.links(stars.withColumnRenamed("is_first", "is_probe"))
-    roots = components(links.union(copies.where("a != b").select("a", "b")))
+    roots = components(links.union(copies))
 
     undecided = stage(_split_buckets(_with_component(members.where(~F.col("is_first")), roots)), "undecided")
     undecided = stage(undecided.join(verifier.loners(undecided), "doc_id", "left_anti").drop("largest"), "undecided")
@@ -97,12 +94,29 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_chunks(texts, sketch, "doc_id long, n_shingles long, set_sum long, set_check long, buckets array<long>")
 
 
+def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketch of the first document of each set, and links (``a``, ``b``) from the others to it."""
+    same_set = ["n_shingles", "set_sum", "set_check"]
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    first = F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
+    sets = stage(linkable.groupBy(*same_set).agg(*first, F.count("*").alias("count")), "sets")
+    copied = sets.where(F.col("count") > 1).select(*same_set, F.col("doc_id").alias("b"))
+    copies = salted_join(linkable.withColumnRenamed("doc_id", "a"), copied, same_set, ["a"], key_sizes=sets)
+    return sets, copies.where("a != b").select("a", "b")
+
+
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of every ``bucket`` that has several, with the ``first`` of them."""
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    spans = members.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    ends = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    spans = members.groupBy("bucket").agg(*ends, F.count("*").alias("count"))
     shared = stage(spans.where(F.col("first") < F.col("last")).drop("last"), "buckets")
-    return members.join(shared, "bucket").withColumn("is_first", F.col("doc_id") == F.col("first"))
+    return _in_buckets(members, shared).withColumn("is_first", F.col("doc_id") == F.col("first"))
+
+
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of some buckets, with those buckets' columns. Their ``count`` tells which ones to spread."""
+    return salted_join(members, buckets.drop("count"), ["bucket"], ["doc_id"], key_sizes=buckets)
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -112,15 +126,15 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _split_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components, with the ``largest`` of those."""
-    largest_first = F.struct(-F.col("count"), "component_id")
+    largest = F.min_by("component_id", F.struct(-F.col("count"), "component_id"))
     split = (
         members.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(F.count("*").alias("parts"), F.min_by("component_id", largest_first).alias("largest"))
+        .agg(F.count("*").alias("parts"), F.sum("count").alias("count"), largest.alias("largest"))
         .where(F.col("parts") > 1)
     )
-    return members.join(stage(split.drop("parts"), "split-buckets"), "bucket")
+    return _in_buckets(members, stage(split.drop("parts"), "split-buckets"))
 
 
 def _around_largest(members: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from faregate.llm.hashing import window_hashes
 from faregate.llm.recompression import window_anchors
 from faregate.llm.tasks import Columns, map_chunks, stage, text_hash, texts_of
 from faregate.llm.words import Words, split_at_white_space
+from faregate.operators.skew import salted_join
 
 _DOCUMENT = ["doc_id", "text_hash"]
 # The windows of a document that begin at ``size`` consecutive words from ``first`` on.
@@ -44,9 +45,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, phases: int = 5) -> Dat
         stretches.groupBy("anchor")
         .agg(F.count("*").alias("count"), (F.min("fingerprint") != F.max("fingerprint")).alias("varies"))
         .where(F.col("count") > 1)
-        .drop("count")
     )
-    candidates = stage(stretches.join(stage(shared_anchors, "anchors"), "anchor"), "candidates")
+    candidates = stage(_with_groups(stretches, stage(shared_anchors, "anchors"), ["anchor"]), "candidates")
     candidates = stage(_mark_later_holders(candidates), "marked")
     undecided = candidates.where(F.col("varies") & ~F.col("is_later"))
     windows = stage(_single_windows(texts.join(_by_document(undecided, "anchor"), _DOCUMENT), window), "windows")
@@ -86,16 +86,17 @@ def _single_windows(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _mark_later_holders(stretches: DataFrame) -> DataFrame:
-    """Add ``is_later``: whether a smaller ``doc_id`` has an equal stretch.
-
-    The minimum is combined before its shuffle, and the join is between staged tables, where
-    adaptive execution splits a passage that many documents hold.
-    """
+    """Add ``is_later``: whether a smaller ``doc_id`` has an equal stretch."""
     content = ["anchor", "fingerprint"]
-    holders = stretches.groupBy(*content).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    shared = stage(holders.where(F.col("earliest") < F.col("latest")).drop("latest"), "holders")
+    holders = stretches.groupBy(*content).agg(F.min("doc_id").alias("earliest"), F.count("*").alias("count"))
+    shared = stage(holders.where(F.col("count") > 1), "holders")
     is_later = (F.col("doc_id") > F.col("earliest")).eqNullSafe(True)
-    return stretches.join(shared, content, "left").select(*stretches.columns, is_later.alias("is_later"))
+    return _with_groups(stretches, shared, content, "left").select(*stretches.columns, is_later.alias("is_later"))
+
+
+def _with_groups(stretches: DataFrame, groups: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join stretches to their groups, whose ``count`` tells which passages to spread over several tasks."""
+    return salted_join(stretches, groups.drop("count"), key, ["doc_id", "first"], how, key_sizes=groups)
 
 
 def _by_document(stretches: DataFrame, *more: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.tasks import BatchFunction, map_groups, stage
+from faregate.operators.skew import salted_join
 
 
 def compare_in_tiles(
@@ -32,14 +33,15 @@ def compare_in_tiles(
     def blocks(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, F.col("weight"))) / block_weight)
 
-    sizes = members.groupBy("group").agg(blocks(is_probe).alias("probes"), blocks(~is_probe).alias("targets"))
+    sides = blocks(is_probe).alias("probes"), blocks(~is_probe).alias("targets")
+    sizes = stage(members.groupBy("group").agg(*sides, F.count("*").alias("count")).dropna(), "group-sizes")
     own_side, other_side = (
         F.when(is_probe, F.col(one)).otherwise(F.col(other))
         for one, other in (("probes", "targets"), ("targets", "probes"))
     )
     own, other = F.col("own_block"), F.col("other_block")
     placed = (
-        members.join(stage(sizes.dropna(), "group-sizes"), "group")
+        salted_join(members, sizes.drop("count"), ["group"], [key], key_sizes=sizes)
         .withColumns({"own_block": F.pmod(F.xxhash64(key), own_side), "meets": other_side})
         .join(payloads, key)
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))

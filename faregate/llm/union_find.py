@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.tasks import Columns, map_partitions, stage
+from faregate.operators.skew import salted_join
 
 
 def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,7 +47,8 @@ def _components(links: DataFrame, block_links: int, level: int) -> DataFrame:
         return trees.select("node", "root")
     bridges = joints.select(F.col("root").alias("a"), F.explode(F.array_remove("roots", F.col("root"))).alias("b"))
     upper = _components(stage(bridges.distinct(), "links"), block_links, level + 1).toDF("root", "top")
-    return stage(trees.join(upper, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
+    joined = salted_join(trees, upper, ["root"], ["node"], "left")
+    return stage(joined.select("node", F.coalesce("top", "root").alias("root")), "roots")
 
 
 def _blocks(links: DataFrame, block_links: int, level: int) -> DataFrame:

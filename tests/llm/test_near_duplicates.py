@@ -9,6 +9,7 @@ from faregate.llm.hashing import mix, salt
 from faregate.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from faregate.llm.superminhash import signatures
 from faregate.llm.union_find import components
+from faregate.operators.skew import SLICE_ROWS, SLICE_ROWS_SETTING
 from tests.compare import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, lowered_words, on_documents, prose
 from tests.made_up import frame
@@ -63,8 +64,11 @@ def test_union_find_joins_chains_and_hubs_across_blocks(spark, block_links):
     assert dict(found.collect()) == smallest_reachable({node for link in links for node in link}, links)
 
 
-@pytest.mark.parametrize("width, block_shingles", [(4, 250_000), (5, 3_000)])
-def test_groups_equal_those_of_a_comparison_of_all_pairs(spark, width, block_shingles):
+@pytest.mark.parametrize(
+    "width, block_shingles, slice_rows", [(4, 250_000, SLICE_ROWS), (5, 3_000, SLICE_ROWS), (5, 3_000, 2)]
+)
+def test_groups_equal_those_of_a_comparison_of_all_pairs(spark, set_conf, width, block_shingles, slice_rows):
+    set_conf(SLICE_ROWS_SETTING, slice_rows)
     draw = random.Random(width)
     family, passage = [prose(draw, 90)], prose(draw, 60)
     for _ in range(120):

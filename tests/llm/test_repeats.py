@@ -7,6 +7,7 @@ from faregate.llm import queries
 from faregate.llm.hashing import mix
 from faregate.llm.recompression import window_anchors
 from faregate.llm.repeats import remove_repeats
+from faregate.operators.skew import SLICE_ROWS, SLICE_ROWS_SETTING
 from tests.compare import assert_same_table, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, on_documents, prose, words_of
 
@@ -45,8 +46,9 @@ def test_neighbouring_windows_mostly_share_their_anchor():
     assert anchors.all() and np.count_nonzero(np.diff(anchors)) < len(anchors) / 15
 
 
-@pytest.mark.parametrize("window", [3, 50])
-def test_removes_exactly_the_words_that_a_comparison_of_all_windows_does(spark, window):
+@pytest.mark.parametrize("window, slice_rows", [(3, SLICE_ROWS), (50, SLICE_ROWS), (50, 5)])
+def test_removes_exactly_the_words_that_a_comparison_of_all_windows_does(spark, set_conf, window, slice_rows):
+    set_conf(SLICE_ROWS_SETTING, slice_rows)
     draw = random.Random(window)
     passages = [prose(draw, size) for size in (49, 50, 51, 120, 300)] + [["la"] * 70, ["tick", "tock"] * 40]
 
