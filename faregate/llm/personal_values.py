@@ -7,7 +7,7 @@ not on the layout, so ``(664) 555-0142`` and ``+1 664.555.0142`` still name the
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,11 +16,37 @@ from faregate.llm.feistel import Permutation
 # The dates that are taken for personal, as day numbers. Pseudonyms lie in the same range.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
 
 # The area, group and serial numbers that a United States social security number can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet of one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The countries whose IBANs have each length, by the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# The zero that is dialled only within a country, and any digit but that one.
+_TRUNK_PREFIX = "(0)"
+_DIALLED_DIGIT = r"[1-9]|(?<!\()0|0(?!\))"
 
 
 @dataclass(frozen=True)
@@ -81,10 +107,16 @@ def _north_american_phone(text: str, permutation: Permutation) -> str:
 
 
 def _international_phone(text: str, permutation: Permutation) -> str | None:
-    digits = _digits(text)
+    """The first two digits and a trunk prefix stay. A number moves on while its area code would look like one."""
+    digits = _digits(text.replace(_TRUNK_PREFIX, ""))
     if not 8 <= len(digits) <= 15:
         return None
-    return _laid_out_like(text, digits[:2] + permutation.characters(digits[2:], f"phone {digits[:2]}"))
+    region, number = digits[:2], digits[2:]
+    while True:
+        number = permutation.characters(number, f"phone {region}")
+        pseudonym = _laid_out_like(text, region + number, _DIALLED_DIGIT)
+        if _TRUNK_PREFIX in text or _TRUNK_PREFIX not in pseudonym:
+            return pseudonym
 
 
 def _ip_address(text: str, permutation: Permutation) -> str | None:
@@ -100,53 +132,69 @@ def _email(text: str, permutation: Permutation) -> str:
     return f"{permutation.characters(mailbox, f'email {domain.lower()}')}@{domain}"
 
 
-def _date_in(order: str) -> Callable[[str, Permutation], str | None]:
+def _date_in(order: str, month_names: Sequence[str] = ()) -> Callable[[str, Permutation], str | None]:
     """The permutation for dates whose year, month and day stand in an ``order`` such as ``ymd``."""
 
     def permute(text: str, permutation: Permutation) -> str | None:
         parts = dict(zip(order, re.findall(r"\w+", text)))
-        is_named = parts["m"] in _MONTHS
-        month_number = _MONTHS.index(parts["m"]) + 1 if is_named else int(parts["m"])
+        month_number = month_names.index(parts["m"]) + 1 if month_names else int(parts["m"])
         try:
             day = date(int(parts["y"]), month_number, int(parts["d"]))
         except ValueError:
             return None
         moved = date.fromordinal(*permutation.fields([day.toordinal()], [_DAYS], "date"))
-        is_padded = parts["d"].startswith("0") if is_named else len(parts["m"] + parts["d"]) == 4
+        is_padded = parts["d"].startswith("0") if month_names else len(parts["m"] + parts["d"]) == 4
         number = "{:02d}".format if is_padded else str
-        month = _MONTHS[moved.month - 1] if is_named else number(moved.month)
+        month = month_names[moved.month - 1] if month_names else number(moved.month)
         fields = {"y": str(moved.year), "m": month, "d": number(moved.day)}
         return _laid_out_like(text, [fields[name] for name in order], r"\w+")
 
     return permute
 
 
-def _day_first_with_slashes(text: str, permutation: Permutation) -> str | None:
+def _day_first(text: str, permutation: Permutation) -> str | None:
     """Only a day after the 12th shows this order, so the date moves on until its pseudonym has one too."""
     permute = _date_in("dmy")
     pseudonym = permute(text, permutation)
-    while pseudonym and int(pseudonym.partition("/")[0]) <= len(_MONTHS):
+    while pseudonym and int(re.split("[/-]", pseudonym)[0]) <= len(_MONTHS):
         pseudonym = permute(pseudonym, permutation)
     return pseudonym
 
 
+def _one_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
 _YEAR = r"(?:19|20)\d\d"
-_MONTH_NAME = f"(?:{'|'.join(_MONTHS)})"
+_MONTH, _SHORT_MONTH = _one_of(_MONTHS), _one_of(_SHORT_MONTHS)
+_DATE_IN_EITHER_ORDER = rf"\d\d?(?:/\d\d?/|-\d\d?-){_YEAR}"
+
+# Only its country's length tells an IBAN in groups from a number or a word that follows it.
+_LISTED_IBAN = r"(?=[A-Z]{2}\d\d)" + _one_of(
+    f"{_one_of(countries.split())}(?: ?[A-Z0-9]){{{length - 2}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
+_OTHER_COUNTRY = f"[A-Z]{{2}}(?<!{_one_of(' '.join(_IBAN_COUNTRIES.values()).split())})"
 
 # Where several formats match at one place, the first that gives a valid value counts.
 FORMATS = (
     Format("email", r"[A-Za-z0-9](?u:[\w.%+-]){0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
+    Format("iban", _LISTED_IBAN, _iban),
+    Format("iban", _OTHER_COUNTRY + r"\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
     Format("card", r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _north_american_phone),
     Format("phone", r"\+1[ .-]?\d{3} ?\d{3}[ -]?\d{4}", _north_american_phone),
     Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
+    Format("phone", r"\+[2-9]\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){5,12}", _international_phone),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", rf"{_YEAR}(?:-\d\d-\d\d|/\d\d/\d\d)", _date_in("ymd")),
-    Format("date", rf"\d\d?/\d\d?/{_YEAR}|{_MONTH_NAME} \d\d?, {_YEAR}", _date_in("mdy")),
-    Format("date", rf"\d\d/\d\d?/{_YEAR}", _day_first_with_slashes),
-    Format("date", rf"\d\d?(?:\.\d\d?\.| {_MONTH_NAME} ){_YEAR}", _date_in("dmy")),
+    Format("date", _DATE_IN_EITHER_ORDER, _date_in("mdy")),
+    Format("date", _DATE_IN_EITHER_ORDER, _day_first),
+    Format("date", rf"\d\d?\.\d\d?\.{_YEAR}", _date_in("dmy")),
+    Format("date", rf"{_MONTH} \d\d?, {_YEAR}", _date_in("mdy", _MONTHS)),
+    Format("date", rf"\d\d? {_MONTH} {_YEAR}", _date_in("dmy", _MONTHS)),
+    Format("date", rf"{_SHORT_MONTH}\.? \d\d?, {_YEAR}", _date_in("mdy", _SHORT_MONTHS)),
+    Format("date", rf"\d\d?[ /-]{_SHORT_MONTH}\.?[ /-]{_YEAR}", _date_in("dmy", _SHORT_MONTHS)),
 )
 
 

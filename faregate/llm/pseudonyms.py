@@ -51,8 +51,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
     """Undo :func:`pseudonymise`.
 
-    Every value comes back. A pseudonym may not show whether its date was padded with zeros, so
-    ``3/5/2021`` can come back as ``03/05/2021``.
+    Every value comes back. A pseudonym may not show whether its date was padded with zeros or its
+    month shortened, so ``3/5/2021`` can come back as ``03/05/2021``, and ``Jan`` as ``January``.
     """
     return _rewrite(docs, Permutation(key, distance=-1))
 

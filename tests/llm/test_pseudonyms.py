@@ -62,7 +62,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_layout(value, kind):
     [
         ("4111111111111111", "4111-1111-1111-1111"),
         ("+1 (202) 555-0142", "202-555-0142", "+12025550142"),
-        ("+44 20 7946 0958", "+442079460958"),
+        ("+44 20 7946 0958", "+442079460958", "+44 (20) 7946 0958", "+44 (0)20 7946 0958"),
     ],
 )
 def test_equal_numbers_stay_linked_across_layouts(spellings):
@@ -71,18 +71,41 @@ def test_equal_numbers_stay_linked_across_layouts(spellings):
 
 def test_equal_dates_and_mailboxes_stay_linked_across_layouts():
     layouts = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
+    layouts += ["%m-%d-%Y", "%b %d, %Y", "%b. %d, %Y", "%d %b %Y", "%d-%b-%Y", "%d/%b/%Y"]
     assert len({datetime.strptime(pseudonym(date(1987, 6, 21).strftime(one)), one) for one in layouts}) == 1
     assert pseudonym("ANN@EXAMPLE.COM") == pseudonym("ann@example.com").upper()
 
 
-def test_dates_with_slashes_in_either_order_get_distinct_pseudonyms_and_come_back():
+@pytest.mark.parametrize("separator", "/-")
+def test_dates_in_either_order_get_distinct_pseudonyms_and_come_back(separator):
     days = [date(2020, 1, 1) + timedelta(days=n) for n in range(366)]
     values = [f"{day:%m/%d/%Y}" for day in days] + [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    values = [value.replace("/", separator) for value in values]
     replaced = list(map(pseudonym, values))
     assert len(set(replaced)) == len(values)
     assert [pseudonym(value, Permutation(KEY, -1)) for value in replaced] == values
 
 
+@pytest.mark.parametrize("following", ["", " 100 euros", " 2024", " BANK"])
+@pytest.mark.parametrize("iban", ["BE68 5390 0754 7034", "NO93 8601 1117 947", "BR18 0036 0305 0000 1000 9795 493C 1"])
+def test_an_iban_ends_at_its_countrys_length_whatever_follows(iban, following):
+    assert list(replacements(iban + following, Permutation(KEY))) == [(0, len(iban), "iban", pseudonym(iban))]
+    assert pseudonym(iban).replace(" ", "") == pseudonym(iban.replace(" ", ""))
+    assert pseudonym(pseudonym(iban), Permutation(KEY, -1)) == iban
+
+
+def test_an_iban_of_an_unlisted_country_is_known_by_its_check_digits():
+    candidates = [f"ZZ{check:02d} 1234 5678 9012 34" for check in range(100)]
+    assert [found[2] for text in candidates for found in replacements(text, Permutation(KEY))] == ["iban"]
+
+
+def test_an_area_code_of_one_digit_never_becomes_a_trunk_prefix():
+    values = [f"+61 (2) 5550 {line:04d}" for line in range(200)]
+    replaced = list(map(pseudonym, values))
+    assert not any("(0)" in value for value in replaced)
+    assert [pseudonym(value, Permutation(KEY, -1)) for value in replaced] == values
+
+
 @pytest.mark.parametrize(
     "text",
     "4111111111111112 DE00370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-29 v4.0 a@b".split(),
