@@ -11,7 +11,7 @@ that is common among the items and too little to make a leak, only joins pairs t
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -259,16 +259,35 @@ def _best_leak(hits: list[dict], item_words: int, rule: LeakRule) -> tuple[float
 
 
 def _passages(hits: list[dict]) -> Iterator[dict[int, _Word]]:
-    """The hits that lie at about the same shift against the item, as aligned words by their place in it."""
-    passage, last_shift = {}, None
-    for hit in sorted(hits, key=lambda hit: (hit["place"] - hit["item_place"], hit["place"])):
-        shift = hit["place"] - hit["item_place"]
-        if passage and shift - last_shift > _MAX_DRIFT:
-            yield passage
-            passage = {}
-        last_shift = shift
-        passage.update(enumerate(map(_Word, hit["item_kinds"], hit["item_values"], hit["values"]), hit["item_place"]))
-    yield passage
+    """The ways to line the hits up with the item, as aligned words by their place in it."""
+    by_shift = defaultdict(dict)
+    for hit in hits:
+        words = map(_Word, hit["item_kinds"], hit["item_values"], hit["values"])
+        by_shift[hit["place"] - hit["item_place"]].update(enumerate(words, hit["item_place"]))
+    for shift in by_shift:
+        yield from (dict(sorted(passage.items())) for passage in _grown_from(shift, by_shift))
+
+
+def _grown_from(first: int, by_shift: dict[int, dict[int, _Word]]) -> Iterator[dict[int, _Word]]:
+    """The words of one shift alone, and again each time that the best shift nearby has filled some of their gaps.
+
+    Parallel clauses also match at wrong shifts, so no aligned word is replaced and no document word counts twice.
+    """
+    passage, used, in_reach = {}, set(), {first}
+
+    def gain(shift: int) -> dict[int, _Word]:
+        return {at: word for at, word in by_shift[shift].items() if at not in passage and at + shift not in used}
+
+    def support(shift: int) -> tuple[int, ...]:
+        equal = sum(word.in_item == word.in_document for word in gains[shift].values())
+        return len(gains[shift]), equal, -abs(shift - first), shift
+
+    while gains := {shift: words for shift in in_reach if (words := gain(shift))}:
+        best = max(gains, key=support)
+        passage = passage | gains[best]
+        used.update(at + best for at in gains[best])
+        in_reach = gains.keys() | (by_shift.keys() & range(best - _MAX_DRIFT, best + _MAX_DRIFT + 1))
+        yield passage
 
 
 def _consistency(slots: list[_Word]) -> float:

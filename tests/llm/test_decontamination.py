@@ -63,6 +63,15 @@ def test_leaks_are_told_from_lookalikes(verdicts, case):
     assert verdicts[case] == CASES[case][1]
 
 
+def test_parallel_clauses_neither_hide_a_copy_nor_count_twice(spark):
+    apples = "Tom has 3 apples. Ann has 5 apples. Joe has 7 apples. How many apples do they have in all?"
+    steps = "then add 1 more, then add 2 more, then add 3 more, then add 4 more, and say the sum"
+    texts = [apples, f"Quiz: {apples} {apples}", apples.replace("How", "So how"), "then add 1 more, then add 2 more"]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, [(1, apples), (2, steps)]))
+    found = rows_of(leaks, "doc_id", "item_id", "coverage", "consistency", "changed_slots")
+    assert found == [(doc_id, 1, 1.0, 1.0, 0) for doc_id in range(3)]
+
+
 def test_odd_rows_get_one_verdict_each_and_only_leaking_rows_are_dropped(spark):
     long_text = " ".join([*prose(random.Random(0), 150_000), REPARAMETERISED, ITEMS[1][1]])
     leaking = [(20, long_text), (21, ITEMS[1][1]), (21, ITEMS[1][1]), (None, ITEMS[1][1])]
