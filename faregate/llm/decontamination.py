@@ -7,6 +7,7 @@ only if it changes them consistently, as a question with new parameters does.
 A phrase that many documents and many items share does not pair them all. The windows that a document
 shares with the benchmark are its *excerpt*, and equal excerpts are judged once. A *stock* window, one
 that is common among the items and too little to make a leak, only joins pairs that another has formed.
+A *bare* window, one of placeholders only, fits any list of values and only extends what others have lined up.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from faregate.llm.templates import LITERAL, NAME, Templates, templates_of
 from faregate.operators.skew import salted_join
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_WINDOWS = "doc_id long, text_hash long, n_words int, hash long, place int, values array<long>, kinds array<byte>"
+_WINDOWS = (
+    "doc_id long, text_hash long, n_words int, hash long, place int, values array<long>, kinds array<byte>, "
+    "is_bare boolean"
+)
 
 # The filter that keeps most windows out of the join has from 2**16 to 2**29 bits, so 64 MB at most.
 _FILTER_BITS = range(16, 30)
@@ -47,6 +51,10 @@ class LeakRule:
     below ``min_item_words`` is too common a phrase to count. The passage is a leak if
     ``min_equal_words`` in a row are the item's own, or else if it covers ``min_coverage`` of the
     item and ``min_consistency`` of its slots follow one substitution.
+
+    Slots alone would match unrelated texts, so the latter kind must also keep some of the item's text:
+    one window word for word, half a window of words other than numbers and units, or one such word
+    if it holds the whole template.
     """
 
     window: int = 8
@@ -151,15 +159,16 @@ def _with_excerpt(windows: DataFrame) -> DataFrame:
 
 
 def _item_side(windows: DataFrame, uses: DataFrame, rule: LeakRule) -> DataFrame:
-    """The items' windows for the join. An item's common ones are stock if all of them together make no leak."""
+    """The items' windows for the join. An item's common ones are stock if they and its bare ones make no leak."""
     marked = salted_join(windows, uses, ["hash"], _DOCUMENT).select(
         "hash",
         F.struct(*_DOCUMENT).alias("item"),
         *(F.col(name).alias(f"item_{name}") for name in ("n_words", "place", "values", "kinds")),
+        "is_bare",
         (F.col("count") > _COMMON_ABOVE).alias("is_common"),
     )
     covered = (
-        marked.where("is_common")
+        marked.where(F.col("is_common") | F.col("is_bare"))
         .withColumn("word", F.explode(F.sequence("item_place", F.col("item_place") + F.size("item_values") - 1)))
         .groupBy("item", "item_n_words")
         .agg(F.sort_array(F.collect_set("word")).alias("words"))
@@ -173,6 +182,18 @@ def _item_side(windows: DataFrame, uses: DataFrame, rule: LeakRule) -> DataFrame
 
 
 def _hits(windows: DataFrame, item_side: DataFrame) -> DataFrame:
+    """The equal windows of excerpts and items; bare ones where they lie in a passage with one that has words."""
+    worded, bare = _worded_hits(windows, item_side.where(~F.col("is_bare"))), item_side.where("is_bare")
+    if bare.isEmpty():
+        return worded
+    shift = F.col("place") - F.col("item_place")
+    in_reach = F.explode(F.sequence(shift - _MAX_DRIFT, shift + _MAX_DRIFT)).alias("shift")
+    shifts = stage(worded.select("excerpt", "item", in_reach).distinct(), "shifts")
+    sought = salted_join(shifts, bare, ["item"], ["excerpt"]).withColumn("place", F.col("item_place") + F.col("shift"))
+    return worded.unionByName(sought.drop("shift").join(windows, ["excerpt", "hash", "place"]))
+
+
+def _worded_hits(windows: DataFrame, item_side: DataFrame) -> DataFrame:
     """All equal windows of the excerpts and items that share more than stock windows."""
     telling = salted_join(windows, item_side.where(~F.col("is_stock")), ["hash"], ["excerpt"])
     stock = item_side.where("is_stock")
@@ -188,9 +209,9 @@ def _item_windows(items: DataFrame, rule: LeakRule) -> DataFrame:
             templates = templates_of(chunk["text"])
             own_width = np.minimum(np.diff(templates.bounds), rule.window)[ragged.owners(templates.bounds)]
             for width in range(min(rule.min_item_words, rule.window), rule.window + 1):
-                starts, hashes = templates.windows(width)
+                starts, hashes, is_bare = templates.windows(width)
                 fits = own_width[starts] == width
-                yield _window_rows(chunk, templates, width, starts[fits], hashes[fits])
+                yield _window_rows(chunk, templates, width, starts[fits], hashes[fits], is_bare[fits])
 
     return map_partitions(items, cut, _WINDOWS)
 
@@ -206,11 +227,11 @@ def _document_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
         for chunk in chunks(batches):
             templates = templates_of(chunk["text"])
             for width in count_by_width:
-                starts, hashes = templates.windows(width)
+                starts, hashes, is_bare = templates.windows(width)
                 passed = _passing(shared.value, hashes.view(np.int64))
-                yield _window_rows(chunk, templates, width, starts[passed], hashes[passed])
+                yield _window_rows(chunk, templates, width, starts[passed], hashes[passed], is_bare[passed])
 
-    return map_partitions(texts, cut, _WINDOWS).drop("n_words", "kinds")
+    return map_partitions(texts, cut, _WINDOWS).drop("n_words", "kinds", "is_bare")
 
 
 def _bit_filter(windows: DataFrame, size_bits: int) -> np.ndarray:
@@ -233,7 +254,7 @@ def _passing(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(
-    chunk: pa.RecordBatch, templates: Templates, width: int, starts: np.ndarray, hashes: np.ndarray
+    chunk: pa.RecordBatch, templates: Templates, width: int, starts: np.ndarray, hashes: np.ndarray, is_bare: np.ndarray
 ) -> Columns:
     row = np.searchsorted(templates.bounds, starts, side="right") - 1
     words, bounds = (starts[:, None] + np.arange(width)).ravel(), np.arange(len(starts) + 1) * width
@@ -243,6 +264,7 @@ def _window_rows(
         "place": starts - templates.bounds[row],
         "values": ragged.to_lists(templates.values[words].view(np.int64), bounds),
         "kinds": ragged.to_lists(templates.kinds[words], bounds),
+        "is_bare": is_bare,
     }
 
 
@@ -253,7 +275,8 @@ def _best_leak(hits: list[dict], item_words: int, rule: LeakRule) -> tuple[float
         slots = [word for word in passage.values() if word.kind != LITERAL]
         coverage, consistency = len(passage) / item_words, _consistency(slots)
         is_variant = coverage >= rule.min_coverage and consistency >= rule.min_consistency
-        if is_variant or _longest_equal_run(passage) >= rule.min_equal_words:
+        is_copy = _longest_equal_run(passage) >= rule.min_equal_words
+        if is_copy or (is_variant and _keeps_text(passage, item_words, rule)):
             leaks.append((coverage, consistency, sum(slot.in_item != slot.in_document for slot in slots)))
     return max(leaks, key=lambda leak: (leak[0], leak[1], -leak[2]), default=None)
 
@@ -290,6 +313,13 @@ def _grown_from(first: int, by_shift: dict[int, dict[int, _Word]]) -> Iterator[d
         yield passage
 
 
+def _keeps_text(passage: dict[int, _Word], item_words: int, rule: LeakRule) -> bool:
+    """Whether more than the kinds of its slots ties a passage to the item."""
+    width = min(item_words, rule.window)
+    kept = sum(word.kind in (LITERAL, NAME) and word.in_item == word.in_document for word in passage.values())
+    return 2 * kept >= width or (kept > 0 and len(passage) == item_words) or _longest_equal_run(passage) >= width
+
+
 def _consistency(slots: list[_Word]) -> float:
     """The share of slots that follow one substitution: a value always becomes the same, and names stay apart."""
     bound, taken, agreeing = set(), set(), 0

@@ -48,12 +48,12 @@ class Templates:
     kinds: np.ndarray
     bounds: np.ndarray
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every ``width`` words of one text that are not mostly slots.
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the hash of every ``width`` words of one text, and whether it is of placeholders only.
 
         A window with names comes twice, with placeholders for them and with the words themselves,
-        so that a copy in another case still matches. One that is mostly slots would match unrelated
-        texts and is hashed word for word instead.
+        so that a copy in another case still matches. One that is mostly numbers and units also
+        comes word for word, since its values say more than its template.
         """
         starts = ragged.ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
         is_slot = self.kinds != LITERAL
@@ -64,11 +64,15 @@ class Templates:
             return hashes[starts], before[starts + width] - before[starts]
 
         with_names, quantities = masked(is_slot & (self.kinds != NAME))
-        if (too_open := 2 * quantities > width).any():
-            with_names[too_open] = window_hashes(self.values, width)[starts[too_open]]
         without_names, slots = masked(is_slot)
-        differs = np.flatnonzero((slots > quantities) & (2 * slots <= width))
-        return np.concatenate([starts, starts[differs]]), np.concatenate([with_names, without_names[differs]])
+        named = np.flatnonzero(slots > quantities)
+        forms = [
+            (starts, with_names, quantities == width),
+            (starts[named], without_names[named], slots[named] == width),
+        ]
+        if len(numeric := starts[2 * quantities > width]):
+            forms.append((numeric, window_hashes(self.values, width)[numeric], np.zeros(len(numeric), bool)))
+        return tuple(map(np.concatenate, zip(*forms)))
 
 
 def templates_of(texts: pa.Array) -> Templates:

@@ -72,6 +72,29 @@ def test_parallel_clauses_neither_hide_a_copy_nor_count_twice(spark):
     assert found == [(doc_id, 1, 1.0, 1.0, 0) for doc_id in range(3)]
 
 
+def test_questions_that_are_mostly_slots_are_found_with_new_parameters(spark):
+    race = "{} ran {} miles in {} hours and {} ran {} miles in {} hours. Who was faster?"
+    relay = "{} ran {} miles, {} ran {} miles, {} ran {} miles."
+    mean = "work out the mean of all these values: {}"
+    items = [
+        (1, race.format("Tom", 5, 2, "Ann", 8, 3)),
+        (2, relay.format("Tom", 5, "Ann", 8, "Joe", 3)),
+        (3, mean.format(list(range(30)))),
+    ]
+    leaking = [
+        (1, race.format("Bob", 7, 4, "Eva", 9, 6)),
+        (1, race.format("Tom", 7, 4, "Ann", 9, 6).lower()),
+        (2, relay.format("Bob", 7, "Eva", 9, "Max", 6)),
+        (3, mean.format(list(range(100, 5_000)))),
+        (3, mean.format(f"namely {list(range(100, 130))}")),
+    ]
+    inconsistent = race.format("Bob", 7, 4, "Bob", 9, 6).replace("miles", "km", 1)
+    clean = [inconsistent, f"measured values: {list(range(100, 130))}"]
+    docs = documents(spark, enumerate([text for _, text in leaking] + clean))
+    found = rows_of(find_leaks(docs, benchmark(spark, items)), "doc_id", "item_id", "coverage")
+    assert found == [(doc_id, item_id, 1.0) for doc_id, (item_id, _) in enumerate(leaking)]
+
+
 def test_odd_rows_get_one_verdict_each_and_only_leaking_rows_are_dropped(spark):
     long_text = " ".join([*prose(random.Random(0), 150_000), REPARAMETERISED, ITEMS[1][1]])
     leaking = [(20, long_text), (21, ITEMS[1][1]), (21, ITEMS[1][1]), (None, ITEMS[1][1])]
