@@ -41,11 +41,13 @@ def fit_match_model(
     """Fit the model to candidate pairs of which only those flagged ``known_match`` have a label.
 
     ``levels`` names the comparison columns and their numbers of levels; 0 is the best agreement.
+    Each row of ``pairs`` stands for ``count`` pairs that agree alike.
 
     Candidates were ``sought_by`` some comparisons, so even the false ones tend to agree in those.
     The rest of ``all_pairs`` are therefore counted too, unformed, as non-matches that disagree there.
     """
-    patterns = [pattern.asDict() for pattern in pairs.groupBy(known_match, *levels).count().collect()]
+    counted = pairs.groupBy(known_match, *levels).agg(F.sum("count").alias("count"))
+    patterns = [pattern.asDict() for pattern in counted.collect()]
     passed_over = all_pairs - sum(pattern["count"] for pattern in patterns)
     patterns.append({known_match: False, "count": passed_over} | {name: levels[name] - 1 for name in sought_by})
 

@@ -1,4 +1,4 @@
-"""Exact distance queries between positions: totals in a radius, nearest neighbours and links.
+"""Exact distance queries between positions: pairs and totals in a radius, nearest neighbours and links.
 
 A *place* is a row with a non-null ``label`` and with ``lon`` and ``lat`` in degrees. Callers reduce
 their rows to distinct places first, so that many rows at one spot cost no more than one.
@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.geo import chord_m, is_position, latitude_of, longitude_of
+from faregate.functions.geo import chord_m, great_circle_m, is_position, latitude_of, longitude_of
 from faregate.operators.cell_search import PLACE, SLACK_M, cell_of, cells_around, in_space, search_cells
 from faregate.operators.skew import salted_join
 from faregate.session import stage
 
 # The visits between two patches are ranked in this many groups, so that no task gets them all.
 _PROOF_SLICES = 256
+# A tile pairs about this many queries with about this many targets at most.
+_TILE_PLACES = 256
 
 
 def with_position(rows: DataFrame, point: str = "georeference") -> DataFrame:
@@ -34,6 +36,36 @@ def located(rows: DataFrame, point: str = "georeference") -> DataFrame:
     return with_position(rows, point).where(F.col("lon").isNotNull())
 
 
+def pairs_within(queries: DataFrame, targets: DataFrame, metres: float) -> DataFrame:
+    """Every query beside every target within ``metres``, whatever their labels, and their ``distance_m``.
+
+    All columns are kept; the target's place becomes ``target_label``, ``target_lon`` and ``target_lat``.
+    A crowded cell is cut into tiles, so that its pairs are formed by many tasks.
+    """
+    spark, tile = queries.sparkSession, ["_cell", "_row", "_column"]
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    around = in_space(queries).select(*queries.columns, cells_around(metres).alias("_cell"))
+    inside = in_space(targets).select(*targets.columns, cell_of(metres).alias("_cell"))
+
+    def strips(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("_cell").agg(F.ceil(F.count("*") / _TILE_PLACES).alias(name))
+
+    grid = stage(strips(around, "_row").join(strips(inside, "_column"), "_cell"), "tiles")
+
+    def tiled(side: DataFrame, one_of: str, all_of: str) -> DataFrame:
+        return (
+            salted_join(side, grid, ["_cell"], PLACE)
+            .withColumn(one_of, F.pmod(F.xxhash64(*PLACE), F.col(one_of)))
+            .withColumn(all_of, F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)))
+            .repartition(tasks, *tile)
+        )
+
+    others = tiled(inside, "_column", "_row").withColumnsRenamed({name: f"target_{name}" for name in PLACE})
+    distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("target_lon"), F.col("target_lat"))
+    pairs = tiled(around, "_row", "_column").join(others, tile).drop(*tile)
+    return pairs.withColumn("distance_m", distance).where(F.col("distance_m") <= metres)
+
+
 def totals_within(centres: DataFrame, places: DataFrame, metres: float, measures: Sequence[str]) -> DataFrame:
     """The sums of ``measures`` and the exact ``label_count`` of the places within ``metres`` of each centre.
 

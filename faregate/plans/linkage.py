@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.geo import great_circle_m
-from faregate.functions.measures import or_zero
 from faregate.functions.names import lines_in_name, plain_name
 from faregate.jobs import job
 from faregate.operators.keys import last_per_key
 from faregate.operators.match_model import fit_match_model
-from faregate.operators.proximity import nearest_other, with_position
+from faregate.operators.proximity import pairs_within, with_position
 from faregate.operators.rollups import complex_lines
 from faregate.operators.similarity import MAX_EDITS, pairs_within_two_edits
 from faregate.operators.skew import salted_join
@@ -23,15 +20,13 @@ from faregate.sources.inputs import Inputs
 # Upper ends of the distance levels. The last is also how far candidates are sought.
 _DISTANCE_LEVELS_M = (75.0, 200.0, 500.0)
 _LEVELS = {"name_level": 4, "distance_level": len(_DISTANCE_LEVELS_M) + 1, "lines_level": 3}
-# A name that was only extended or shortened keeps so many letters at its start or at its end.
-_AFFIX_LENGTH = 4
 
 
 @job
 def learned_complex_linkage(spark: SparkSession, data_dir: str, *, min_probability: float = 0.5) -> DataFrame:
     """Link each ridership complex to the listed complex that most likely is the same place.
 
-    Candidates are the complex of the same name, those spelt almost the same and those that lie
+    Candidates are the complex of the same name, those spelt almost the same and all that lie
     nearby. How much name, distance and shared lines each count is learned from the data, with exact
     names as the only labels. ``linked_complex`` is null where no candidate is likely enough, and
     ``recovered`` marks the links, and thereby the riders, that an exact join loses.
@@ -44,7 +39,7 @@ def learned_complex_linkage(spark: SparkSession, data_dir: str, *, min_probabili
         lambda: _describe_complexes(stations.withColumn("ridership", F.lit(0.0))),
     )
     lines = complex_lines(stations)
-    pairs = stage(_compare(_candidates(ridden, listed, lines), ridden, listed, lines), "comparisons")
+    pairs = stage(_nearest_per_pattern(_compare(_candidates(ridden, listed, lines))), "comparisons")
     model = fit_match_model(
         pairs,
         _LEVELS,
@@ -81,22 +76,25 @@ def _describe_complexes(rows: DataFrame) -> DataFrame:
 
 
 def _as_other(complexes: DataFrame) -> DataFrame:
-    return complexes.select(*(F.col(column).alias(f"other_{column}") for column in ("name", "form", "lon", "lat")))
+    return complexes.select(*(F.col(column).alias(f"other_{column}") for column in complexes.columns))
 
 
 def _candidates(ridden: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs of ``name`` and ``other_name`` that are worth comparing."""
+    """Each pair that is worth comparing once, with the name, form, position and lines of both complexes."""
     forms, other_forms = (side.select("form").where(F.col("form") != "").distinct() for side in (ridden, listed))
     close = stage(pairs_within_two_edits(forms, "form", other_forms.toDF("other_form"), "other_form"), "close-forms")
     spelt_alike = stage(salted_join(ridden, close, ["form"], ["name"]), "spelt-alike")
 
     same_name = ridden.join(listed, "name", "left_semi").select("name", F.col("name").alias("other_name"))
-    namesakes, neighbours = side_by_side(
-        ridden.sparkSession,
-        lambda: _namesakes(spelt_alike, listed, lines),
-        lambda: _neighbours(ridden, spelt_alike, listed, lines),
-    )
-    return stage(same_name.union(namesakes).union(neighbours).distinct(), "candidates")
+    by_name = stage(same_name.union(_namesakes(spelt_alike, listed, lines)).distinct(), "candidates")
+
+    served = lines.toDF("name", "line_name").groupBy("name").agg(F.collect_set("line_name").alias("lines"))
+    ones = ridden.drop("ridership").withColumn("lines", lines_in_name("name"))
+    others = stage(_as_other(listed.drop("ridership").join(served, "name", "left")), "listed")
+    named = salted_join(by_name, others, ["other_name"], ["name"]).join(ones, "name")
+    distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("other_lon"), F.col("other_lat"))
+    elsewhere = named.withColumn("distance_m", distance).where(distance.isNull() | (distance > max(_DISTANCE_LEVELS_M)))
+    return _neighbours(ones, others).unionByName(elsewhere)
 
 
 def _namesakes(spelt_alike: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -114,66 +112,47 @@ def _namesakes(spelt_alike: DataFrame, listed: DataFrame, lines: DataFrame) -> D
     return on_a_line.select("name", "other_name").union(elsewhere.select("name", "other_name"))
 
 
-def _neighbours(ridden: DataFrame, spelt_alike: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
-    """The nearest complex in reach for each trait that a match could share.
-
-    The traits are a close form, a line, the start or the end of the form, and nothing at all. A
-    stranger next door thus hides no better match, and a crowd at one spot is never paired up.
-    """
-
-    def having(complexes: DataFrame, kind: str, value: Column | str) -> DataFrame:
-        trait = F.concat(F.lit(f"{kind} "), value).alias("trait")
-        return complexes.select(F.col("name").alias("label"), "lon", "lat", trait)
-
-    def places(complexes: DataFrame, forms: DataFrame, served: DataFrame) -> DataFrame:
-        traits = [
-            having(complexes, "none", F.lit("")),
-            having(complexes, "start", F.left("form", F.lit(_AFFIX_LENGTH))),
-            having(complexes, "end", F.right("form", F.lit(_AFFIX_LENGTH))),
-            having(forms, "form", "form"),
-            having(served, "line", "line_name"),
-        ]
-        return stage(reduce(DataFrame.union, traits).dropna(), "places")
-
-    named = ridden.withColumn("line_name", F.explode(lines_in_name("name")))
-    queries = places(ridden, spelt_alike.withColumn("form", F.col("other_form")), named)
-    targets = places(listed, listed, listed.join(lines.toDF("name", "line_name"), "name"))
-    return nearest_other(queries, targets, max(_DISTANCE_LEVELS_M), ["trait"]).select("label", "target_label")
+def _neighbours(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """All pairs in reach of each other, so that a stranger next door hides no better match."""
+    queries = ones.withColumnRenamed("name", "label")
+    targets = others.withColumnsRenamed({"other_name": "label", "other_lon": "lon", "other_lat": "lat"})
+    return pairs_within(queries, targets, max(_DISTANCE_LEVELS_M)).withColumnsRenamed(
+        {"label": "name", "target_label": "other_name", "target_lon": "other_lon", "target_lat": "other_lat"}
+    )
 
 
-def _compare(candidates: DataFrame, ridden: DataFrame, listed: DataFrame, lines: DataFrame) -> DataFrame:
+def _compare(candidates: DataFrame) -> DataFrame:
     """Grade each candidate pair's agreement in name, position and lines; null where there is no evidence."""
-    pair = ["name", "other_name"]
-    named = candidates.withColumn("line_name", F.explode(lines_in_name("name")))
-    shared_lines = (
-        salted_join(named, lines.toDF("other_name", "line_name"), ["other_name", "line_name"], ["name"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared_lines"))
-    )
-    form, other_form = F.col("form"), F.col("other_form")
-    distance = great_circle_m(F.col("lon"), F.col("lat"), F.col("other_lon"), F.col("other_lat"))
-    named_lines, shared = F.size(lines_in_name("name")), or_zero("shared_lines")
+    form, other_form, distance = F.col("form"), F.col("other_form"), F.col("distance_m")
+    named_lines, shared = F.size("lines"), F.size(F.array_intersect("lines", F.coalesce("other_lines", F.array())))
     name_level = _first_that_holds(
         form == other_form,
         F.levenshtein(form, other_form, MAX_EDITS) >= 0,
         form.contains(other_form) | other_form.contains(form),
     )
     distance_level = _first_that_holds(*(distance <= metres for metres in _DISTANCE_LEVELS_M))
-    return (
-        salted_join(candidates, _as_other(listed), ["other_name"], ["name"])
-        .join(shared_lines, pair, "left")
-        .join(ridden, "name")
-        .select(
-            *pair,
-            (F.col("name") == F.col("other_name")).alias("same_name"),
-            distance.alias("distance_m"),
-            F.when((form != "") & (other_form != ""), name_level).alias("name_level"),
-            F.when(distance.isNotNull(), distance_level).alias("distance_level"),
-            F.when(named_lines > 0, _first_that_holds(shared == named_lines, shared > 0)).alias("lines_level"),
-        )
+    return candidates.select(
+        "name",
+        "other_name",
+        (F.col("name") == F.col("other_name")).alias("same_name"),
+        "distance_m",
+        F.when((form != "") & (other_form != ""), name_level).alias("name_level"),
+        F.when(distance.isNotNull(), distance_level).alias("distance_level"),
+        F.when(named_lines > 0, _first_that_holds(shared == named_lines, shared > 0)).alias("lines_level"),
     )
 
 
+def _nearest_per_pattern(compared: DataFrame) -> DataFrame:
+    """The ``count`` of each name's candidates that agree alike, and the nearest, which wins their tie in probability.
+
+    Pairs are reduced in the task that forms them, so those of a crowd are never staged or shuffled.
+    """
+    nearest = F.max(F.struct((-F.col("distance_m")).alias("nearness"), "other_name", "distance_m"))
+    pattern = ["name", "same_name", *_LEVELS]
+    grouped = compared.groupBy(*pattern).agg(F.count("*").alias("count"), nearest.alias("nearest"))
+    return grouped.select(*pattern, "count", "nearest.other_name", "nearest.distance_m")
+
+
 def _first_that_holds(*conditions: Column) -> Column:
     """The index of the first true condition, or their number if none is."""
     return F.coalesce(*(F.when(test, index) for index, test in enumerate(conditions)), F.lit(len(conditions)))

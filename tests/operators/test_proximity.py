@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from faregate.operators import proximity
 from faregate.operators.cell_search import CELL_TARGETS_SETTING
-from faregate.operators.proximity import nearest_other, proximity_links, totals_within
+from faregate.operators.proximity import nearest_other, pairs_within, proximity_links, totals_within
 from tests.brute_force import components_of, metres_between
 from tests.compare import rows_of
 from tests.made_up import frame
@@ -40,6 +41,14 @@ def test_totals_count_each_place_and_each_label_once(spark, any_cell_size, label
     assert rows_of(totals_within(places(spark, centres), targets, 500, ["weight"])) == sorted(expected)
 
 
+def test_tiles_give_every_close_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_TILE_PLACES", 5)
+    queries, targets = scatter(6, 120, 3), scatter(7, 200, 3)
+    expected = [(*q, *t) for q in queries for t in targets if metres_between(q[1:], t[1:]) <= 500]
+    found = pairs_within(places(spark, queries), places(spark, targets), 500)
+    assert rows_of(found.drop("distance_m")) == sorted(expected)
+
+
 def test_nearest_other_equals_comparing_all_pairs(spark, any_cell_size):
     queries, targets = scatter(3, 120, 3), scatter(4, 200, 3)
     targets += [("tied", *targets[0][1:]), ("A tie", *targets[0][1:])]
