@@ -9,6 +9,7 @@ the offsets that they reached, so neither a lost executor nor a restart asks for
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
@@ -68,6 +69,9 @@ _PAGE_BITS, _ATTEMPT_BITS = 28, 4
 # Unless the caller sizes them, waves take at least so many pages per lane.
 _LEAST_LANE_PAGES = 16
 
+# Every wave rewrites the table of all runs, so by default it takes this share of them, and at least so many.
+_WAVE_SHARE, _LEAST_WAVE_PULLS = 0.25, 1_000
+
 
 def turn_of_fetch() -> Column:
     """The ``turn`` of the run that a ``fetch_id`` belongs to."""
@@ -84,6 +88,7 @@ class Landing:
     ``max_connections`` requests open at once.
 
     Without ``lane_pages``, a wave takes as many pages as the run has read so far, so a long pull needs few.
+    Without ``wave_pulls``, it takes a quarter of all runs, so more pulls make larger waves and not more.
 
     Fetch ids follow the order of runs and offsets, not that of the answers, so which duplicate a load
     keeps does not depend on timing.
@@ -94,7 +99,7 @@ class Landing:
     resource_ids: Mapping[str, str]
     lanes: int = 4
     lane_pages: int | None = None
-    wave_pulls: int = 1_000
+    wave_pulls: int | None = None
     max_connections: int | None = None
 
     def __post_init__(self) -> None:
@@ -157,13 +162,14 @@ class Landing:
     def _land_wave(self) -> bool:
         """Fetch and commit one wave; False if no run is under way."""
         runs, responses = self.warehouse.table(PULL_RUNS), self.warehouse.table(LANDED_RESPONSES)
-        under_way = runs.read().where(F.col("outcome").isNull())
-        first_turn = under_way.agg(F.min("turn")).first()[0]
+        under_way = F.col("outcome").isNull()
+        first_turn, run_count = runs.read().agg(F.min(F.when(under_way, F.col("turn"))), F.count("*")).first()
         if first_turn is None:
             return False
         wave = Progress("waves", (runs.position_of("waves") or 0) + 1)
         if not responses.has_absorbed(wave):
-            responses.append(self._fetch(under_way.where(F.col("turn") < first_turn + self.wave_pulls)), wave)
+            end_turn = first_turn + (self.wave_pulls or max(_LEAST_WAVE_PULLS, math.ceil(run_count * _WAVE_SHARE)))
+            responses.append(self._fetch(runs.read().where(under_way & (F.col("turn") < end_turn))), wave)
         runs.replace(_advanced(runs.read(), responses.read_last_written()), wave)
         return True
 
