@@ -189,7 +189,7 @@ class Landing:
         tasks = self.max_connections or self.warehouse.spark.sparkContext.defaultParallelism
         work = runs.withColumn("lane", F.explode(F.lit(list(range(lanes))))).repartitionById(tasks, lane_number)
         ship_code_with_tasks()
-        return work.mapInArrow(fetch_lanes, LANDED_RESPONSES.schema)
+        return work.sortWithinPartitions("turn", "lane").mapInArrow(fetch_lanes, LANDED_RESPONSES.schema)
 
 
 def _responses(endpoint: Endpoint, resource_id: str, run: dict, offsets: Iterator[int]) -> Iterator[dict]:
