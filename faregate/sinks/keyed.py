@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faregate.datasets import TEXT, TableSpec, schema_of
 from faregate.operators.conform import PROBLEMS, SET_ASIDE, RawBatch
+from faregate.operators.day_tasks import DayTasks
 from faregate.operators.keys import first_per_key, last_per_key, merge_by_key, without_keys
 from faregate.operators.rollups import rows_per_day
 from faregate.session import side_by_side, stage, temporary_staging
@@ -33,13 +34,15 @@ class InvalidRowError(ValueError):
 
 def reload(table: Table, batch: RawBatch) -> None:
     """Replace the table with the first valid row of each key."""
-    _commit(table, batch, _first_rows(table, batch), table.replace, afresh=True)
+    _commit(table, batch, _first_rows(table, batch, _day_tasks(table, batch)), table.replace, afresh=True)
 
 
 def reload_days(table: Table, batch: RawBatch, start: date, end: date) -> None:
     """Replace the days from ``start`` up to, not including, ``end``. No other day is read or quarantined."""
     days = {start + timedelta(days=offset) for offset in range((end - start).days)}
-    _commit(table, batch, _first_rows(table, batch.only_between(start, end)), partial(table.replace_days, days=days))
+    in_range = batch.only_between(start, end)
+    rows = _first_rows(table, in_range, _day_tasks(table, in_range))
+    _commit(table, batch, rows, partial(table.replace_days, days=days))
 
 
 def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None) -> None:
@@ -47,18 +50,22 @@ def insert_new(table: Table, batch: RawBatch, progress: Progress | None = None)
     if table.has_absorbed(progress):
         quarantine(table.warehouse, batch, progress)
         return
-    new_rows = without_keys(_first_rows(table, batch), _possible_clashes(table, batch), table.spec.key)
-    _commit(table, batch, new_rows, partial(table.append, progress=progress), progress)
+    _commit(table, batch, _new_rows(table, batch), partial(table.append, progress=progress), progress)
 
 
-def _possible_clashes(table: Table, batch: RawBatch) -> DataFrame:
-    """The stored rows that may share a key with the batch: those of its days, or fewer if it is small."""
+def _new_rows(table: Table, batch: RawBatch) -> DataFrame:
+    """The batch's first rows without stored keys, sought among the rows of its days, or fewer if it is small."""
+    key, tasks = table.spec.key, _day_tasks(table, batch)
+    if tasks is None:
+        return without_keys(_first_rows(table, batch, tasks), table.read(), key)
     if not table.days():
-        return table.read()
-    keys = batch.keys()
-    days = rows_per_day(keys, table.spec.time_column)
-    stored = table.read(days)
-    return _split_by_keys(stored, keys, table.spec.key)[0] if sum(days.values()) <= SMALL_BATCH_ROWS else stored
+        stored = table.read()
+    elif tasks.row_count <= SMALL_BATCH_ROWS:
+        stored = _split_by_keys(table.read(tasks.sizes), batch.keys(), key)[0]
+    else:
+        stored = table.read(tasks.sizes)
+        tasks = tasks.with_room_for(rows_per_day(stored, tasks.time_column))
+    return without_keys(_first_rows(table, batch, tasks), tasks.deal(stored.select(*key)), tasks.dealt_key)
 
 
 def _split_by_keys(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -178,6 +185,18 @@ def _checked(table: Table, batch: RawBatch) -> DataFrame:
     return batch.checked({*table.spec.schema.names, *batch.arrival})
 
 
-def _first_rows(table: Table, batch: RawBatch) -> DataFrame:
-    rows = first_per_key(_checked(table, batch), table.spec.key, batch.arrival)
+def _day_tasks(table: Table, batch: RawBatch) -> DayTasks | None:
+    """How to deal the batch out, if the table has the batch's key and is laid out by day."""
+    spec = table.spec
+    is_by_day = spec.time_column in spec.key and spec.key == batch.dataset.key
+    return DayTasks.of(batch.keys(), spec.time_column) if is_by_day else None
+
+
+def _first_rows(table: Table, batch: RawBatch, tasks: DayTasks | None) -> DataFrame:
+    rows = _checked(table, batch)
+    # Dealing sends all rows of a key to one task, so the repeats of a crowded key are combined before.
+    if tasks is None or tasks.crowded:
+        rows = first_per_key(rows, table.spec.key, batch.arrival)
+    if tasks is not None:
+        rows = first_per_key(tasks.deal(rows), tasks.dealt_key, batch.arrival)
     return rows.drop(*(name for name in batch.arrival if name not in table.spec.schema.names))

@@ -24,6 +24,7 @@ from faregate.datasets import TEXT, TableSpec, schema_of
 from faregate.files import Folder
 from faregate.functions.wallclock import day_of
 from faregate.operators.conform import SET_ASIDE, align
+from faregate.operators.day_tasks import TASK
 from faregate.session import new_work_folder, small_frame
 
 DAY_PARTITION = "transit_day"
@@ -148,8 +149,12 @@ class Table:
         return self._scan(self.last_commit.written)
 
     def draft(self, rows: DataFrame) -> Draft:
-        """Write rows where no reader looks yet. Any with a ``set_aside`` value go to a folder of their own."""
+        """Write rows where no reader looks yet. Any with a ``set_aside`` value go to a folder of their own.
+
+        Rows that :class:`DayTasks` has dealt already lie by day, and are written where they are.
+        """
         load, time_column = f"v{uuid.uuid4().hex[:16]}", self.spec.time_column
+        is_dealt, rows = TASK in rows.columns, rows.drop(TASK)
         if SET_ASIDE in rows.columns:
             rows = align(rows, self.spec.with_columns(**{SET_ASIDE: TEXT}).schema)
             rows = rows.withColumn("load", F.when(F.col(SET_ASIDE).isNull(), load).otherwise(f"{load}-aside"))
@@ -157,8 +162,9 @@ class Table:
         else:
             rows, target, layout = align(rows, self.spec.schema), f"{self.path}/load={load}", []
         if time_column:
+            rows = rows.withColumn(DAY_PARTITION, day_of(time_column))
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            rows = rows.withColumn(DAY_PARTITION, day_of(time_column)).hint("rebalance", DAY_PARTITION)
+            rows = rows if is_dealt else rows.hint("rebalance", DAY_PARTITION)
             layout.append(DAY_PARTITION)
         rows.write.mode("append").options(**self.spec.write_options).partitionBy(*layout).parquet(target)
 
