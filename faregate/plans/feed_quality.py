@@ -11,6 +11,7 @@ from faregate.datasets import BIGINT, CUTOFF, RIDERSHIP, TEXT, schema_of
 from faregate.functions.measures import all_of, or_zero, total, total_where
 from faregate.functions.wallclock import MICROS_PER_HOUR, Instant, day_of, instant, micros_between
 from faregate.jobs import job
+from faregate.operators.day_tasks import DayTasks
 from faregate.operators.keys import broken_keys, first_per_key
 from faregate.operators.running import values_at_percentiles
 from faregate.operators.skew import salted_join
@@ -66,13 +67,16 @@ def load_reconciliation(spark: SparkSession, data_dir: str, *, since: Instant =
     rows = feed.rows.select(
         "row_id", feed.is_valid.alias("is_valid"), *(feed.parsed(name).alias(name) for name in (*_KEY, "ridership"))
     )
+    marked = stage(DayTasks.of(feed.keys(), "transit_timestamp").mark_repeats(rows, "row_id"), "marked")
+    repeats, lone_rows = marked.where("may_repeat"), marked.where(~F.col("may_repeat"))
     key = [*_KEY, "is_valid"]
     # Equal values of a key are counted together, so no task has to list a key's rows.
-    values = rows.groupBy(*key, "ridership").agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+    values = repeats.groupBy(*key, "ridership").agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
     values = stage(values, "values")
     firsts = values.where("is_valid").groupBy(*key).agg(F.min("row_id").alias("first_id"), F.count("*").alias("count"))
     recounted = stage(firsts.where(F.col("count") > 1), "recounted")
     keys = salted_join(values, recounted, key, ["row_id"], "left")
+    keys = keys.unionByName(lone_rows.select(*rows.columns, F.lit(1).alias("rows")), allowMissingColumns=True)
     too_early = F.col("transit_timestamp") < instant(since)
 
     def share(fate_if_accepted: str, row_count: Column) -> Column:
