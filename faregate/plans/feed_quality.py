@@ -107,8 +107,10 @@ def duplicate_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     else a recount if its counts differ, else a harmless copy. Other stops' riders are really lost.
     """
     compared = (*_STOP, *_COUNTS)
-    valid = Inputs(spark, data_dir).ridership_feed().accepted()
-    variants = valid.groupBy(*_KEY, *compared).agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
+    feed = Inputs(spark, data_dir).ridership_feed()
+    valid = feed.accepted().select("row_id", *_KEY, *compared)
+    repeats = DayTasks.of(feed.keys(), "transit_timestamp").mark_repeats(valid, "row_id").where("may_repeat")
+    variants = repeats.groupBy(*_KEY, *compared).agg(F.count("*").alias("rows"), F.min("row_id").alias("row_id"))
     variants = stage(variants, "variants")
     repeated_keys = variants.groupBy(*_KEY).agg(
         F.min_by(F.struct(*(F.col(name).alias(f"kept_{name}") for name in compared)), "row_id").alias("kept"),
