@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from faregate.files import Folder
-from faregate.session import temporary_staging
+from faregate.session import side_by_side, temporary_staging
 from faregate.sinks.warehouse import Progress
 
 BatchHandler = Callable[[DataFrame, Progress], None]
 """Applies a micro-batch. After a crash it is called again with the same rows and progress."""
 
+# A file is often read by a single task, so a delivery in few large files would leave most cores idle.
+FILE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -31,11 +35,17 @@ class Inbox:
 
     def deliver(self, name: str, rows: DataFrame) -> None:
         """Land rows as one delivery, whose files appear all at once, unless it has landed before."""
-        deliveries = Folder(self.spark, f"{self.folder}/deliveries")
-        if not deliveries.has(name):
-            draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
-            rows.write.format(self.file_format).options(**self.options).save(draft)
-            deliveries.move_in(draft, name)
+        if not self._deliveries.has(name):
+            self._deliveries.move_in(self._draft(rows), name)
+
+    @property
+    def _deliveries(self) -> Folder:
+        return Folder(self.spark, f"{self.folder}/deliveries")
+
+    def _draft(self, rows: DataFrame) -> str:
+        draft = f"{self.folder}/drafts/{uuid.uuid4().hex}"
+        rows.write.format(self.file_format).option("maxRecordsPerFile", FILE_ROWS).options(**self.options).save(draft)
+        return draft
 
     def start(self, handle: BatchHandler, **trigger: object) -> StreamingQuery:
         """Start the stream from its saved progress, with a trigger such as ``processingTime="1 minute"``."""
@@ -64,12 +74,17 @@ class Inbox:
 
         A later call goes on after the highest id that has landed, so the table may grow in between.
         """
-        landed = Folder(self.spark, f"{self.folder}/deliveries").names("up_to_*")
+        landed = self._deliveries.names("up_to_*")
         if landed:
             self.catch_up(handle)
             rows = rows.where(F.col(arrival) > max(int(name.removeprefix("up_to_")) for name in landed))
-        for first, last in _id_ranges(rows, arrival, deliveries):
-            self.deliver(f"up_to_{last}", rows.where(F.col(arrival).between(first, last)))
+        ranges = _id_ranges(rows, arrival, deliveries)
+        if not ranges:
+            return
+        # A range may lie in a few of the table's files only, so all are written at once and then land in turn.
+        writes = (partial(self._draft, rows.where(F.col(arrival).between(*ids))) for ids in ranges)
+        for (_, last), draft in zip(ranges, side_by_side(self.spark, *writes)):
+            self._deliveries.move_in(draft, f"up_to_{last}")
             self.catch_up(handle)
 
     def replay_newest_first(self, rows: DataFrame, version: str, handle: BatchHandler, deliveries: int) -> None:
