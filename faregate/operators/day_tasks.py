@@ -2,6 +2,10 @@
 
 Spark sizes tasks by compressed bytes and never makes more than ``spark.sql.shuffle.partitions`` of
 them, so its sorts grow with the input until they spill. These tasks are sized by counted rows instead.
+
+A key's first column apart from the time is its subject, such as a station complex. A subject's rows
+repeat most of their values, so they stay side by side. Scattered, they take more bytes each the more
+subjects there are, and a table's files grow faster than its rows.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from faregate.datasets import BIGINT, schema_of
+from faregate.datasets import BIGINT, FLAG, schema_of
 from faregate.functions.wallclock import day_of
 from faregate.session import small_frame
 
@@ -28,29 +32,44 @@ TASK = "_task"
 TASK_ROWS_SETTING = "spark.faregate.sort.taskRows"
 TASK_ROWS = 400_000
 
-# A day's keys are counted in this many buckets, among which that of a much repeated key stands out.
+# A day's keys and subjects are counted in this many buckets, among which that of a frequent one stands out.
 _KEY_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class DayTasks:
-    """The ``sizes`` of a table's days, and the ``crowded`` days, on which one key may alone fill a task."""
+    """The ``sizes`` of a table's days, and its ``key`` with the subject first.
+
+    On ``crowded`` days one key may alone fill a task, and on ``lopsided`` days one subject a good part of it.
+    """
 
     key: tuple[str, ...]
     time_column: str
     sizes: Mapping[date, int]
     crowded: frozenset[date]
+    lopsided: frozenset[date]
     task_rows: int
 
     @classmethod
     def of(cls, keys: DataFrame, time_column: str) -> DayTasks:
         """Count rows that have only their key columns. One row per day comes back."""
         task_rows = int(keys.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-        bucket = F.pmod(F.xxhash64(*keys.columns), F.lit(_KEY_BUCKETS))
-        buckets = keys.groupBy(day_of(time_column).alias("day"), bucket).count()
-        days = [row for row in buckets.groupBy("day").agg(F.sum("count"), F.max("count")).collect() if row.day]
-        crowded = frozenset(day for day, size, fullest in days if fullest - size / _KEY_BUCKETS > task_rows)
-        return cls(tuple(keys.columns), time_column, {day: size for day, size, _ in days}, crowded, task_rows)
+        key = (*(name for name in keys.columns if name != time_column), time_column)
+        both = F.array(*(F.pmod(F.xxhash64(*columns), F.lit(_KEY_BUCKETS)) for columns in (key, key[:1])))
+        hashed = keys.select(day_of(time_column).alias("day"), both.alias("buckets"))
+        # A plain posexplode() would add a filter for empty arrays, which parses every time again.
+        buckets = hashed.select("day", F.posexplode_outer("buckets")).groupBy("day", "pos", "col").count()
+        by_key, by_subject = (F.when(F.col("pos") == place, F.col("count")) for place in (0, 1))
+        mean = F.sum(by_key) / _KEY_BUCKETS
+        counted = buckets.groupBy("day").agg(
+            F.sum(by_key).alias("size"),
+            (F.max(by_key) - mean > task_rows).alias("is_crowded"),
+            (F.max(by_subject) - mean > task_rows / 4).alias("is_lopsided"),
+        )
+        days = [row for row in counted.collect() if row.day]
+        crowded = frozenset(row.day for row in days if row.is_crowded)
+        lopsided = frozenset(row.day for row in days if row.is_lopsided)
+        return cls(key, time_column, {row.day: row.size for row in days}, crowded, lopsided, task_rows)
 
     @property
     def row_count(self) -> int:
@@ -61,25 +80,28 @@ class DayTasks:
         """The columns by which dealt rows are grouped or joined per key without another shuffle."""
         return (*self.key, TASK)
 
-    def with_room_for(self, sizes: Mapping[date, int]) -> DayTasks:
-        """Tasks for so many more rows on each day."""
-        return replace(self, sizes=Counter(self.sizes) + Counter(sizes))
+    def with_room_for(self, stored: DataFrame) -> DayTasks:
+        """Tasks that also take the keys of these rows."""
+        more = self.of(stored.select(*self.key), self.time_column)
+        return replace(self, sizes=Counter(self.sizes) + Counter(more.sizes), lopsided=self.lopsided | more.lopsided)
 
     def deal(self, rows: DataFrame, *spread_by: Column) -> DataFrame:
         """Shuffle the rows to their ``TASK``. Those of a key meet, unless they differ in ``spread_by``.
 
-        The days lie end to end and are cut into tasks. A small day stays whole, a large one is split
-        by the hash of the key, and rows without a counted day are spread over all tasks.
+        The days lie end to end and are cut into tasks. A small day stays whole, and a large one is split
+        by subject, or by key if it is lopsided. Rows without a counted day are spread over all tasks.
         """
         spark, days = rows.sparkSession, sorted(self.sizes)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / self.task_rows))
         sizes = [self.sizes[day] for day in days]
         spans = [size if size > self.task_rows / 4 else 1 for size in sizes]
-        schema = schema_of(_day=DateType(), _start=BIGINT, _span=BIGINT)
-        places = small_frame(spark, zip(days, accumulate(sizes, initial=0), spans), schema)
+        lopsided = [day in self.lopsided for day in days]
+        schema = schema_of(_day=DateType(), _start=BIGINT, _span=BIGINT, _lopsided=FLAG)
+        places = small_frame(spark, zip(days, accumulate(sizes, initial=0), spans, lopsided), schema)
 
         key_hash = F.xxhash64(*self.key, *spread_by)
-        by_day = F.floor((F.col("_start") + F.pmod(key_hash, "_span")) * tasks / max(self.row_count, 1))
+        split_by = F.when(F.col("_lopsided"), key_hash).otherwise(F.xxhash64(self.key[0], *spread_by))
+        by_day = F.floor((F.col("_start") + F.pmod(split_by, "_span")) * tasks / max(self.row_count, 1))
         task = F.coalesce(by_day, F.pmod(key_hash, F.lit(tasks))).cast("int")
         placed = rows.join(F.broadcast(places), day_of(self.time_column) == F.col("_day"), "left")
         return placed.select(*rows.columns, task.alias(TASK)).repartitionById(tasks, TASK)

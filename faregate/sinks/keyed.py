@@ -64,7 +64,7 @@ def _new_rows(table: Table, batch: RawBatch) -> DataFrame:
         stored = _split_by_keys(table.read(tasks.sizes), batch.keys(), key)[0]
     else:
         stored = table.read(tasks.sizes)
-        tasks = tasks.with_room_for(rows_per_day(stored, tasks.time_column))
+        tasks = tasks.with_room_for(stored)
     return without_keys(_first_rows(table, batch, tasks), tasks.deal(stored.select(*key)), tasks.dealt_key)
 
 
