@@ -144,9 +144,15 @@ class RawBatch:
         # A second generator keeps typing apart from judging; as one step they are too long for the JVM to compile.
         return wanted.select(F.inline(F.array(typed)))
 
-    def keys(self) -> DataFrame:
-        """The key of every row within the time bounds, null where it is broken. Other columns are not even read."""
-        return self.rows.where(self._in_bounds).select(*(self.parsed(c).alias(c) for c in self.dataset.key))
+    def keys(self, *, with_undated: bool = False) -> DataFrame:
+        """The key of every row within the time bounds, null where it is broken. Other columns are not even read.
+
+        ``with_undated`` adds all rows without a well-formed time, which a load quarantines whatever its bounds.
+        """
+        wanted = self._in_bounds
+        if with_undated:
+            wanted |= self.parsed(self.dataset.table.time_column).isNull()
+        return self.rows.where(wanted).select(*(self.parsed(c).alias(c) for c in self.dataset.key))
 
     @property
     def _time_text(self) -> Column:

@@ -38,7 +38,7 @@ _KEY_BUCKETS = 64
 
 @dataclass(frozen=True)
 class DayTasks:
-    """The ``sizes`` of a table's days, and its ``key`` with the subject first.
+    """The ``sizes`` of a table's days, the number of its ``undated`` rows, and its ``key`` with the subject first.
 
     On ``crowded`` days one key may alone fill a task, and on ``lopsided`` days one subject a good part of it.
     """
@@ -46,6 +46,7 @@ class DayTasks:
     key: tuple[str, ...]
     time_column: str
     sizes: Mapping[date, int]
+    undated: int
     crowded: frozenset[date]
     lopsided: frozenset[date]
     task_rows: int
@@ -66,14 +67,16 @@ class DayTasks:
             (F.max(by_key) - mean > task_rows).alias("is_crowded"),
             (F.max(by_subject) - mean > task_rows / 4).alias("is_lopsided"),
         )
-        days = [row for row in counted.collect() if row.day]
-        crowded = frozenset(row.day for row in days if row.is_crowded)
-        lopsided = frozenset(row.day for row in days if row.is_lopsided)
-        return cls(key, time_column, {row.day: row.size for row in days}, crowded, lopsided, task_rows)
+        days = counted.collect()
+        sizes = {row.day: row.size for row in days}
+        undated = sizes.pop(None, 0)
+        crowded = frozenset(row.day for row in days if row.day and row.is_crowded)
+        lopsided = frozenset(row.day for row in days if row.day and row.is_lopsided)
+        return cls(key, time_column, sizes, undated, crowded, lopsided, task_rows)
 
     @property
     def row_count(self) -> int:
-        return sum(self.sizes.values())
+        return sum(self.sizes.values()) + self.undated
 
     @property
     def dealt_key(self) -> tuple[str, ...]:
@@ -101,7 +104,7 @@ class DayTasks:
 
         key_hash = F.xxhash64(*self.key, *spread_by)
         split_by = F.when(F.col("_lopsided"), key_hash).otherwise(F.xxhash64(self.key[0], *spread_by))
-        by_day = F.floor((F.col("_start") + F.pmod(split_by, "_span")) * tasks / max(self.row_count, 1))
+        by_day = F.floor((F.col("_start") + F.pmod(split_by, "_span")) * tasks / max(sum(sizes), 1))
         task = F.coalesce(by_day, F.pmod(key_hash, F.lit(tasks))).cast("int")
         placed = rows.join(F.broadcast(places), day_of(self.time_column) == F.col("_day"), "left")
         return placed.select(*rows.columns, task.alias(TASK)).repartitionById(tasks, TASK)

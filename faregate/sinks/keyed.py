@@ -189,7 +189,7 @@ def _day_tasks(table: Table, batch: RawBatch) -> DayTasks | None:
     """How to deal the batch out, if the table has the batch's key and is laid out by day."""
     spec = table.spec
     is_by_day = spec.time_column in spec.key and spec.key == batch.dataset.key
-    return DayTasks.of(batch.keys(), spec.time_column) if is_by_day else None
+    return DayTasks.of(batch.keys(with_undated=True), spec.time_column) if is_by_day else None
 
 
 def _first_rows(table: Table, batch: RawBatch, tasks: DayTasks | None) -> DataFrame:
