@@ -19,9 +19,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import ArrayType, DateType
 
-from faregate.datasets import BIGINT, FLAG, schema_of
+from faregate.datasets import BIGINT, schema_of
+from faregate.functions.measures import all_of
 from faregate.functions.wallclock import day_of
 from faregate.session import small_frame
 
@@ -34,13 +35,16 @@ TASK_ROWS = 400_000
 
 # A day's keys and subjects are counted in this many buckets, among which that of a frequent one stands out.
 _KEY_BUCKETS = 64
+# Subjects are counted in two independent sets of them, so that hardly any other shares both buckets with a hub.
+_SUBJECT_BUCKETS = 2 * _KEY_BUCKETS
 
 
 @dataclass(frozen=True)
 class DayTasks:
     """The ``sizes`` of a table's days, the number of its ``undated`` rows, and its ``key`` with the subject first.
 
-    On ``crowded`` days one key may alone fill a task, and on ``lopsided`` days one subject a good part of it.
+    On ``crowded`` days one key may alone fill a task. ``hubs`` are the days and buckets in which one
+    subject may fill a good part of it.
     """
 
     key: tuple[str, ...]
@@ -48,7 +52,7 @@ class DayTasks:
     sizes: Mapping[date, int]
     undated: int
     crowded: frozenset[date]
-    lopsided: frozenset[date]
+    hubs: frozenset[tuple[date, int]]
     task_rows: int
 
     @classmethod
@@ -56,23 +60,26 @@ class DayTasks:
         """Count rows that have only their key columns. One row per day comes back."""
         task_rows = int(keys.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
         key = (*(name for name in keys.columns if name != time_column), time_column)
-        both = F.array(*(F.pmod(F.xxhash64(*columns), F.lit(_KEY_BUCKETS)) for columns in (key, key[:1])))
-        hashed = keys.select(day_of(time_column).alias("day"), both.alias("buckets"))
+        of_row = F.array(F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS)), *_subject_buckets(key[0]))
+        hashed = keys.select(day_of(time_column).alias("day"), of_row.alias("buckets"))
         # A plain posexplode() would add a filter for empty arrays, which parses every time again.
         buckets = hashed.select("day", F.posexplode_outer("buckets")).groupBy("day", "pos", "col").count()
-        by_key, by_subject = (F.when(F.col("pos") == place, F.col("count")) for place in (0, 1))
+        by_key, by_subject = (F.when(kind, F.col("count")) for kind in (F.col("pos") == 0, F.col("pos") > 0))
         mean = F.sum(by_key) / _KEY_BUCKETS
+        # Hubs are measured against the emptiest bucket, since a very large one lifts the mean above the others.
+        least = F.when(F.count(by_subject) == _SUBJECT_BUCKETS, F.min(by_subject)).otherwise(0)
+        subjects = F.collect_list(F.struct(F.col("col").alias("bucket"), by_subject.alias("size")))
         counted = buckets.groupBy("day").agg(
             F.sum(by_key).alias("size"),
             (F.max(by_key) - mean > task_rows).alias("is_crowded"),
-            (F.max(by_subject) - mean > task_rows / 4).alias("is_lopsided"),
+            F.filter(subjects, lambda bucket: bucket["size"] - least > task_rows / 4).alias("hubs"),
         )
         days = counted.collect()
         sizes = {row.day: row.size for row in days}
         undated = sizes.pop(None, 0)
         crowded = frozenset(row.day for row in days if row.day and row.is_crowded)
-        lopsided = frozenset(row.day for row in days if row.day and row.is_lopsided)
-        return cls(key, time_column, sizes, undated, crowded, lopsided, task_rows)
+        hubs = frozenset((row.day, hub.bucket) for row in days if row.day for hub in row.hubs)
+        return cls(key, time_column, sizes, undated, crowded, hubs, task_rows)
 
     @property
     def row_count(self) -> int:
@@ -86,24 +93,25 @@ class DayTasks:
     def with_room_for(self, stored: DataFrame) -> DayTasks:
         """Tasks that also take the keys of these rows."""
         more = self.of(stored.select(*self.key), self.time_column)
-        return replace(self, sizes=Counter(self.sizes) + Counter(more.sizes), lopsided=self.lopsided | more.lopsided)
+        return replace(self, sizes=Counter(self.sizes) + Counter(more.sizes), hubs=self.hubs | more.hubs)
 
     def deal(self, rows: DataFrame, *spread_by: Column) -> DataFrame:
         """Shuffle the rows to their ``TASK``. Those of a key meet, unless they differ in ``spread_by``.
 
         The days lie end to end and are cut into tasks. A small day stays whole, and a large one is split
-        by subject, or by key if it is lopsided. Rows without a counted day are spread over all tasks.
+        by subject, and only its hubs by key. Rows without a counted day are spread over all tasks.
         """
         spark, days = rows.sparkSession, sorted(self.sizes)
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / self.task_rows))
         sizes = [self.sizes[day] for day in days]
         spans = [size if size > self.task_rows / 4 else 1 for size in sizes]
-        lopsided = [day in self.lopsided for day in days]
-        schema = schema_of(_day=DateType(), _start=BIGINT, _span=BIGINT, _lopsided=FLAG)
-        places = small_frame(spark, zip(days, accumulate(sizes, initial=0), spans, lopsided), schema)
+        hubs = [[bucket for bucket in range(_SUBJECT_BUCKETS) if (day, bucket) in self.hubs] for day in days]
+        schema = schema_of(_day=DateType(), _start=BIGINT, _span=BIGINT, _hubs=ArrayType(BIGINT))
+        places = small_frame(spark, zip(days, accumulate(sizes, initial=0), spans, hubs), schema)
 
         key_hash = F.xxhash64(*self.key, *spread_by)
-        split_by = F.when(F.col("_lopsided"), key_hash).otherwise(F.xxhash64(self.key[0], *spread_by))
+        is_at_hub = all_of(F.array_contains("_hubs", bucket) for bucket in _subject_buckets(self.key[0]))
+        split_by = F.when(is_at_hub, key_hash).otherwise(F.xxhash64(self.key[0], *spread_by))
         by_day = F.floor((F.col("_start") + F.pmod(split_by, "_span")) * tasks / max(sum(sizes), 1))
         task = F.coalesce(by_day, F.pmod(key_hash, F.lit(tasks))).cast("int")
         placed = rows.join(F.broadcast(places), day_of(self.time_column) == F.col("_day"), "left")
@@ -119,3 +127,8 @@ class DayTasks:
         has_company = F.count("*").over(Window.partitionBy(*self.dealt_key)) > 1
         dealt = self.deal(rows, F.when(is_spread, F.col(row_id)))
         return dealt.withColumn("may_repeat", is_spread | has_company).drop(TASK)
+
+
+def _subject_buckets(subject: str) -> list[Column]:
+    """A subject's bucket in each of the two sets, which are numbered end to end."""
+    return [F.pmod(F.xxhash64(subject, F.lit(first)), F.lit(_KEY_BUCKETS)) + first for first in (0, _KEY_BUCKETS)]
